@@ -49,6 +49,7 @@ class Lake:
             name=self.settings.tables.get(name, name),
             schema_location=f"{self.settings.root}/{layer}",
             file_format=self.settings.file_format,
+            catalog=self.settings.catalog,
         )
 
     def bronze(self, name: str) -> Table:

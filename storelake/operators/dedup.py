@@ -12,9 +12,10 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     """Keep the first row of each key, nulls counting as equal keys.
 
     Spark plans the rank filter as a group limit ahead of the shuffle, so each input task sends at
-    most one row per key, however many copies there are.
+    most one row per key, however many copies there are. A hash leads the key because Spark sorts
+    fastest when rows differ in their first eight bytes, which ids with a common prefix do not.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 

@@ -46,7 +46,7 @@ def join_nearest(
     )
     requests = left.select(*located).dropna().distinct().withColumn("_slot", time_slot(at, width))
 
-    slot = Window.partitionBy(*keys, "_slot")
+    slot = Window.partitionBy("_slot", *keys)
     last_offer = F.last("_offer", ignorenulls=True)
     neighbours = requests.unionByName(offers, allowMissingColumns=True).withColumns(
         {

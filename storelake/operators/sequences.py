@@ -27,12 +27,12 @@ def with_neighbours(
     ``order`` must be unique within a key. The structs are null at the ends of a key.
     """
     own = F.struct(*columns)
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(order)
+    in_slot = Window.partitionBy("_slot", *keys).orderBy(order)
     local = rows.withColumn("_slot", slot).withColumns(
         {"previous": F.lag(own).over(in_slot), "following": F.lead(own).over(in_slot)}
     )
     on_edge = F.col("previous").isNull() | F.col("following").isNull()
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(order)
+    in_lane = Window.partitionBy("_lane", *keys).orderBy(order)
     return (
         local.withColumn("_lane", _lane(on_edge))
         .withColumns(
@@ -53,23 +53,27 @@ def with_running_totals(
     The first is the sum over the key's rows that come strictly earlier in ``order``, so tied rows
     get the same value; the second is the sum over all its rows. A sum of nothing is 0.
     """
+    # As a struct, keys and slot join null to null and still reuse the window's shuffle. The hash
+    # in front of it speeds up the sorts.
+    cell = ["_hash", "_cell"]
     celled = rows.withColumn("_cell", F.struct(*keys, slot.alias("_slot")))
+    celled = celled.withColumn("_hash", F.xxhash64("_cell"))
 
     whole_key = Window.partitionBy(*keys).orderBy("_slot")
     earlier_slots = whole_key.rowsBetween(Window.unboundedPreceding, -1)
     all_slots = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
-        celled.groupBy("_cell")
+        celled.groupBy(*cell)
         .agg(*[F.sum(name).alias(name) for name in columns])
         .select("*", "_cell.*")
         .select(
-            "_cell",
+            *cell,
             *[or_zero(F.sum(name).over(earlier_slots)).alias(f"{name}_before") for name in columns],
             *[or_zero(F.sum(name).over(all_slots)).alias(f"{name}_overall") for name in columns],
         )
     )
 
-    so_far = Window.partitionBy("_cell").orderBy(order)
+    so_far = Window.partitionBy(*cell).orderBy(order)
     ties = so_far.rangeBetween(Window.currentRow, Window.currentRow)
     in_slot = {
         f"_{name}_in_slot": or_zero(F.sum(name).over(so_far)) - or_zero(F.sum(name).over(ties))
@@ -78,7 +82,7 @@ def with_running_totals(
     before = {
         f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}_in_slot") for name in columns
     }
-    joined = celled.withColumns(in_slot).join(carried, "_cell", "left")
+    joined = celled.withColumns(in_slot).join(carried, cell, "left")
     return joined.withColumns(before).drop("_cell", *in_slot)
 
 
@@ -91,7 +95,7 @@ def collapse_runs(
     ``value``, ``run_start``, ``run_end`` (the start of the next run, null for the last) and
     ``run_length``.
     """
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(order)
+    in_slot = Window.partitionBy("_slot", *keys).orderBy(order)
     changes = indicator(~F.lag(value).over(in_slot).eqNullSafe(F.col(value)))
     pieces = (
         rows.withColumn("_slot", slot)
@@ -102,7 +106,7 @@ def collapse_runs(
     )
 
     opens_slot = F.col("_piece") == 1
-    in_lane = Window.partitionBy(*keys, "_lane").orderBy(order)
+    in_lane = Window.partitionBy("_lane", *keys).orderBy(order)
     continues = opens_slot & F.lag(value).over(in_lane).eqNullSafe(F.col(value))
     return (
         pieces.withColumn("_lane", _lane(opens_slot | F.col("run_end").isNull()))

@@ -25,10 +25,15 @@ _TYPED_COLUMNS = {
 }
 
 
-def clean_sales(sales: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
-    """Default the product, keep one row per order and parse its time; return ``columns``."""
+def surviving_sales(sales: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """Default the product and keep one row per order; return ``columns``, the time still text."""
     filled = sales.select(*RECORD_COLUMNS).fillna({"product": UNKNOWN_PRODUCT})
-    orders = deduplicate(filled, SALE_KEY, columns)
+    return deduplicate(filled, SALE_KEY, columns)
+
+
+def clean_sales(sales: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The ``surviving_sales`` with their time parsed."""
+    orders = surviving_sales(sales, columns)
     if "ordertime" not in columns:
         return orders
     return orders.withColumn("ordertime", read_time("ordertime"))

@@ -1,5 +1,9 @@
 """Bring the fact and gold tables up to date with new bronze loads, without rebuilding them.
 
+Bronze is ordered by arrival, so finding the partners of a late row there would mean reading all of
+it. Updates therefore keep both feeds filed by day in silver. A day's fact rows follow from the
+records filed under that day alone, and an update reads and writes only the days that it touches.
+
 Two small silver tables carry the progress: the loads already merged into the fact table, and the
 days on which it has changed since gold was refreshed. Work is recorded as due before it starts and
 as done after it ends, and every step can be repeated, so a stopped update is simply run again.
@@ -7,14 +11,12 @@ as done after it ends, and every step can be repeated, so a stopped update is si
 
 import functools
 import operator
-from collections.abc import Callable
-from typing import TypeVar
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelake.functions.parsing import read_time
-from storelake.functions.retail import store_number
 from storelake.functions.times import day_of, month_of
 from storelake.lake import (
     CHANGED_DAYS_TABLE,
@@ -26,23 +28,23 @@ from storelake.lake import (
 )
 from storelake.operators.conform import with_order_date
 from storelake.operators.joins import join_on
-from storelake.plans.cleaning import READING_KEY, SALE_KEY
+from storelake.plans.cleaning import SALE_KEY, surviving_sales
 from storelake.plans.facts import FACT_COLUMNS, fact_rows
 from storelake.plans.gold import GOLD_TABLES, build_gold, publish_kpis, read_gold
 from storelake.plans.silver import build_fact_table
-from storelake.runtime import Scratch, run_together
+from storelake.runtime import Scratch, cached, run_together
+from storelake.schemas import RECORD_COLUMNS
 from storelake.sources.datasets import read_dataset
 from storelake.sources.device_files import records_of_lines
 from storelake.sources.messages import decode_messages
 from storelake.tables.loads import Load, append_load, latest_loads
-from storelake.tables.merges import is_among, periods_of, replace_periods, replace_rows
-
-T = TypeVar("T")
+from storelake.tables.merges import differing_periods, is_among, periods_of, replace_periods
 
-_FEED_KEYS = {SALES_TABLE: SALE_KEY, DEVICE_TABLE: READING_KEY}
+FILED_SALES_TABLE = "sales_by_day"
+FILED_READINGS_TABLE = "readings_by_day"
 
 # The highest load number for each feed and source.
-_Progress = dict[tuple[str, str], int]
+_Progress = Mapping[tuple[str, str], int]
 
 
 def update_fact_table(lake: Lake) -> None:
@@ -51,22 +53,28 @@ def update_fact_table(lake: Lake) -> None:
     The result equals a full build over both feeds: a late reading can bring in an old sale, and a
     new copy that wins deduplication replaces or removes the rows of the old survivor.
     """
+    if not lake.settings.partition_by_period:
+        raise ValueError("incremental updates need a lake with partition_by_period")
     record = lake.silver(MERGED_LOADS_TABLE).recover()
     landed = {
         (feed, source): number
-        for feed in _FEED_KEYS
-        for source, number in latest_loads(lake.bronze(feed)).items()
+        for feed in (SALES_TABLE, DEVICE_TABLE)
+        for source, number in latest_loads(lake.bronze(feed).recover()).items()
     }
     if record.exists():
         merged = {(feed, source): number for feed, source, number in record.read().collect()}
         if merged == landed:
             return
-        _merge_new_loads(lake, merged, landed)
+        sales, readings = (
+            lake.bronze(feed).read().where(_is_unmerged(feed, merged, landed))
+            for feed in (SALES_TABLE, DEVICE_TABLE)
+        )
+        _rebuild_days(lake, _file_delivery(lake, sales, readings))
     else:
-        build_fact_table(lake)
+        _start_updates(lake)
     entries = [F.struct(*map(F.lit, (*origin, number))) for origin, number in landed.items()]
     columns = "array<struct<feed: string, load_source: string, load_no: bigint>>"
-    record.overwrite(lake.spark.range(1).select(F.inline(F.array(*entries).cast(columns))))
+    record.overwrite(lake.spark.tvf.inline(F.array(*entries).cast(columns)))
 
 
 def update_gold(lake: Lake) -> None:
@@ -76,7 +84,7 @@ def update_gold(lake: Lake) -> None:
     the tier and score of others. The first call builds the tables.
     """
     record = lake.silver(CHANGED_DAYS_TABLE).recover()
-    facts = with_order_date(lake.silver(FACT_TABLE).recover().read())
+    facts = lake.silver(FACT_TABLE).recover().read()
     if not record.exists():
         build_gold(lake)
     elif days := periods_of(record.read(), "order_date"):
@@ -92,66 +100,79 @@ def update_gold(lake: Lake) -> None:
     record.overwrite(facts.select("order_date").limit(0))
 
 
-def _merge_new_loads(lake: Lake, merged: _Progress, landed: _Progress) -> None:
-    """Rebuild the fact rows of every spot where a copy of a newly delivered record lies.
+def _start_updates(lake: Lake) -> None:
+    """Build the fact table and file everything that has landed so far."""
+    sales = _under_own_day(surviving_sales(lake.bronze(SALES_TABLE).read()))
+    readings = _under_own_day(lake.bronze(DEVICE_TABLE).read())
+    run_together(
+        lake.spark,
+        lambda: build_fact_table(lake),
+        lambda: lake.silver(FILED_SALES_TABLE).recreate(sales, ["order_date"]),
+        lambda: lake.silver(FILED_READINGS_TABLE).recreate(readings, ["order_date"]),
+    )
 
-    Key sets are stored before use. The planner then sees their size and, while they are small,
-    filters the feeds' history with them as it is scanned, without shuffling it.
-    """
-    feeds = {feed: lake.bronze(feed).read() for feed in _FEED_KEYS}
-    landed_spot = _spot(store_number("storeid"), read_time("ordertime"))
 
-    with Scratch(lake.spark) as scratch:
+def _file_delivery(lake: Lake, sales: DataFrame, readings: DataFrame) -> set[str]:
+    """File new records and return their days. Filing a record twice only adds a copy of it."""
 
-        def all_copies(feed: str, some_rows: DataFrame) -> DataFrame:
-            keys = _FEED_KEYS[feed]
-            wanted = scratch.save(some_rows.select(*keys).distinct())
-            return join_on(feeds[feed], wanted, keys, "semi")
+    def file_under_days(name: str, rows: DataFrame) -> set[str | None]:
+        days = periods_of(rows, "order_date")
+        lake.silver(name).append(rows)
+        return days
 
-        def spots_touched(feed: str) -> DataFrame:
-            delivered = feeds[feed].where(_is_unmerged(feed, merged, landed))
-            return all_copies(feed, delivered).select(landed_spot)
+    def file_sales() -> set[str | None]:
+        with Scratch(lake.spark) as scratch:
+            rows = _sales_to_file(lake.silver(FILED_SALES_TABLE).read(), sales, scratch)
+            with cached(rows):
+                return file_under_days(FILED_SALES_TABLE, rows)
 
-        def contenders(feed: str) -> DataFrame:
-            return all_copies(feed, _at(spots, feeds[feed], landed_spot))
+    # The copies of a reading share its time, so they meet on its day without further help.
+    file_readings = functools.partial(
+        file_under_days, FILED_READINGS_TABLE, _under_own_day(readings)
+    )
+    return set.union(*run_together(lake.spark, file_sales, file_readings)) - {None}
 
-        sale_spots, reading_spots = _for_each_feed(lake, spots_touched)
-        spots = scratch.save(sale_spots.union(reading_spots).distinct())
-        rebuilt = fact_rows(*_for_each_feed(lake, contenders), lake.rules.categories)
-        _replace_spots(lake, scratch, spots, rebuilt)
 
+def _sales_to_file(filed: DataFrame, delivered: DataFrame, scratch: Scratch) -> DataFrame:
+    """The survivor of each delivered order, under its own day and every day that holds a rival.
 
-def _replace_spots(lake: Lake, scratch: Scratch, spots: DataFrame, rebuilt: DataFrame) -> None:
-    """Write the spots whose rows really differ, after noting their days for the gold update."""
+    A corrected order may move to another day, and on the old day it must still beat the old
+    survivor. Looking up the order ids is the only step that reads all days, and it reads one
+    column. The ids are stored first, so the planner sees whether they are few enough to broadcast.
+    """
+    orders = scratch.save(delivered.select(*SALE_KEY).distinct())
+    places = scratch.save(
+        join_on(filed.select(*SALE_KEY, "order_date"), orders, SALE_KEY, "semi").distinct()
+    )
+    rivals = join_on(_on_days(filed, periods_of(places, "order_date")), places, SALE_KEY, "semi")
+    copies = delivered.select(*RECORD_COLUMNS).union(rivals.select(*RECORD_COLUMNS))
+    rival_days = places.groupBy(*SALE_KEY).agg(F.collect_set("order_date").alias("rival_days"))
+    all_days = F.array_union(F.array("order_date"), F.coalesce("rival_days", F.array()))
+    survivors = join_on(_under_own_day(surviving_sales(copies)), rival_days, SALE_KEY, "left")
+    return survivors.select(*RECORD_COLUMNS, F.explode(all_days).alias("order_date"))
+
+
+def _rebuild_days(lake: Lake, days: Collection[str]) -> None:
+    """Match the records of some days again, and write the days whose fact rows really differ."""
     table, changed_days = lake.silver(FACT_TABLE).recover(), lake.silver(CHANGED_DAYS_TABLE)
-    place = ["storeid_norm", "ordertime"]
-    fact_spot = _spot(*map(F.col, place))
-
-    stored = table.read()
-    days = periods_of(spots.select(day_of("spot.instant").alias("day")), "day")
-    old = _at(spots, with_order_date(stored).where(is_among(F.col("order_date"), days)), fact_spot)
-    new = scratch.save(with_order_date(_at(spots, rebuilt, fact_spot)))
-    signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
-    balances = signed.groupBy(*new.columns).agg(F.sum("sign").alias("balance"))
-    changed = scratch.save(balances.where("balance != 0").select(*place, "order_date").distinct())
-
-    if changed_days.recover().exists():
-        changed_days.append(changed.select("order_date").distinct())
-    scope = changed.select(*[name for name in changed.columns if name in stored.columns])
-    replace_rows(table, scope, join_on(new, changed, place, "semi").select(*stored.columns))
-
-
-def _spot(store: Column, instant: Column) -> Column:
-    """A store number and an instant. Its fact rows depend only on the records surviving there."""
-    return F.struct(store.alias("store"), instant.alias("instant")).alias("spot")
+    sales, readings = (
+        _on_days(lake.silver(name).read(), days)
+        for name in (FILED_SALES_TABLE, FILED_READINGS_TABLE)
+    )
+    with cached(with_order_date(fact_rows(sales, readings, lake.rules.categories))) as rebuilt:
+        changed = differing_periods(_on_days(table.read(), days), rebuilt, "order_date")
+        if changed and changed_days.recover().exists():
+            due = F.lit(sorted(changed)).cast("array<date>")
+            changed_days.append(lake.spark.tvf.explode(due).toDF("order_date"))
+        replace_periods(table, "order_date", changed, rebuilt)
 
 
-def _at(spots: DataFrame, rows: DataFrame, spot: Column) -> DataFrame:
-    return rows.select("*", spot).join(spots, "spot", "semi").drop("spot")
+def _under_own_day(records: DataFrame) -> DataFrame:
+    return records.select(*RECORD_COLUMNS, day_of(read_time("ordertime")).alias("order_date"))
 
 
-def _for_each_feed(lake: Lake, step: Callable[[str], T]) -> list[T]:
-    return run_together(lake.spark, *[functools.partial(step, feed) for feed in _FEED_KEYS])
+def _on_days(rows: DataFrame, days: Collection[str | None]) -> DataFrame:
+    return rows.where(is_among(F.col("order_date"), days))
 
 
 def _is_unmerged(feed: str, merged: _Progress, landed: _Progress) -> Column:
@@ -165,8 +186,11 @@ def _is_unmerged(feed: str, merged: _Progress, landed: _Progress) -> Column:
 
 def append_delivery(lake: Lake, sales: DataFrame, readings: DataFrame, load: Load) -> None:
     """Append a batch of landed sales and readings to bronze, once per ``load``."""
-    rows = {SALES_TABLE: sales, DEVICE_TABLE: readings}
-    _for_each_feed(lake, lambda feed: append_load(lake.bronze(feed), rows[feed], load))
+    run_together(
+        lake.spark,
+        lambda: append_load(lake.bronze(SALES_TABLE), sales, load),
+        lambda: append_load(lake.bronze(DEVICE_TABLE), readings, load),
+    )
 
 
 def _deliver_in_turn(spark: SparkSession, data_dir: str, *updates: Callable[[Lake], None]) -> Lake:

@@ -42,13 +42,16 @@ class LakeSettings:
     ``schemas`` renames layers and ``tables`` renames tables; both map the default name to the one
     to use. ``partition_by_period`` stores the fact table, the gold tables and the streams' tables
     by day or month, so that an update leaves the files of all other periods alone.
+    ``target_file_bytes`` is the size that compaction aims at.
     """
 
     root: str
+    catalog: str | None = None
     schemas: Mapping[str, str] = field(default_factory=dict)
     tables: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
-    partition_by_period: bool = False
+    partition_by_period: bool = True
+    target_file_bytes: int = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelake.functions.columns import ColumnOrName
+from storelake.functions.columns import ColumnOrName, as_column
 from storelake.operators.joins import join_on
 from storelake.runtime import materialize
 from storelake.schemas import DEVICE_RECORD
@@ -69,7 +69,8 @@ def parse_line(text: ColumnOrName) -> Column:
 
 def count_fields(text: ColumnOrName) -> Column:
     """The number of fields on a line. Commas inside quotes do not separate."""
-    unquoted = F.regexp_replace(text, _QUOTED_FIELD, "")
+    text = as_column(text)
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "")).otherwise(text)
     return F.size(F.split(unquoted, ","))
 
 

@@ -15,8 +15,6 @@ from storelake.tables.table import Table, partitions_of
 
 logger = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-
 
 @dataclass(frozen=True)
 class CompactionReport:
@@ -26,7 +24,7 @@ class CompactionReport:
     files_after: int
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+def compact(table: Table, target_file_bytes: int) -> CompactionReport:
     """Compact a table under its own name, without changing a row.
 
     Only partitions that would end up with fewer files are rewritten. A stop at any point loses and

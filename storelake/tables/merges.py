@@ -1,6 +1,7 @@
 """Row-level changes to file tables. Only the partitions that a change touches are rewritten."""
 
 from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,18 @@ def upsert(
     return replace_rows(table, rows.select(*dict.fromkeys([*keys, *partition_by])), rows)
 
 
+def differing_periods(old: DataFrame, new: DataFrame, column: str) -> set[str | None]:
+    """The days or months in which two tables do not hold the same rows equally often."""
+    stored = periods_of(old, column)
+    # A period without old rows differs anyway, so its rows are not shuffled for a comparison.
+    comparable = is_among(F.col(column), stored)
+    signed = new.where(comparable).withColumn("_sign", F.lit(1))
+    signed = signed.unionByName(old.withColumn("_sign", F.lit(-1)))
+    balances = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_balance"))
+    unbalanced = balances.where("_balance != 0").select(column)
+    return periods_of(unbalanced.union(new.where(~comparable).select(column)), column)
+
+
 def replace_periods(
     table: Table, column: str, periods: Collection[str | None], rows: DataFrame
 ) -> Table:
@@ -57,10 +70,12 @@ def replace_periods(
     A period without rows disappears. If the table is partitioned by ``column``, the files of the
     other periods are not touched.
     """
+    if not periods:
+        return table
     in_periods = is_among(F.col(column), periods)
-    rows = rows.where(in_periods)
     if table.recover().details().partition_columns != (column,):
-        return table.overwrite(table.read().where(~in_periods).unionByName(rows))
-    with cached(rows):
-        emptied = {(value,) for value in periods} - partitions_of(rows, [column])
-        return table.overwrite_partitions(rows).drop_partitions(emptied)
+        return table.overwrite(table.read().where(~in_periods).unionByName(rows.where(in_periods)))
+    due = rows.where(in_periods)
+    with nullcontext() if rows.is_cached else cached(due):
+        emptied = {(value,) for value in periods} - partitions_of(due, [column])
+        return table.overwrite_partitions(due).drop_partitions(emptied)

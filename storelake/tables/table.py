@@ -57,9 +57,10 @@ class Table:
     name: str
     schema_location: str | None = None
     file_format: str = "parquet"
+    catalog: str | None = None
 
     def __str__(self) -> str:
-        return f"{quoted(self.schema)}.{quoted(self.name)}"
+        return f"{self._namespace}.{quoted(self.name)}"
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -158,8 +159,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> Self:
         """Add rows. Repeating the call adds them again; see ``append_load`` for exactly once."""
-        self.create(rows.schema)
-        fit_schema(rows, self.read().schema).write.insertInto(str(self))
+        self._insert(rows, self.details().partition_columns, overwrite=False)
         return self
 
     def overwrite_partitions(self, rows: DataFrame, *, arranged: bool = False) -> Self:
@@ -171,7 +171,7 @@ class Table:
         options = {key.lower(): value for key, value in details.options.items()}
         if not details.partition_columns or options.get("partitionoverwritemode") != "dynamic":
             raise ValueError(f"{self} must be partitioned, with partitionOverwriteMode 'dynamic'")
-        self._insert_over(rows, () if arranged else details.partition_columns)
+        self._insert(rows, () if arranged else details.partition_columns, overwrite=True)
         return self
 
     def drop_partitions(self, partitions: Iterable[Sequence[str | None]]) -> Self:
@@ -205,6 +205,10 @@ class Table:
             self._publish_staged()
         return self
 
+    @property
+    def _namespace(self) -> str:
+        return ".".join(quoted(part) for part in (self.catalog, self.schema) if part)
+
     @property
     def _successor(self) -> Self:
         return replace(self, name=f"{self.name}__next")
@@ -214,7 +218,7 @@ class Table:
         return replace(self, name=f"{self.name}__staged")
 
     def _create_schema(self) -> None:
-        command = f"CREATE SCHEMA IF NOT EXISTS {quoted(self.schema)}"
+        command = f"CREATE SCHEMA IF NOT EXISTS {self._namespace}"
         if self.schema_location:
             self.spark.sql(f"{command} LOCATION ?", [self.schema_location])
         else:
@@ -223,14 +227,14 @@ class Table:
     def _write_anew(self, rows: DataFrame, partition_by: Sequence[str], arranged: bool) -> Self:
         self.drop()
         self.create(rows.schema, partition_by)
-        self._insert_over(rows, () if arranged else partition_by)
+        self._insert(rows, () if arranged else partition_by, overwrite=True)
         return self
 
-    def _insert_over(self, rows: DataFrame, rebalance_by: Sequence[str]) -> None:
+    def _insert(self, rows: DataFrame, rebalance_by: Sequence[str], overwrite: bool) -> None:
         rows = fit_schema(rows, self.read().schema)
         if rebalance_by:
             rows = rows.hint("rebalance", *rebalance_by)
-        rows.write.insertInto(str(self), overwrite=True)
+        rows.write.insertInto(str(self), overwrite)
 
     def _promote_successor(self) -> None:
         self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self}")
