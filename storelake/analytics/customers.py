@@ -1,5 +1,7 @@
 """Who the customers are, what they are worth and whether they come back."""
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,13 +60,14 @@ def return_rates(facts: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
-def identity_groups(mentions: DataFrame) -> DataFrame:
+def identity_groups(*tables: DataFrame) -> DataFrame:
     """Group customer ids that share an order, directly or through a chain of any length.
 
-    ``mentions`` has ``orderid`` and ``customerid``. An order's ids are each linked to the first of
+    Each table has ``orderid`` and ``customerid``. An order's ids are each linked to the first of
     them, not to one another, so a crowded order adds as many links as it has ids.
     """
-    named = mentions.where("customerid != ''")
+    mentions = [table.select("orderid", "customerid") for table in tables]
+    named = functools.reduce(DataFrame.union, mentions).where("customerid != ''")
     claims = named.where("orderid != ''").select("orderid", "customerid").distinct()
     disputed = (
         claims.groupBy("orderid")
@@ -94,8 +97,5 @@ def customer_return_after_anomaly(spark: SparkSession, data_dir: str) -> DataFra
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that a data folder's sales feed and warehouse use for the same person."""
-    feed, warehouse = (
-        read_dataset(spark, data_dir, name).select("orderid", "customerid")
-        for name in ("sales_events", "warehouse_orders")
-    )
-    return identity_groups(feed.union(warehouse))
+    sales = read_dataset(spark, data_dir, "sales_events")
+    return identity_groups(sales, read_dataset(spark, data_dir, "warehouse_orders"))

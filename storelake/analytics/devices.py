@@ -41,6 +41,28 @@ def status_periods(readings: DataFrame) -> DataFrame:
     )
 
 
+def outages(readings: DataFrame) -> DataFrame:
+    """The ``status_periods`` in which a device said that it was down."""
+    return status_periods(readings).where(F.col("devicestatus") == FAILED_STATUS)
+
+
+def silences(readings: DataFrame, patience: timedelta = timedelta(hours=24)) -> DataFrame:
+    """The periods in which a device was overdue; one that has lost its link cannot say so.
+
+    A period starts ``patience`` after a reading and ends with the next. After a device's last
+    reading it has no end, and it counts only if the feed as a whole has gone on that long.
+    """
+    instants = typed_readings(readings, required=_INSTANT).distinct()
+    slot = time_slot("reading_time")
+    feed_end = instants.agg(F.max("reading_time")).scalar()
+    gaps = with_neighbours(instants, DEVICE_KEY, "reading_time", slot, ["reading_time"]).select(
+        *DEVICE_KEY,
+        (F.col("reading_time") + patience).alias("valid_from"),
+        F.col("following.reading_time").alias("valid_to"),
+    )
+    return gaps.where(F.col("valid_from") < F.coalesce("valid_to", feed_end))
+
+
 def reliability(readings: DataFrame, max_silence: timedelta = timedelta(hours=24)) -> DataFrame:
     """Failures, downtime, mean time to repair and availability of each device.
 
@@ -121,5 +143,10 @@ def device_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_during_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store of a data folder sold while one of its devices was down."""
     sales, readings = landed_feeds(spark, data_dir)
-    outages = status_periods(readings).where(F.col("devicestatus") == FAILED_STATUS)
-    return sales_in_periods(sales, outages)
+    return sales_in_periods(sales, outages(readings))
+
+
+def sales_during_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each store of a data folder sold while one of its devices was over a day overdue."""
+    sales, readings = landed_feeds(spark, data_dir)
+    return sales_in_periods(sales, silences(readings))

@@ -56,6 +56,11 @@ def distinct_ids(sketches: DataFrame) -> DataFrame:
     return in_periods.groupBy("grain", "period_start", "region").agg(*estimates)
 
 
+def sketch_and_estimate(lake: Lake, facts: DataFrame) -> DataFrame:
+    """Store the daily sketches of ``facts``, and estimate all grains from the stored table."""
+    return distinct_ids(lake.gold(DAILY_SKETCHES_TABLE).overwrite(daily_id_sketches(facts)).read())
+
+
 def temperature_quantiles(readings: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Monthly temperature percentiles per device type, off by at most 0.05% of the ranks."""
     values = typed_readings(readings, required=["celsius"], optional=["reading_time", "devicetype"])
@@ -111,9 +116,8 @@ def order_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sketches of a data folder's fact archive, and estimate all grains from them."""
-    table = Lake.for_one_run(spark).gold(DAILY_SKETCHES_TABLE)
-    return distinct_ids(table.overwrite(daily_id_sketches(archived_facts(spark, data_dir))).read())
+    """Distinct orders and customers in a data folder's fact archive, from daily sketches."""
+    return sketch_and_estimate(Lake.for_one_run(spark), archived_facts(spark, data_dir))
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,14 +76,15 @@ def read_gold(lake: Lake) -> DataFrame:
     return stacked.select(*keys, *[name for name in stacked.columns if name not in keys])
 
 
-def _lake_over_archive(spark: SparkSession, data_dir: str) -> Lake:
+def lake_over_archive(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake for one run whose fact table is a data folder's archive, read in place."""
     lake = Lake.for_one_run(spark)
     lake.silver(FACT_TABLE).attach(dataset(data_dir, "fact_archive").path)
     return lake
 
 
 def _build_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    lake = _lake_over_archive(spark, data_dir)
+    lake = lake_over_archive(spark, data_dir)
     build_gold(lake, [name])
     return lake.gold(name).read()
 
@@ -120,6 +121,6 @@ def gold_monthly_store_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six gold tables, published from the fact archive and stacked."""
-    lake = _lake_over_archive(spark, data_dir)
+    lake = lake_over_archive(spark, data_dir)
     build_gold(lake)
     return read_gold(lake)

@@ -1,11 +1,19 @@
 """What the landed feeds contain, before any rule has touched them."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import or_zero
 from storelake.functions.parsing import read_number
-from storelake.functions.retail import anomaly_flag, product_category, store_number
+from storelake.functions.retail import (
+    PRODUCT_CATEGORIES,
+    anomaly_flag,
+    product_category,
+    store_number,
+)
 from storelake.sources.datasets import landed_feeds, read_dataset
 from storelake.tables.inspection import stack
 
@@ -62,11 +70,13 @@ def copy_conflicts(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def review_enrichment(sales: DataFrame, readings: DataFrame) -> DataFrame:
+def review_enrichment(
+    sales: DataFrame, readings: DataFrame, categories: Mapping[str, str] = PRODUCT_CATEGORIES
+) -> DataFrame:
     """Every raw store id, product and flag beside what the rules make of it, with its row count."""
     rules = {
         "store": (sales, "storeid", store_number),
-        "category": (sales, "product", product_category),
+        "category": (sales, "product", partial(product_category, categories=categories)),
         "flag": (readings, "anomalyflag", anomaly_flag),
     }
     reviews = {

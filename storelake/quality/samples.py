@@ -9,7 +9,11 @@ _STRATA = ("region", "anomalyflag_sales")
 _SHOWN = ("orderid", "storeid_norm", "ordertime", "devicetype", "sales_amount")
 
 
+def review_sample(facts: DataFrame, fraction: float = 0.01, seed: int = 0) -> DataFrame:
+    """A repeatable, weighted sample that covers every region with and without anomalies."""
+    return stratified_sample(facts, _STRATA, fraction, seed)
+
+
 def stratified_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weighted 1% of a data folder's fact archive, from every region with and without anomalies."""
-    rows = read_dataset(spark, data_dir, "fact_archive").select(*_STRATA, *_SHOWN)
-    return stratified_sample(rows, _STRATA, fraction=0.01)
+    """One hundredth of a data folder's fact archive, for review."""
+    return review_sample(read_dataset(spark, data_dir, "fact_archive").select(*_STRATA, *_SHOWN))

@@ -65,17 +65,21 @@ class Sources:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything a job needs. ``sources`` may be left out where nothing is ingested."""
+    """Everything a job needs.
+
+    ``sources`` may be left out where nothing is ingested. ``spark`` holds session settings.
+    """
 
     lake: LakeSettings
     sources: Sources | None = None
     rules: Rules = DEFAULT_RULES
+    spark: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
 def load_settings(path: str | Path) -> Settings:
     """Read a TOML file whose sections and keys are the fields of ``Settings``."""
     document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    builders = {"lake": LakeSettings, "sources": _sources, "rules": Rules}
+    builders = {"lake": LakeSettings, "sources": _sources, "rules": Rules, "spark": dict}
     if unknown := document.keys() - builders.keys():
         raise ValueError(f"{path}: unknown sections {sorted(unknown)}")
     try:

@@ -66,6 +66,10 @@ class Table:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(str(self))
 
+    def has_rows(self) -> bool:
+        """Whether the table exists and holds a row. A stopped first write leaves it empty."""
+        return self.exists() and not self.read().isEmpty()
+
     def read(self) -> DataFrame:
         """The current rows, including those that another session or a stream has written."""
         self.spark.catalog.refreshTable(str(self))
