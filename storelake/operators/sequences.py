@@ -83,7 +83,7 @@ def with_running_totals(
         f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}_in_slot") for name in columns
     }
     joined = celled.withColumns(in_slot).join(carried, cell, "left")
-    return joined.withColumns(before).drop("_cell", *in_slot)
+    return joined.withColumns(before).drop(*cell, *in_slot)
 
 
 def collapse_runs(

@@ -6,7 +6,9 @@ FROM (
     UNION ALL
     SELECT 'device_readings', orderid, storeid,
         if(regexp_full_match(quantity, ' *[+-]?\d+ *'), try_cast(quantity AS INTEGER), NULL),
-        if(regexp_full_match(salesamount, ${number_pattern}), try_cast(salesamount AS DOUBLE), NULL),
+        CASE WHEN regexp_full_match(salesamount, ${number_pattern})
+            AND isfinite(try_cast(salesamount AS DOUBLE))
+        THEN try_cast(salesamount AS DOUBLE) END,
         ${iso_ordertime}
     FROM device_readings
 )

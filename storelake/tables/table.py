@@ -241,7 +241,7 @@ class Table:
         rows.write.insertInto(str(self), overwrite)
 
     def _promote_successor(self) -> None:
-        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self}")
+        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {replace(self, catalog=None)}")
         if self.details().partition_columns:
             # Spark's built-in catalog mislays partitions with escaped names when it moves a table.
             self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")

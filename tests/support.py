@@ -1,21 +1,24 @@
 """Row builders and comparisons shared by the tests. All rows built here are made up."""
 
+import contextlib
+import io
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
+from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
-TABLES = (
-    "sales_messages",
-    "device_csv_lines",
-    "warehouse_orders",
-    "sales_events",
-    "device_readings",
-    "fact_archive",
-)
+from storelake.tables.table import Table
+from tests.awkward import SCHEMAS
 
 
 def sample_folder(scale: str) -> str:
@@ -26,7 +29,7 @@ def sample_folder(scale: str) -> str:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
@@ -63,3 +66,46 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     expected = duckdb_over(data_dir).execute(sql)
     assert actual.columns == [column[0] for column in expected.description]
     assert_rows(actual, expected.fetchall())
+
+
+def rows_of(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:
+    """A DataFrame with the columns of the named input table; those left out are null."""
+    arrow = pa.Table.from_pylist(list(rows), SCHEMAS[table])
+    return spark.createDataFrame(arrow, from_arrow_schema(arrow.schema, prefer_timestamp_ntz=True))
+
+
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame from tuples that needs no Python worker, which keeps the tests quick."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def files_of(table: Table) -> set[Path]:
+    """The data files of a table, as found on disk."""
+    return set(Path(urlparse(table.details().location).path).rglob("part-*"))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the death of the process."""
+
+
+@contextlib.contextmanager
+def stopped_at(step: str, table: Table, call: int = 1) -> Iterator[None]:
+    """Expect the block to die just before the ``call``-th time that a table takes a ``step``."""
+    original, calls = getattr(Table, step), itertools.count(1)
+
+    def dying(self: Table, *args: object, **kwargs: object) -> object:
+        if str(self) == str(table) and next(calls) == call:
+            raise Stopped
+        return original(self, *args, **kwargs)
+
+    with mock.patch.object(Table, step, dying), pytest.raises(Stopped):
+        yield
