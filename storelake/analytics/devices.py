@@ -18,7 +18,7 @@ from storelake.sources.datasets import landed_feeds, read_dataset
 
 STATUS_HISTORY_TABLE = "device_status_history"
 
-_INSTANT = (*DEVICE_KEY, "reading_time")
+_INSTANT = ("reading_time", *DEVICE_KEY)
 
 
 def status_periods(readings: DataFrame) -> DataFrame:

@@ -18,8 +18,6 @@ from storelake.sources.datasets import read_dataset
 # Drift within this distance of a limit counts as lying on it.
 _SLACK = 1e-9
 
-_DRIFT_ROWS = "array<struct<reading_date: date, mean_temperature: double, drift: double, alarm: int>>"
-
 
 def find_spikes(
     readings: DataFrame, history: timedelta = timedelta(hours=168), degrees: float = 8
@@ -72,17 +70,27 @@ def drift_alarms(readings: DataFrame, allowance: float = 1.0, limit: float = 10.
         .agg(F.sort_array(F.collect_list(F.struct("reading_date", "mean"))).alias("days"))
     )
 
-    def add_day(rows: Column, day: Column) -> Column:
-        before = F.try_element_at(rows, F.lit(-1))
-        carried = F.when(before["alarm"] == 0, before["drift"]).otherwise(0.0)
-        total = carried + day["mean"] - F.col("median") - allowance
-        drift = F.when(total < _SLACK, 0.0).otherwise(total)
-        row = F.struct(day["reading_date"], day["mean"], drift, indicator(drift > limit + _SLACK))
-        return F.concat(rows, F.array(row).cast(_DRIFT_ROWS))
-
-    with_median = calendars.join(exact_median(levels, DEVICE_KEY, "celsius"), list(DEVICE_KEY))
-    return with_median.select(
-        *DEVICE_KEY, F.inline(F.aggregate("days", F.array().cast(_DRIFT_ROWS), add_day))
+    def is_alarming(drift: Column) -> Column:
+        return drift > limit + _SLACK
+
+    def add_day(drifts: Column, mean: Column) -> Column:
+        before = F.try_element_at(drifts, F.lit(-1))
+        total = F.when(~is_alarming(before), before).otherwise(0.0) + mean - median - allowance
+        return F.array_append(drifts, F.when(total < _SLACK, 0.0).otherwise(total))
+
+    median = F.col("median")
+    return (
+        calendars.hint("merge")
+        .join(exact_median(levels, DEVICE_KEY, "celsius"), list(DEVICE_KEY))
+        .withColumn("drift", F.aggregate("days.mean", F.array().cast("array<double>"), add_day))
+        .select(*DEVICE_KEY, F.inline(F.arrays_zip("days", "drift")))
+        .select(
+            *DEVICE_KEY,
+            "days.reading_date",
+            F.col("days.mean").alias("mean_temperature"),
+            "drift",
+            indicator(is_alarming(F.col("drift"))).alias("alarm"),
+        )
     )
 
 

@@ -20,7 +20,7 @@ from storelake.runtime import build_session
 from storelake.settings import Settings, Sources, load_settings
 from storelake.sources.feeds import Feed
 from storelake.sources.messages import decode_messages
-from storelake.streaming import day_close, devices, landing, sales
+from storelake.streaming import day_close, devices, landing, matching, sales
 from storelake.tables.compaction import compact
 from storelake.tables.layout import profile_layout
 from storelake.tables.table import Table
@@ -33,7 +33,7 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], Sequence[str]]] = {
     "land-devices": (landing.land_device_files, ["files"]),
     "unique-orders": (sales.pass_orders_once, ["messages"]),
     "daily-sales": (sales.track_daily_sales, ["facts"]),
-    "live-matches": (sales.match_live_feeds, ["sales", "readings"]),
+    "live-matches": (matching.match_live_feeds, ["sales", "readings"]),
     "closed-days": (day_close.close_days, ["messages"]),
     "device-status": (devices.track_device_status, ["readings"]),
     "anomaly-windows": (devices.track_anomaly_windows, ["readings"]),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelake.functions.columns import indicator, ratio
 from storelake.functions.retail import FAILED_STATUS, WARNING_STATUS
 from storelake.functions.times import day_of
-from storelake.models.features import canonical, with_warmth
+from storelake.models.features import canonical, in_steps, with_warmth
 from storelake.models.forest import chance_of, with_class_chances
 from storelake.models.readings import CUTOFF
 from storelake.plans.cleaning import typed_readings
@@ -16,15 +16,16 @@ from storelake.runtime import materialize
 from storelake.schemas import DEVICE_KEY
 from storelake.sources.datasets import read_dataset
 
-_FEATURES = (
-    "readings",
-    "mean_warmth",
-    "last_warmth",
-    "recent_warmth",
-    "warning_share",
-    "recent_warning_share",
-    "active_days",
-)
+# Each feature with the size of the steps in which the model sees it.
+_FEATURE_STEPS = {
+    "log_readings": 1.0,
+    "mean_warmth": 1.0,
+    "last_warmth": 1.0,
+    "recent_warmth": 1.0,
+    "warning_share": 0.25,
+    "recent_warning_share": 0.25,
+    "active_days": 2.0,
+}
 
 
 def device_days(readings: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -52,6 +53,7 @@ def device_days(readings: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     return days.withColumns(
         {
             "label": indicator(F.sum("failures").over(ahead) > 0),
+            "log_readings": F.log2("readings"),
             "warning_share": ratio("warnings", "readings"),
             "recent_warmth": F.avg("mean_warmth").over(recent),
             "recent_warning_share": F.avg(ratio("warnings", "readings")).over(recent),
@@ -65,10 +67,11 @@ def failure_risk(readings: DataFrame, cutoff: date, horizon_days: int = 2) -> Da
 
     Training stops early enough that no training label looks past the cutoff.
     """
-    examples = materialize(device_days(readings, cutoff, horizon_days))
+    features = {name: in_steps(name, step) for name, step in _FEATURE_STEPS.items()}
+    examples = materialize(device_days(readings, cutoff, horizon_days).withColumns(features))
     day = F.col("reading_date")
     training = examples.where(day < cutoff - timedelta(days=horizon_days))
-    scored = with_class_chances(training, examples.where(day >= cutoff), _FEATURES)
+    scored = with_class_chances(training, examples.where(day >= cutoff), list(features))
     return scored.select(*DEVICE_KEY, "reading_date", "label", chance_of(1).alias("risk"))
 
 

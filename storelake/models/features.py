@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 
 from storelake.functions.columns import ColumnOrName, as_column, or_zero
 from storelake.operators.joins import join_on
+from storelake.runtime import materialize
 from storelake.schemas import DEVICE_KEY
 
 # Temperatures outside this range are sensor glitches, not heat.
 PLAUSIBLE_CELSIUS = (-40.0, 125.0)
 
+# Models see temperatures in steps of this size. It leaves a device a few hundred levels at most,
+# and its multiples add up exactly in any order.
+CELSIUS_STEP = 0.5
+
 # A device's own median counts as much as that of its type once it has this many readings.
 _PRIOR_READINGS = 5
 
 
-def plausible(celsius: ColumnOrName) -> Column:
-    """A temperature, or null if it is a glitch."""
-    celsius = as_column(celsius)
-    return F.when(celsius.between(*PLAUSIBLE_CELSIUS), celsius)
+def in_steps(value: ColumnOrName, step: float) -> Column:
+    """A number rounded to the nearest multiple of ``step``."""
+    return F.floor(as_column(value) / step + 0.5) * step
 
 
 def canonical(text: ColumnOrName) -> Column:
@@ -32,32 +36,26 @@ def with_warmth(readings: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``warmth``: how far a reading lies above its device's usual temperature in ``history``.
 
     A device with few readings leans on the median of its type, and an unseen one uses only that.
+    A glitch has no warmth.
     """
+    celsius = F.when(F.col("celsius").between(*PLAUSIBLE_CELSIUS), in_steps("celsius", CELSIUS_STEP))
     kind = canonical("devicetype").alias("_kind")
-    sound = history.select(*DEVICE_KEY, kind, plausible("celsius").alias("celsius"))
-    median = F.percentile_approx("celsius", 0.5, 200)
-    kinds = sound.groupBy("_kind").agg(median.alias("_usual"))
-    devices = sound.groupBy(*DEVICE_KEY).agg(median.alias("_own"), F.count("celsius").alias("_seen"))
+    levels = history.groupBy(*DEVICE_KEY, celsius.alias("level")).count().dropna(subset="level")
+    devices = materialize(
+        levels.groupBy(*DEVICE_KEY).agg(
+            F.percentile("level", 0.5, F.col("count")).alias("_own"), F.sum("count").alias("_seen")
+        )
+    )
+    kinds = devices.groupBy(kind).agg(F.percentile("_own", 0.5, F.col("_seen")).alias("_usual"))
 
     trust = F.col("_seen") / (F.col("_seen") + _PRIOR_READINGS)
     usual = F.col("_usual") + or_zero(trust * (F.col("_own") - F.col("_usual")))
     with_kind = join_on(readings.select("*", kind), kinds, ["_kind"], "left")
     return join_on(with_kind, devices, DEVICE_KEY, "left").select(
-        *readings.columns, (plausible("celsius") - usual).alias("warmth")
+        *readings.columns, (celsius - in_steps(usual, CELSIUS_STEP)).alias("warmth")
     )
 
 
-def commonest(rows: DataFrame, value: Column, limit: int) -> list:
-    """Up to ``limit`` non-null values, the most frequent first."""
-    counts = rows.groupBy(value.alias("value")).count().dropna()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").limit(limit).collect()]
-
-
-def one_hot(history: DataFrame, value: Column, limit: int = 12) -> list[Column]:
-    """A flag for each of the commonest values in ``history``. Any other value sets none of them."""
-    return [value == known for known in commonest(history, value, limit)]
-
-
 def feature_vector(features: Sequence[ColumnOrName]) -> Column:
     """Numbers and flags as an MLlib vector, with 0 for null."""
     return array_to_vector(F.array(*[or_zero(as_column(item).cast("double")) for item in features]))

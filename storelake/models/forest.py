@@ -1,4 +1,9 @@
-"""Random-forest classification that also copes with no training rows or a single class."""
+"""Random-forest classification on counted examples.
+
+Features are coarse, so equal examples abound. They are counted in one pass and the forest learns
+from the counts: every row takes part, yet the cost of training stops growing with the data. The
+same rows give the same model in any order.
+"""
 
 from collections.abc import Sequence
 
@@ -7,41 +12,74 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelake.functions.columns import ColumnOrName, or_zero
-from storelake.models.features import commonest, feature_vector
+from storelake.functions.columns import or_zero
+from storelake.models.features import feature_vector
+from storelake.runtime import Scratch
 
 # MLlib infers no more classes than this.
 MAX_CLASSES = 100
 
+# The commonest values of a category get a flag each; all others share the absence of flags.
+_FLAGS_PER_CATEGORY = 12
+
+_MIN_LEAF_ROWS = 5
+
+# MLlib samples per partition when it picks split points, so the partitioning is held fixed.
+_TRAINING_PARTITIONS = 8
+
 
 def with_class_chances(
-    training: DataFrame, cases: DataFrame, features: Sequence[ColumnOrName], seed: int = 0
+    training: DataFrame,
+    cases: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    seed: int = 0,
 ) -> DataFrame:
-    """Learn ``label`` from ``training`` and add to ``cases`` a map ``chances`` from label to chance.
+    """Learn ``label`` from ``training``, and add to ``cases`` a map ``chances`` by label.
 
-    The classes are the ``MAX_CLASSES`` commonest labels. The map is empty if there is none.
+    ``numbers`` and ``categories`` name the feature columns. The classes are the ``MAX_CLASSES``
+    commonest labels; the map is empty if there is none.
     """
-    labels = commonest(training, F.col("label"), MAX_CLASSES)
-    classes = F.lit(labels).cast(f"array<{training.schema['label'].dataType.simpleString()}>")
-    if len(labels) < 2:
-        certain = F.array_repeat(F.lit(1.0), len(labels))
-        return cases.withColumn("chances", F.map_from_arrays(classes, certain))
-
-    vector = feature_vector(features).alias("features")
-    examples = training.select(vector, (F.array_position(classes, F.col("label")) - 1).alias("index"))
-    forest = RandomForestClassifier(
-        labelCol="index",
-        numTrees=20,
-        maxDepth=6,
-        minInstancesPerNode=5,
-        featureSubsetStrategy="0.6",
-        seed=seed,
-    )
-    scored = forest.fit(examples.where("index >= 0")).transform(cases.select("*", vector))
+    with Scratch(training.sparkSession) as scratch:
+        counted = scratch.save(training.groupBy("label", *numbers, *categories).count())
+        labels = _commonest(counted, "label", MAX_CLASSES)
+        classes = F.lit(list(labels)).cast(f"array<{dict(training.dtypes)['label']}>")
+        if len(labels) < 2:
+            certain = F.array_repeat(F.lit(1.0), len(labels))
+            return cases.withColumn("chances", F.map_from_arrays(classes, certain))
+
+        flags = [
+            F.col(name) == value
+            for name in categories
+            for value in _commonest(counted, name, _FLAGS_PER_CATEGORY)
+        ]
+        vector = feature_vector([*numbers, *flags]).alias("features")
+        examples = (
+            counted.repartition(_TRAINING_PARTITIONS, *counted.columns)
+            .sortWithinPartitions(*counted.columns)
+            .select(vector, "count", (F.array_position(classes, F.col("label")) - 1).alias("index"))
+        )
+        forest = RandomForestClassifier(
+            labelCol="index",
+            weightCol="count",
+            numTrees=20,
+            maxDepth=6,
+            minWeightFractionPerNode=min(_MIN_LEAF_ROWS / sum(labels.values()), 0.25),
+            featureSubsetStrategy="0.5",
+            bootstrap=False,
+            seed=seed,
+        ).fit(examples.where("index >= 0"))
     chances = F.map_from_arrays(classes, vector_to_array(F.col("probability")))
+    scored = forest.transform(cases.select("*", vector))
     return scored.select(*cases.columns, chances.alias("chances"))
 
 
+def _commonest(counted: DataFrame, column: str, limit: int) -> dict:
+    """Up to ``limit`` non-null values with their numbers of rows, the most frequent first."""
+    totals = counted.groupBy(column).agg(F.sum("count").alias("count")).dropna()
+    return dict(totals.orderBy(F.desc("count"), column).limit(limit).collect())
+
+
 def chance_of(label: int | str) -> Column:
     """The chance of one label, read from ``chances``; 0 for a label that training never saw."""
     return or_zero(F.try_element_at("chances", F.lit(label)))

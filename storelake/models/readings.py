@@ -10,10 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelake.functions.times import day_of
-from storelake.models.features import canonical, one_hot, with_warmth
+from storelake.models.features import canonical, with_warmth
 from storelake.models.forest import chance_of, likeliest_label, with_class_chances
 from storelake.plans.cleaning import typed_readings
-from storelake.runtime import materialize
 from storelake.schemas import DEVICE_KEY
 from storelake.sources.datasets import read_dataset
 
@@ -39,18 +38,18 @@ def _classify(readings: DataFrame, cutoff: date, label: Column, relevant: Column
     columns = (*DEVICE_KEY, "devicestatus", "temperature", "celsius", "flag", "anomalytype")
     timed = typed_readings(readings, required=["reading_time"], optional=columns)
     early = day_of("reading_time") < cutoff
-    described = with_warmth(timed.where(relevant), history=timed.where(early))
-    rows = materialize(described.withColumn("label", label).select(*_SHOWN, "warmth"))
-
+    rows = with_warmth(timed.where(relevant), history=timed.where(early)).withColumns(
+        {
+            "label": label,
+            "unmeasured": F.col("warmth").isNull(),
+            "kind": canonical("devicetype"),
+            "status": canonical("devicestatus"),
+        }
+    )
     teaches = early & F.col("label").isNotNull()
-    training = rows.where(teaches)
-    features = [
-        "warmth",
-        F.col("warmth").isNull(),
-        *one_hot(training, canonical("devicetype")),
-        *one_hot(training, canonical("devicestatus")),
-    ]
-    return with_class_chances(training, rows.where(~teaches), features)
+    return with_class_chances(
+        rows.where(teaches), rows.where(~teaches), ["warmth", "unmeasured"], ["kind", "status"]
+    )
 
 
 def reading_anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

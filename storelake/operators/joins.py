@@ -61,4 +61,4 @@ def join_nearest(
         .select(*located, F.when(later_wins, later).otherwise(earlier).alias("nearest"))
         .where(F.abs(F.col("nearest")[time] - at) <= tolerance)
     )
-    return join_on(left, answers, located, "left")
+    return join_on(left, answers.hint("merge"), located, "left")

@@ -82,7 +82,7 @@ def with_running_totals(
     before = {
         f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}_in_slot") for name in columns
     }
-    joined = celled.withColumns(in_slot).join(carried, cell, "left")
+    joined = celled.withColumns(in_slot).join(carried.hint("merge"), cell, "left")
     return joined.withColumns(before).drop(*cell, *in_slot)
 
 

@@ -53,8 +53,7 @@ def fact_rows(
     """Clean both landed feeds, enrich them, and match them on store id text and instant.
 
     Both sides grow with the data, so they are sorted and merged, never broadcast; adaptive
-    execution splits a crowded instant. The instant leads the key because it sorts faster than
-    text. Enriching first keeps long product text out of the join's shuffle.
+    execution splits a crowded instant. Enriching first keeps long product text out of the shuffle.
     """
     sale_side = clean_sales(sales, (*MATCH_KEY, *_FROM_SALE)).withColumns(
         {
@@ -65,8 +64,7 @@ def fact_rows(
     reading_side = clean_readings(readings, (*MATCH_KEY, *_FROM_READING)).withColumn(
         "anomalyflag_sales", anomaly_flag("anomalyflag")
     )
-    matched = sale_side.hint("merge").join(reading_side, ["ordertime", "storeid"])
-    return matched.select(*FACT_COLUMNS)
+    return sale_side.hint("merge").join(reading_side, list(MATCH_KEY)).select(*FACT_COLUMNS)
 
 
 def conform_facts(rows: DataFrame, amount_type: str = "double") -> DataFrame:

@@ -65,7 +65,7 @@ def _in_months(rows: DataFrame, months: list[str]) -> DataFrame:
     """The rows of some sorted months. The plain time range is what lets the scan skip files."""
     time = F.col("ordertime")
     first, beyond = start_of(F.lit(months[0])), start_of(F.add_months(F.lit(months[-1]), 1))
-    return rows.where((time >= first) & (time < beyond) & is_among(F.col("order_month"), months))
+    return rows.where((time >= first) & (time < beyond) & is_among("order_month", months))
 
 
 def fact_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

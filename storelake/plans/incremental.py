@@ -172,7 +172,7 @@ def _under_own_day(records: DataFrame) -> DataFrame:
 
 
 def _on_days(rows: DataFrame, days: Collection[str | None]) -> DataFrame:
-    return rows.where(is_among(F.col("order_date"), days))
+    return rows.where(is_among("order_date", days))
 
 
 def _is_unmerged(feed: str, merged: _Progress, landed: _Progress) -> Column:

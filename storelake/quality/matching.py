@@ -21,7 +21,8 @@ from storelake.plans.cleaning import clean_readings, clean_sales
 from storelake.schemas import DEVICE_KEY, MATCH_KEY
 from storelake.sources.datasets import landed_feeds
 
-_NUMBERED_KEY = ("storeid_norm", "ordertime")
+_NUMBERED_KEY = ("ordertime", "storeid_norm")
+_SALE_COLUMNS = ("orderid", "storeid", "ordertime", "salesamount")
 
 
 def _with_partner_count(
@@ -29,7 +30,7 @@ def _with_partner_count(
 ) -> DataFrame:
     """Add the number of ``others`` with the same keys. Null keys match nothing."""
     counts = others.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias(name))
-    return join_on(rows, counts, keys, "left").withColumn(name, or_zero(name))
+    return join_on(rows, counts.hint("merge"), keys, "left").withColumn(name, or_zero(name))
 
 
 def _with_store_number(rows: DataFrame) -> DataFrame:
@@ -38,16 +39,16 @@ def _with_store_number(rows: DataFrame) -> DataFrame:
 
 def find_unmatched_sales(sales: DataFrame, readings: DataFrame) -> DataFrame:
     """The cleaned sales that no reading matches, which are missing from every KPI, and why."""
-    orders = _with_store_number(clean_sales(sales, ("orderid", *MATCH_KEY, "salesamount")))
+    orders = _with_store_number(clean_sales(sales, _SALE_COLUMNS))
     spots = _with_store_number(clean_readings(readings, MATCH_KEY).dropna(subset=MATCH_KEY))
-    lost = join_on(orders, spots.select(*MATCH_KEY).distinct(), MATCH_KEY, "anti")
+    lost = join_on(orders, spots.select(*MATCH_KEY).distinct().hint("merge"), MATCH_KEY, "anti")
     reasons = {
         "no_store": F.col("storeid").isNull(),
         "no_time": F.col("ordertime").isNull(),
         "store_spelling": F.col("same_number") > 0,
     }
     return _with_partner_count(lost, spots, _NUMBERED_KEY, "same_number").select(
-        "orderid", *MATCH_KEY, "salesamount", first_match(reasons, "no_reading").alias("reason")
+        *_SALE_COLUMNS, first_match(reasons, "no_reading").alias("reason")
     )
 
 
@@ -103,7 +104,7 @@ def nearest_readings(
 
     Of several readings at one instant an anomalous one wins, and then the first device type.
     """
-    orders = _with_store_number(clean_sales(sales, ("orderid", *MATCH_KEY, "salesamount")))
+    orders = _with_store_number(clean_sales(sales, _SALE_COLUMNS))
     cleaned = _with_store_number(clean_readings(readings, (*MATCH_KEY, "devicetype", "anomalyflag")))
     best = keep_first(
         cleaned.select(*_NUMBERED_KEY, "devicetype", anomaly_flag("anomalyflag").alias("flag")),
@@ -112,7 +113,8 @@ def nearest_readings(
     )
     return join_nearest(orders, best, ["storeid_norm"], "ordertime", tolerance).select(
         "orderid",
-        *_NUMBERED_KEY,
+        "storeid_norm",
+        "ordertime",
         "salesamount",
         F.col("nearest.ordertime").alias("reading_time"),
         "nearest.devicetype",

@@ -59,14 +59,16 @@ def copy_conflicts(rows: DataFrame, key: str) -> DataFrame:
         return partly_null | (F.min(name) != F.max(name))
 
     differing = [F.when(differs(name), name.lower()) for name in rows.columns if name != key]
+    # Extremes of text are found by sorting, which a leading hash speeds up.
     return (
-        versions.groupBy(key)
+        versions.groupBy(F.xxhash64(key).alias("_hash"), key)
         .agg(
             F.sum("_copies").alias("copies"),
             F.count("*").alias("versions"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
         .where("copies > 1")
+        .drop("_hash")
     )
 
 

@@ -33,5 +33,6 @@ MESSAGE_ORDER = ("enqueued_at", *MESSAGE_KEY)
 
 DEVICE_KEY = ("storeid", "devicetype")
 
-# A sale and a reading belong together when they agree on these.
-MATCH_KEY = ("storeid", "ordertime")
+# A sale and a reading belong together when they agree on these. The time leads because Spark
+# sorts by it much faster than by text with a common prefix.
+MATCH_KEY = ("ordertime", "storeid")

@@ -1,18 +1,25 @@
 """Streaming deduplication that a flood of copies cannot pile onto one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def first_seen(rows: DataFrame, keys: Sequence[str] | None = None, salts: int = 256) -> DataFrame:
+def first_seen(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Pass on one row per key, however far apart its copies arrive. Keys default to all columns.
 
     Unlike an aggregation, Spark's streaming deduplication does not combine rows ahead of its
-    shuffle. Copies are therefore first thinned out per salt, which leaves at most ``salts`` of them
-    for the task that owns the key.
+    shuffle. Each input task therefore first drops the copies within every Arrow batch, which needs
+    neither a shuffle nor state.
     """
     keys = list(keys or rows.columns)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)

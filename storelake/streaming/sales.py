@@ -1,16 +1,13 @@
-"""Live views of sales: unique orders, daily totals and matches with device readings."""
+"""Live views of sales: unique orders and daily totals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storelake.functions.parsing import read_time
-from storelake.functions.retail import UNKNOWN_STATUS, anomaly_flag
 from storelake.lake import Lake
-from storelake.operators.conform import select_once
 from storelake.plans.facts import kpi_rows
 from storelake.plans.gold import DAILY_SALES_TABLE
-from storelake.schemas import MATCH_KEY, MESSAGE_KEY
+from storelake.schemas import MESSAGE_KEY
 from storelake.sources.datasets import stream_dataset
 from storelake.sources.messages import decode_messages
 from storelake.streaming.dedup import first_seen
@@ -18,7 +15,6 @@ from storelake.streaming.sinks import append_stream, upsert_stream
 from storelake.tables.loads import read_records
 
 UNIQUE_ORDERS_TABLE = "unique_orders"
-MATCHES_TABLE = "live_matches"
 
 
 def pass_orders_once(
@@ -54,33 +50,6 @@ def track_daily_sales(lake: Lake, facts: DataFrame, interval: str | None = None)
     return upsert_stream(totals, table, lake.checkpoint(table), keys, layout, interval)
 
 
-def match_live_feeds(
-    lake: Lake, sales: DataFrame, readings: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Append each distinct match of a sale and a reading at one store and instant.
-
-    Either may arrive first. Both sides are reduced to distinct rows ahead of the join, so repeats
-    never multiply and the matches need no deduplication of their own.
-    """
-    located = ["storeid", read_time("ordertime").alias("ordertime")]
-    sale_side = select_once(sales, *located, "orderid", "salesamount")
-    reading_side = select_once(
-        readings,
-        *located,
-        "devicetype",
-        F.coalesce("devicestatus", F.lit(UNKNOWN_STATUS)).alias("devicestatus"),
-        anomaly_flag("anomalyflag").alias("anomalyflag_sales"),
-    )
-    sale_side, reading_side = (
-        first_seen(side.dropna(subset=MATCH_KEY)) for side in (sale_side, reading_side)
-    )
-    matches = sale_side.join(reading_side, list(MATCH_KEY)).select(
-        "orderid", *MATCH_KEY, "salesamount", "devicetype", "devicestatus", "anomalyflag_sales"
-    )
-    table = lake.silver(MATCHES_TABLE)
-    return append_stream(matches, table, lake.checkpoint(table), interval)
-
-
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per order, after streaming a data folder's broker messages."""
     lake = Lake.for_one_run(spark)
@@ -93,11 +62,3 @@ def stream_daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.for_one_run(spark)
     track_daily_sales(lake, stream_dataset(spark, data_dir, "fact_archive"))
     return lake.gold(DAILY_SALES_TABLE).read()
-
-
-def stream_sales_reading_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All matches found by streaming a data folder's sales and readings."""
-    lake = Lake.for_one_run(spark)
-    sales = stream_dataset(spark, data_dir, "sales_events")
-    match_live_feeds(lake, sales, stream_dataset(spark, data_dir, "device_readings"))
-    return read_records(lake.silver(MATCHES_TABLE))

@@ -76,7 +76,7 @@ def _compact_partitions(table: Table, layout: tuple[str, ...], plan: DataFrame)
     stored = table.read()
     rows = stored.withColumn("_hash", F.xxhash64("_metadata.file_path", *stored.columns))
     for name, values in zip(layout, zip(*partitions, strict=True), strict=True):
-        rows = rows.where(is_among(F.col(name), set(values)))
+        rows = rows.where(is_among(name, set(values)))
     packed = (
         join_on(rows, plan, layout)
         .withColumns({name: F.col("_target")[name] for name in layout})

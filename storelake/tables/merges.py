@@ -6,13 +6,15 @@ from contextlib import nullcontext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelake.functions.columns import ColumnOrName, as_column
 from storelake.operators.joins import join_on
 from storelake.runtime import cached
 from storelake.tables.table import Table, partitions_of
 
 
-def is_among(column: Column, values: Collection[str | None]) -> Column:
+def is_among(column: ColumnOrName, values: Collection[str | None]) -> Column:
     """Whether a column holds one of ``values``, given as text, in a form that prunes partitions."""
+    column = as_column(column)
     listed = column.isin(sorted(value for value in values if value is not None))
     return listed | column.isNull() if None in values else listed & column.isNotNull()
 
@@ -37,7 +39,7 @@ def replace_rows(table: Table, scope: DataFrame, rows: DataFrame) -> Table:
     touched = partitions_of(scope, layout) & table.partitions()
     if not touched:
         return table.overwrite_partitions(rows)
-    at_stake = stored.where(is_among(F.col(column), [value for (value,) in touched]))
+    at_stake = stored.where(is_among(column, [value for (value,) in touched]))
     kept = join_on(at_stake, scope, scope.columns, "anti")
     return table.rewrite_partitions(kept.unionByName(rows), touched)
 
@@ -54,7 +56,7 @@ def differing_periods(old: DataFrame, new: DataFrame, column: str) -> set[str |
     """The days or months in which two tables do not hold the same rows equally often."""
     stored = periods_of(old, column)
     # A period without old rows differs anyway, so its rows are not shuffled for a comparison.
-    comparable = is_among(F.col(column), stored)
+    comparable = is_among(column, stored)
     signed = new.where(comparable).withColumn("_sign", F.lit(1))
     signed = signed.unionByName(old.withColumn("_sign", F.lit(-1)))
     balances = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_balance"))
@@ -72,7 +74,7 @@ def replace_periods(
     """
     if not periods:
         return table
-    in_periods = is_among(F.col(column), periods)
+    in_periods = is_among(column, periods)
     if table.recover().details().partition_columns != (column,):
         return table.overwrite(table.read().where(~in_periods).unionByName(rows.where(in_periods)))
     due = rows.where(in_periods)

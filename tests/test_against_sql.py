@@ -17,6 +17,7 @@ from storelake.quality import (
 )
 from storelake.streaming import day_close, landing
 from storelake.streaming import devices as live_devices
+from storelake.streaming import matching as live_matching
 from storelake.streaming import sales as live_sales
 from tests.support import assert_matches_sql, plan_of, sample_folder
 
@@ -87,7 +88,7 @@ JOBS = [
     live_devices.stream_anomaly_bursts,
     live_devices.stream_device_latest_status,
     live_sales.stream_daily_region_sales,
-    live_sales.stream_sales_reading_match,
+    live_matching.stream_sales_reading_match,
 ]
 
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython")

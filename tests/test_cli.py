@@ -13,7 +13,7 @@ from storelake.reports import REPORTS, Inputs
 from storelake.runtime import unique_name
 from storelake.settings import load_settings
 from storelake.sources.warehouse import WarehouseTable
-from storelake.streaming.sales import MATCHES_TABLE
+from storelake.streaming.matching import MATCHES_TABLE
 from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
 

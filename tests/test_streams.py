@@ -9,7 +9,7 @@ from storelake.plans.gold import DAILY_SALES_TABLE
 from storelake.schemas import MESSAGE_KEY, RECORD_COLUMNS
 from storelake.sources.device_files import DeviceFiles
 from storelake.sources.feeds import Feed
-from storelake.streaming import day_close, devices, landing, sales
+from storelake.streaming import day_close, devices, landing, matching, sales
 from storelake.tables.loads import read_records
 from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
@@ -27,9 +27,9 @@ STREAMS = {
         ("gold", DAILY_SALES_TABLE),
     ),
     "stream_sales_reading_match": (
-        sales.match_live_feeds,
+        matching.match_live_feeds,
         ["sales_events", "device_readings"],
-        ("silver", sales.MATCHES_TABLE),
+        ("silver", matching.MATCHES_TABLE),
     ),
     "stream_closed_day_totals": (
         day_close.close_days,
