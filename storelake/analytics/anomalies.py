@@ -3,7 +3,7 @@
 Windows here run over one row per store and day, so the calendar bounds even the busiest store.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import or_zero, ratio
@@ -24,7 +24,8 @@ def rolling_rates(facts: DataFrame, days: int = 7) -> DataFrame:
         .groupBy("order_date")
         .agg(ratio(F.sum("anomalies"), F.sum("transactions")).alias(f"chain_rate_{days}d"))
     )
-    span = Window.partitionBy("storeid").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
+    calendar = Window.partitionBy("storeid").orderBy(F.unix_date("order_date"))
+    span = calendar.rangeBetween(1 - days, 0)
     anomalies, transactions = F.sum("anomalies").over(span), F.sum("transactions").over(span)
     stores = daily.select(
         "order_date",
@@ -39,12 +40,15 @@ def rolling_rates(facts: DataFrame, days: int = 7) -> DataFrame:
 def sales_impact(facts: DataFrame) -> DataFrame:
     """Each store's mean sales on days with an anomaly and on days without."""
     kinds = {"anomaly": F.col("flagged_rows") > 0, "normal": F.col("flagged_rows") == 0}
-    day_counts = [F.count_if(chosen).alias(f"{kind}_days") for kind, chosen in kinds.items()]
-    mean_sales = [
-        ratio(F.sum(F.when(chosen, or_zero("sales"))), F.count_if(chosen)).alias(f"{kind}_day_sales")
-        for kind, chosen in kinds.items()
-    ]
-    stores = store_days(facts).groupBy("storeid").agg(*day_counts, *mean_sales)
+
+    def mean_sales(chosen: Column) -> Column:
+        return ratio(F.sum(F.when(chosen, or_zero("sales"))), F.count_if(chosen))
+
+    days = store_days(facts)
+    stores = days.groupBy("storeid").agg(
+        *[F.count_if(chosen).alias(f"{kind}_days") for kind, chosen in kinds.items()],
+        *[mean_sales(chosen).alias(f"{kind}_day_sales") for kind, chosen in kinds.items()],
+    )
     return stores.withColumn("sales_ratio", ratio("anomaly_day_sales", "normal_day_sales"))
 
 
@@ -75,8 +79,8 @@ def cause_breakdown(facts: DataFrame) -> DataFrame:
     )
     # Anomaly types are free text, so a month's causes are too many for a window over the month.
     months = anomalous.groupBy("order_month").agg(F.count("*").alias("month_count"))
-    shared = join_on(causes, months, ["order_month"])
-    return shared.select(*causes.columns, ratio("anomaly_count", "month_count").alias("month_share"))
+    share = ratio("anomaly_count", "month_count").alias("month_share")
+    return join_on(causes, months, ["order_month"]).select(*causes.columns, share)
 
 
 def rolling_anomaly_rate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ WITH tiers AS (
     WHERE storeid IS NOT NULL
 )
 SELECT t.order_month, t.storeid, t.performance_tier, p.performance_tier AS previous_tier,
-    CASE sign(t.height - p.height) WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' ELSE 'new'
+    CASE sign(t.height - p.height)
+        WHEN 1 THEN 'up' WHEN -1 THEN 'down' WHEN 0 THEN 'same' ELSE 'new'
     END AS tier_move,
     row_number() OVER (PARTITION BY t.storeid, t.height, t.run ORDER BY t.order_month)::INTEGER
         AS months_in_tier

@@ -9,7 +9,8 @@ WITH RECURSIVE measured AS (
     FROM measured
     GROUP BY 1, 2, 3, 4
 ), walk AS (
-    SELECT DISTINCT storeid, devicetype, 0::BIGINT AS step, 0::DOUBLE AS drift, 0 AS alarm FROM daily
+    SELECT DISTINCT storeid, devicetype, 0::BIGINT AS step, 0::DOUBLE AS drift, 0 AS alarm
+    FROM daily
     UNION ALL
     SELECT storeid, devicetype, step, if(total < 1e-9, 0, total), if(total > 10 + 1e-9, 1, 0)
     FROM (

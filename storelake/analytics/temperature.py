@@ -29,8 +29,8 @@ def find_spikes(
     measurements a history holds.
     """
     time, temperature = F.col("reading_time"), F.col("exact_celsius")
-    measurements = typed_readings(readings, (*DEVICE_KEY, "reading_time", "exact_celsius")).distinct()
-    events = measurements.withColumn("count", F.explode(F.lit([1, -1]))).withColumns(
+    measured = typed_readings(readings, (*DEVICE_KEY, "reading_time", "exact_celsius")).distinct()
+    events = measured.withColumn("count", F.explode(F.lit([1, -1]))).withColumns(
         {
             "reading_time": F.when(F.col("count") == 1, time).otherwise(time + history),
             "sum": temperature * F.col("count"),

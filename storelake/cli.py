@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
     report = command("report", _report)
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
-    report.add_argument("--first-day", type=date.fromisoformat, help="where a model's answers start")
+    report.add_argument("--first-day", type=date.fromisoformat, help="first day to predict")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)

@@ -38,7 +38,8 @@ def with_warmth(readings: DataFrame, history: DataFrame) -> DataFrame:
     A device with few readings leans on the median of its type, and an unseen one uses only that.
     A glitch has no warmth.
     """
-    celsius = F.when(F.col("celsius").between(*PLAUSIBLE_CELSIUS), in_steps("celsius", CELSIUS_STEP))
+    plausible = F.col("celsius").between(*PLAUSIBLE_CELSIUS)
+    celsius = F.when(plausible, in_steps("celsius", CELSIUS_STEP))
     kind = canonical("devicetype").alias("_kind")
     levels = history.groupBy(*DEVICE_KEY, celsius.alias("level")).count().dropna(subset="level")
     devices = materialize(

@@ -7,45 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelake.operators.conform import select_once
+
 BITS_PER_COLUMN = 10
 
 _SAMPLE_ROWS = 20_000
 
 
-def quantile_slots(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """For each column, an order-preserving slot number from 0 to ``2 ** BITS_PER_COLUMN - 1``.
+def with_quantile_slots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_slot``, an order-preserving number of ``BITS_PER_COLUMN`` bits, per column.
 
     Slots are cut at the quantiles of a sample of fixed size, so every column spans the same range
     whatever its type, skew or number of values, and none dominates the curve. Null gets slot 0.
     The sample only places the cuts; every row gets a slot.
     """
-    fraction = min(1.0, _SAMPLE_ROWS / max(rows.count(), 1))
-    sample = rows.select(*columns).sample(fraction=fraction, seed=0)
-    ordered = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in columns])
-    cuts = ordered.select(*[F.to_json(_evenly_spaced(F.col(name))) for name in columns]).first()
-    types = dict(ordered.dtypes)
-    return {
-        name: _cuts_below(F.col(name), F.from_json(F.lit(text), types[name]))
-        for name, text in zip(columns, cuts, strict=True)
-    }
+    cuts = _quantile_cuts(rows, columns)
 
+    def advanced(name: str, stride: int) -> Column:
+        slot = F.col(f"{name}_slot")
+        return F.when(cuts[name][slot + (stride - 1)] < F.col(name), slot + stride).otherwise(slot)
 
-def _evenly_spaced(values: Column) -> Column:
-    slots = 2**BITS_PER_COLUMN
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(slots - 1)),
-        lambda cut: F.get(values, (cut * F.size(values) / slots).cast("int")),
-    )
+    # A binary search with one projection per step, which unlike a fold stays in generated code.
+    rows = rows.withColumns({f"{name}_slot": F.lit(0) for name in columns})
+    for bit in reversed(range(BITS_PER_COLUMN)):
+        rows = rows.withColumns({f"{name}_slot": advanced(name, 2**bit) for name in columns})
+    # A filter pushed down through the steps would triple in size at each of them.
+    return select_once(rows, *rows.columns)
 
 
-def _cuts_below(value: Column, cuts: Column) -> Column:
-    """Count the cuts below a value by binary search."""
-    strides = F.lit([2**bit for bit in reversed(range(BITS_PER_COLUMN))])
+def _quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """For each column, a constant array of the values that separate its slots."""
+    slots = 2**BITS_PER_COLUMN
 
-    def step(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < value, passed + stride).otherwise(passed)
+    def evenly_spaced(values: str) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), F.lit(slots - 1)),
+            lambda cut: F.get(values, (cut * F.size(values) / slots).cast("int")),
+        )
 
-    return F.aggregate(strides, F.lit(0), step)
+    fraction = min(1.0, _SAMPLE_ROWS / max(rows.count(), 1))
+    sample = rows.select(*columns).sample(fraction=fraction, seed=0)
+    ordered = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in columns])
+    texts = ordered.select(*[F.to_json(evenly_spaced(name)) for name in columns]).first()
+    return {
+        name: F.from_json(F.lit(text), data_type)
+        for (name, data_type), text in zip(ordered.dtypes, texts, strict=True)
+    }
 
 
 def interleave_bits(slots: Sequence[Column]) -> Column:
@@ -65,14 +72,13 @@ def zorder(
 ) -> DataFrame:
     """Spread rows evenly over ``tasks``, sorted by ``within`` and then along the Z curve.
 
-    Rows at one point of the curve are ordered by their values and then by a hash, so a point that
-    holds a large share of the rows is split over many tasks.
+    Rows at one point of the curve are ordered by their values and then by a hash of the row and
+    its input task, so a crowded point is split over many tasks even if its rows are all equal.
     """
-    slots = {f"_slot_{name}": slot for name, slot in quantile_slots(rows, columns).items()}
-    keyed = rows.withColumns(slots).select(
+    keyed = with_quantile_slots(rows, columns).select(
         *rows.columns,
-        interleave_bits([F.col(name) for name in slots]).alias("_z"),
-        F.xxhash64(*rows.columns).alias("_spread"),
+        interleave_bits([F.col(f"{name}_slot") for name in columns]).alias("_z"),
+        F.xxhash64(F.spark_partition_id(), *rows.columns).alias("_spread"),
     )
     order = [*within, "_z", *columns]
     arranged = keyed.repartitionByRange(tasks, *order, "_spread").sortWithinPartitions(*order)

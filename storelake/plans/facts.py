@@ -68,7 +68,7 @@ def fact_rows(
 
 
 def conform_facts(rows: DataFrame, amount_type: str = "double") -> DataFrame:
-    """Give rows the names, types, day and month that the KPIs expect. Doing it twice is harmless."""
+    """Give rows the names, types, day and month that the KPIs expect. It can be repeated."""
     types = {"salesamount": amount_type, "quantity": "int", "ordertime": "timestamp_ntz"}
     return with_periods(conform_types(conform_names(rows, KPI_NAMES), types))
 

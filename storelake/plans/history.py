@@ -14,6 +14,7 @@ from storelake.lake import Lake
 from storelake.operators.conform import conform_types
 from storelake.plans.facts import FACT_COLUMNS, KPI_NAMES, conform_facts, landed_facts
 from storelake.sources.datasets import read_dataset
+from storelake.tables.layout import in_lanes
 from storelake.tables.merges import is_among, periods_of
 from storelake.tables.table import Table
 
@@ -45,7 +46,8 @@ def backfill_archive(
 
     dated = sorted(due - {None})
     for start in range(0, len(dated), months_per_step):
-        table.overwrite_partitions(_in_months(rows, dated[start : start + months_per_step]))
+        step = _in_months(rows, dated[start : start + months_per_step])
+        table.overwrite_partitions(in_lanes(step, _LAYOUT), arranged=True)
     if None in due:
         table.overwrite_partitions(rows.where("ordertime IS NULL"))
     return table.drop_partitions((month, "archive") for month in (again & loaded) - available)

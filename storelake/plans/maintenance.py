@@ -78,7 +78,7 @@ def schema_replace_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     A plain refresh is tried first. It is refused, and only the explicit replacement goes through.
     """
     table = Lake.for_one_run(spark).silver("sales")
-    table.overwrite(read_dataset(spark, data_dir, "fact_archive"), ["productcategory"])
+    write_partitioned(table, read_dataset(spark, data_dir, "fact_archive"), ["productcategory"])
     sales = read_dataset(spark, data_dir, "sales_events")
     try:
         table.overwrite(sales)

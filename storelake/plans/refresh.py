@@ -28,7 +28,7 @@ def refresh(lake: Lake, sources: Sources | None, layers: Collection[str] = LAYER
 
 
 def catch_up(lake: Lake, sources: Sources | None) -> None:
-    """Land what has newly arrived at ``sources``, if any, and merge it into the fact and gold tables.
+    """Land what is new at ``sources``, if any, and merge it into the fact and gold tables.
 
     The two laid-out copies of the fact table stay as the last ``refresh`` left them.
     """

@@ -31,10 +31,11 @@ def lateness_by_day(messages: DataFrame) -> DataFrame:
         *MESSAGE_ORDER, (F.col("enqueued_at") - read_time("ordertime")).alias("delay")
     ).distinct()
     delay = F.col("delay")
-    bands = {"unknown": delay.isNull()} | {name: delay < top for name, top in LATENESS_BANDS.items()}
-    counted = delays.groupBy(
-        day_of("enqueued_at").alias("enqueued_date"), first_match(bands, "day_or_more").alias("band")
-    ).agg(F.count("*").alias("messages"), F.max(delay).alias("longest"))
+    bands = {name: delay < top for name, top in LATENESS_BANDS.items()}
+    band = first_match({"unknown": delay.isNull(), **bands}, "day_or_more")
+    counted = delays.groupBy(day_of("enqueued_at").alias("enqueued_date"), band.alias("band")).agg(
+        F.count("*").alias("messages"), F.max(delay).alias("longest")
+    )
     whole_day = F.sum("messages").over(Window.partitionBy("enqueued_date"))
     return counted.select(
         "enqueued_date",

@@ -23,6 +23,7 @@ from storelake.sources.datasets import landed_feeds
 
 _NUMBERED_KEY = ("ordertime", "storeid_norm")
 _SALE_COLUMNS = ("orderid", "storeid", "ordertime", "salesamount")
+_READING_COLUMNS = (*MATCH_KEY, "devicetype", "anomalyflag")
 
 
 def _with_partner_count(
@@ -54,7 +55,7 @@ def find_unmatched_sales(sales: DataFrame, readings: DataFrame) -> DataFrame:
 
 def match_coverage(sales: DataFrame, readings: DataFrame) -> DataFrame:
     """Per device, the cleaned readings and anomalies that reach no sale or several."""
-    cleaned = clean_readings(readings, (*MATCH_KEY, "devicetype", "anomalyflag"))
+    cleaned = clean_readings(readings, _READING_COLUMNS)
     counted = _with_partner_count(cleaned, clean_sales(sales, MATCH_KEY), MATCH_KEY, "sales")
     unmatched, anomalous = F.col("sales") == 0, anomaly_flag("anomalyflag") == 1
     return counted.groupBy(*DEVICE_KEY).agg(
@@ -105,7 +106,7 @@ def nearest_readings(
     Of several readings at one instant an anomalous one wins, and then the first device type.
     """
     orders = _with_store_number(clean_sales(sales, _SALE_COLUMNS))
-    cleaned = _with_store_number(clean_readings(readings, (*MATCH_KEY, "devicetype", "anomalyflag")))
+    cleaned = _with_store_number(clean_readings(readings, _READING_COLUMNS))
     best = keep_first(
         cleaned.select(*_NUMBERED_KEY, "devicetype", anomaly_flag("anomalyflag").alias("flag")),
         _NUMBERED_KEY,

@@ -14,8 +14,8 @@ def reconcile(sales: DataFrame, bookings: DataFrame, tolerance: float = 0.005) -
 
     The feed is cleaned first, and of an order's bookings the last written one counts.
     """
-    cleaned = clean_sales(sales.where("orderid IS NOT NULL"), ("orderid", "quantity", "salesamount"))
-    feed = cleaned.select(
+    named = sales.where("orderid IS NOT NULL")
+    feed = clean_sales(named, ("orderid", "quantity", "salesamount")).select(
         "orderid",
         F.lit(True).alias("in_feed"),
         F.col("salesamount").alias("feed_amount"),

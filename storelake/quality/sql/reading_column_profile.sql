@@ -1,6 +1,7 @@
 WITH counted AS (
     SELECT column_name, cell, count(*) AS n,
-        regexp_full_match(cell, ${number_pattern}) AND isfinite(try_cast(cell AS DOUBLE)) AS is_number
+        regexp_full_match(cell, ${number_pattern})
+            AND isfinite(try_cast(cell AS DOUBLE)) AS is_number
     FROM device_readings UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )

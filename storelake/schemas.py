@@ -24,8 +24,6 @@ RECORD_COLUMNS = tuple(field.lower() for field in RECORD_FIELDS)
 
 DEVICE_RECORD = StructType([StructField(column, StringType()) for column in RECORD_COLUMNS])
 
-MESSAGE_ENVELOPE = "partition_id bigint, sequence_no bigint, enqueued_at timestamp_ntz, body binary"
-
 MESSAGE_KEY = ("partition_id", "sequence_no")
 
 # The order in which the broker took its messages.

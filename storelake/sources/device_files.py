@@ -14,6 +14,7 @@ from storelake.functions.columns import ColumnOrName, as_column
 from storelake.operators.joins import join_on
 from storelake.runtime import materialize
 from storelake.schemas import DEVICE_RECORD
+from storelake.sources.feeds import file_stream_options
 
 _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
@@ -36,7 +37,8 @@ class DeviceFiles:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of each file as it arrives, after a ``file_name`` column."""
-        records = spark.readStream.options(**self._reader_options()).csv(self.path, DEVICE_RECORD)
+        options = file_stream_options(self._reader_options())
+        records = spark.readStream.options(**options).csv(self.path, DEVICE_RECORD)
         # Spark reports the name as part of a URI, in which a plus sign stands for itself.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return records.select(name.alias("file_name"), "*")

@@ -7,6 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storelake.operators.conform import with_utc_times
 
+_BYTES_PER_BATCH = 256 * 1024**3
+
+
+def file_stream_options(options: Mapping[str, str]) -> dict[str, str]:
+    """Add defaults that keep a stream of files complete and its batches bounded.
+
+    Left alone, Spark skips files dated a week before the newest one it has seen, and takes a
+    backlog of any size as one batch.
+    """
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        defaults["maxBytesPerTrigger"] = str(_BYTES_PER_BATCH)
+    return {**defaults, **options}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -28,13 +42,14 @@ class Feed:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The rows as they arrive."""
-        reader = spark.readStream.format(self.format).options(**self.options)
+        reader = spark.readStream.format(self.format)
         if self.path is None:
-            return self._adapt(reader.load())
+            return self._adapt(reader.load(**self.options))
         schema = self.schema or spark.read.load(self.path, self.format, **self.options).schema
         # A file stream takes a folder or a pattern; as a pattern the path may be one file too.
         folder, slash, name = self.path.rstrip("/").rpartition("/")
-        return self._adapt(reader.schema(schema).load(f"{folder}{slash}{{{name}}}"))
+        reader = reader.schema(schema).options(**file_stream_options(self.options))
+        return self._adapt(reader.load(f"{folder}{slash}{{{name}}}"))
 
     def _adapt(self, rows: DataFrame) -> DataFrame:
         return with_utc_times(rows.withColumnsRenamed(dict(self.rename)))

@@ -75,12 +75,13 @@ def _earliest_messages(messages: DataFrame) -> DataFrame:
     decoded = decode_messages(
         messages, keep=MESSAGE_ORDER, columns=("orderid", "region", "salesamount", "ordertime")
     ).withColumn("order_date", day_of(read_time("ordertime")))
+    message = F.struct(*MESSAGE_ORDER, "region", "salesamount", "order_date")
     own_group = F.when(F.col("order_date").isNotNull(), F.col("orderid"))
     return (
         decoded.withColumn("orderid", F.explode(F.array(own_group, F.lit(None))))
         .groupBy("orderid")
         .agg(
-            F.min(F.struct(*MESSAGE_ORDER, "region", "salesamount", "order_date")).alias("earliest"),
+            F.min(message).alias("earliest"),
             F.collect_set("order_date").alias("claimed_days"),
             F.max("enqueued_at").alias("clock"),
         )

@@ -45,12 +45,13 @@ def match_live_feeds(
         with Scratch(lake.spark) as scratch:
             known = scratch.save(join_on(same_days, spots, MATCH_KEY, "semi"))
             new = scratch.save(join_on(batch.distinct(), known, batch.columns, "anti"))
-            # Matches come first. If the batch is replayed, its load is recognised and skipped.
-            append_load(matches, _matches(new, new.union(known)).union(_matches(known, new)), load)
+            found = _matches(new, new.unionByName(known)).union(_matches(known, new))
+            # Matches come first. If the batch is replayed, their load is recognised and skipped.
+            append_load(matches, found, load)
             seen.append(new)
 
-    nothing = seen.recover().create(records.schema, lake.period_layout("order_date")).read().limit(0)
-    create_load_table(matches, _matches(nothing, nothing).schema)
+    seen.recover().create(records.schema, lake.period_layout("order_date"))
+    create_load_table(matches, _matches(seen.read(), seen.read()).schema)
     return process_stream(records, lake.checkpoint(matches), absorb, interval)
 
 

@@ -10,7 +10,8 @@ from storelake.functions.columns import or_zero, ratio
 from storelake.operators.conform import column_types
 from storelake.operators.joins import join_on
 from storelake.operators.sequences import with_running_totals
-from storelake.operators.zorder import quantile_slots, zorder
+from storelake.operators.zorder import with_quantile_slots, zorder
+from storelake.runtime import materialize
 from storelake.tables.table import Table
 
 ROWS_PER_FILE = 4_000_000
@@ -28,9 +29,19 @@ def check_partitioning(table: Table, expected: Sequence[str]) -> Table:
     return table
 
 
+def in_lanes(rows: DataFrame, partition_by: Sequence[str], lanes: int = 8) -> DataFrame:
+    """Arrange rows for a table with few partitions, so that several tasks write each of them.
+
+    A small partition gets at most ``lanes`` files. Adaptive execution splits large ones further.
+    """
+    laned = rows.withColumn("_lane", F.spark_partition_id() % lanes)
+    return laned.hint("rebalance", *partition_by, "_lane").drop("_lane")
+
+
 def write_partitioned(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> Table:
     """Replace a table's rows, schema and partitioning, and check the result."""
-    table.overwrite(rows, partition_by, schema_change="replace")
+    arranged = in_lanes(rows, partition_by)
+    table.overwrite(arranged, partition_by, schema_change="replace", arranged=True)
     return check_partitioning(table, partition_by)
 
 
@@ -46,11 +57,9 @@ def write_clustered(
     Partitioning and clustering share one shuffle and one write. ``rows`` are also counted and
     sampled, so they should come from a stored table.
     """
-    types = column_types(rows)
     # Empty text lands in the null partition and has to be sorted together with it.
-    rows = rows.withColumns(
-        {name: F.nullif(name, F.lit("")) for name in partition_by if types[name.lower()] == "string"}
-    )
+    texts = [name for name in partition_by if column_types(rows)[name.lower()] == "string"]
+    rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
     cores = table.spark.sparkContext.defaultParallelism
     tasks = max(math.ceil(rows.count() / rows_per_file), cores if partition_by else 1)
     arranged = zorder(rows, cluster_by, tasks, within=partition_by)
@@ -108,9 +117,10 @@ def profile_skipping(table: Table, columns: Sequence[str]) -> DataFrame:
         *[F.max(name).alias(f"max_{name}") for name in columns],
     )
     joint_hit = F.lit(1.0)
-    for name, slot in quantile_slots(table.read(), columns).items():
-        values = table.read().select(name).dropna().distinct().withColumn("values", F.lit(1))
-        ranked = with_running_totals(values, [], name, slot, ["values"])
+    for name in columns:
+        distinct = materialize(table.read().select(name).dropna().distinct())
+        values = with_quantile_slots(distinct, [name]).withColumn("values", F.lit(1))
+        ranked = with_running_totals(values, [], name, F.col(f"{name}_slot"), ["values"])
         below, overall = F.col("values_before"), F.col("values_overall")
         for end, outside in (("min", below), ("max", overall - below - 1)):
             shares = ranked.select(

@@ -155,6 +155,10 @@ class Table:
             stored_layout = self.details().partition_columns
             if partition_by is not None and tuple(partition_by) != stored_layout:
                 raise SchemaChangeError(f"{self} is partitioned by {list(stored_layout)}")
+            if stored_layout and schema_change == "refuse":
+                # The table keeps its catalog entry. A Hive metastore could not rename it anyway if
+                # it is partitioned by a zoneless timestamp, as the monthly tables are.
+                return self.rewrite_partitions(rows, self.partitions())
             partition_by = stored_layout
         self._successor._write_anew(rows, partition_by or (), arranged)
         self.drop()

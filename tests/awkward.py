@@ -68,7 +68,8 @@ _CHOICES = {
     "region": ["North"] * 6 + ["South", None, "", "north", "West ", "North/East", "a=b%20c"],
     "storeid": ["Store-001"] * 8
     + ["Store-002", "Store-1", " 001 ", "Store-Store-3", "store-4", "Store-1.5", "", None],
-    "product": ["Mobile", "Laptop", "Printer", "Smartwatch", "mobile", 'A, "B"', "é" * 300, "", None],
+    "product": ["Mobile", "Laptop", "Printer", "Smartwatch"]
+    + ["mobile", 'A, "B"', "é" * 300, "", None],
     "quantity": [1, 1, 2, 0, -1, 2**31 - 1, None],
     "unitprice": [9.99, 9.99, 10.0, 25.0, 0.5, 0.0, None],
     "salesamount": [0.1, 0.2, 0.3, 19.98, -5.0, 0.0, 0.1234567, 1e9, math.nan, math.inf, None],
@@ -82,7 +83,8 @@ _CHOICES = {
 _ODD_IDS = [None, None, "", "x1", "X1 ", "Ｘ", "\U0001f600"]
 _BAD_TIMES = [None, "", "31/03/2024 10:00", "2024-02-30", "2024-03-10 25:00:00", "now", "epoch"]
 _ODD_NUMBERS = ["NaN", "ERR", "31,5", "88.2F", "1.2e1", " 1 ", "01", "1.0", "2.5", "1e999", "", "."]
-_BAD_BODIES = [None, b"", b" ", b"{}", b"[]", b"null", b"7", b'{"OrderID":"X1"', b"{'OrderID':'X1'}"]
+_BAD_BODIES = [None, b"", b" ", b"{}", b"[]", b"null", b"7", b'{"OrderID":"X1"']
+_BAD_BODIES += [b"{'OrderID':'X1'}"]
 _BAD_BODIES += [b'[{"OrderID":"X1"}]', b'{"OrderID":"X1"} tail', b'{"orderid":"X1","Region":5}']
 
 

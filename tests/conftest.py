@@ -1,5 +1,6 @@
 """Fixtures shared by all tests."""
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -12,12 +13,15 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """One session for all tests. ``TEST_CATALOG=hive`` runs them on an embedded metastore."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "local[4]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.catalogImplementation": os.environ.get("TEST_CATALOG", "in-memory"),
+            "spark.hadoop.javax.jdo.option.ConnectionURL": f"jdbc:derby:{folder}/meta;create=true",
             "spark.sql.shuffle.partitions": "3",
             # Far from UTC and with summer time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -45,7 +45,8 @@ def test_an_id_seen_on_many_days_counts_once(spark, lake):
 
 def test_quantiles_are_values_near_their_rank(spark):
     rng = random.Random(3)
-    groups = {"POS": sorted(rng.gauss(20, 9) for _ in range(30_000)), "": [-127.0], None: [1.0, 2.0]}
+    crowd = sorted(rng.gauss(20, 9) for _ in range(30_000))
+    groups = {"POS": crowd, "": [-127.0], None: [1.0, 2.0]}
     readings = [
         {"devicetype": kind, "temperature": text, "ordertime": "never"}
         for kind, values in groups.items()

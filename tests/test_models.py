@@ -7,7 +7,6 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from storelake.functions.parsing import read_time
 from storelake.models import failures, faults, forecast, readings, segments

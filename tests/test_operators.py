@@ -36,7 +36,8 @@ def by_key(rows):
 
 
 def test_the_survivor_is_one_whole_row_whatever_the_partitioning(spark):
-    rows = [("a", None, 0.0), ("a", "z", math.nan), ("a", "z", 9.0), (None, "b", 1.0), (None, "", 2.0)]
+    rows = [("a", None, 0.0), ("a", "z", math.nan), ("a", "z", 9.0)]
+    rows += [(None, "b", 1.0), (None, "", 2.0)]
     copies = frame(spark, "key string, text string, number double", rows * 3)
     for tasks in (1, 5):
         survivors = deduplicate(copies.repartition(tasks), ["key"])
@@ -75,7 +76,8 @@ def test_level_groups_get_the_fixed_norm_even_for_null(spark):
 
 @pytest.mark.parametrize("slot_width", [1, 7, 1000])
 def test_ordered_operators_do_not_depend_on_the_slots(spark, rng, slot_width):
-    rows = [(rng.choice(KEYS), at, rng.choice([1, 1, 1, 2])) for at in rng.sample(range(-99, 99), 150)]
+    places = rng.sample(range(-99, 99), 150)
+    rows = [(rng.choice(KEYS), at, rng.choice([1, 1, 1, 2])) for at in places]
     steps = frame(spark, "key string, at int, value int", rows)
     slot, order = F.floor(F.col("at") / slot_width), Window.partitionBy("key").orderBy("at")
 

@@ -1,6 +1,5 @@
 """Reading messages, CSV files and a JDBC warehouse. The broken input is made up."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from storelake.plans.bronze import reload_device_files, snapshot_warehouse

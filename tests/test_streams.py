@@ -1,5 +1,6 @@
 """Streams equal the batch answer, whatever the arrival order, batch boundaries and restarts."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -92,12 +93,15 @@ def test_each_order_is_passed_on_once_as_one_whole_message(lake, sql, awkward_di
     assert set(map(tuple, passed)) <= messages
 
 
-def test_each_csv_file_is_loaded_once(lake, sql, awkward_dir, tmp_path):
+def test_each_csv_file_is_loaded_once_however_old_it_is(lake, sql, awkward_dir, tmp_path):
     folder = awkward.write_csv_files(tmp_path / "csv")
-    files = DeviceFiles(folder, watch=True, options={"maxFilesPerTrigger": "2"})
+    held_back = Path(folder, "a.csv").rename(tmp_path / "a.csv")
+    os.utime(held_back, (1e9, 1e9))
+    files = DeviceFiles(folder, watch=True, options={"maxFilesPerTrigger": "1"})
     table = lake.bronze(DEVICE_TABLE)
     landing.land_device_files(lake, files)
     forget_last_commit(lake.checkpoint(table))
+    held_back.rename(Path(folder, "a.csv"))
     landing.land_device_files(lake, files)
     lines = f"SELECT * EXCLUDE (line_no, line_text, header, fields) FROM ({sql['parsed_lines']})"
     assert_matches_sql(read_records(table), lines, awkward_dir)

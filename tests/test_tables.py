@@ -69,14 +69,22 @@ def test_a_table_can_be_overwritten_from_itself(table):
     assert_rows(table.overwrite(table.read().where("id > 1")).read(), ROWS[1:])
 
 
-def test_old_rows_survive_a_failed_overwrite(table):
+@pytest.mark.parametrize("schema_change", ["refuse", "merge", "replace"])
+def test_old_rows_survive_a_failed_overwrite(table, schema_change):
+    doomed = table.read().withColumn("id", F.raise_error("lost").cast("bigint"))
     with pytest.raises(PySparkException):
-        table.overwrite(table.read().withColumn("id", F.raise_error("lost").cast("bigint")))
+        table.overwrite(doomed, schema_change=schema_change)
     assert_rows(table.recover().read(), ROWS)
 
 
 def test_an_overwrite_stopped_during_the_swap_is_finished(table):
     with stopped_at("_promote_successor", table):
+        table.overwrite(table.read().where("id > 1"), schema_change="merge")
+    assert_rows(table.recover().read(), ROWS[1:])
+
+
+def test_an_overwrite_stopped_between_partitions_is_finished(table):
+    with stopped_at("drop_partitions", table):
         table.overwrite(table.read().where("id > 1"))
     assert_rows(table.recover().read(), ROWS[1:])
 

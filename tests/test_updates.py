@@ -97,7 +97,8 @@ def test_merging_in_pieces_equals_a_full_build(lake, sql, awkward_dir):
 def test_an_older_message_never_overwrites_a_newer_one(spark, lake, sql, awkward_dir):
     table = orders.start_current_orders(lake, read_dataset(spark, awkward_dir, "sales_events"))
     messages = sorted(awkward.tables()["sales_messages"], key=lambda row: row["enqueued_at"])
-    older, newer = (rows_of(spark, "sales_messages", part) for part in (messages[:150], messages[150:]))
+    older = rows_of(spark, "sales_messages", messages[:150])
+    newer = rows_of(spark, "sales_messages", messages[150:])
     with stopped_at("overwrite_partitions", table):
         orders.upsert_messages(lake, newer)
     for batch in (newer, older):
