@@ -20,7 +20,7 @@ from storelake.runtime import build_session
 from storelake.settings import Settings, Sources, load_settings
 from storelake.sources.feeds import Feed
 from storelake.sources.messages import decode_messages
-from storelake.streaming import day_close, devices, landing, matching, sales
+from storelake.streaming import day_close, devices, incidents, landing, matching, sales
 from storelake.tables.compaction import compact
 from storelake.tables.layout import profile_layout
 from storelake.tables.table import Table
@@ -37,7 +37,7 @@ STREAMS: dict[str, tuple[Callable[..., StreamingQuery], Sequence[str]]] = {
     "closed-days": (day_close.close_days, ["messages"]),
     "device-status": (devices.track_device_status, ["readings"]),
     "anomaly-windows": (devices.track_anomaly_windows, ["readings"]),
-    "incidents": (devices.track_incidents, ["readings"]),
+    "incidents": (incidents.track_incidents, ["readings"]),
 }
 
 # Tables must outlive the process, so the command line uses Spark's persistent catalog.

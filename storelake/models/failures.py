@@ -39,7 +39,7 @@ def device_days(readings: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     measured_at = F.when(F.col("warmth").isNotNull(), F.struct("reading_time", "warmth"))
     days = (
         with_warmth(dated, history=dated.where(F.col("reading_date") < cutoff))
-        .groupBy(*DEVICE_KEY, "reading_date")
+        .groupBy("reading_date", *DEVICE_KEY)
         .agg(
             F.count("*").alias("readings"),
             F.count_if(F.col("devicestatus") == FAILED_STATUS).alias("failures"),

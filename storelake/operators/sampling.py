@@ -3,54 +3,60 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelake.operators.joins import join_on
+from storelake.operators.sequences import with_running_totals
 from storelake.runtime import materialize
 
-_SLOT_BITS = 14
+_SLOT_BITS = 20
 _COPIES_PER_BLOCK = 10_000
 
+# A stratum's shortlist falls short of its quota with a chance below e to the minus this.
+_CERTAINTY = 60
+
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], fraction: float, seed: int = 0
 ) -> DataFrame:
     """Draw ``fraction`` of each stratum, rounded up, and add ``stratum_rows`` and ``weight``.
 
-    Each row gets a pseudo-random ticket and the lowest tickets win. A histogram of the tickets'
-    leading bits shows which slots can hold winners, so only their rows are sorted, slot by slot.
+    Each row gets a pseudo-random ticket and the lowest tickets win. Only a shortlist of tickets
+    that are low enough to stand a chance is ranked.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
-    tickets = _with_tickets(rows, seed)
-    slotted = tickets.withColumn("_slot", F.shiftright("_ticket", 64 - _SLOT_BITS))
+    size = F.col("stratum_rows")
+    quota = F.ceil(size * Decimal(str(fraction))).cast("bigint")
+    sizes = materialize(rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    tickets = join_on(_with_tickets(rows, seed), sizes, strata)
+    luck = F.col("_ticket") / 2.0**64 + 0.5
+    shortlist = materialize(tickets.where(luck <= _shortlisted_share(quota, size)))
 
-    stratum = Window.partitionBy(*strata)
-    winning_slots = materialize(
-        slotted.groupBy(*strata, "_slot")
-        .agg(F.count("*").alias("_rows"))
-        .withColumns(
-            {
-                "stratum_rows": F.sum("_rows").over(stratum),
-                "_ahead": F.sum("_rows").over(stratum.orderBy("_slot")) - F.col("_rows"),
-            }
-        )
-        .withColumn("_quota", F.ceil(F.col("stratum_rows") * Decimal(str(fraction))).cast("bigint"))
-        .where("_ahead < _quota")
+    ranked = with_running_totals(
+        shortlist.withColumn("tickets", F.lit(1)),
+        strata,
+        order=F.struct("_ticket", "_copy", *rows.columns),
+        slot=F.shiftright("_ticket", 64 - _SLOT_BITS),
+        columns=["tickets"],
     )
+    wins = F.when(F.col("tickets_overall") >= quota, F.col("tickets_before") < quota)
+    drawn = ranked.where(wins.otherwise(F.raise_error("too few tickets; use another seed")))
+    return drawn.select(*rows.columns, size, (size / quota).alias("weight"))
 
-    in_slot = Window.partitionBy(*strata, "_slot").orderBy("_ticket", *rows.columns)
-    return (
-        join_on(slotted, winning_slots, [*strata, "_slot"])
-        .withColumn("_place", F.col("_ahead") + F.row_number().over(in_slot))
-        .where("_place <= _quota")
-        .select(*rows.columns, "stratum_rows", F.expr("stratum_rows / _quota").alias("weight"))
-    )
+
+def _shortlisted_share(quota: Column, size: Column) -> Column:
+    """The bound of Meng, "Scalable Simple Random Sampling and Stratified Sampling" (2013)."""
+    share, margin = quota / size, _CERTAINTY / size
+    return share + margin + F.sqrt(margin * margin + 2 * margin * share)
 
 
 def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Hash each row with its number among its copies, so that copies are drawn independently."""
+    """Hash each row with its number among its copies, so that copies are drawn independently.
+
+    A row with very many copies is unfolded in blocks, by many tasks.
+    """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     one = F.lit(1).cast("bigint")
     few = counted.where(F.col("_copies") <= _COPIES_PER_BLOCK).withColumn("_first", one)
@@ -64,4 +70,4 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     # The hash skips nulls, so their places are hashed too.
     null_places = [F.isnull(column) for column in rows.columns]
     ticket = F.xxhash64(F.lit(seed), "_copy", *rows.columns, *null_places)
-    return copies.select(*rows.columns, ticket.alias("_ticket"))
+    return copies.select(*rows.columns, "_copy", ticket.alias("_ticket"))

@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelake.functions.times import start_of
 from storelake.lake import Lake
 from storelake.operators.conform import conform_types
 from storelake.plans.facts import FACT_COLUMNS, KPI_NAMES, conform_facts, landed_facts
@@ -32,24 +31,21 @@ def load_current_facts(lake: Lake, facts: DataFrame) -> Table:
 
 
 def backfill_archive(
-    lake: Lake, archive: DataFrame, reload: Collection[date] = (), months_per_step: int = 6
+    lake: Lake, archive: DataFrame, reload: Collection[date] = (), months_per_step: int = 12
 ) -> Table:
     """Load the archive months that the table lacks, and load the months in ``reload`` again.
 
-    Every step commits whole months, so a stopped backfill goes on where it was.
+    Every step scans the archive once and commits whole months, so a stopped backfill goes on where
+    it was.
     """
     rows = _history_rows(archive, "archive")
     table = lake.silver(HISTORY_TABLE).recover().create(rows.schema, _LAYOUT)
     available, loaded = periods_of(rows, "order_month"), _loaded_months(table, "archive")
     again = {f"{month:%Y-%m}-01 00:00:00" for month in reload}
-    due = available - (loaded - again)
-
-    dated = sorted(due - {None})
-    for start in range(0, len(dated), months_per_step):
-        step = _in_months(rows, dated[start : start + months_per_step])
+    due = sorted(available - (loaded - again), key=str)
+    for start in range(0, len(due), months_per_step):
+        step = rows.where(is_among("order_month", due[start : start + months_per_step]))
         table.overwrite_partitions(in_lanes(step, _LAYOUT), arranged=True)
-    if None in due:
-        table.overwrite_partitions(rows.where("ordertime IS NULL"))
     return table.drop_partitions((month, "archive") for month in (again & loaded) - available)
 
 
@@ -63,13 +59,6 @@ def _loaded_months(table: Table, origin: str) -> set[str | None]:
     return {month for month, source in table.partitions() if source == origin}
 
 
-def _in_months(rows: DataFrame, months: list[str]) -> DataFrame:
-    """The rows of some sorted months. The plain time range is what lets the scan skip files."""
-    time = F.col("ordertime")
-    first, beyond = start_of(F.lit(months[0])), start_of(F.add_months(F.lit(months[-1]), 1))
-    return rows.where((time >= first) & (time < beyond) & is_among("order_month", months))
-
-
 def fact_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table with a data folder's current facts and its whole archive."""
     lake = Lake.for_one_run(spark)

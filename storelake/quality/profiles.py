@@ -14,6 +14,8 @@ from storelake.functions.retail import (
     product_category,
     store_number,
 )
+from storelake.operators.joins import join_on
+from storelake.runtime import materialize
 from storelake.sources.datasets import landed_feeds, read_dataset
 from storelake.tables.inspection import stack
 
@@ -52,23 +54,19 @@ def profile_text_columns(rows: DataFrame) -> DataFrame:
 
 def copy_conflicts(rows: DataFrame, key: str) -> DataFrame:
     """Each key with several rows: how many, how many distinct, and the columns they differ in."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    copies = join_on(rows, repeated, [key], "semi")
+    versions = copies.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
 
     def differs(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
     differing = [F.when(differs(name), name.lower()) for name in rows.columns if name != key]
-    # Extremes of text are found by sorting, which a leading hash speeds up.
-    return (
-        versions.groupBy(F.xxhash64(key).alias("_hash"), key)
-        .agg(
-            F.sum("_copies").alias("copies"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *differing).alias("differing_columns"),
-        )
-        .where("copies > 1")
-        .drop("_hash")
+    return versions.groupBy(key).agg(
+        F.sum("_copies").alias("copies"),
+        F.count("*").alias("versions"),
+        F.concat_ws(",", *differing).alias("differing_columns"),
     )
 
 

@@ -1,19 +1,20 @@
 """The device feed: CSV files with a header, or a table that archives such files line by line.
 
-Fields fill the 14 record columns by position and all stay text. Empty and missing fields are
+Fields fill the record columns by position and all stay text. Empty and missing fields are
 null, surplus ones are dropped, and blank lines are skipped.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from storelake.functions.columns import ColumnOrName, as_column
 from storelake.operators.joins import join_on
 from storelake.runtime import materialize
-from storelake.schemas import DEVICE_RECORD
+from storelake.schemas import DEVICE_RECORD, RECORD_COLUMNS
 from storelake.sources.feeds import file_stream_options
 
 _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
@@ -25,23 +26,33 @@ class DeviceFiles:
     """A folder of device CSV files. ``options`` go to Spark's CSV reader.
 
     With ``watch``, the ingest job appends only new files; without, it reloads them all.
+    ``columns`` names the fields of files that order them differently or have only some of them.
     """
 
     path: str
     watch: bool = False
+    columns: Sequence[str] = RECORD_COLUMNS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of all files."""
-        return spark.read.options(**self._reader_options()).csv(self.path, DEVICE_RECORD)
+        records = spark.read.options(**self._reader_options()).csv(self.path, self._schema())
+        return records.select(*self._whole_record())
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records of each file as it arrives, after a ``file_name`` column."""
         options = file_stream_options(self._reader_options())
-        records = spark.readStream.options(**options).csv(self.path, DEVICE_RECORD)
+        records = spark.readStream.options(**options).csv(self.path, self._schema())
         # Spark reports the name as part of a URI, in which a plus sign stands for itself.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return records.select(name.alias("file_name"), "*")
+        return records.select(name.alias("file_name"), *self._whole_record())
+
+    def _schema(self) -> StructType:
+        return StructType([StructField(name.lower(), StringType()) for name in self.columns])
+
+    def _whole_record(self) -> list[Column]:
+        present, absent = self._schema().names, F.lit(None).cast("string")
+        return [F.col(name) if name in present else absent.alias(name) for name in RECORD_COLUMNS]
 
     def _reader_options(self) -> dict[str, str]:
         return {**_DIALECT, "header": "true", "recursiveFileLookup": "true", **self.options}

@@ -1,29 +1,20 @@
-"""Live views of devices: a status board, sliding anomaly alerts and incidents."""
+"""Live views of devices: a status board and sliding anomaly alerts."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storelake.functions.columns import indicator, ratio
+from storelake.functions.columns import ratio
 from storelake.functions.retail import UNKNOWN_STATUS
-from storelake.functions.times import day_of, since_epoch, time_slot
+from storelake.functions.times import day_of, since_epoch
 from storelake.lake import Lake
-from storelake.operators.joins import join_on
 from storelake.plans.cleaning import typed_readings
-from storelake.runtime import Scratch
 from storelake.schemas import DEVICE_KEY
 from storelake.sources.datasets import stream_dataset
-from storelake.streaming.sinks import process_stream, upsert_stream
-from storelake.tables.loads import Load, append_load, read_records
-from storelake.tables.merges import replace_rows
-from storelake.tables.table import Table
+from storelake.streaming.sinks import upsert_stream
 
 STATUS_BOARD_TABLE = "device_status_board"
 ALERTS_TABLE = "store_anomaly_alerts"
-ANOMALY_SLOTS_TABLE = "store_anomaly_slots"
-INCIDENTS_TABLE = "store_incidents"
 
 
 def track_device_status(
@@ -75,93 +66,6 @@ def track_anomaly_windows(
     return upsert_stream(alerts, table, lake.checkpoint(table), keys, layout, interval)
 
 
-def track_incidents(
-    lake: Lake,
-    readings: DataFrame,
-    interval: str | None = None,
-    quiet_time: timedelta = timedelta(hours=2),
-) -> StreamingQuery:
-    """Keep a table of incidents: a store's anomalies that are at most ``quiet_time`` apart.
-
-    Spark's session windows either drop late rows or emit all sessions in every batch. Here each
-    batch is summarised into time slots, and only the incidents near those slots are worked out
-    again, so a late anomaly can extend an incident or join two.
-    """
-    slots, incidents = lake.silver(ANOMALY_SLOTS_TABLE), lake.gold(INCIDENTS_TABLE)
-    anomalies = typed_readings(
-        readings, required=("storeid", "reading_time"), optional=("devicetype", "flag")
-    ).where("flag = 1")
-
-    def absorb(batch: DataFrame, load: Load) -> None:
-        append_load(slots, _summarise(batch, quiet_time), load)
-        _revise_incidents(incidents, read_records(slots), batch, quiet_time)
-
-    nothing = lake.spark.createDataFrame([], anomalies.schema)
-    columns = _incidents(_summarise(nothing, quiet_time), quiet_time).schema
-    incidents.recover().create(columns, lake.period_layout("start_date"))
-    return process_stream(anomalies, lake.checkpoint(incidents), absorb, interval)
-
-
-def _summarise(anomalies: DataFrame, quiet_time: timedelta) -> DataFrame:
-    """Count anomalies in slots so short that each lies within one incident."""
-    slot = time_slot("reading_time", quiet_time / 2).alias("slot")
-    return anomalies.groupBy("storeid", slot, "devicetype").agg(
-        F.min("reading_time").alias("first_at"),
-        F.max("reading_time").alias("last_at"),
-        F.count("*").alias("anomalies"),
-    )
-
-
-def _incidents(summaries: DataFrame, quiet_time: timedelta) -> DataFrame:
-    """Chain slots into incidents. The calendar, not the traffic, bounds a store's slots."""
-    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    timeline = Window.partitionBy("storeid").orderBy("slot")
-    opens = indicator(F.col("first_at") > F.lag("last_at").over(timeline) + quiet_time)
-    numbered = (
-        summaries.groupBy("storeid", "slot")
-        .agg(*span)
-        .select("storeid", "slot", F.sum(opens).over(timeline).alias("incident"))
-    )
-    return (
-        join_on(summaries, numbered, ["storeid", "slot"])
-        .groupBy("storeid", "incident")
-        .agg(
-            *span,
-            F.sum("anomalies").alias("anomalies"),
-            F.count_distinct("devicetype").alias("device_types"),
-        )
-        .withColumn("start_date", day_of("first_at"))
-        .drop("incident")
-    )
-
-
-def _revise_incidents(
-    table: Table, summaries: DataFrame, anomalies: DataFrame, quiet_time: timedelta
-) -> None:
-    """Replace the incidents that new anomalies can reach by what the summaries now give."""
-
-    def overlapping(rows: DataFrame, spans: DataFrame) -> DataFrame:
-        joined = join_on(rows, spans, ["storeid"])
-        return joined.where("first_at <= until AND last_at >= since").drop("since", "until")
-
-    def spans_of(rows: DataFrame, first: str, last: str) -> DataFrame:
-        return rows.groupBy("storeid").agg(
-            (F.min(first) - quiet_time).alias("since"), (F.max(last) + quiet_time).alias("until")
-        )
-
-    stored = table.recover().read()
-    with Scratch(table.spark) as scratch:
-        reached = scratch.save(
-            overlapping(stored, spans_of(anomalies, "reading_time", "reading_time"))
-        )
-        arrived = anomalies.select("storeid", "reading_time", "reading_time")
-        affected = reached.select("storeid", "first_at", "last_at").union(arrived)
-        nearby = overlapping(summaries, spans_of(affected, "first_at", "last_at"))
-        revised = scratch.save(_incidents(nearby, quiet_time))
-        scope = reached.unionByName(revised).select("storeid", "first_at", "start_date")
-        replace_rows(table, scope, revised)
-
-
 def stream_device_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board, after streaming a data folder's readings."""
     lake = Lake.for_one_run(spark)
@@ -174,10 +78,3 @@ def stream_store_anomaly_windows(spark: SparkSession, data_dir: str) -> DataFram
     lake = Lake.for_one_run(spark, partition_by_period=True)
     track_anomaly_windows(lake, stream_dataset(spark, data_dir, "device_readings"))
     return lake.gold(ALERTS_TABLE).read().drop("start_date")
-
-
-def stream_anomaly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incident table, after streaming a data folder's readings."""
-    lake = Lake.for_one_run(spark, partition_by_period=True)
-    track_incidents(lake, stream_dataset(spark, data_dir, "device_readings"))
-    return lake.gold(INCIDENTS_TABLE).read().drop("start_date")

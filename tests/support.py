@@ -93,6 +93,16 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that is otherwise unset a value for the length of a block."""
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 class Stopped(Exception):
     """Stands for the death of the process."""
 

@@ -15,7 +15,7 @@ from storelake.quality import (
     reconciliation,
     validation,
 )
-from storelake.streaming import day_close, landing
+from storelake.streaming import day_close, incidents, landing
 from storelake.streaming import devices as live_devices
 from storelake.streaming import matching as live_matching
 from storelake.streaming import sales as live_sales
@@ -85,7 +85,7 @@ JOBS = [
     temperature.temperature_drift_alarms,
     day_close.stream_closed_day_totals,
     live_devices.stream_store_anomaly_windows,
-    live_devices.stream_anomaly_bursts,
+    incidents.stream_anomaly_bursts,
     live_devices.stream_device_latest_status,
     live_sales.stream_daily_region_sales,
     live_matching.stream_sales_reading_match,

@@ -10,7 +10,7 @@ from storelake.functions.money import exact_amount
 from storelake.functions.parsing import read_integer, read_number, read_time
 from storelake.functions.retail import anomaly_flag, product_category, store_number
 from storelake.sources.device_files import count_fields
-from tests.support import frame
+from tests.support import frame, session_setting
 
 TEXT_CASES = {
     read_time: {
@@ -54,9 +54,8 @@ TEXT_CASES = {
 
 @pytest.fixture(params=["true", "false"], autouse=True)
 def ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with session_setting(spark, "spark.sql.ansi.enabled", request.param):
+        yield
 
 
 @pytest.mark.parametrize("function", TEXT_CASES)

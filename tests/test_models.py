@@ -81,11 +81,11 @@ def test_failure_risk_ranks_failing_devices_higher(spark, sql, sample):
     assert sorted(row[:4] for row in scored) == sorted(expected)
 
 
-def test_failure_features_do_not_look_ahead(spark, sample):
+def test_failure_risk_depends_on_neither_later_days_nor_the_order_of_rows(spark, sample):
     everything = read_dataset(spark, sample, "device_readings")
-    so_far = everything.where(read_time("ordertime").cast("date") <= "2024-05-10")
+    so_far = everything.where(read_time("ordertime").cast("date") <= "2024-05-10").repartition(5)
     with_future, without = (
-        failures.device_days(rows, CUTOFF, 2).where("reading_date <= '2024-05-10'").drop("label")
+        failures.failure_risk(rows, CUTOFF).where("reading_date <= '2024-05-10'").drop("label")
         for rows in (everything, so_far)
     )
     assert_rows(with_future, without)

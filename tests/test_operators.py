@@ -20,7 +20,7 @@ from storelake.operators.ranking import exact_median, with_min_max_norms, with_r
 from storelake.operators.sampling import stratified_sample
 from storelake.operators.sequences import collapse_runs, with_neighbours, with_running_totals
 from storelake.operators.zorder import interleave_bits, zorder
-from tests.support import assert_rows, frame, plan_of
+from tests.support import assert_rows, frame, plan_of, session_setting
 
 KEYS = ["hot"] * 5 + ["other", "", None]
 
@@ -99,6 +99,15 @@ def test_ordered_operators_do_not_depend_on_the_slots(spark, rng, slot_width):
     assert_rows(with_running_totals(steps.union(steps), ["key"], "at", slot, ["value"]), totals)
 
 
+@pytest.mark.parametrize("operator", [with_neighbours, with_running_totals])
+def test_a_single_key_is_spread_over_all_tasks(spark, operator):
+    rows = spark.range(30_000).withColumn("key", F.lit("hot"))
+    result = operator(rows, ["key"], "id", F.floor(F.col("id") / 100), ["id"])
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = Counter(row[0] for row in result.select(F.spark_partition_id(), "*").collect())
+    assert max(tasks.values()) < 1.5 * 30_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_nearest_row_is_found_across_slot_edges(spark, rng):
     reach = timedelta(seconds=60)
 

@@ -51,6 +51,12 @@ def test_csv_files_replace_the_earlier_device_table(spark, lake, sql, awkward_di
         assert_matches_sql(table.read(), sql["records_of_lines"], awkward_dir)
 
 
+def test_csv_files_may_have_other_columns(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("StoreID,Firmware,OrderID\nStore-007,v2,A\n")
+    records = DeviceFiles(str(tmp_path), columns=["StoreID", "Firmware", "OrderID"]).read(spark)
+    assert_rows(records, [("A", None, None, "Store-007", *[None] * 10)])
+
+
 def test_a_feed_renames_columns_and_drops_the_zone(spark, tmp_path):
     spark.sql("SELECT TIMESTAMP '2024-06-01 12:00:00Z' AS timestamp").write.parquet(f"{tmp_path}/t")
     rows = Feed(f"{tmp_path}/t", rename={"timestamp": "enqueued_at"}).read(spark)

@@ -1,6 +1,7 @@
 """Streams equal the batch answer, whatever the arrival order, batch boundaries and restarts."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ from storelake.plans.gold import DAILY_SALES_TABLE
 from storelake.schemas import MESSAGE_KEY, RECORD_COLUMNS
 from storelake.sources.device_files import DeviceFiles
 from storelake.sources.feeds import Feed
-from storelake.streaming import day_close, devices, landing, matching, sales
+from storelake.streaming import day_close, devices, incidents, landing, matching, sales
 from storelake.tables.loads import read_records
 from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
@@ -48,9 +49,9 @@ STREAMS = {
         ("gold", devices.ALERTS_TABLE),
     ),
     "stream_anomaly_bursts": (
-        devices.track_incidents,
+        incidents.track_incidents,
         ["device_readings"],
-        ("gold", devices.INCIDENTS_TABLE),
+        ("gold", incidents.INCIDENTS_TABLE),
     ),
 }
 
@@ -107,6 +108,33 @@ def test_each_csv_file_is_loaded_once_however_old_it_is(lake, sql, awkward_dir,
     assert_matches_sql(read_records(table), lines, awkward_dir)
 
 
+def test_a_late_anomaly_joins_two_incidents(lake, tmp_path):
+    batches = [["01 21:00", "01 23:00", "02 03:00"], ["02 01:00"], []]
+    expected = [[(2,), (1,)], [(4,)], [(4,)]]
+    for number, times in enumerate(batches):
+        rows = [{"storeid": "7", "ordertime": f"2024-03-{at}", "anomalyflag": "1"} for at in times]
+        awkward.write_table(tmp_path / f"feed/{number}.parquet", "device_readings", rows)
+        incidents.track_incidents(lake, Feed(str(tmp_path / "feed")).stream(lake.spark))
+        found = lake.gold(incidents.INCIDENTS_TABLE).read()
+        assert_rows(found.select("anomalies"), expected[number])
+
+
+def test_a_day_is_published_when_it_closes_and_adjusted_afterwards(lake, tmp_path):
+    def send(number, enqueued_at, body):
+        message = {"partition_id": 0, "sequence_no": number, "enqueued_at": enqueued_at}
+        path = tmp_path / f"feed/{number}.parquet"
+        awkward.write_table(path, "sales_messages", [message | {"body": body}])
+        day_close.close_days(lake, Feed(str(path.parent)).stream(lake.spark))
+        totals = lake.gold(day_close.CLOSED_DAYS_TABLE).read()
+        return totals.select("on_time_orders", "late_orders")
+
+    order = b'{"OrderID":"%s","OrderTime":"2024-03-01"}'
+    assert_rows(send(0, datetime(2024, 3, 2, 23), order % b"A"), [])
+    assert_rows(send(1, datetime(2024, 3, 3), None), [(1, 0)])
+    assert_rows(send(2, datetime(2024, 3, 3), order % b"B"), [(1, 1)])
+    assert_rows(lake.gold(day_close.ADJUSTMENTS_TABLE).read().select("orderid"), [("B",)])
+
+
 def test_a_running_stream_publishes_as_rows_arrive(spark, lake, tmp_path):
     def arrive(name, time, status):
         reading = {"storeid": "7", "devicetype": "POS", "ordertime": time, "devicestatus": status}
