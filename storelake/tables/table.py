@@ -156,8 +156,6 @@ class Table:
             if partition_by is not None and tuple(partition_by) != stored_layout:
                 raise SchemaChangeError(f"{self} is partitioned by {list(stored_layout)}")
             if stored_layout and schema_change == "refuse":
-                # The table keeps its catalog entry. A Hive metastore could not rename it anyway if
-                # it is partitioned by a zoneless timestamp, as the monthly tables are.
                 return self.rewrite_partitions(rows, self.partitions())
             partition_by = stored_layout
         self._successor._write_anew(rows, partition_by or (), arranged)
@@ -196,9 +194,7 @@ class Table:
         """Put ``rows``, which may come from this table itself, in place of ``partitions``."""
         staged = self._staged._write_anew(rows, (), arranged=True)
         vacated = partitions - partitions_of(staged.read(), self.details().partition_columns)
-        self.spark.sql(
-            f"ALTER TABLE {staged} SET TBLPROPERTIES ('{_READY}' = ?)", [json.dumps(list(vacated))]
-        )
+        self._mark_staged_ready(vacated)
         self._publish_staged()
         return self
 
@@ -245,11 +241,24 @@ class Table:
         rows.write.insertInto(str(self), overwrite)
 
     def _promote_successor(self) -> None:
-        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {replace(self, catalog=None)}")
-        if self.details().partition_columns:
+        successor = self._successor
+        rows, layout = successor.read(), successor.details().partition_columns
+        if any(name in layout and kind == "timestamp_ntz" for name, kind in rows.dtypes):
+            # A Hive metastore refuses to rename a table with such a partition column.
+            self._staged._write_anew(rows, (), arranged=True)
+            self._mark_staged_ready(vacated=())
+            self.create(rows.schema, layout)._publish_staged()
+            successor.drop()
+            return
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {replace(self, catalog=None)}")
+        if layout:
             # Spark's built-in catalog mislays partitions with escaped names when it moves a table.
             self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
+    def _mark_staged_ready(self, vacated: Iterable[Partition]) -> None:
+        command = f"ALTER TABLE {self._staged} SET TBLPROPERTIES ('{_READY}' = ?)"
+        self.spark.sql(command, [json.dumps(list(vacated))])
+
     def _publish_staged(self) -> None:
         vacated = self._staged.details().properties.get(_READY)
         if vacated is not None and self.exists():

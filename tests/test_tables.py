@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -65,6 +65,13 @@ def test_replacing_leaves_nothing_of_the_old_table(spark, table):
         check_partitioning(table, ["region"])
 
 
+def test_a_stopped_change_to_monthly_partitions_is_finished(spark, table):
+    months = frame(spark, "n int, month timestamp_ntz", [(1, datetime(2024, 3, 1)), (2, None)])
+    with stopped_at("overwrite_partitions", table):
+        write_partitioned(table, months, ["month"])
+    assert_rows(check_partitioning(table.recover(), ["month"]).read(), months)
+
+
 def test_a_table_can_be_overwritten_from_itself(table):
     assert_rows(table.overwrite(table.read().where("id > 1")).read(), ROWS[1:])
 
