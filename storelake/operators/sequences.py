@@ -53,27 +53,24 @@ def with_running_totals(
     The first is the sum over the key's rows that come strictly earlier in ``order``, so tied rows
     get the same value; the second is the sum over all its rows. A sum of nothing is 0.
     """
-    # As a struct, keys and slot join null to null and still reuse the window's shuffle. The hash
-    # in front of it speeds up the sorts.
-    cell = ["_hash", "_cell"]
+    # As a struct, keys and slot join null to null and still reuse the window's shuffle.
     celled = rows.withColumn("_cell", F.struct(*keys, slot.alias("_slot")))
-    celled = celled.withColumn("_hash", F.xxhash64("_cell"))
 
     whole_key = Window.partitionBy(*keys).orderBy("_slot")
     earlier_slots = whole_key.rowsBetween(Window.unboundedPreceding, -1)
     all_slots = whole_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
-        celled.groupBy(*cell)
+        celled.groupBy("_cell")
         .agg(*[F.sum(name).alias(name) for name in columns])
         .select("*", "_cell.*")
         .select(
-            *cell,
+            "_cell",
             *[or_zero(F.sum(name).over(earlier_slots)).alias(f"{name}_before") for name in columns],
             *[or_zero(F.sum(name).over(all_slots)).alias(f"{name}_overall") for name in columns],
         )
     )
 
-    so_far = Window.partitionBy(*cell).orderBy(order)
+    so_far = Window.partitionBy("_cell").orderBy(order)
     ties = so_far.rangeBetween(Window.currentRow, Window.currentRow)
     in_slot = {
         f"_{name}_in_slot": or_zero(F.sum(name).over(so_far)) - or_zero(F.sum(name).over(ties))
@@ -82,8 +79,8 @@ def with_running_totals(
     before = {
         f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}_in_slot") for name in columns
     }
-    joined = celled.withColumns(in_slot).join(carried.hint("merge"), cell, "left")
-    return joined.withColumns(before).drop(*cell, *in_slot)
+    joined = celled.withColumns(in_slot).join(carried.hint("merge"), "_cell", "left")
+    return joined.withColumns(before).drop("_cell", *in_slot)
 
 
 def collapse_runs(
