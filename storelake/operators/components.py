@@ -19,13 +19,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     scratch = Scratch(links.sparkSession)
-    edges = scratch.save(
+    edges = scratch.advance(
         links.where(F.col(first) != F.col(second))
         .select(F.greatest(first, second).alias("child"), F.least(first, second).alias("parent"))
         .distinct()
     )
     while not _only_stars(edges):
-        edges = scratch.save(_small_star(_large_star(edges)))
+        edges = scratch.advance(_small_star(_large_star(edges)))
     return edges.toDF("node", "root")
 
 

@@ -72,10 +72,22 @@ class Scratch:
         self._folder = f"{shared_folder(spark)}/{unique_name('scratch')}"
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._latest_step: str | None = None
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
-        path = f"{self._folder}/{unique_name('rows')}"
+        return self._store(rows, unique_name("rows"))
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Save the next step of a chain, and free the step that was advanced to before it."""
+        previous, self._latest_step = self._latest_step, unique_name("step")
+        stored = self._store(rows, self._latest_step)
+        if previous:
+            self._file_system.delete(self._path.suffix(f"/{previous}"), True)
+        return stored
+
+    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+        path = f"{self._folder}/{name}"
         rows.write.parquet(path)
         self._file_system.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(path)
