@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storelake.functions.columns import indicator, ratio
 from storelake.functions.retail import FAILED_STATUS, WARNING_STATUS
 from storelake.functions.times import day_of
-from storelake.models.features import canonical, in_steps, with_warmth
+from storelake.models.features import canonical, in_steps, stepped_celsius, with_usual_so_far
 from storelake.models.forest import chance_of, with_class_chances
 from storelake.models.readings import CUTOFF
 from storelake.plans.cleaning import typed_readings
@@ -28,25 +28,25 @@ _FEATURE_STEPS = {
 }
 
 
-def device_days(readings: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+def device_days(readings: DataFrame, horizon_days: int) -> DataFrame:
     """One example per device and day without a failure, labelled by the next ``horizon_days``.
 
-    Features look only at the day itself and earlier ones. Usual temperatures come from the days
-    before ``cutoff``.
+    Features, usual temperatures included, look only at the day itself and earlier ones.
     """
     timed = typed_readings(readings, (*DEVICE_KEY, "reading_time"), ("devicestatus", "celsius"))
-    dated = timed.withColumn("reading_date", day_of("reading_time"))
-    measured_at = F.when(F.col("warmth").isNotNull(), F.struct("reading_time", "warmth"))
-    days = (
-        with_warmth(dated, history=dated.where(F.col("reading_date") < cutoff))
-        .groupBy("reading_date", *DEVICE_KEY)
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("devicestatus") == FAILED_STATUS).alias("failures"),
-            F.count_if(canonical("devicestatus") == WARNING_STATUS).alias("warnings"),
-            F.avg("warmth").alias("mean_warmth"),
-            F.max(measured_at)["warmth"].alias("last_warmth"),
-        )
+    celsius = stepped_celsius().alias("level")
+    measured_at = F.when(celsius.isNotNull(), F.struct("reading_time", celsius))
+    summaries = timed.groupBy(day_of("reading_time").alias("reading_date"), *DEVICE_KEY).agg(
+        F.count("*").alias("readings"),
+        F.count_if(F.col("devicestatus") == FAILED_STATUS).alias("failures"),
+        F.count_if(canonical("devicestatus") == WARNING_STATUS).alias("warnings"),
+        F.count(celsius).alias("measured"),
+        F.avg(celsius).alias("mean_celsius"),
+        F.max(measured_at)["level"].alias("last_celsius"),
+    )
+    usual = F.col("usual_celsius")
+    days = with_usual_so_far(materialize(summaries)).withColumns(
+        {"mean_warmth": F.col("mean_celsius") - usual, "last_warmth": F.col("last_celsius") - usual}
     )
     calendar = Window.partitionBy(*DEVICE_KEY).orderBy(F.unix_date("reading_date"))
     recent, ahead = calendar.rangeBetween(-2, 0), calendar.rangeBetween(1, horizon_days)
@@ -68,7 +68,7 @@ def failure_risk(readings: DataFrame, cutoff: date, horizon_days: int = 2) -> Da
     Training stops early enough that no training label looks past the cutoff.
     """
     features = {name: in_steps(name, step) for name, step in _FEATURE_STEPS.items()}
-    examples = materialize(device_days(readings, cutoff, horizon_days).withColumns(features))
+    examples = materialize(device_days(readings, horizon_days).withColumns(features))
     day = F.col("reading_date")
     training = examples.where(day < cutoff - timedelta(days=horizon_days))
     scored = with_class_chances(training, examples.where(day >= cutoff), list(features))

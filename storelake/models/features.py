@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import ColumnOrName, as_column, or_zero
@@ -32,15 +32,18 @@ def canonical(text: ColumnOrName) -> Column:
     return F.upper(F.trim(text))
 
 
+def stepped_celsius() -> Column:
+    """A reading's ``celsius`` as the models see it; null for a glitch."""
+    return F.when(F.col("celsius").between(*PLAUSIBLE_CELSIUS), in_steps("celsius", CELSIUS_STEP))
+
+
 def with_warmth(readings: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``warmth``: how far a reading lies above its device's usual temperature in ``history``.
 
     A device with few readings leans on the median of its type, and an unseen one uses only that.
     A glitch has no warmth.
     """
-    plausible = F.col("celsius").between(*PLAUSIBLE_CELSIUS)
-    celsius = F.when(plausible, in_steps("celsius", CELSIUS_STEP))
-    kind = canonical("devicetype").alias("_kind")
+    celsius, kind = stepped_celsius(), canonical("devicetype").alias("_kind")
     levels = history.groupBy(*DEVICE_KEY, celsius.alias("level")).count().dropna(subset="level")
     devices = materialize(
         levels.groupBy(*DEVICE_KEY).agg(
@@ -48,13 +51,40 @@ def with_warmth(readings: DataFrame, history: DataFrame) -> DataFrame:
         )
     )
     kinds = devices.groupBy(kind).agg(F.percentile("_own", 0.5, F.col("_seen")).alias("_usual"))
-
-    trust = F.col("_seen") / (F.col("_seen") + _PRIOR_READINGS)
-    usual = F.col("_usual") + or_zero(trust * (F.col("_own") - F.col("_usual")))
     with_kind = join_on(readings.select("*", kind), kinds, ["_kind"], "left")
     return join_on(with_kind, devices, DEVICE_KEY, "left").select(
-        *readings.columns, (celsius - in_steps(usual, CELSIUS_STEP)).alias("warmth")
+        *readings.columns, (celsius - _usual_celsius()).alias("warmth")
+    )
+
+
+def with_usual_so_far(days: DataFrame, window_days: int = 60) -> DataFrame:
+    """Add to each device day its ``usual_celsius``, from that day and the ``window_days`` before.
+
+    ``days`` has a ``reading_date``, that day's ``mean_celsius`` and how often it was ``measured``.
+    """
+
+    def trailing(*keys: str) -> WindowSpec:
+        calendar = Window.partitionBy(*keys).orderBy(F.unix_date("reading_date"))
+        return calendar.rangeBetween(-window_days, 0)
+
+    median = F.percentile(in_steps("mean_celsius", CELSIUS_STEP), 0.5, F.col("measured"))
+    kinded = days.withColumn("_kind", canonical("devicetype"))
+    kinds = (
+        kinded.groupBy("_kind", "reading_date")
+        .agg(median.alias("mean_celsius"), F.sum("measured").alias("measured"))
+        .select("_kind", "reading_date", median.over(trailing("_kind")).alias("_usual"))
     )
+    device = trailing(*DEVICE_KEY)
+    own = kinded.withColumns({"_own": median.over(device), "_seen": F.sum("measured").over(device)})
+    with_kind = join_on(own, kinds, ["_kind", "reading_date"])
+    return with_kind.select(*days.columns, _usual_celsius().alias("usual_celsius"))
+
+
+def _usual_celsius() -> Column:
+    """A device's ``_own`` median, drawn to its type's ``_usual`` while it has ``_seen`` little."""
+    trust = F.col("_seen") / (F.col("_seen") + _PRIOR_READINGS)
+    usual = F.col("_usual") + or_zero(trust * (F.col("_own") - F.col("_usual")))
+    return in_steps(usual, CELSIUS_STEP)
 
 
 def feature_vector(features: Sequence[ColumnOrName]) -> Column:

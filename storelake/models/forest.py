@@ -16,12 +16,13 @@ from storelake.functions.columns import or_zero
 from storelake.models.features import feature_vector
 from storelake.runtime import Scratch
 
-# MLlib infers no more classes than this.
-MAX_CLASSES = 100
-
-# The commonest values of a category get a flag each; all others share the absence of flags.
-_FLAGS_PER_CATEGORY = 12
+# A category enters as this many bits of its hash. Any two values differ in some of them, however
+# many values there are.
+_BITS_PER_CATEGORY = 32
 
+# Trees grow deeper and split more finely with the number of classes that they must tell apart.
+_MIN_DEPTH, _MAX_DEPTH = 6, 30
+_MIN_BINS = 32
 _MIN_LEAF_ROWS = 5
 
 # MLlib samples per partition when it picks split points, so the partitioning is held fixed.
@@ -37,33 +38,38 @@ def with_class_chances(
 ) -> DataFrame:
     """Learn ``label`` from ``training``, and add to ``cases`` a map ``chances`` by label.
 
-    ``numbers`` and ``categories`` name the feature columns. The classes are the ``MAX_CLASSES``
-    commonest labels; the map is empty if there is none.
+    ``numbers`` and ``categories`` name the feature columns. Every label is a class; the map is
+    empty if there is none.
     """
     with Scratch(training.sparkSession) as scratch:
         counted = scratch.save(training.groupBy("label", *numbers, *categories).count())
-        labels = _commonest(counted, "label", MAX_CLASSES)
+        totals = counted.groupBy("label").agg(F.sum("count").alias("count")).dropna()
+        labels = dict(totals.orderBy(F.desc("count"), "label").collect())
         classes = F.lit(list(labels)).cast(f"array<{dict(training.dtypes)['label']}>")
         if len(labels) < 2:
             certain = F.array_repeat(F.lit(1.0), len(labels))
             return cases.withColumn("chances", F.map_from_arrays(classes, certain))
 
-        flags = [
-            F.col(name) == value
-            for name in categories
-            for value in _commonest(counted, name, _FLAGS_PER_CATEGORY)
-        ]
-        vector = feature_vector([*numbers, *flags]).alias("features")
+        bits = range(_BITS_PER_CATEGORY)
+        flags = [F.bit_get(F.xxhash64(name), F.lit(bit)) for name in categories for bit in bits]
+        # A split sees half the features. Beside many bits, a number needs copies to be among them.
+        copies = _BITS_PER_CATEGORY // 8 if categories else 1
+        vector = feature_vector([*numbers] * copies + flags).alias("features")
+        # Told how many classes there are, MLlib takes more than the 100 that it would infer.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(labels)}}
+        index = (F.array_position(classes, F.col("label")) - 1).alias("index", metadata=nominal)
         examples = (
             counted.repartition(_TRAINING_PARTITIONS, *counted.columns)
             .sortWithinPartitions(*counted.columns)
-            .select(vector, "count", (F.array_position(classes, F.col("label")) - 1).alias("index"))
+            .select(vector, "count", index)
         )
         forest = RandomForestClassifier(
             labelCol="index",
             weightCol="count",
             numTrees=20,
-            maxDepth=6,
+            maxDepth=min(max(_MIN_DEPTH, 2 * len(labels).bit_length()), _MAX_DEPTH),
+            maxBins=max(_MIN_BINS, 2 * len(labels)),
+            impurity="entropy",
             minWeightFractionPerNode=min(_MIN_LEAF_ROWS / sum(labels.values()), 0.25),
             featureSubsetStrategy="0.5",
             bootstrap=False,
@@ -74,12 +80,6 @@ def with_class_chances(
     return scored.select(*cases.columns, chances.alias("chances"))
 
 
-def _commonest(counted: DataFrame, column: str, limit: int) -> dict:
-    """Up to ``limit`` non-null values with their numbers of rows, the most frequent first."""
-    totals = counted.groupBy(column).agg(F.sum("count").alias("count")).dropna()
-    return dict(totals.orderBy(F.desc("count"), column).limit(limit).collect())
-
-
 def chance_of(label: int | str) -> Column:
     """The chance of one label, read from ``chances``; 0 for a label that training never saw."""
     return or_zero(F.try_element_at("chances", F.lit(label)))

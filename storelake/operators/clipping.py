@@ -1,129 +1,70 @@
 """Sigma clipping: discard a group's outliers again and again until none is left.
 
-The values kept always form an interval, so a group's progress is its bounds and the moments of
-what lies between them. Sensors report few distinct values, so most groups are settled in a single
-pass over a histogram of bounded size. A group with more distinct values than that is clipped by
-distributed aggregations instead, one per pass.
+Equal values are counted first, which leaves a sensor few rows. Each pass then aggregates what is
+left, so no group has to fit in a task, and only the groups that lost something go into the next.
 """
 
-import math
 from collections.abc import Sequence
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelake.functions.columns import indicator
 from storelake.operators.joins import join_on
-from storelake.runtime import materialize
+from storelake.runtime import Scratch
 
 # Keeps a value that lies on the limit, whichever way rounding falls.
 _SLACK = 1e-9
 
-_MOMENTS = "struct<count: bigint, mean: double, squares: double>"
-_PROGRESS = (
-    "struct<value_count: bigint, kept_count: bigint, rounds: int, mean: double, spread: double,"
-    " low: double, high: double, settled: boolean>"
-)
+# Room for the sum of any number of doubles. Scaling by a power of two rounds nothing.
+_HEADROOM = 2.0**64
 
 
-def sigma_clip(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: str,
-    sigmas: float = 3.0,
-    max_histogram: int = 20_000,
-) -> DataFrame:
-    """Clip a non-null ``value`` per group at ``sigmas`` population standard deviations.
+def sigma_clip(rows: DataFrame, by: Sequence[str], value: str, sigmas: float = 3.0) -> DataFrame:
+    """Clip a finite ``value`` per group at ``sigmas`` population standard deviations.
 
     Returns ``value_count``, ``kept_count``, the number of ``rounds`` that discarded something, and
-    the final ``mean`` and ``spread``. ``max_histogram`` only chooses how a group is computed.
+    the final ``mean`` and ``spread``.
     """
-    levels = materialize(
-        rows.groupBy(*by, F.col(value).alias("value")).agg(F.count("*").alias("count"))
+    if sigmas <= 1:
+        raise ValueError("clipping at one standard deviation or less may discard every value")
+    results, passes = Scratch(rows.sparkSession), []
+    with Scratch(rows.sparkSession) as scratch:
+        levels = scratch.advance(rows.groupBy(*by, F.col(value).alias("value")).count())
+        for rounds in count():
+            moments = results.save(_moments(levels, by, sigmas))
+            passes.append(moments.withColumn("rounds", F.lit(rounds)))
+            unsettled = moments.where("least < low OR greatest > high").select(*by, "low", "high")
+            if unsettled.isEmpty():
+                break
+            kept = join_on(levels, unsettled, by).where("value BETWEEN low AND high")
+            levels = scratch.advance(kept.drop("low", "high"))
+    last = [F.max_by(name, "rounds").alias(name) for name in ("rounds", "mean", "spread")]
+    counts = [F.max("size").alias("value_count"), F.min("size").alias("kept_count")]
+    return reduce(DataFrame.union, passes).groupBy(*by).agg(*counts, *last)
+
+
+def _moments(levels: DataFrame, by: Sequence[str], sigmas: float) -> DataFrame:
+    value, times, mean = F.col("value"), F.col("count"), F.col("mean")
+    average = F.sum(value / _HEADROOM * times) / F.sum(times) * _HEADROOM
+    magnitude = F.least(F.floor(F.log2(F.max(F.abs(value)))), F.lit(1023))
+    centres = levels.groupBy(*by).agg(
+        # Rounding must not put the mean of equal values beside them.
+        F.least(F.greatest(average, F.min(value)), F.max(value)).alias("mean"),
+        F.pow(F.lit(2.0), magnitude).alias("scale"),
     )
-    wide_groups = levels.groupBy(*by).count().where(F.col("count") > max_histogram).select(*by)
-    if wide_groups.isEmpty():
-        clipped = _clip_histograms(levels, by, sigmas)
-    else:
-        narrow = _clip_histograms(join_on(levels, wide_groups, by, "anti"), by, sigmas)
-        clipped = narrow.unionByName(_clip_distributed(levels, wide_groups, by, sigmas))
-    results = ("value_count", "kept_count", "rounds", "mean", "spread")
-    return clipped.select(*by, *[f"progress.{name}" for name in results])
-
-
-def _start() -> Column:
-    values = (None, None, 0, None, None, -math.inf, math.inf, False)
-    return F.struct(*map(F.lit, values)).cast(_PROGRESS)
-
-
-def _advance(progress: Column, moments: Column, sigmas: float) -> Column:
-    """The progress after a pass that found ``moments`` between the current bounds."""
-    count, mean = moments["count"], moments["mean"]
-    spread = F.sqrt(F.try_divide(moments["squares"], count))
-    reach = sigmas * spread + _SLACK
-    return F.struct(
-        F.coalesce(progress["value_count"], count),
-        count,
-        progress["rounds"] + indicator(count < progress["kept_count"]),
-        mean,
-        spread,
-        F.greatest(progress["low"], mean - reach),
-        F.least(progress["high"], mean + reach),
-        count.eqNullSafe(progress["kept_count"]) | F.isnan(mean - reach),
-    ).cast(_PROGRESS)
-
-
-def _add_level(moments: Column, level: Column) -> Column:
-    """Welford's update for a value that occurs several times."""
-    count = moments["count"] + level["count"]
-    share = level["count"] / count
-    distance = level["value"] - moments["mean"]
-    return F.struct(
-        count,
-        moments["mean"] + distance * share,
-        moments["squares"] + moments["count"] * share * distance * distance,
-    ).cast(_MOMENTS)
-
-
-def _clip_histograms(levels: DataFrame, by: Sequence[str], sigmas: float) -> DataFrame:
-    nothing = F.struct(F.lit(0), F.lit(0), F.lit(0)).cast(_MOMENTS)
-
-    def one_pass(progress: Column, _: Column) -> Column:
-        kept = F.filter(
-            "histogram", lambda level: level["value"].between(progress["low"], progress["high"])
-        )
-        advanced = F.aggregate(
-            kept, nothing, _add_level, lambda moments: _advance(progress, moments, sigmas)
+    # Distances are squared in units of the group's largest value, where they cannot overflow.
+    squares = F.sum(times * F.pow(value / F.col("scale") - mean / F.col("scale"), 2))
+    moments = (
+        join_on(levels, centres, by)
+        .groupBy(*by, "mean", "scale")
+        .agg(
+            F.sum(times).alias("size"),
+            F.min(value).alias("least"),
+            F.max(value).alias("greatest"),
+            (F.sqrt(squares / F.sum(times)) * F.col("scale")).alias("spread"),
         )
-        return F.when(progress["settled"], progress).otherwise(advanced)
-
-    histograms = levels.groupBy(*by).agg(
-        F.sort_array(F.collect_list(F.struct("value", "count"))).alias("histogram")
     )
-    # Every pass but the first and the last discards a level, so this many always suffice.
-    passes = F.sequence(F.lit(0), F.size("histogram"))
-    return histograms.select(*by, F.aggregate(passes, _start(), one_pass).alias("progress"))
-
-
-def _clip_distributed(
-    levels: DataFrame, groups: DataFrame, by: Sequence[str], sigmas: float
-) -> DataFrame:
-    value, count, progress = F.col("value"), F.col("count"), F.col("progress")
-    # Rounding must not put the mean of equal values beside them.
-    mean = F.least(F.greatest(F.sum(value * count) / F.sum(count), F.min(value)), F.max(value))
-    squares = F.sum(count * F.pow(value - F.col("mean"), 2))
-    moments = F.struct(F.sum(count), F.first("mean"), squares).cast(_MOMENTS).alias("moments")
-
-    state = materialize(groups.withColumn("progress", _start()))
-    while not (unsettled := state.where(~progress["settled"])).isEmpty():
-        within_bounds = value.between(progress["low"], progress["high"])
-        kept = join_on(levels, unsettled, by).where(within_bounds).drop("progress")
-        means = kept.groupBy(*by).agg(mean.alias("mean"))
-        found = join_on(kept, means, by).groupBy(*by).agg(moments)
-        advanced = _advance(progress, F.col("moments"), sigmas)
-        state = materialize(
-            join_on(state, found, by, "left").select(
-                *by, F.when(progress["settled"], progress).otherwise(advanced).alias("progress")
-            )
-        )
-    return state
+    reach = sigmas * F.col("spread") + _SLACK
+    return moments.withColumns({"low": mean - reach, "high": mean + reach})

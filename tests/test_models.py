@@ -156,3 +156,25 @@ def test_planted_faults_lead_the_ranking(spark):
     assert len(ranked) == 63
     leaders = {(row.reading_date, row.main_symptom) for row in ranked if row.fault_rank <= 2}
     assert leaders == {(date(2024, 4, 30), "heat"), (date(2024, 5, 1), "trouble_share")}
+
+
+@pytest.mark.parametrize(("n_types", "by_device"), [(120, False), (20, True)])
+def test_every_anomaly_type_and_device_type_is_learned(spark, n_types, by_device):
+    def anomaly(number, day):
+        device, celsius = (f"kind {number}", "20") if by_device else ("POS", str(number))
+        sensed = {"storeid": "7", "devicetype": device, "temperature": celsius, "ordertime": day}
+        return sensed | {"anomalyflag": "1", "anomalytype": f"type {number}"}
+
+    days = ["2024-04-01"] * 6 + ["2024-05-02"]
+    rows = rows_of(spark, "device_readings", [anomaly(n, d) for n in range(n_types) for d in days])
+    suggested = readings.suggest_anomaly_types(rows, CUTOFF).collect()
+    assert len(suggested) == n_types
+    assert all(row.predicted_type == row.label for row in suggested)
+
+
+def test_a_training_day_looks_the_same_without_the_days_after_it(spark, sample):
+    def features(rows):
+        return failures.device_days(rows, 2).where("reading_date <= '2024-03-15'").drop("label")
+
+    rows = read_dataset(spark, sample, "device_readings")
+    assert_rows(features(rows.where(read_time("ordertime") < "2024-03-16")), features(rows))
