@@ -25,11 +25,16 @@ def decode_messages(
     """
     fields = [name for name in RECORD_FIELDS if name.lower() in columns]
     record = StructType([StructField(name, RECORD_FIELDS[name]) for name in fields])
-    # Spark stops reading after the first JSON value and would overlook anything behind it. A mark
-    # placed after the body is only reached if the body ends where that value ends.
+    # Spark stops reading after the first JSON value and would overlook anything behind it, so the
+    # body is read inside an object and inside an array. Whatever follows a first value can fit at
+    # most one of the two: it takes a comma or the closing bracket, and after a comma only the
+    # object wants a key.
     frame = StructType([StructField("_record", record), StructField("_end", BooleanType())])
-    framed = F.concat(F.lit('{"_record":'), F.col("body").cast("string"), F.lit(',"_end":true}'))
-    parsed = messages.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
+    body = F.col("body").cast("string")
+    in_object = F.concat(F.lit('{"_record":'), body, F.lit(',"_end":true}'))
+    is_one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    framed = F.when(is_one_value, F.from_json(in_object, frame, _STRICT_JSON))
+    parsed = messages.select("*", F.inline(F.array(framed)))
 
     well_formed = F.col("_record").isNotNull() & F.col("_end").isNotNull()
     values = [F.when(well_formed, F.col("_record")[name]).alias(name.lower()) for name in fields]
