@@ -1,5 +1,6 @@
 """Helpers shared by the column expressions."""
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Text with A to Z in lower case, and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def first_match(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labelled = [F.when(condition, label) for label, condition in conditions.items()]

@@ -5,14 +5,23 @@ move one of them to another tier. Amounts are therefore added as decimals and on
 doubles.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql.types import DecimalType
 
 from storelake.functions.columns import ColumnOrName, as_column
 
 EXACT = DecimalType(28, 6)
+_BEYOND_EXACT = 10.0 ** (EXACT.precision - EXACT.scale)
 
 
 def exact_amount(amount: ColumnOrName) -> Column:
     """An amount rounded to six decimals; null for NaN, infinities and sizes from 1e22 up."""
     return as_column(amount).try_cast(EXACT)
+
+
+def is_oversized(number: ColumnOrName) -> Column:
+    """Whether a double is finite and yet too large for ``exact_amount``."""
+    number, largest = as_column(number), sys.float_info.max
+    return number.between(_BEYOND_EXACT, largest) | number.between(-largest, -_BEYOND_EXACT)

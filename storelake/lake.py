@@ -20,6 +20,10 @@ FACT_TABLE = "sales_fact"
 # Silver tables that record how far the incremental updates have come.
 MERGED_LOADS_TABLE = "merged_loads"
 CHANGED_DAYS_TABLE = "changed_days"
+STALE_COPIES_TABLE = "stale_copy_partitions"
+
+# Silver tables with the feeds' records by day, where an update finds the partners of a late row.
+FILED_TABLES = {SALES_TABLE: "sales_by_day", DEVICE_TABLE: "readings_by_day"}
 
 
 @dataclass(frozen=True)
@@ -31,15 +35,18 @@ class Lake:
     rules: Rules = DEFAULT_RULES
 
     @classmethod
-    def for_one_run(cls, spark: SparkSession, partition_by_period: bool = False) -> Self:
+    def for_one_run(
+        cls, spark: SparkSession, partition_by_period: bool = False, **settings: object
+    ) -> Self:
         """An empty lake in the shared scratch folder, with schemas that no other run uses."""
         name = unique_name("lake")
-        settings = LakeSettings(
+        own = LakeSettings(
             root=f"{shared_folder(spark)}/{name}",
             schemas={layer: f"{name}_{layer}" for layer in LAYERS},
             partition_by_period=partition_by_period,
+            **settings,
         )
-        return cls(spark, settings)
+        return cls(spark, own)
 
     def table(self, layer: str, name: str) -> Table:
         """The table with this default name in a layer."""
@@ -64,6 +71,10 @@ class Lake:
         """A table of figures for reporting."""
         return self.table("gold", name)
 
+    def tables(self, layer: str) -> list[Table]:
+        """All tables of a layer, after any stopped write to them has been finished."""
+        return self.table(layer, "any").siblings()
+
     def period_layout(self, column: str) -> tuple[str, ...]:
         """The partition columns of a table whose period stands in ``column``."""
         return (column,) if self.settings.partition_by_period else ()

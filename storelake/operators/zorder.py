@@ -14,14 +14,14 @@ BITS_PER_COLUMN = 10
 _SAMPLE_ROWS = 20_000
 
 
-def with_quantile_slots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_quantile_slots(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
     """Add ``<column>_slot``, an order-preserving number of ``BITS_PER_COLUMN`` bits, per column.
 
     Slots are cut at the quantiles of a sample of fixed size, so every column spans the same range
     whatever its type, skew or number of values, and none dominates the curve. Null gets slot 0.
-    The sample only places the cuts; every row gets a slot.
+    The sample, sized by ``n_rows``, only places the cuts; every row gets a slot.
     """
-    cuts = _quantile_cuts(rows, columns)
+    cuts = _quantile_cuts(rows, columns, n_rows)
 
     def advanced(name: str, stride: int) -> Column:
         slot = F.col(f"{name}_slot")
@@ -35,7 +35,7 @@ def with_quantile_slots(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return select_once(rows, *rows.columns)
 
 
-def _quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+def _quantile_cuts(rows: DataFrame, columns: Sequence[str], n_rows: int) -> dict[str, Column]:
     """For each column, a constant array of the values that separate its slots."""
     slots = 2**BITS_PER_COLUMN
 
@@ -45,7 +45,7 @@ def _quantile_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, Column]
             lambda cut: F.get(values, (cut * F.size(values) / slots).cast("int")),
         )
 
-    fraction = min(1.0, _SAMPLE_ROWS / max(rows.count(), 1))
+    fraction = min(1.0, _SAMPLE_ROWS / max(n_rows, 1))
     sample = rows.select(*columns).sample(fraction=fraction, seed=0)
     ordered = sample.agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in columns])
     texts = ordered.select(*[F.to_json(evenly_spaced(name)) for name in columns]).first()
@@ -68,14 +68,14 @@ def interleave_bits(slots: Sequence[Column]) -> Column:
 
 
 def zorder(
-    rows: DataFrame, columns: Sequence[str], tasks: int, within: Sequence[str] = ()
+    rows: DataFrame, columns: Sequence[str], n_rows: int, tasks: int, within: Sequence[str] = ()
 ) -> DataFrame:
     """Spread rows evenly over ``tasks``, sorted by ``within`` and then along the Z curve.
 
     Rows at one point of the curve are ordered by their values and then by a hash of the row and
     its input task, so a crowded point is split over many tasks even if its rows are all equal.
     """
-    keyed = with_quantile_slots(rows, columns).select(
+    keyed = with_quantile_slots(rows, columns, n_rows).select(
         *rows.columns,
         interleave_bits([F.col(f"{name}_slot") for name in columns]).alias("_z"),
         F.xxhash64(F.spark_partition_id(), *rows.columns).alias("_spread"),

@@ -5,7 +5,7 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Self, TypeVar
@@ -36,6 +36,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A twin of a session with some settings changed, which jobs on other threads do not see."""
+    twin = spark.newSession()
+    fresh = twin.conf.getAll
+    for key, value in {**spark.conf.getAll, **conf}.items():
+        if fresh.get(key) != value and twin.conf.isModifiable(key):
+            twin.conf.set(key, value)
+    return twin
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach and none takes with it."""
     configured = (
@@ -74,9 +84,9 @@ class Scratch:
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._latest_step: str | None = None
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
-        return self._store(rows, unique_name("rows"))
+        return self._store(rows, unique_name("rows"), partition_by)
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Save the next step of a chain, and free the step that was advanced to before it."""
@@ -86,9 +96,9 @@ class Scratch:
             self._file_system.delete(self._path.suffix(f"/{previous}"), True)
         return stored
 
-    def _store(self, rows: DataFrame, name: str) -> DataFrame:
+    def _store(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         path = f"{self._folder}/{name}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by))
         self._file_system.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

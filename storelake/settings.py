@@ -3,6 +3,7 @@
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from pathlib import Path
 
 from storelake.functions.retail import PRODUCT_CATEGORIES
@@ -42,7 +43,8 @@ class LakeSettings:
     ``schemas`` renames layers and ``tables`` renames tables; both map the default name to the one
     to use. ``partition_by_period`` stores the fact table, the gold tables and the streams' tables
     by day or month, so that an update leaves the files of all other periods alone.
-    ``target_file_bytes`` is the size that compaction aims at.
+    ``target_file_bytes`` is the size that compaction aims at, and ``keep_loads_from`` the
+    horizon before which bronze loads may be expired.
     """
 
     root: str
@@ -52,6 +54,7 @@ class LakeSettings:
     file_format: str = "parquet"
     partition_by_period: bool = True
     target_file_bytes: int = 128 * 1024 * 1024
+    keep_loads_from: date | None = None
 
 
 @dataclass(frozen=True)

@@ -3,14 +3,19 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelake.operators.joins import join_on
 from storelake.runtime import Scratch
 from storelake.tables.layout import data_files
-from storelake.tables.loads import LOAD_COLUMNS
-from storelake.tables.merges import is_among
+from storelake.tables.loads import LOAD_COLUMNS, in_loads, latest_loads
+from storelake.tables.merges import (
+    PARTITIONS_PER_STEP,
+    in_partitions,
+    partitions_in_steps,
+    read_partitions,
+)
 from storelake.tables.table import Table, partitions_of
 
 logger = logging.getLogger(__name__)
@@ -24,62 +29,72 @@ class CompactionReport:
     files_after: int
 
 
-def compact(table: Table, target_file_bytes: int) -> CompactionReport:
+def compact(
+    table: Table, target_file_bytes: int, partitions_per_step: int = PARTITIONS_PER_STEP
+) -> CompactionReport:
     """Compact a table under its own name, without changing a row.
 
-    Only partitions that would end up with fewer files are rewritten. A stop at any point loses and
-    doubles nothing, because the new files are complete before the old ones go.
+    Only partitions that would end up with fewer files are rewritten, in steps of a bounded number
+    of them. A stop at any point loses and doubles nothing, because a step's new files are complete
+    before its old ones go.
     """
     layout = table.recover().details().partition_columns
     wanted = F.ceil(F.col("bytes") / target_file_bytes)
     sizes = data_files(table).groupBy(*layout)
     sizes = sizes.agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
-    if layout:
-        with Scratch(table.spark) as scratch:
-            sizes = scratch.save(sizes)
-            files_before = sizes.agg(F.sum("files")).first()[0] or 0
-            _compact_partitions(table, layout, scratch.save(_plan(sizes, layout, wanted)))
-    else:
-        files_before, files_wanted = sizes.select("files", wanted).first()
-        if files_before and files_wanted < files_before:
-            table.overwrite(table.read().coalesce(files_wanted))
+    with Scratch(table.spark) as scratch:
+        sizes = scratch.save(sizes)
+        files_before = sizes.agg(F.sum("files")).first()[0] or 0
+        if layout:
+            due = _worth_rewriting(table, sizes, wanted)
+            for partitions in partitions_in_steps(due, layout, partitions_per_step):
+                plan = _plan(due.where(in_partitions(layout, partitions)), layout, wanted)
+                _compact_partitions(table, layout, scratch.save(plan))
+        elif crowded := sizes.where(wanted < F.col("files")).select(wanted).first():
+            table.overwrite(table.read().repartition(crowded[0]))
     report = CompactionReport(files_before, data_files(table).count())
     logger.info("compacted %s from %d to %d files", table, report.files_before, report.files_after)
     return report
 
 
+def _worth_rewriting(table: Table, sizes: DataFrame, wanted: Column) -> DataFrame:
+    """Partitions with too many files, and complete loads that are small enough to be merged."""
+    crowded = wanted < F.col("files")
+    if table.details().partition_columns != LOAD_COLUMNS:
+        return sizes.where(crowded)
+    return sizes.where((crowded | (wanted == 1)) & in_loads({}, latest_loads(table)))
+
+
 def _plan(sizes: DataFrame, layout: tuple[str, ...], wanted: Column) -> DataFrame:
-    """The partitions to rewrite, each with the ``_target`` partition and its number of ``_files``.
+    """The partitions to rewrite, each with its ``_target`` and that one's run of file numbers.
 
-    The small loads of one source move together into the latest of them. A source's highest load
-    number thus stays, and a replayed load is still recognised.
+    The loads of one source move together into the latest of them.
     """
-    if layout != LOAD_COLUMNS:
-        crowded = sizes.where(wanted < F.col("files"))
-        return crowded.select(*layout, F.struct(*layout).alias("_target"), wanted.alias("_files"))
-
-    small_loads = sizes.where((wanted < F.col("files")) | (wanted == 1))
-    merged = small_loads.groupBy("load_source").agg(
+    together = ["load_source"] if layout == LOAD_COLUMNS else list(layout)
+    targets = sizes.groupBy(*together).agg(
         F.max(F.struct(*layout)).alias("_target"),
         F.sum("files").alias("files"),
         F.sum("bytes").alias("bytes"),
     )
-    targets = merged.where(wanted < F.col("files")).withColumn("_files", wanted)
-    return join_on(small_loads.select(*layout), targets.drop("files", "bytes"), ["load_source"])
+    first_file = F.sum(wanted).over(Window.orderBy(*together)) - wanted
+    numbered = targets.where(wanted < F.col("files")).select(
+        *together, "_target", wanted.alias("_files"), first_file.alias("_first_file")
+    )
+    return join_on(sizes.select(*layout), numbered, together)
 
 
 def _compact_partitions(table: Table, layout: tuple[str, ...], plan: DataFrame) -> None:
     partitions = partitions_of(plan, layout)
     if not partitions:
         return
-    tasks = plan.select("_target", "_files").distinct().agg(F.sum("_files")).first()[0]
-    stored = table.read()
-    rows = stored.withColumn("_hash", F.xxhash64("_metadata.file_path", *stored.columns))
-    for name, values in zip(layout, zip(*partitions, strict=True), strict=True):
-        rows = rows.where(is_among(name, set(values)))
+    n_files = plan.agg(F.max(F.col("_first_file") + F.col("_files"))).first()[0]
+    stored = read_partitions(table, partitions)
+    # Rows are dealt by where they lie, not by what they hold, so equal rows spread evenly too.
+    dealt = stored.withColumn("_hash", F.xxhash64("_metadata"))
+    file_number = F.col("_first_file") + F.pmod("_hash", "_files")
     packed = (
-        join_on(rows, plan, layout)
+        join_on(dealt, F.broadcast(plan), layout)
         .withColumns({name: F.col("_target")[name] for name in layout})
-        .repartition(tasks, *layout, F.pmod("_hash", "_files"))
+        .repartitionById(n_files, file_number.cast("int"))
     )
-    table.rewrite_partitions(packed.select(*stored.columns), partitions)
+    table.rewrite_partitions(packed.select(*stored.columns), partitions, arranged=True)

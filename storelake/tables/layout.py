@@ -45,24 +45,34 @@ def write_partitioned(table: Table, rows: DataFrame, partition_by: Sequence[str]
     return check_partitioning(table, partition_by)
 
 
-def write_clustered(
-    table: Table,
+def in_z_order(
     rows: DataFrame,
     partition_by: Sequence[str],
     cluster_by: Sequence[str],
     rows_per_file: int = ROWS_PER_FILE,
-) -> Table:
-    """Like ``write_partitioned``, with each partition in Z-order over ``cluster_by``.
+) -> DataFrame:
+    """Arrange rows for a table whose every partition is in Z-order over ``cluster_by``.
 
-    Partitioning and clustering share one shuffle and one write. ``rows`` are also counted and
-    sampled, so they should come from a stored table.
+    Partitioning and clustering share one shuffle. ``rows`` are also counted and sampled, so they
+    should come from a stored table.
     """
     # Empty text lands in the null partition and has to be sorted together with it.
     texts = [name for name in partition_by if column_types(rows)[name.lower()] == "string"]
     rows = rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
-    cores = table.spark.sparkContext.defaultParallelism
-    tasks = max(math.ceil(rows.count() / rows_per_file), cores if partition_by else 1)
-    arranged = zorder(rows, cluster_by, tasks, within=partition_by)
+    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(n_rows / rows_per_file), cores if partition_by else 1)
+    return zorder(rows, cluster_by, n_rows, tasks, within=partition_by)
+
+
+def write_clustered(
+    table: Table,
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    cluster_by: Sequence[str],
+    rows_per_file: int = ROWS_PER_FILE,
+) -> Table:
+    """Like ``write_partitioned``, with the rows ``in_z_order``."""
+    arranged = in_z_order(rows, partition_by, cluster_by, rows_per_file)
     table.overwrite(arranged, partition_by, schema_change="replace", arranged=True)
     return check_partitioning(table, partition_by)
 
@@ -119,7 +129,8 @@ def profile_skipping(table: Table, columns: Sequence[str]) -> DataFrame:
     joint_hit = F.lit(1.0)
     for name in columns:
         distinct = materialize(table.read().select(name).dropna().distinct())
-        values = with_quantile_slots(distinct, [name]).withColumn("values", F.lit(1))
+        slotted = with_quantile_slots(distinct, [name], distinct.count())
+        values = slotted.withColumn("values", F.lit(1))
         ranked = with_running_totals(values, [], name, F.col(f"{name}_slot"), ["values"])
         below, overall = F.col("values_before"), F.col("values_overall")
         for end, outside in (("min", below), ("max", overall - below - 1)):

@@ -1,21 +1,30 @@
 """Exactly-once appends.
 
 A table that grows by appends keeps each load in a partition of its own, named after the load's
-source and number. A load that is delivered again is recognised and skipped. Unlike the log of
-Spark's streaming file sink, this lets streams, batch deliveries and compaction share one table.
+source and number. Once a load is complete, its number becomes the source's high-water mark in the
+table's properties. A load that is delivered again is recognised by that mark alone, so an append
+costs the same however many came before. Unlike the log of Spark's streaming file sink, this lets
+streams, batch deliveries, compaction and deletion share one table.
 """
 
+import functools
+import operator
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelake.operators.joins import join_on
+from storelake.runtime import Scratch
 from storelake.tables.evolution import SchemaChangeError
 from storelake.tables.table import Table
 
 LOAD_COLUMNS = ("load_source", "load_no")
 
+_MARK = "storelake.latest_load."
+
 
 @dataclass(frozen=True)
 class Load:
@@ -28,28 +37,51 @@ class Load:
 def create_load_table(table: Table, columns: StructType) -> Table:
     """Create an empty table for loads of these columns, unless it exists."""
     tagged = StructType(list(columns)).add("load_source", "string").add("load_no", "long")
-    layout = table.recover().create(tagged, LOAD_COLUMNS).details().partition_columns
-    if layout != LOAD_COLUMNS:
-        raise SchemaChangeError(f"{table} was written whole and does not take appended loads")
-    return table
+    return table.recover().create(tagged, LOAD_COLUMNS)
 
 
 def latest_loads(table: Table) -> dict[str, int]:
-    """The highest load number that the table holds from each source."""
-    loads = sorted((source, int(number)) for source, number in table.partitions())
-    return dict(loads)
+    """The number of the last complete load from each source."""
+    details = table.details()
+    if details.partition_columns != LOAD_COLUMNS:
+        raise SchemaChangeError(f"{table} was written whole and does not take appended loads")
+    marks = details.properties
+    return {key.removeprefix(_MARK): int(marks[key]) for key in marks if key.startswith(_MARK)}
 
 
 def append_load(table: Table, rows: DataFrame, load: Load) -> bool:
-    """Append ``rows`` unless the table already holds this load, and say whether they were new."""
+    """Append ``rows`` unless the table has taken this load before, and say whether it was new."""
     create_load_table(table, rows.schema)
     is_new = load.number > latest_loads(table).get(load.source, -1)
     if is_new:
-        tags = {"load_source": F.lit(load.source), "load_no": F.lit(load.number).cast("bigint")}
-        table.overwrite_partitions(rows.withColumns(tags), arranged=True)
+        table.overwrite_partition(rows, {"load_source": load.source, "load_no": str(load.number)})
+        table.set_property(_MARK + load.source, str(load.number))
     return is_new
 
 
+def append_backlog(table: Table, rows: DataFrame, source: str, load_by: str) -> None:
+    """Append in one pass a load for each value of a column. A ``source`` does so only once."""
+    if source in latest_loads(create_load_table(table, rows.schema)):
+        return
+    number = F.row_number().over(Window.orderBy(load_by)).cast("bigint")
+    with Scratch(table.spark) as scratch:
+        loads = rows.select(load_by).distinct()
+        loads = scratch.save(loads.withColumns({"load_source": F.lit(source), "load_no": number}))
+        table.overwrite_partitions(join_on(rows, loads, [load_by]))
+        table.set_property(_MARK + source, str(loads.count()))
+
+
+def in_loads(after: Mapping[str, int], up_to: Mapping[str, int]) -> Column:
+    """Whether a row's load lies between two sets of marks, in a form that prunes partitions."""
+    source, number = map(F.col, LOAD_COLUMNS)
+    ranges = [
+        (source == name) & number.between(after.get(name, -1) + 1, last)
+        for name, last in up_to.items()
+        if last != after.get(name)
+    ]
+    return functools.reduce(operator.or_, ranges, F.lit(False))
+
+
 def read_records(table: Table) -> DataFrame:
     """The rows of a table without the load columns, if it has any."""
     return table.read().drop(*LOAD_COLUMNS)

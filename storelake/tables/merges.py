@@ -1,15 +1,21 @@
 """Row-level changes to file tables. Only the partitions that a change touches are rewritten."""
 
-from collections.abc import Collection, Sequence
+import functools
+import math
+import operator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import ColumnOrName, as_column
 from storelake.operators.joins import join_on
-from storelake.runtime import cached
-from storelake.tables.table import Table, partitions_of
+from storelake.runtime import Scratch, cached
+from storelake.tables.table import Partition, Table, partitions_of
+
+# How many partitions one rewrite takes on, which bounds every list of them.
+PARTITIONS_PER_STEP = 1000
 
 
 def is_among(column: ColumnOrName, values: Collection[str | None]) -> Column:
@@ -19,6 +25,25 @@ def is_among(column: ColumnOrName, values: Collection[str | None]) -> Column:
     return listed | column.isNull() if None in values else listed & column.isNotNull()
 
 
+def in_partitions(columns: Sequence[str], partitions: Collection[Partition]) -> Column:
+    """Whether a row belongs to one of ``partitions``. Empty text must have been made null."""
+    if not partitions:
+        return F.lit(False)
+    by_column = zip(columns, zip(*partitions, strict=True), strict=True)
+    tests = [is_among(name, set(values)) for name, values in by_column]
+    if len(columns) > 1:
+        # The tests by column are what a catalog can prune by; this one rules out mixed pairs.
+        parts = [F.ifnull(F.hex(F.col(name).cast("string")), F.lit("")) for name in columns]
+        texts = ["/".join((v or "").encode().hex().upper() for v in each) for each in partitions]
+        tests.append(F.concat_ws("/", *parts).isin(texts))
+    return functools.reduce(operator.and_, tests)
+
+
+def read_partitions(table: Table, partitions: Collection[Partition]) -> DataFrame:
+    """The rows of some partitions. No file of any other is opened."""
+    return table.read().where(in_partitions(table.details().partition_columns, partitions))
+
+
 def periods_of(rows: DataFrame, column: str) -> set[str | None]:
     """The distinct days or months in a column, as text. The calendar bounds their number."""
     return {value for (value,) in partitions_of(rows, [column])}
@@ -35,15 +60,36 @@ def replace_rows(table: Table, scope: DataFrame, rows: DataFrame) -> Table:
     if not layout:
         return table.overwrite(join_on(stored, scope, scope.columns, "anti").unionByName(rows))
 
-    (column,) = layout
     touched = partitions_of(scope, layout) & table.partitions()
     if not touched:
         return table.overwrite_partitions(rows)
-    at_stake = stored.where(is_among(column, [value for (value,) in touched]))
-    kept = join_on(at_stake, scope, scope.columns, "anti")
+    kept = join_on(read_partitions(table, touched), scope, scope.columns, "anti")
     return table.rewrite_partitions(kept.unionByName(rows), touched)
 
 
+def delete_rows(table: Table, scope: DataFrame) -> Table:
+    """Delete the rows of a partitioned table that equal a row of ``scope`` in its columns.
+
+    A partition that loses all its rows is dropped, and one that loses none is not touched.
+    """
+    doomed = join_on(table.recover().read(), scope, scope.columns, "semi")
+    for partitions in partitions_in_steps(doomed, table.details().partition_columns):
+        kept = join_on(read_partitions(table, partitions), scope, scope.columns, "anti")
+        table.rewrite_partitions(kept, partitions)
+    return table
+
+
+def partitions_in_steps(
+    rows: DataFrame, layout: Sequence[str], per_step: int = PARTITIONS_PER_STEP
+) -> Iterator[set[Partition]]:
+    """The partitions that ``rows`` fall into, a few at a time. All are found before the first."""
+    with Scratch(rows.sparkSession) as scratch:
+        step = F.ceil(F.row_number().over(Window.orderBy(*layout)) / per_step)
+        found = scratch.save(rows.select(*layout).distinct().withColumn("_step", step))
+        for number in range(1, math.ceil(found.count() / per_step) + 1):
+            yield partitions_of(found.where(F.col("_step") == number), layout)
+
+
 def upsert(
     table: Table, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
 ) -> Table:
@@ -52,16 +98,26 @@ def upsert(
     return replace_rows(table, rows.select(*dict.fromkeys([*keys, *partition_by])), rows)
 
 
-def differing_periods(old: DataFrame, new: DataFrame, column: str) -> set[str | None]:
-    """The days or months in which two tables do not hold the same rows equally often."""
-    stored = periods_of(old, column)
-    # A period without old rows differs anyway, so its rows are not shuffled for a comparison.
-    comparable = is_among(column, stored)
-    signed = new.where(comparable).withColumn("_sign", F.lit(1))
-    signed = signed.unionByName(old.withColumn("_sign", F.lit(-1)))
-    balances = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_balance"))
-    unbalanced = balances.where("_balance != 0").select(column)
-    return periods_of(unbalanced.union(new.where(~comparable).select(column)), column)
+def differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows that two tables hold unequally often, with their new ``copies`` and ``gained``."""
+    signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+    counted = signed.groupBy(*new.columns).agg(
+        F.count_if(F.col("_sign") > 0).alias("copies"), F.sum("_sign").alias("gained")
+    )
+    return counted.where("gained != 0")
+
+
+def apply_differences(table: Table, changes: DataFrame) -> Table:
+    """Carry out stored ``differences``. Only a partition that loses a row is rewritten."""
+    columns = table.read().columns
+
+    def repeated(rows: DataFrame, times: str) -> DataFrame:
+        copy = F.explode(F.sequence(F.lit(1), times))
+        return rows.where(F.col(times) > 0).withColumn("_copy", copy).select(*columns)
+
+    if not (losses := changes.where("gained < 0")).isEmpty():
+        replace_rows(table, losses.select(*columns), repeated(losses, "copies"))
+    return table.append(repeated(changes, "gained"))
 
 
 def replace_periods(

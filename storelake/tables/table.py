@@ -8,8 +8,10 @@ time.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 from typing import Literal, Self
 from urllib.parse import unquote
 
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storelake.runtime import session_with
 from storelake.tables.evolution import SchemaChangeError, fit_schema, merge_schema
 
 # One value per partition column, as text; None stands for null.
@@ -24,6 +27,12 @@ Partition = tuple[str | None, ...]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "storelake.ready"
+_PARTITIONS_PER_COMMAND = 500
+
+# With these settings a scan neither splits a file nor packs several into one task.
+_TASK_PER_FILE = dict.fromkeys(
+    ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "64g"
+)
 
 
 def quoted(identifier: str) -> str:
@@ -37,6 +46,22 @@ def partitions_of(rows: DataFrame, columns: Sequence[str]) -> set[Partition]:
     return {tuple(row) for row in rows.select(*values).distinct().collect()}
 
 
+def _partition_clauses(
+    columns: Sequence[str], partitions: Iterable[Sequence[str | None]]
+) -> tuple[str, dict[str, str | None]]:
+    """SQL that names partitions, and the values of its parameters.
+
+    The parameters have names, because Spark mixes up the order of more than four positional ones.
+    """
+    clauses, values = [], {}
+    for partition in partitions:
+        names = [f"value_{len(values) + at}" for at in range(len(columns))]
+        values.update(zip(names, partition, strict=True))
+        pairs = [f"{quoted(column)} = :{name}" for column, name in zip(columns, names, strict=True)]
+        clauses.append(f"PARTITION ({', '.join(pairs)})")
+    return ", ".join(clauses), values
+
+
 @dataclass(frozen=True)
 class TableDetails:
     """What the catalog records about a table."""
@@ -96,6 +121,20 @@ class Table:
         listed = self.spark.sql(f"SHOW PARTITIONS {self}").collect()
         return {tuple(map(value_of, row.partition.split("/"))) for row in listed}
 
+    def siblings(self) -> list[Self]:
+        """All tables of this one's schema, recovered."""
+        if not self.spark.catalog.databaseExists(self._namespace):
+            return []
+        listed = self.spark.sql(f"SHOW TABLES IN {self._namespace}").where("NOT isTemporary")
+        names = {re.sub("__(next|staged)$", "", row.tableName) for row in listed.collect()}
+        tables = [replace(self, name=name).recover() for name in sorted(names)]
+        return [table for table in tables if table.exists()]
+
+    def set_property(self, key: str, value: str) -> Self:
+        """Record a value in the catalog, where ``details`` finds it."""
+        self.spark.sql(f"ALTER TABLE {self} SET TBLPROPERTIES ({quoted(key)} = ?)", [value])
+        return self
+
     def drop(self) -> None:
         """Remove the table from the catalog, if it is there."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self}")
@@ -156,7 +195,7 @@ class Table:
             if partition_by is not None and tuple(partition_by) != stored_layout:
                 raise SchemaChangeError(f"{self} is partitioned by {list(stored_layout)}")
             if stored_layout and schema_change == "refuse":
-                return self.rewrite_partitions(rows, self.partitions())
+                return self.rewrite_partitions(rows, self.partitions(), arranged=arranged)
             partition_by = stored_layout
         self._successor._write_anew(rows, partition_by or (), arranged)
         self.drop()
@@ -180,21 +219,32 @@ class Table:
         self._insert(rows, () if arranged else details.partition_columns, overwrite=True)
         return self
 
+    def overwrite_partition(self, rows: DataFrame, partition: Mapping[str, str]) -> Self:
+        """Replace one named partition. No other is listed, so the cost ignores the table's age."""
+        clause, values = _partition_clauses(list(partition), [list(partition.values())])
+        target = f"{self} {clause}".replace("{", "{{").replace("}", "}}")
+        rows = fit_schema(rows, self.read().drop(*partition).schema)
+        command = f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(command, values, rows=rows)
+        return self
+
     def drop_partitions(self, partitions: Iterable[Sequence[str | None]]) -> Self:
         """Remove partitions from the table."""
-        partitions = list(partitions)
-        if partitions:
-            spec = ", ".join(f"{quoted(name)} = ?" for name in self.details().partition_columns)
-            specs = ", ".join([f"PARTITION ({spec})"] * len(partitions))
-            values = [value for partition in partitions for value in partition]
-            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {specs}", values)
+        remaining = iter(partitions)
+        while some := list(islice(remaining, _PARTITIONS_PER_COMMAND)):
+            clauses, values = _partition_clauses(self.details().partition_columns, some)
+            self.spark.sql(f"ALTER TABLE {self} DROP IF EXISTS {clauses}", values)
         return self
 
-    def rewrite_partitions(self, rows: DataFrame, partitions: set[Partition]) -> Self:
-        """Put ``rows``, which may come from this table itself, in place of ``partitions``."""
-        staged = self._staged._write_anew(rows, (), arranged=True)
-        vacated = partitions - partitions_of(staged.read(), self.details().partition_columns)
-        self._mark_staged_ready(vacated)
+    def rewrite_partitions(
+        self, rows: DataFrame, partitions: set[Partition], *, arranged: bool = False
+    ) -> Self:
+        """Put ``rows``, which may come from this table itself, in place of ``partitions``.
+
+        They are staged in their final layout, and published file by file with no second shuffle.
+        """
+        staged = self._staged._write_anew(rows, self.details().partition_columns, arranged)
+        self._mark_staged_ready(partitions - staged.partitions())
         self._publish_staged()
         return self
 
@@ -245,7 +295,7 @@ class Table:
         rows, layout = successor.read(), successor.details().partition_columns
         if any(name in layout and kind == "timestamp_ntz" for name, kind in rows.dtypes):
             # A Hive metastore refuses to rename a table with such a partition column.
-            self._staged._write_anew(rows, (), arranged=True)
+            self._staged._write_anew(rows, layout, arranged=True)
             self._mark_staged_ready(vacated=())
             self.create(rows.schema, layout)._publish_staged()
             successor.drop()
@@ -256,11 +306,13 @@ class Table:
             self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
     def _mark_staged_ready(self, vacated: Iterable[Partition]) -> None:
-        command = f"ALTER TABLE {self._staged} SET TBLPROPERTIES ('{_READY}' = ?)"
-        self.spark.sql(command, [json.dumps(list(vacated))])
+        self._staged.set_property(_READY, json.dumps(list(vacated)))
 
     def _publish_staged(self) -> None:
         vacated = self._staged.details().properties.get(_READY)
         if vacated is not None and self.exists():
-            self.overwrite_partitions(self._staged.read()).drop_partitions(json.loads(vacated))
+            copier = replace(self, spark=session_with(self.spark, _TASK_PER_FILE))
+            copier.overwrite_partitions(copier._staged.read(), arranged=True)
+            self.drop_partitions(json.loads(vacated))
+            self.spark.catalog.refreshTable(str(self))
         self._staged.drop()

@@ -29,7 +29,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-Djdk.lang.Process.launchMechanism=vfork "
                 f"-Dderby.system.home={folder}"
             ),
         },

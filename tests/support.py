@@ -17,12 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storelake.runtime import Scratch
 from storelake.tables.table import Table
 from tests.awkward import SCHEMAS
 
 
 def sample_folder(scale: str) -> str:
     """The sample data folder of one size, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -93,6 +96,24 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextlib.contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Collect the physical plan of everything that a block writes to tables or scratch space."""
+    plans = []
+
+    def spy_on(owner: type, name: str) -> contextlib.AbstractContextManager:
+        original = getattr(owner, name)
+
+        def recording(self: object, rows: DataFrame, *args: object, **kwargs: object) -> object:
+            plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return original(self, rows, *args, **kwargs)
+
+        return mock.patch.object(owner, name, recording)
+
+    with spy_on(Table, "_insert"), spy_on(Table, "overwrite_partition"), spy_on(Scratch, "_store"):
+        yield plans
+
+
 @contextlib.contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a setting that is otherwise unset a value for the length of a block."""

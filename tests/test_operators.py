@@ -126,16 +126,17 @@ def test_the_nearest_row_is_found_across_slot_edges(spark, rng):
     assert_rows(found, [(key, at, nearest(key, at)) for key, at in left])
 
 
-@pytest.mark.parametrize("max_histogram", [20, 20_000])
-def test_sigma_clipping_gives_the_same_by_either_method(spark, rng, max_histogram):
+def test_sigma_clipping_equals_exact_arithmetic_at_any_magnitude(spark, rng):
     rows = [("hot", round(rng.gauss(20, 1), 2)) for _ in range(200)]
     rows += [("hot", 20.0 + 5**power) for power in range(1, 5)]
-    rows += [(None, 0.1)] * 30 + [(None, 185.0), ("alone", -3.0)]
+    rows += [(None, 0.1)] * 30 + [(None, 185.0), ("alone", -3.0), ("zero", 0.0)]
+    rows += [("huge", 20.0 + n / 10) for n in range(30)] + [("huge", 1e200)]
+    rows += [("edge", 1e308), ("edge", 1.5e308)]
 
     def clipped(values):
         kept = values
         for rounds in itertools.count():
-            mean, spread = statistics.fmean(kept), statistics.pstdev(kept)
+            mean, spread = statistics.mean(kept), statistics.pstdev(kept)
             inside = [value for value in kept if abs(value - mean) <= 3 * spread + 1e-9]
             if len(inside) == len(kept):
                 return len(values), len(kept), rounds, mean, spread
@@ -143,7 +144,7 @@ def test_sigma_clipping_gives_the_same_by_either_method(spark, rng, max_histogra
 
     values = frame(spark, "key string, v double", rows)
     expected = [(key, *clipped([v for (v,) in own])) for key, own in by_key(rows).items()]
-    assert_rows(sigma_clip(values, ["key"], "v", max_histogram=max_histogram), expected)
+    assert_rows(sigma_clip(values, ["key"], "v"), expected)
 
 
 def test_components_follow_long_chains_hubs_and_cycles(spark, rng):
@@ -181,7 +182,8 @@ def test_bits_are_interleaved(spark):
 def test_z_order_splits_a_crowded_point(spark):
     crowded = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(8000).withColumns({"x": crowded % 64, "y": (crowded % 7).cast("string")})
-    tasks = zorder(rows, ["x", "y"], 8).groupBy(F.spark_partition_id()).count().collect()
+    arranged = zorder(rows, ["x", "y"], rows.count(), 8)
+    tasks = arranged.groupBy(F.spark_partition_id()).count().collect()
     assert sum(task["count"] for task in tasks) == 8000
     assert max(task["count"] for task in tasks) < 1500
 

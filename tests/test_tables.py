@@ -3,11 +3,14 @@
 import json
 from collections import Counter
 from datetime import date, datetime
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from storelake.operators.zorder import interleave_bits, with_quantile_slots
 from storelake.plans.maintenance import table_layout_profile, table_previews
 from storelake.tables.compaction import compact
 from storelake.tables.evolution import SchemaChangeError
@@ -15,6 +18,7 @@ from storelake.tables.inspection import preview
 from storelake.tables.layout import (
     LayoutError,
     check_partitioning,
+    in_z_order,
     profile_layout,
     profile_skipping,
     write_clustered,
@@ -22,6 +26,7 @@ from storelake.tables.layout import (
 )
 from storelake.tables.loads import Load, append_load, read_records
 from storelake.tables.merges import replace_periods, replace_rows, upsert
+from storelake.tables.table import Table
 from tests import awkward
 from tests.support import assert_rows, files_of, frame, stopped_at
 
@@ -122,6 +127,13 @@ def test_a_period_that_loses_its_rows_disappears(spark, lake, layout):
     assert_rows(table.read(), [(10, first), (3, third), (4, None)])
 
 
+def test_exactly_the_named_partitions_of_two_columns_are_dropped(spark, lake):
+    grid = spark.range(16).selectExpr("id", "id DIV 4 AS a", "nullif(id % 4, 3) AS b")
+    table = lake.silver("grid").overwrite(grid, ["a", "b"])
+    table.drop_partitions([("0", "1"), ("1", "2"), ("2", None), ("3", "0")])
+    assert_rows(table.read(), grid.where("id NOT IN (1, 6, 11, 12)"))
+
+
 def test_a_load_is_appended_once_even_after_compaction(lake, rows):
     table = lake.bronze("loads")
     loads = [Load("stream", 0), Load("stream", 1), Load("stream", 2), Load("batch", 0)]
@@ -146,6 +158,50 @@ def test_compaction_changes_files_and_no_row(spark, lake, layout, files):
     assert_rows(table.read(), ROWS * 6)
 
 
+@pytest.mark.parametrize("target", [300_000, 900_000])
+def test_compacted_loads_have_files_of_the_target_size(spark, lake, target):
+    table = lake.bronze("loads")
+    for number in range(3):
+        rows = spark.range(0, 70_000, 1, 8).select(F.xxhash64("id", F.lit(number)).alias("noise"))
+        append_load(table, rows, Load("stream", number))
+    compact(table, target)
+    assert all(0.8 * target < file.stat().st_size < 1.05 * target for file in files_of(table))
+    assert table.read().distinct().count() == 210_000
+
+
+def test_many_loads_are_compacted_in_bounded_steps(lake, rows):
+    table = lake.bronze("loads")
+    for number in range(6):
+        append_load(table, rows, Load("stream", number))
+    assert compact(table, MEGABYTE, partitions_per_step=3).files_after == 2
+    assert_rows(read_records(table), ROWS * 6)
+
+
+def test_an_append_lists_no_partitions_and_survives_a_stop_before_its_mark(lake, rows):
+    table = lake.bronze("loads")
+    with mock.patch.object(Table, "partitions", side_effect=AssertionError):
+        for number in range(2):
+            append_load(table, rows, Load("stream", number))
+        with stopped_at("set_property", table):
+            append_load(table, rows, Load("stream", 2))
+    compact(table, MEGABYTE)
+    assert append_load(table, rows, Load("stream", 2))
+    assert_rows(read_records(table), ROWS * 3)
+
+
+def test_rows_follow_the_z_curve_inside_each_partitioned_file(spark, lake):
+    grid = spark.range(2048).selectExpr("id % 32 AS x", "id DIV 32 % 32 AS y", "id DIV 1024 AS p")
+    table = write_clustered(lake.silver("grid"), grid, ["p"], ["x", "y"])
+    rewritten = in_z_order(table.read().where("p = 1"), ["p"], ["x", "y"])
+    table.rewrite_partitions(rewritten, {("1",)}, arranged=True)
+    position = interleave_bits([F.col("x_slot"), F.col("y_slot")])
+    slotted = with_quantile_slots(grid, ["x", "y"], 2048).select("x", "y", position)
+    curve = {(x, y): z for x, y, z in slotted.collect()}
+    for file in files_of(table):
+        places = [curve[row["x"], row["y"]] for row in pq.ParquetFile(file).read().to_pylist()]
+        assert places == sorted(places)
+
+
 def test_the_layout_profile_agrees_with_the_disk(table):
     profile = profile_layout(table).collect()
     assert {row.partition_value: row.row_count for row in profile} == {r: 1 for _, r in ROWS}
