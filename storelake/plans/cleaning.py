@@ -25,10 +25,19 @@ _TYPED_COLUMNS = {
 }
 
 
+def filled_sales(sales: DataFrame) -> DataFrame:
+    """The record columns of landed sales, with a default for a missing product."""
+    return sales.select(*RECORD_COLUMNS).fillna({"product": UNKNOWN_PRODUCT})
+
+
+def filled_readings(readings: DataFrame) -> DataFrame:
+    """The record columns of landed readings, with a default for a missing status."""
+    return readings.select(*RECORD_COLUMNS).fillna({"devicestatus": UNKNOWN_STATUS})
+
+
 def surviving_sales(sales: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
     """Default the product and keep one row per order; return ``columns``, the time still text."""
-    filled = sales.select(*RECORD_COLUMNS).fillna({"product": UNKNOWN_PRODUCT})
-    return deduplicate(filled, SALE_KEY, columns)
+    return deduplicate(filled_sales(sales), SALE_KEY, columns)
 
 
 def clean_sales(sales: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
@@ -45,8 +54,7 @@ def clean_readings(readings: DataFrame, columns: Sequence[str] = RECORD_COLUMNS)
     ``columns`` must include ``ordertime``, whose text is also returned as ``ordertime_text``. Two
     spellings of one instant both survive.
     """
-    filled = readings.select(*RECORD_COLUMNS).fillna({"devicestatus": UNKNOWN_STATUS})
-    return deduplicate(filled, READING_KEY, columns).withColumns(
+    return deduplicate(filled_readings(readings), READING_KEY, columns).withColumns(
         {"ordertime": read_time("ordertime"), "ordertime_text": F.col("ordertime")}
     )
 

@@ -1,16 +1,19 @@
 """The KPI job: from the stored fact table to the six gold tables."""
 
+import logging
 from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelake.functions.money import is_oversized
 from storelake.lake import FACT_TABLE, Lake
 from storelake.plans import kpis
 from storelake.plans.facts import kpi_rows
 from storelake.runtime import Scratch, run_together
 from storelake.sources.datasets import dataset
 from storelake.tables.inspection import stack
+from storelake.tables.owners import disown
 
 DAILY_SALES_TABLE = "daily_sales_by_region"
 MONTHLY_SALES_TABLE = "monthly_sales_by_region"
@@ -29,6 +32,11 @@ GOLD_TABLES = {
     SCORES_TABLE: "order_month",
 }
 
+# What identifies a row among those of all six tables.
+GOLD_KEY = ("table_name", "order_date", "order_month", "region", "storeid")
+
+logger = logging.getLogger(__name__)
+
 
 def publish_kpis(
     lake: Lake,
@@ -57,14 +65,22 @@ def publish_kpis(
         def publish(name: str) -> None:
             write(name, definitions[name]())
 
-        run_together(lake.spark, *[partial(publish, name) for name in names])
+        jobs = [partial(publish, name) for name in names]
+        run_together(lake.spark, *jobs, partial(_warn_of_oversized_amounts, facts))
+
+
+def _warn_of_oversized_amounts(facts: DataFrame) -> None:
+    """File statistics answer this filter, so it reads next to nothing."""
+    if ("salesamount", "double") in facts.dtypes:
+        if n_rows := facts.where(is_oversized("salesamount")).count():
+            logger.warning("%d amounts of 1e22 or more are left out of the sales totals", n_rows)
 
 
 def build_gold(lake: Lake, names: Collection[str] = GOLD_TABLES) -> None:
     """Overwrite the named gold tables from the stored fact table, old column names or new."""
 
     def overwrite(name: str, rows: DataFrame) -> None:
-        lake.gold(name).overwrite(rows, lake.period_layout(GOLD_TABLES[name]))
+        disown(lake.gold(name)).overwrite(rows, lake.period_layout(GOLD_TABLES[name]))
 
     publish_kpis(lake, lake.silver(FACT_TABLE).read(), overwrite, names)
 
@@ -72,8 +88,7 @@ def build_gold(lake: Lake, names: Collection[str] = GOLD_TABLES) -> None:
 def read_gold(lake: Lake) -> DataFrame:
     """The rows of all six tables below each other, each with its ``table_name``."""
     stacked = stack({name: lake.gold(name).read() for name in GOLD_TABLES})
-    keys = ["table_name", "order_date", "order_month", "region", "storeid"]
-    return stacked.select(*keys, *[name for name in stacked.columns if name not in keys])
+    return stacked.select(*GOLD_KEY, *[name for name in stacked.columns if name not in GOLD_KEY])
 
 
 def lake_over_archive(spark: SparkSession, data_dir: str) -> Lake:

@@ -1,23 +1,17 @@
-"""Bring the fact and gold tables up to date with new bronze loads, without rebuilding them.
+"""Bring the silver and gold tables up to date with new bronze loads, without rebuilding them.
 
-Bronze is ordered by arrival, so finding the partners of a late row there would mean reading all of
-it. Updates therefore keep both feeds filed by day in silver. A day's fact rows follow from the
-records filed under that day alone, and an update reads and writes only the days that it touches.
-
-Two small silver tables carry the progress: the loads already merged into the fact table, and the
-days on which it has changed since gold was refreshed. Work is recorded as due before it starts and
+Small silver tables carry the progress: the loads already merged into the fact table, and where it
+has changed since gold and its copies were refreshed. Work is recorded as due before it starts and
 as done after it ends, and every step can be repeated, so a stopped update is simply run again.
 """
 
-import functools
-import operator
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelake.functions.parsing import read_time
-from storelake.functions.times import day_of, month_of
+from storelake.functions.times import month_of
 from storelake.lake import (
     CHANGED_DAYS_TABLE,
     DEVICE_TABLE,
@@ -26,25 +20,26 @@ from storelake.lake import (
     SALES_TABLE,
     Lake,
 )
-from storelake.operators.conform import with_order_date
-from storelake.operators.joins import join_on
-from storelake.plans.cleaning import SALE_KEY, surviving_sales
-from storelake.plans.facts import FACT_COLUMNS, fact_rows
+from storelake.operators.conform import conform_names
+from storelake.plans.facts import FACT_COLUMNS, KPI_NAMES
+from storelake.plans.filing import file_all_records, revise_facts
 from storelake.plans.gold import GOLD_TABLES, build_gold, publish_kpis, read_gold
-from storelake.plans.silver import build_fact_table
-from storelake.runtime import Scratch, cached, run_together
-from storelake.schemas import RECORD_COLUMNS
-from storelake.sources.datasets import read_dataset
+from storelake.plans.silver import (
+    CLUSTERED_COPY_TABLE,
+    REGION_COPY_TABLE,
+    build_fact_table,
+    update_copies,
+)
+from storelake.runtime import run_together
+from storelake.sources.datasets import landed_feeds, read_dataset
 from storelake.sources.device_files import records_of_lines
 from storelake.sources.messages import decode_messages
-from storelake.tables.loads import Load, append_load, latest_loads
-from storelake.tables.merges import differing_periods, is_among, periods_of, replace_periods
+from storelake.tables.inspection import stack
+from storelake.tables.loads import Load, append_load, in_loads, latest_loads
+from storelake.tables.merges import is_among, periods_of, replace_periods
+from storelake.tables.owners import disown
 
-FILED_SALES_TABLE = "sales_by_day"
-FILED_READINGS_TABLE = "readings_by_day"
-
-# The highest load number for each feed and source.
-_Progress = Mapping[tuple[str, str], int]
+FEEDS = (SALES_TABLE, DEVICE_TABLE)
 
 
 def update_fact_table(lake: Lake) -> None:
@@ -56,25 +51,28 @@ def update_fact_table(lake: Lake) -> None:
     if not lake.settings.partition_by_period:
         raise ValueError("incremental updates need a lake with partition_by_period")
     record = lake.silver(MERGED_LOADS_TABLE).recover()
-    landed = {
-        (feed, source): number
-        for feed in (SALES_TABLE, DEVICE_TABLE)
-        for source, number in latest_loads(lake.bronze(feed).recover()).items()
-    }
+    landed = {feed: latest_loads(lake.bronze(feed).recover()) for feed in FEEDS}
     if record.exists():
-        merged = {(feed, source): number for feed, source, number in record.read().collect()}
+        merged = {feed: {} for feed in FEEDS}
+        for feed, source, number in record.read().collect():
+            merged[feed][source] = number
         if merged == landed:
             return
-        sales, readings = (
-            lake.bronze(feed).read().where(_is_unmerged(feed, merged, landed))
-            for feed in (SALES_TABLE, DEVICE_TABLE)
-        )
-        _rebuild_days(lake, _file_delivery(lake, sales, readings))
+        is_new = {feed: in_loads(merged[feed], landed[feed]) for feed in FEEDS}
+        revise_facts(lake, {feed: lake.bronze(feed).read().where(is_new[feed]) for feed in FEEDS})
     else:
-        _start_updates(lake)
-    entries = [F.struct(*map(F.lit, (*origin, number))) for origin, number in landed.items()]
+        build_fact_table(lake)
+        run_together(lake.spark, *[partial(file_all_records, lake, feed) for feed in FEEDS])
+    marks = [(feed, *mark) for feed in FEEDS for mark in landed[feed].items()]
+    entries = F.array(*[F.struct(*map(F.lit, mark)) for mark in marks])
     columns = "array<struct<feed: string, load_source: string, load_no: bigint>>"
-    record.overwrite(lake.spark.tvf.inline(F.array(*entries).cast(columns)))
+    record.overwrite(lake.spark.tvf.inline(entries.cast(columns)))
+
+
+def due_periods(lake: Lake) -> Mapping[str, set[str | None]]:
+    """The days and the months in which gold lags behind the fact table, by period column."""
+    days = lake.silver(CHANGED_DAYS_TABLE).read().withColumn("order_month", month_of("order_date"))
+    return {column: periods_of(days, column) for column in ("order_date", "order_month")}
 
 
 def update_gold(lake: Lake) -> None:
@@ -87,101 +85,28 @@ def update_gold(lake: Lake) -> None:
     facts = lake.silver(FACT_TABLE).recover().read()
     if not record.exists():
         build_gold(lake)
-    elif days := periods_of(record.read(), "order_date"):
-        month = month_of("order_date")
-        months = periods_of(record.read().select(month.alias("order_month")), "order_month")
-        periods = {"order_date": days, "order_month": months}
+    elif record.has_rows():
+        periods = due_periods(lake)
 
         def replace(name: str, rows: DataFrame) -> None:
             column = GOLD_TABLES[name]
-            replace_periods(lake.gold(name), column, periods[column], rows)
+            replace_periods(disown(lake.gold(name)), column, periods[column], rows)
 
-        publish_kpis(lake, facts.where(is_among(month, months)), replace)
+        in_due_months = is_among(month_of("order_date"), periods["order_month"])
+        publish_kpis(lake, facts.where(in_due_months), replace)
     record.overwrite(facts.select("order_date").limit(0))
 
 
-def _start_updates(lake: Lake) -> None:
-    """Build the fact table and file everything that has landed so far."""
-    sales = _under_own_day(surviving_sales(lake.bronze(SALES_TABLE).read()))
-    readings = _under_own_day(lake.bronze(DEVICE_TABLE).read())
-    run_together(
-        lake.spark,
-        lambda: build_fact_table(lake),
-        lambda: lake.silver(FILED_SALES_TABLE).recreate(sales, ["order_date"]),
-        lambda: lake.silver(FILED_READINGS_TABLE).recreate(readings, ["order_date"]),
-    )
-
-
-def _file_delivery(lake: Lake, sales: DataFrame, readings: DataFrame) -> set[str]:
-    """File new records and return their days. Filing a record twice only adds a copy of it."""
-
-    def file_under_days(name: str, rows: DataFrame) -> set[str | None]:
-        days = periods_of(rows, "order_date")
-        lake.silver(name).append(rows)
-        return days
-
-    def file_sales() -> set[str | None]:
-        with Scratch(lake.spark) as scratch:
-            rows = _sales_to_file(lake.silver(FILED_SALES_TABLE).read(), sales, scratch)
-            with cached(rows):
-                return file_under_days(FILED_SALES_TABLE, rows)
-
-    # The copies of a reading share its time, so they meet on its day without further help.
-    file_readings = functools.partial(
-        file_under_days, FILED_READINGS_TABLE, _under_own_day(readings)
-    )
-    return set.union(*run_together(lake.spark, file_sales, file_readings)) - {None}
-
-
-def _sales_to_file(filed: DataFrame, delivered: DataFrame, scratch: Scratch) -> DataFrame:
-    """The survivor of each delivered order, under its own day and every day that holds a rival.
-
-    A corrected order may move to another day, and on the old day it must still beat the old
-    survivor. Looking up the order ids is the only step that reads all days, and it reads one
-    column. The ids are stored first, so the planner sees whether they are few enough to broadcast.
-    """
-    orders = scratch.save(delivered.select(*SALE_KEY).distinct())
-    places = scratch.save(
-        join_on(filed.select(*SALE_KEY, "order_date"), orders, SALE_KEY, "semi").distinct()
-    )
-    rivals = join_on(_on_days(filed, periods_of(places, "order_date")), places, SALE_KEY, "semi")
-    copies = delivered.select(*RECORD_COLUMNS).union(rivals.select(*RECORD_COLUMNS))
-    rival_days = places.groupBy(*SALE_KEY).agg(F.collect_set("order_date").alias("rival_days"))
-    all_days = F.array_union(F.array("order_date"), F.coalesce("rival_days", F.array()))
-    survivors = join_on(_under_own_day(surviving_sales(copies)), rival_days, SALE_KEY, "left")
-    return survivors.select(*RECORD_COLUMNS, F.explode(all_days).alias("order_date"))
-
-
-def _rebuild_days(lake: Lake, days: Collection[str]) -> None:
-    """Match the records of some days again, and write the days whose fact rows really differ."""
-    table, changed_days = lake.silver(FACT_TABLE).recover(), lake.silver(CHANGED_DAYS_TABLE)
-    sales, readings = (
-        _on_days(lake.silver(name).read(), days)
-        for name in (FILED_SALES_TABLE, FILED_READINGS_TABLE)
-    )
-    with cached(with_order_date(fact_rows(sales, readings, lake.rules.categories))) as rebuilt:
-        changed = differing_periods(_on_days(table.read(), days), rebuilt, "order_date")
-        if changed and changed_days.recover().exists():
-            due = F.lit(sorted(changed)).cast("array<date>")
-            changed_days.append(lake.spark.tvf.explode(due).toDF("order_date"))
-        replace_periods(table, "order_date", changed, rebuilt)
+def update_layers(lake: Lake) -> None:
+    """Merge what bronze has gained into the fact table, its two copies and the gold tables."""
+    update_fact_table(lake)
+    run_together(lake.spark, partial(update_copies, lake), partial(update_gold, lake))
 
 
-def _under_own_day(records: DataFrame) -> DataFrame:
-    return records.select(*RECORD_COLUMNS, day_of(read_time("ordertime")).alias("order_date"))
-
-
-def _on_days(rows: DataFrame, days: Collection[str | None]) -> DataFrame:
-    return rows.where(is_among("order_date", days))
-
-
-def _is_unmerged(feed: str, merged: _Progress, landed: _Progress) -> Column:
-    per_source = [
-        (F.col("load_source") == source) & (F.col("load_no") > merged.get((feed, source), -1))
-        for (owner, source), number in landed.items()
-        if owner == feed and number != merged.get((feed, source))
-    ]
-    return functools.reduce(operator.or_, per_source, F.lit(False))
+def update_silver(lake: Lake) -> None:
+    """Merge what bronze has gained into the fact table and its two copies."""
+    update_fact_table(lake)
+    update_copies(lake)
 
 
 def append_delivery(lake: Lake, sales: DataFrame, readings: DataFrame, load: Load) -> None:
@@ -193,27 +118,38 @@ def append_delivery(lake: Lake, sales: DataFrame, readings: DataFrame, load: Loa
     )
 
 
-def _deliver_in_turn(spark: SparkSession, data_dir: str, *updates: Callable[[Lake], None]) -> Lake:
-    """Deliver a data folder's landed feeds and then its arriving ones, updating after each."""
-    read = functools.partial(read_dataset, spark, data_dir)
-    deliveries = [
-        (read("sales_events"), read("device_readings")),
-        (decode_messages(read("sales_messages")), records_of_lines(read("device_csv_lines"))),
-    ]
+def lake_with_delivery(spark: SparkSession, data_dir: str, *builds: Callable[[Lake], None]) -> Lake:
+    """A lake built from a data folder's landed feeds, with its arriving feeds waiting in bronze."""
     lake = Lake.for_one_run(spark, partition_by_period=True)
-    for number, (sales, readings) in enumerate(deliveries):
-        append_delivery(lake, sales, readings, Load("delivery", number))
-        for update in updates:
-            update(lake)
+    append_delivery(lake, *landed_feeds(spark, data_dir), Load("delivery", 0))
+    for build in builds:
+        build(lake)
+    sales = decode_messages(read_dataset(spark, data_dir, "sales_messages"))
+    readings = records_of_lines(read_dataset(spark, data_dir, "device_csv_lines"))
+    append_delivery(lake, sales, readings.drop("file_name"), Load("delivery", 1))
     return lake
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table of a data folder's landed feeds, with its arriving feeds merged in."""
-    lake = _deliver_in_turn(spark, data_dir, update_fact_table)
+    lake = lake_with_delivery(spark, data_dir, update_fact_table)
+    update_fact_table(lake)
     return lake.silver(FACT_TABLE).read().select(*FACT_COLUMNS)
 
 
+def silver_copies_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both laid-out copies of a data folder's facts, after its arriving feeds were merged in."""
+    lake = lake_with_delivery(spark, data_dir, update_silver)
+    update_silver(lake)
+    names = {"by_region": REGION_COPY_TABLE, "clustered": CLUSTERED_COPY_TABLE}
+    copies = {copy: conform_names(lake.silver(names[copy]).read(), KPI_NAMES) for copy in names}
+    columns = [KPI_NAMES.get(name, name) for name in FACT_COLUMNS]
+    return stack(copies).select("table_name", *columns, "order_date")
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold tables of a data folder's landed feeds, refreshed for its arriving feeds."""
-    return read_gold(_deliver_in_turn(spark, data_dir, update_fact_table, update_gold))
+    lake = lake_with_delivery(spark, data_dir, update_fact_table, update_gold)
+    update_fact_table(lake)
+    update_gold(lake)
+    return read_gold(lake)

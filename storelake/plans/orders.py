@@ -48,12 +48,14 @@ def upsert_messages(lake: Lake, messages: DataFrame) -> Table:
         .withColumn("ordertime", read_time("ordertime"))
     )
     version = F.struct(*MESSAGE_ORDER)
-    stored = table.read().select(
-        "orderid", F.struct(version.alias("version"), "origin", "order_date").alias("stored")
-    )
+    standing = F.struct(version.alias("version"), "origin", "order_date").alias("stored")
     was_there_first = F.col("stored.origin").isin("kept", "updated")
 
     with Scratch(lake.spark) as scratch:
+        latest = scratch.save(latest)
+        # The ids are stored apart, so the planner sees whether they are few enough to broadcast.
+        ids = scratch.save(latest.select("orderid"))
+        stored = table.read().join(ids, "orderid", "semi").select("orderid", standing)
         winners = scratch.save(
             latest.join(stored, "orderid", "left")
             .where(F.col("stored").isNull() | (version > F.col("stored.version")))

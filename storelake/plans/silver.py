@@ -1,5 +1,6 @@
 """The transform job: the fact table and its two laid-out copies."""
 
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,33 +12,52 @@ from storelake.lake import (
     CHANGED_DAYS_TABLE,
     DEVICE_TABLE,
     FACT_TABLE,
+    FILED_TABLES,
     MERGED_LOADS_TABLE,
     SALES_TABLE,
+    STALE_COPIES_TABLE,
     Lake,
 )
 from storelake.operators.conform import conform_names, with_order_date
+from storelake.plans.closed_loads import has_expired_loads
 from storelake.plans.facts import FACT_COLUMNS, KPI_NAMES, fact_rows
 from storelake.runtime import run_together
+from storelake.schemas import RECORD_COLUMNS
 from storelake.sources.datasets import dataset
 from storelake.tables.inspection import stack
-from storelake.tables.layout import data_files, write_clustered, write_partitioned
-from storelake.tables.table import Table
+from storelake.tables.layout import (
+    data_files,
+    in_lanes,
+    in_z_order,
+    write_clustered,
+    write_partitioned,
+)
+from storelake.tables.merges import in_partitions
+from storelake.tables.table import Partition, Table, partitions_of
 
 REGION_COPY_TABLE = "sales_fact_by_region"
 CLUSTERED_COPY_TABLE = "sales_fact_clustered"
 
+REGION_DAY = ("region", "order_date")
 CLUSTER_COLUMNS = ("storeid", "productcategory")
 
 
+def all_records(lake: Lake, feed: str) -> DataFrame:
+    """A feed's landed records, and the filed ones that stand in for its expired loads."""
+    records = lake.bronze(feed).read().select(*RECORD_COLUMNS)
+    if not has_expired_loads(lake):
+        return records
+    return records.union(lake.silver(FILED_TABLES[feed]).recover().read().select(*RECORD_COLUMNS))
+
+
 def build_fact_table(lake: Lake) -> Table:
-    """Recreate the fact table from the two bronze feeds.
+    """Recreate the fact table from ``all_records`` of the two feeds.
 
     What incremental updates have recorded no longer applies afterwards, so it is dropped first.
     """
-    rows = fact_rows(
-        lake.bronze(SALES_TABLE).read(), lake.bronze(DEVICE_TABLE).read(), lake.rules.categories
-    )
-    for record in (MERGED_LOADS_TABLE, CHANGED_DAYS_TABLE):
+    sales, readings = all_records(lake, SALES_TABLE), all_records(lake, DEVICE_TABLE)
+    rows = fact_rows(sales, readings, lake.rules.categories)
+    for record in (MERGED_LOADS_TABLE, CHANGED_DAYS_TABLE, STALE_COPIES_TABLE):
         lake.silver(record).recover().drop()
     layout = lake.period_layout("order_date")
     return lake.silver(FACT_TABLE).recreate(with_order_date(rows) if layout else rows, layout)
@@ -45,21 +65,59 @@ def build_fact_table(lake: Lake) -> Table:
 
 def build_region_copy(lake: Lake) -> Table:
     """Copy the stored fact table, partitioned by region."""
-    rows = lake.silver(FACT_TABLE).read()
+    rows = lake.silver(FACT_TABLE).read().select(*FACT_COLUMNS)
     return write_partitioned(lake.silver(REGION_COPY_TABLE), rows, ["region"])
 
 
 def build_clustered_copy(lake: Lake) -> Table:
     """Copy the stored fact table by region and day, Z-ordered by store and product category."""
     rows = with_order_date(conform_names(lake.silver(FACT_TABLE).read(), KPI_NAMES))
-    table = lake.silver(CLUSTERED_COPY_TABLE)
-    return write_clustered(table, rows, ["region", "order_date"], CLUSTER_COLUMNS)
+    return write_clustered(lake.silver(CLUSTERED_COPY_TABLE), rows, REGION_DAY, CLUSTER_COLUMNS)
+
+
+def build_copies(lake: Lake) -> None:
+    """Write both copies of the stored fact table, side by side."""
+    run_together(lake.spark, lambda: build_clustered_copy(lake), lambda: build_region_copy(lake))
+
+
+def update_copies(lake: Lake) -> None:
+    """Replace the partitions of both copies in which the fact table has changed.
+
+    They are taken from the fact table, so a stopped update is simply run again. The first call
+    builds the copies.
+    """
+    record = lake.silver(STALE_COPIES_TABLE).recover()
+    facts = lake.silver(FACT_TABLE).recover().read()
+    facts = facts.withColumn("region", F.nullif("region", F.lit("")))
+
+    def replace(name: str, stale: set[Partition], arrange: Callable) -> None:
+        table = lake.silver(name).recover()
+        layout = table.details().partition_columns
+        rows = facts.where(in_partitions(layout, stale))
+        table.overwrite_partitions(arrange(rows, layout), arranged=True)
+        table.drop_partitions(stale - partitions_of(rows, layout))
+
+    def laned(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+        return in_lanes(rows.select(*FACT_COLUMNS), layout)
+
+    def clustered(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+        return in_z_order(conform_names(rows, KPI_NAMES), layout, CLUSTER_COLUMNS)
+
+    if not record.exists():
+        build_copies(lake)
+    elif region_days := partitions_of(record.read(), REGION_DAY):
+        run_together(
+            lake.spark,
+            lambda: replace(REGION_COPY_TABLE, {pair[:1] for pair in region_days}, laned),
+            lambda: replace(CLUSTERED_COPY_TABLE, region_days, clustered),
+        )
+    record.overwrite(facts.select(*REGION_DAY).limit(0))
 
 
 def build_silver(lake: Lake) -> None:
     """Write the fact table, then both copies from it."""
     build_fact_table(lake)
-    run_together(lake.spark, lambda: build_clustered_copy(lake), lambda: build_region_copy(lake))
+    build_copies(lake)
 
 
 def silver_report(lake: Lake) -> DataFrame:

@@ -1,14 +1,15 @@
 """The device feed: CSV files with a header, or a table that archives such files line by line.
 
 Fields fill the record columns by position and all stay text. Empty and missing fields are
-null, surplus ones are dropped, and blank lines are skipped.
+null, surplus ones are dropped, and lines that are empty or only spaces are skipped.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from storelake.functions.columns import ColumnOrName, as_column
@@ -20,6 +21,13 @@ from storelake.sources.feeds import file_stream_options
 _DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\.)*+"'
 
+# Spark's CSV reader takes a line of tabs or other control characters for blank.
+_CONTROL_LINE = r"\A *+[\x00-\x1F][\x00-\x20]*+\z"
+
+
+class HiddenFileError(RuntimeError):
+    """A data file has a name that Spark's readers pass over in silence."""
+
 
 @dataclass(frozen=True)
 class DeviceFiles:
@@ -27,25 +35,46 @@ class DeviceFiles:
 
     With ``watch``, the ingest job appends only new files; without, it reloads them all.
     ``columns`` names the fields of files that order them differently or have only some of them.
+
+    Spark cannot read a file whose name starts with ``_`` or ``.`` or holds a colon. A hidden
+    ``.csv`` file is therefore an error, not a gap. Deliver such names percent-encoded and set
+    ``escaped_names``, and ``file_name`` has them as they were.
     """
 
     path: str
     watch: bool = False
     columns: Sequence[str] = RECORD_COLUMNS
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    escaped_names: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The records of all files."""
-        records = spark.read.options(**self._reader_options()).csv(self.path, self._schema())
-        return records.select(*self._whole_record())
+        """The records of all files, after a ``file_name`` column."""
+        self._refuse_hidden_files(spark)
+        return self._records(spark.read.options(**self._reader_options()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The records of each file as it arrives, after a ``file_name`` column."""
+        """The same for each file as it arrives."""
+        self._refuse_hidden_files(spark)
         options = file_stream_options(self._reader_options())
-        records = spark.readStream.options(**options).csv(self.path, self._schema())
+        return self._records(spark.readStream.options(**options))
+
+    def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return records.select(name.alias("file_name"), *self._whole_record())
+        name = F.col("_metadata.file_name")
+        for _ in range(1 + self.escaped_names):
+            name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+        name = name.alias("file_name")
+        skipped = reader.text(self.path).where(F.col("value").rlike(_CONTROL_LINE))
+        fields = F.from_csv("value", self._schema().simpleString(), {**_DIALECT, **self.options})
+        records = reader.csv(self.path, self._schema()).select(name, "*")
+        complete = records.union(skipped.select(name, F.inline(F.array(fields))))
+        return complete.select("file_name", *self._whole_record())
+
+    def _refuse_hidden_files(self, spark: SparkSession) -> None:
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{{,*/,*/*/,*/*/*/}}[._]*.csv")
+        hidden = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        if hidden:
+            raise HiddenFileError(f"rename {hidden[0].getPath()}, or it will never be loaded")
 
     def _schema(self) -> StructType:
         return StructType([StructField(name.lower(), StringType()) for name in self.columns])
@@ -88,5 +117,6 @@ def count_fields(text: ColumnOrName) -> Column:
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The records in a table of ``file_name``, ``line_no`` and ``line_text``."""
-    return data_lines(lines).select(parse_line("line_text").alias("record")).select("record.*")
+    """What ``DeviceFiles`` reads, from a table of ``file_name``, ``line_no`` and ``line_text``."""
+    parsed = data_lines(lines).select("file_name", parse_line("line_text").alias("record"))
+    return parsed.select("file_name", "record.*")

@@ -1,34 +1,47 @@
 """Land the two feeds in bronze as they arrive, exactly once."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from storelake.functions.times import day_of
 from storelake.lake import DEVICE_TABLE, SALES_TABLE, Lake
+from storelake.plans.closed_loads import without_closed_loads
+from storelake.schemas import RECORD_COLUMNS
 from storelake.sources.datasets import stream_dataset
 from storelake.sources.device_files import DeviceFiles
 from storelake.sources.messages import decode_messages
 from storelake.streaming.sinks import append_stream
-from storelake.tables.loads import read_records
+
+
+def dated_sales(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each message decoded, with the UTC day on which the broker took it as ``load_date``."""
+    return decode_messages(messages, keep=[day_of("enqueued_at").alias("load_date"), *keep])
 
 
 def land_sales_messages(
     lake: Lake, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append every message, decoded, to the bronze sales table. A broken one is a row of nulls."""
-    table = lake.bronze(SALES_TABLE)
-    return append_stream(decode_messages(messages), table, lake.checkpoint(table), interval)
+    return _land(lake, SALES_TABLE, dated_sales(messages), interval)
 
 
 def land_device_files(
     lake: Lake, files: DeviceFiles, interval: str | None = None
 ) -> StreamingQuery:
     """Append each new CSV file to the bronze device table, in place of reloading them all."""
-    table = lake.bronze(DEVICE_TABLE)
-    return append_stream(files.stream(lake.spark), table, lake.checkpoint(table), interval)
+    return _land(lake, DEVICE_TABLE, files.stream(lake.spark), interval)
+
+
+def _land(lake: Lake, feed: str, rows: DataFrame, interval: str | None) -> StreamingQuery:
+    table, admit = lake.bronze(feed), partial(without_closed_loads, lake, feed)
+    return append_stream(rows, table, lake.checkpoint(table), interval, admit)
 
 
 def bronze_sales_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze sales table after streaming a data folder's broker messages into it."""
     lake = Lake.for_one_run(spark)
     land_sales_messages(lake, stream_dataset(spark, data_dir, "sales_messages"))
-    return read_records(lake.bronze(SALES_TABLE))
+    return lake.bronze(SALES_TABLE).read().select(*RECORD_COLUMNS)

@@ -30,7 +30,8 @@ def track_daily_sales(lake: Lake, facts: DataFrame, interval: str | None = None)
     """Keep the daily regional sales table current. A late row revises its own day.
 
     A stream cannot count distinct values, so each order's first row of a day and region is sent
-    into the aggregation a second time, as the marker that is counted.
+    into the aggregation a second time, as the marker that is counted. A table that a batch job has
+    filled is refused, since the stream's totals would lack its rows.
     """
     keys = ["order_date", "region"]
     rows = kpi_rows(facts)

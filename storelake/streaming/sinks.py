@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storelake.runtime import Scratch
 from storelake.tables.loads import Load, append_load, create_load_table
 from storelake.tables.merges import upsert
+from storelake.tables.owners import owner_of, set_owner
 from storelake.tables.table import Table
 
 BatchHandler = Callable[[DataFrame, Load], object]
@@ -28,13 +29,21 @@ _STATE_DEFAULTS = {
 }
 
 
+class ForeignRowsError(RuntimeError):
+    """A stream would overwrite totals that its own state knows nothing of."""
+
+
 def append_stream(
-    rows: DataFrame, table: Table, checkpoint: str, interval: str | None = None
+    rows: DataFrame,
+    table: Table,
+    checkpoint: str,
+    interval: str | None = None,
+    admit: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Append a stream to a table exactly once."""
+    """Append a stream to a table exactly once. ``admit`` may hold rows of each batch back."""
 
     def append(batch: DataFrame, load: Load) -> None:
-        if not append_load(table, batch, load):
+        if not append_load(table, admit(batch), load):
             # A replayed batch must still be computed, or its state would not be committed.
             batch.write.format("noop").mode("append").save()
 
@@ -50,11 +59,23 @@ def upsert_stream(
     partition_by: Sequence[str] = (),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregate by upserting the groups that change."""
+    """Keep a table equal to a streaming aggregate by upserting the groups that change.
+
+    The stream's totals cover only what it has seen. So it raises ``ForeignRowsError``, and writes
+    nothing, if the table holds rows from a batch job or from a stream with another checkpoint.
+    """
+
+    def write(batch: DataFrame, load: Load) -> None:
+        if owner_of(table) != load.source:
+            if table.recover().has_rows():
+                raise ForeignRowsError(f"{table} holds rows that this stream did not write")
+            set_owner(table, load.source)
+        upsert(table, batch, keys, partition_by)
+
     table.recover().create(rows.schema, partition_by)
-    return process_stream(
-        rows, checkpoint, lambda batch, _: upsert(table, batch, keys, partition_by), interval
-    )
+    if owner_of(table) is None and table.has_rows():
+        raise ForeignRowsError(f"{table} was written by a batch job; use catch-up to revise it")
+    return process_stream(rows, checkpoint, write, interval)
 
 
 def process_stream(

@@ -1,14 +1,17 @@
 """Reading messages, CSV files and a JDBC warehouse. The broken input is made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from storelake.lake import DEVICE_TABLE
 from storelake.plans.bronze import reload_device_files, snapshot_warehouse
 from storelake.runtime import unique_name
 from storelake.sources.datasets import read_dataset
-from storelake.sources.device_files import DeviceFiles
+from storelake.sources.device_files import DeviceFiles, HiddenFileError, records_of_lines
 from storelake.sources.feeds import Feed
 from storelake.sources.messages import decode_messages
 from storelake.sources.warehouse import WarehouseTable
+from storelake.streaming.landing import land_device_files
 from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -26,6 +29,10 @@ BODIES = {
     b'{"OrderID":"A"': NOTHING,
     b'{"OrderID":"A"}{"OrderID":"B"}': NOTHING,
     b'{"OrderID":"A"}}': NOTHING,
+    b'{"OrderID":"A"}]': NOTHING,
+    b'{"OrderID":"A"},"x":1': NOTHING,
+    b'{"OrderID":"A"},"_end":true} junk': NOTHING,
+    b'1,"_record":{"OrderID":"A"}': NOTHING,
     b'{"OrderID":"A","Quantity":"3","Region":"No': NOTHING,
     b'{"OrderID":"A","Quantity":oops}': NOTHING,
     b'{"OrderID":"A","SalesAmount":NaN}': NOTHING,
@@ -48,13 +55,39 @@ def test_csv_files_replace_the_earlier_device_table(spark, lake, sql, awkward_di
     files = DeviceFiles(awkward.write_csv_files(tmp_path / "csv"))
     for _ in range(2):
         table = reload_device_files(lake, files)
-        assert_matches_sql(table.read(), sql["records_of_lines"], awkward_dir)
+        assert_matches_sql(table.read().drop("file_name"), sql["records_of_lines"], awkward_dir)
 
 
 def test_csv_files_may_have_other_columns(spark, tmp_path):
     (tmp_path / "short.csv").write_text("StoreID,Firmware,OrderID\nStore-007,v2,A\n")
     records = DeviceFiles(str(tmp_path), columns=["StoreID", "Firmware", "OrderID"]).read(spark)
-    assert_rows(records, [("A", None, None, "Store-007", *[None] * 10)])
+    assert_rows(records, [("short.csv", "A", None, None, "Store-007", *[None] * 10)])
+
+
+def test_odd_names_and_lines_load_alike_from_files_streams_and_archives(spark, lake, tmp_path):
+    names = {"_x.csv": "%5Fx.csv", ".x.csv": "%2Ex.csv", "d_10:00.csv": "d_10%3A00.csv"}
+    lines = [awkward.HEADER, "A,B", "\t", "  ", ""]
+    (tmp_path / "csv").mkdir()
+    for escaped in names.values():
+        (tmp_path / "csv" / escaped).write_text("\n".join(lines))
+    files = DeviceFiles(str(tmp_path / "csv"), escaped_names=True)
+    land_device_files(lake, files)
+    archive = [(name, *line) for name in names for line in enumerate(lines)]
+    archived = frame(spark, "file_name string, line_no long, line_text string", archive)
+
+    expected = [(name, *fields) for name in names for fields in [("A", "B"), ("\t", None)]]
+    streamed = lake.bronze(DEVICE_TABLE).read()
+    for records in (files.read(spark), streamed, records_of_lines(archived)):
+        assert_rows(records.select("file_name", "orderid", "customerid"), expected)
+
+
+@pytest.mark.parametrize("name", ["_late.csv", "day/.b.csv"])
+def test_a_hidden_data_file_is_reported(spark, tmp_path, name):
+    (tmp_path / "day").mkdir()
+    (tmp_path / name).write_text(awkward.HEADER)
+    for load in (DeviceFiles.read, DeviceFiles.stream):
+        with pytest.raises(HiddenFileError, match=name):
+            load(DeviceFiles(str(tmp_path)), spark)
 
 
 def test_a_feed_renames_columns_and_drops_the_zone(spark, tmp_path):

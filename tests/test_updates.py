@@ -4,14 +4,14 @@ from datetime import date, datetime
 
 import pytest
 
-from storelake.lake import FACT_TABLE, MERGED_LOADS_TABLE
-from storelake.plans import gold, history, orders
+from storelake.lake import DEVICE_TABLE, FACT_TABLE, FILED_TABLES, MERGED_LOADS_TABLE
+from storelake.plans import gold, history, orders, silver
 from storelake.plans.facts import FACT_COLUMNS, landed_facts
 from storelake.plans.incremental import (
-    FILED_READINGS_TABLE,
     append_delivery,
     update_fact_table,
     update_gold,
+    update_silver,
 )
 from storelake.schemas import RECORD_COLUMNS
 from storelake.sources.datasets import read_dataset
@@ -72,18 +72,50 @@ def test_a_merge_can_be_stopped_at_every_step(lake):
     update_fact_table(lake)
     deliver(lake, 1, [record("moved", "04-01", "A")], [record("r", "04-01")])
     for step, name in [
-        ("append", FILED_READINGS_TABLE),
+        ("append", FILED_TABLES[DEVICE_TABLE]),
         ("drop_partitions", FACT_TABLE),
         ("_promote_successor", MERGED_LOADS_TABLE),
     ]:
         with stopped_at(step, lake.silver(name)):
             update_fact_table(lake)
+    assert [lake.silver(name).read().count() for name in FILED_TABLES.values()] == [2, 2]
     # A later visit to the old day must not bring the beaten copy back.
     deliver(lake, 2, [], [record("another", "02-01")])
     update_fact_table(lake)
     assert_rows(facts_of(lake), [("moved", "A", "04-01")])
 
 
+def test_a_day_that_only_gains_rows_keeps_its_files(lake):
+    deliver(lake, 0, [record("first", "02-01")], [record("r", "02-01")])
+    update_fact_table(lake)
+    before = files_of(lake.silver(FACT_TABLE))
+    deliver(lake, 1, [record("late", "02-01")], [])
+    update_fact_table(lake)
+    assert before < files_of(lake.silver(FACT_TABLE))
+    assert_rows(facts_of(lake), [("first", "M", "02-01"), ("late", "M", "02-01")])
+
+
+def test_the_copies_follow_a_sale_to_another_region_despite_a_stop(lake):
+    def sale(order, day, region, customer="M"):
+        return record(order, day, customer) | {"region": region}
+
+    first = [sale("kept", "02-01", "West"), sale("stays", "03-01", ""), sale("moved", "02-01", "")]
+    deliver(lake, 0, first, [record("r", "02-01"), record("r", "03-01")])
+    update_silver(lake)
+    by_region, clustered = map(lake.silver, (silver.REGION_COPY_TABLE, silver.CLUSTERED_COPY_TABLE))
+    before = files_of(by_region) | files_of(clustered)
+
+    deliver(lake, 1, [sale("moved", "03-01", "North", "A")], [])
+    with stopped_at("drop_partitions", clustered):
+        update_silver(lake)
+    update_silver(lake)
+    expected = [("kept", "West"), ("stays", None), ("moved", "North")]
+    for copy in (by_region, clustered):
+        assert_rows(copy.read().select("orderid", "region"), expected)
+    assert sorted(by_region.read().columns) == sorted(FACT_COLUMNS)
+    assert len(before & (files_of(by_region) | files_of(clustered))) == 3
+
+
 def test_merging_in_pieces_equals_a_full_build(lake, sql, awkward_dir):
     tables = awkward.tables()
     for number in (0, 1, 1, 2):
