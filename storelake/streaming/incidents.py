@@ -1,8 +1,9 @@
 """Group each store's anomalies into incidents as they arrive.
 
 Spark's session windows either drop late rows or emit all sessions in every batch. Here each
-batch is summarised into time slots, and only the incidents near those slots are worked out
-again, so a late anomaly can extend an incident or join two.
+batch is summarised into time slots, which are stored by day. Only the incidents that the batch
+touches are worked out again, from the days that they span, so a late anomaly can extend an incident
+or join two, and one stray date costs nothing for the days in between.
 """
 
 from datetime import timedelta
@@ -19,9 +20,8 @@ from storelake.plans.cleaning import typed_readings
 from storelake.runtime import Scratch
 from storelake.sources.datasets import stream_dataset
 from storelake.streaming.sinks import process_stream
-from storelake.tables.loads import Load, append_load, read_records
-from storelake.tables.merges import replace_rows
-from storelake.tables.table import Table
+from storelake.tables.loads import Load
+from storelake.tables.merges import is_among, periods_of, replace_rows
 
 ANOMALY_SLOTS_TABLE = "store_anomaly_slots"
 INCIDENTS_TABLE = "store_incidents"
@@ -40,11 +40,18 @@ def track_incidents(
     ).where("flag = 1")
 
     def absorb(batch: DataFrame, load: Load) -> None:
-        append_load(slots, _summarise(batch, quiet_time), load)
-        _revise_incidents(incidents, read_records(slots), batch, quiet_time)
-
-    nothing = lake.spark.createDataFrame([], anomalies.schema)
-    columns = _incidents(_summarise(nothing, quiet_time), quiet_time).schema
+        with Scratch(lake.spark) as scratch:
+            fresh = scratch.save(_summarise(batch, quiet_time, load))
+            same_days = slots.read().where(is_among("slot_date", periods_of(fresh, "slot_date")))
+            slots.append(fresh.subtract(same_days.select(*fresh.columns)))
+            members = _touched_slots(slots.read(), fresh, load, quiet_time, scratch)
+            # Incidents only grow, so each one that is replaced began with one of these slots.
+            scope = members.select("storeid", "first_at", F.col("slot_date").alias("start_date"))
+            replace_rows(incidents, scope, _incidents(members))
+
+    nothing = _summarise(lake.spark.createDataFrame([], anomalies.schema), quiet_time, Load(""))
+    slots.recover().create(nothing.schema, lake.period_layout("slot_date"))
+    columns = _incidents(_numbered(nothing, quiet_time)).schema
     incidents.recover().create(columns, lake.period_layout("start_date"))
     return process_stream(anomalies, lake.checkpoint(incidents), absorb, interval)
 
@@ -54,66 +61,68 @@ def _slot(time: str, quiet_time: timedelta) -> Column:
     return time_slot(time, quiet_time / 2)
 
 
-def _summarise(anomalies: DataFrame, quiet_time: timedelta) -> DataFrame:
+def _batch_name(load: Load) -> str:
+    return f"{load.source}/{load.number}"
+
+
+def _summarise(anomalies: DataFrame, quiet_time: timedelta, load: Load) -> DataFrame:
     slot = _slot("reading_time", quiet_time).alias("slot")
-    return anomalies.groupBy("storeid", slot, "devicetype").agg(
+    day = day_of("reading_time").alias("slot_date")
+    return anomalies.groupBy("storeid", slot, day, "devicetype").agg(
         F.min("reading_time").alias("first_at"),
         F.max("reading_time").alias("last_at"),
         F.count("*").alias("anomalies"),
+        F.lit(_batch_name(load)).alias("batch"),
     )
 
 
-def _incidents(summaries: DataFrame, quiet_time: timedelta) -> DataFrame:
+def _numbered(summaries: DataFrame, quiet_time: timedelta) -> DataFrame:
     """Chain slots into incidents. The calendar, not the traffic, bounds a store's slots."""
-    span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
     timeline = Window.partitionBy("storeid").orderBy("slot")
     opens = indicator(F.col("first_at") > F.lag("last_at").over(timeline) + quiet_time)
-    numbered = (
+    numbers = (
         summaries.groupBy("storeid", "slot")
-        .agg(*span)
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
         .select("storeid", "slot", F.sum(opens).over(timeline).alias("incident"))
     )
-    return (
-        join_on(summaries, numbered, ["storeid", "slot"])
-        .groupBy("storeid", "incident")
-        .agg(
-            *span,
-            F.sum("anomalies").alias("anomalies"),
-            F.count_distinct("devicetype").alias("device_types"),
-        )
-        .withColumn("start_date", day_of("first_at"))
-        .drop("incident")
-    )
+    return join_on(summaries, numbers, ["storeid", "slot"])
 
 
-def _revise_incidents(
-    table: Table, summaries: DataFrame, anomalies: DataFrame, quiet_time: timedelta
-) -> None:
-    """Replace the incidents that new anomalies can reach by what the summaries now give."""
-
-    def overlapping(rows: DataFrame, spans: DataFrame) -> DataFrame:
-        joined = join_on(rows, spans, ["storeid"])
-        return joined.where("first_at <= until AND last_at >= since").drop("since", "until")
-
-    def spans_of(rows: DataFrame, first: str, last: str) -> DataFrame:
-        return rows.groupBy("storeid").agg(
-            (F.min(first) - quiet_time).alias("since"), (F.max(last) + quiet_time).alias("until")
-        )
-
-    stored = table.recover().read()
-    with Scratch(table.spark) as scratch:
-        reached = scratch.save(
-            overlapping(stored, spans_of(anomalies, "reading_time", "reading_time"))
-        )
-        arrived = anomalies.select("storeid", "reading_time", "reading_time")
-        affected = reached.select("storeid", "first_at", "last_at").union(arrived)
-        # A bound on the slot number lets the scan skip the files of older batches.
-        first_slot = affected.agg(F.min(_slot("first_at", quiet_time))).first()[0]
-        recent = summaries.where(F.col("slot") >= first_slot)
-        nearby = overlapping(recent, spans_of(affected, "first_at", "last_at"))
-        revised = scratch.save(_incidents(nearby, quiet_time))
-        scope = reached.unionByName(revised).select("storeid", "first_at", "start_date")
-        replace_rows(table, scope, revised)
+def _incidents(numbered: DataFrame) -> DataFrame:
+    incidents = numbered.groupBy("storeid", "incident").agg(
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("anomalies").alias("anomalies"),
+        F.count_distinct("devicetype").alias("device_types"),
+    )
+    return incidents.withColumn("start_date", day_of("first_at")).drop("incident")
+
+
+def _touched_slots(
+    stored: DataFrame, fresh: DataFrame, load: Load, quiet_time: timedelta, scratch: Scratch
+) -> DataFrame:
+    """All slots of the incidents that hold a fresh one, numbered by incident.
+
+    The days around the fresh slots are read, and four times as many whenever an incident comes
+    within ``quiet_time`` of a day that was not.
+    """
+
+    def days_near(summaries: DataFrame, extra_days: int = 0) -> DataFrame:
+        first, last = day_of(F.col("first_at") - quiet_time), day_of(F.col("last_at") + quiet_time)
+        spans = summaries.select("storeid", first.alias("first"), last.alias("last")).distinct()
+        days = F.sequence(F.date_sub("first", extra_days), F.date_add("last", extra_days))
+        return spans.select("storeid", F.explode(days).alias("slot_date")).distinct()
+
+    extra_days = 1
+    while True:
+        days = scratch.save(days_near(fresh, extra_days))
+        on_days = stored.where(is_among("slot_date", periods_of(days, "slot_date")))
+        numbered = scratch.save(_numbered(join_on(on_days, days, days.columns, "semi"), quiet_time))
+        touched = numbered.where(F.col("batch") == _batch_name(load)).select("storeid", "incident")
+        members = scratch.save(join_on(numbered, touched, touched.columns, "semi"))
+        if days_near(members).subtract(days).isEmpty():
+            return members
+        extra_days *= 4
 
 
 def stream_anomaly_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

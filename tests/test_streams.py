@@ -1,20 +1,21 @@
 """Streams equal the batch answer, whatever the arrival order, batch boundaries and restarts."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
-from storelake.lake import DEVICE_TABLE, SALES_TABLE
-from storelake.plans.gold import DAILY_SALES_TABLE
+from storelake.lake import DEVICE_TABLE, FACT_TABLE, SALES_TABLE
+from storelake.plans.gold import DAILY_SALES_TABLE, build_gold
 from storelake.schemas import MESSAGE_KEY, RECORD_COLUMNS
 from storelake.sources.device_files import DeviceFiles
 from storelake.sources.feeds import Feed
 from storelake.streaming import day_close, devices, incidents, landing, matching, sales
+from storelake.streaming.sinks import ForeignRowsError
 from storelake.tables.loads import read_records
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, duckdb_over
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, files_of, rows_of
 
 # For each expected result: the job, its inputs, and the layer and table that it keeps.
 STREAMS = {
@@ -119,6 +120,41 @@ def test_a_late_anomaly_joins_two_incidents(lake, tmp_path):
         assert_rows(found.select("anomalies"), expected[number])
 
 
+def test_a_stray_date_leaves_the_incidents_in_between_alone(lake, tmp_path):
+    def arrive(number, times):
+        rows = [{"storeid": "7", "ordertime": str(time), "anomalyflag": "1"} for time in times]
+        awkward.write_table(tmp_path / f"feed/{number}.parquet", "device_readings", rows)
+        incidents.track_incidents(lake, Feed(str(tmp_path / "feed")).stream(lake.spark))
+
+    table = lake.gold(incidents.INCIDENTS_TABLE)
+    *week, latest = [datetime(2024, 3, 1) + timedelta(hours=hour) for hour in range(100)]
+    arrive(0, ["2024-01-01", "2024-02-01", *week])
+    earlier = {file for file in files_of(table) if "2024-03" not in str(file)}
+    arrive(1, ["2000-01-01", latest])
+    assert len(earlier) == 2 and earlier < files_of(table)
+    assert_rows(table.read().select("anomalies"), [(1,), (1,), (1,), (100,)])
+
+
+def test_the_daily_stream_refuses_totals_that_a_batch_job_published(lake, tmp_path):
+    def fact(order, amount):
+        sale = {"orderid": order, "sales_amount": amount, "ordertime": datetime(2024, 3, 1)}
+        return sale | {"anomalyflag_sales": 0}
+
+    def stream(order):
+        awkward.write_table(tmp_path / f"feed/{order}.parquet", "fact_archive", [fact(order, 5)])
+        sales.track_daily_sales(lake, Feed(str(tmp_path / "feed")).stream(lake.spark))
+
+    stream("early")
+    stored = rows_of(lake.spark, "fact_archive", [fact("A", 100), fact("B", 200)])
+    lake.silver(FACT_TABLE).overwrite(stored)
+    build_gold(lake, [DAILY_SALES_TABLE])
+    for order in ("late", "after a restart"):
+        with pytest.raises(ForeignRowsError):
+            stream(order)
+    published = lake.gold(DAILY_SALES_TABLE).read()
+    assert_rows(published.select("total_sales", "distinct_orders"), [(300.0, 2)])
+
+
 def test_a_day_is_published_when_it_closes_and_adjusted_afterwards(lake, tmp_path):
     def send(number, enqueued_at, body):
         message = {"partition_id": 0, "sequence_no": number, "enqueued_at": enqueued_at}
