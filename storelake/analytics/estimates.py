@@ -19,6 +19,8 @@ from storelake.tables.inspection import stack
 
 DAILY_SKETCHES_TABLE = "daily_id_sketches"
 
+_MERGE_LANES = 256
+
 # Sketch sizes as powers of two. Their standard errors are about 0.8% and 0.4%.
 _HLL_BITS = 14
 _THETA_BITS = 16
@@ -77,6 +79,11 @@ def temperature_quantiles(readings: DataFrame, percents: Sequence[int] = (50, 95
     return summary.select(*keys, "value_count", *quantiles)
 
 
+def _lane() -> Column:
+    """Sketches are merged by lane first, so the last task gets one per lane, not one per task."""
+    return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+
+
 def frequent_values(rows: DataFrame, column: str, share: float = 0.002) -> DataFrame:
     """Every value with at least ``share`` of the non-null rows, and none with under half of that.
 
@@ -84,8 +91,12 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.002) -> DataF
     rows, stays below a fifth of ``share``.
     """
     reported, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    top = F.call_function("approx_top_k", F.col(column), F.lit(reported), F.lit(tracked))
-    summary = rows.dropna(subset=column).agg(top.alias("top"), F.count("*").alias("total_rows"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col(column), F.lit(tracked))
+    lanes = rows.dropna(subset=column).select(column, _lane()).groupBy("_lane")
+    lanes = lanes.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
+    summary = lanes.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("rows").alias("total_rows"))
     candidates = summary.select(F.inline("top").alias(column, "approx_rows"), "total_rows")
     return candidates.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
 
@@ -112,7 +123,9 @@ def order_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
         )
 
     pairs = [compare(left, right) for left, right in combinations(sorted(sources), 2)]
-    return ids.agg(*map(sketch_of, sources)).select(F.inline(F.array(*pairs)))
+    lanes = ids.select("*", _lane()).groupBy("_lane").agg(*map(sketch_of, sources))
+    merged = lanes.agg(*[F.theta_union_agg(name, _THETA_BITS).alias(name) for name in sources])
+    return merged.select(F.inline(F.array(*pairs)))
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:

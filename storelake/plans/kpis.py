@@ -4,11 +4,11 @@ Every fact row counts, so an order with three readings adds its amount three tim
 ``distinct_orders`` is immune. A null region or store is a group of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import indicator, ratio
-from storelake.operators.ranking import tier_of, with_min_max_norms, with_rank
+from storelake.operators.ranking import tier_of, with_min_max_norms
 from storelake.settings import DEFAULT_RULES, Rules
 
 # In a month where all stores are level, each gets full marks for sales and no anomaly penalty.
@@ -73,11 +73,12 @@ def conversion_impact(days: DataFrame) -> DataFrame:
 
 def store_tiers(months: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each store's tier by its percent rank in the month's sales. Equal sales share a tier."""
-    return with_rank(months, ["order_month"], "sales").select(
+    percent_rank = F.percent_rank().over(Window.partitionBy("order_month").orderBy(F.desc("sales")))
+    return months.select(
         "order_month",
         "storeid",
         F.col("sales").cast("double").alias("total_sales"),
-        tier_of("percent_rank", rules.tier_cuts, rules.tier_labels).alias("performance_tier"),
+        tier_of(percent_rank, rules.tier_cuts, rules.tier_labels).alias("performance_tier"),
     )
 
 

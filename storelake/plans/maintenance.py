@@ -1,67 +1,58 @@
 """Table upkeep on a data folder: schema changes, layout reports and previews."""
 
 import logging
-import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelake.lake import FACT_TABLE, Lake
-from storelake.operators.conform import conform_names
 from storelake.operators.joins import join_on
-from storelake.plans.facts import KPI_NAMES, landed_facts
-from storelake.plans.silver import CLUSTER_COLUMNS, build_fact_table, lake_over_feeds
+from storelake.plans.facts import landed_facts
+from storelake.plans.silver import (
+    CLUSTERED_COPY_TABLE,
+    REGION_DAY,
+    build_clustered_copy,
+    build_fact_table,
+    lake_over_feeds,
+)
 from storelake.runtime import materialize, run_together
 from storelake.sources.datasets import read_dataset
 from storelake.tables.evolution import SchemaChangeError
 from storelake.tables.inspection import preview, stack
-from storelake.tables.layout import (
-    ROWS_PER_FILE,
-    profile_layout,
-    profile_skipping,
-    write_clustered,
-    write_partitioned,
-)
+from storelake.tables.layout import profile_layout, profile_skipping, write_partitioned
 
 logger = logging.getLogger(__name__)
 
 
-def compare_clustering(lake: Lake, min_files: int = 16) -> DataFrame:
-    """What Z-ordering does for file skipping, measured on two trial copies of the fact table.
+def compare_clustering(lake: Lake) -> DataFrame:
+    """What Z-ordering does for file skipping: the stored fact table against its clustered copy.
 
-    One copy is in time order, as rows arrive, and one in Z-order; both have the same number of
-    files. Each file is reported with its ranges and skip chances, beside the share of its
-    ``layout``'s files that a filter on a store, a category or both can skip on average.
+    Each file is reported with its ranges and skip chances, beside the share of its ``layout``'s
+    files that a filter on a store, a category or both can skip on average.
     """
-    facts = conform_names(lake.silver(FACT_TABLE).read(), KPI_NAMES)
-    row_count = max(facts.count(), 1)
-    rows_per_file = min(ROWS_PER_FILE, math.ceil(row_count / min_files))
-
-    def in_time_order() -> DataFrame:
-        files = math.ceil(row_count / rows_per_file)
-        rows = facts.repartitionByRange(files, "ordertime", F.xxhash64(*facts.columns))
-        table = lake.silver("trial_by_time").recreate(rows)
-        return materialize(profile_skipping(table, CLUSTER_COLUMNS))
-
-    def in_z_order() -> DataFrame:
-        table = lake.silver("trial_by_z")
-        write_clustered(table, facts, (), CLUSTER_COLUMNS, rows_per_file)
-        return materialize(profile_skipping(table, CLUSTER_COLUMNS))
-
-    before, after = run_together(lake.spark, in_time_order, in_z_order)
-    files = stack({"time_order": before, "z_order": after}, label="layout")
+    tables = {"as_built": FACT_TABLE, "z_order": CLUSTERED_COPY_TABLE}
+
+    def profile(layout: str) -> DataFrame:
+        table = lake.silver(tables[layout])
+        store = "storeid" if layout == "z_order" else "storeid_norm"
+        files = profile_skipping(table, [store, "productcategory"]).drop(*REGION_DAY)
+        return materialize(files.toDF(*[name.replace(store, "storeid") for name in files.columns]))
+
+    profiles = run_together(lake.spark, *[partial(profile, layout) for layout in tables])
+    files = stack(dict(zip(tables, profiles, strict=True)), label="layout")
     filters = {"store": "storeid", "category": "productcategory", "both": "joint"}
     averages = files.groupBy("layout").agg(
         *[F.avg(f"{on}_skip_chance").alias(f"files_skipped_by_{by}") for by, on in filters.items()]
     )
-    named = files.withColumn("file_path", F.substring_index("file_path", "/", -1))
-    return join_on(named.withColumnRenamed("file_path", "file_name"), averages, ["layout"])
+    return join_on(files, averages, ["layout"])
 
 
 def clustering_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """File skipping before and after Z-ordering the facts of a data folder's landed feeds."""
     lake = lake_over_feeds(spark, data_dir)
     build_fact_table(lake)
+    build_clustered_copy(lake)
     return compare_clustering(lake)
 
 

@@ -8,11 +8,12 @@ import pytest
 from storelake.lake import DEVICE_TABLE, FACT_TABLE, SALES_TABLE, Lake
 from storelake.plans import gold, kpis, silver
 from storelake.plans.facts import fact_rows, kpi_rows
-from storelake.plans.maintenance import clustering_quality_report
+from storelake.plans.maintenance import clustering_quality_report, compare_clustering
 from storelake.plans.refresh import refresh
 from storelake.quality.audit import audit_gold
 from storelake.settings import Rules
 from storelake.sources.datasets import landed_feeds
+from storelake.tables.layout import write_clustered
 from tests.support import assert_rows, files_of, plan_of, rows_of, sample_folder, stopped_at
 
 SALE_COLUMNS = ("orderid", "region", "storeid", "product", "quantity", "salesamount", "ordertime")
@@ -183,9 +184,22 @@ def test_the_audit_finds_the_table_that_a_stopped_run_left_stale(built, lake):
     )
 
 
-def test_z_order_skips_more_files_than_time_order(spark):
-    files = clustering_quality_report(spark, sample_folder("sf0.01")).collect()
-    before, after = ([f for f in files if f.layout == name] for name in ("time_order", "z_order"))
+def gains_in_skipping(report):
+    files = report.collect()
+    before, after = ([f for f in files if f.layout == name] for name in ("as_built", "z_order"))
     assert sum(file.row_count for file in before) == sum(file.row_count for file in after)
-    for by in ("store", "category", "both"):
-        assert after[0][f"files_skipped_by_{by}"] > before[0][f"files_skipped_by_{by}"] + 0.3
+    shares = [f"files_skipped_by_{by}" for by in ("store", "category", "both")]
+    return [after[0][share] - before[0][share] for share in shares]
+
+
+def test_the_clustered_copy_skips_more_files_than_the_fact_table(spark):
+    assert min(gains_in_skipping(clustering_quality_report(spark, sample_folder("sf0.001")))) > 0
+
+
+def test_z_order_pays_once_a_partition_has_many_files(spark):
+    lake = silver.lake_over_feeds(spark, sample_folder("sf0.01"))
+    facts = silver.build_fact_table(lake).read().withColumnRenamed("storeid_norm", "storeid")
+    copy = lake.silver(silver.CLUSTERED_COPY_TABLE)
+    write_clustered(copy, facts, (), silver.CLUSTER_COLUMNS, rows_per_file=facts.count() // 16)
+    assert min(gains_in_skipping(compare_clustering(lake))) > 0.3
+    assert len(lake.tables("silver")) == 2
