@@ -1,10 +1,12 @@
 """Match live sales with live device readings by store and instant.
 
-Either side may arrive first and any time later, so no record can ever be forgotten. A stream-to-
-stream join would hold both feeds in its state for good, without splitting crowded keys. Here the
+Either side may arrive first and any time later, so records are kept until their day is expired. A
+stream-to-stream join would hold both feeds in its state, without splitting crowded keys. Here the
 records seen so far lie in a table by day, and a batch looks only at the days that it mentions.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,7 @@ from storelake.tables.merges import is_among, periods_of
 SEEN_RECORDS_TABLE = "live_match_records"
 MATCHES_TABLE = "live_matches"
 
+_HORIZON = "storelake.horizon"
 _FROM_SALE = ("orderid", "storeid", "ordertime", "salesamount")
 _FROM_READING = ("devicetype", "devicestatus", "anomalyflag_sales")
 
@@ -40,6 +43,8 @@ def match_live_feeds(
     records = _records(sales, readings)
 
     def absorb(batch: DataFrame, load: Load) -> None:
+        if horizon := seen.details().properties.get(_HORIZON):
+            batch = batch.where(F.col("order_date") >= horizon)
         same_days = seen.read().where(is_among("order_date", periods_of(batch, "order_date")))
         spots = batch.select(*MATCH_KEY).distinct()
         with Scratch(lake.spark) as scratch:
@@ -55,6 +60,15 @@ def match_live_feeds(
     return process_stream(records, lake.checkpoint(matches), absorb, interval)
 
 
+def forget_days_before(lake: Lake, horizon: date) -> None:
+    """Drop the remembered records of earlier days. Their matches stay and are not made again."""
+    seen = lake.silver(SEEN_RECORDS_TABLE).recover()
+    if seen.exists():
+        first_day = max(str(horizon), seen.details().properties.get(_HORIZON, ""))
+        seen.set_property(_HORIZON, first_day)
+        seen.drop_partitions(each for each in seen.partitions() if each[0] < first_day)
+
+
 def _records(sales: DataFrame, readings: DataFrame) -> DataFrame:
     """Both feeds as one stream, cut down to what a match shows."""
     located = ["storeid", read_time("ordertime").alias("ordertime")]

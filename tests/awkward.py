@@ -44,6 +44,7 @@ SCHEMAS = {
         ordertime=_TIME,
         updated_at=_TIME,
     ),
+    "erasure_requests": _schema(["request_id", "customerid"], request_id=_LONG),
     "fact_archive": _schema(
         "orderid customerid storeid_norm productcategory region quantity unitprice sales_amount "
         "ordertime devicetype temperature devicestatus anomalyflag_sales anomalytype".split(),
@@ -176,7 +177,7 @@ def csv_line(record: Mapping[str, str | None]) -> str:
 
 
 def tables(seed: int = 1) -> dict[str, list[dict]]:
-    """The rows of all six tables. A column that a row leaves out is null."""
+    """The rows of all seven tables. A column that a row leaves out is null."""
     make = _Maker(seed)
     files = {
         "a.csv": [HEADER, *[make.line() for _ in range(200)]],
@@ -194,6 +195,10 @@ def tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "warehouse_orders": [make.booking(number) for number in range(200)],
         "fact_archive": make.with_repeats([make.fact() for _ in range(400)]),
+        "erasure_requests": [
+            {"request_id": number, "customerid": customer}
+            for number, customer in enumerate([" x1 ", "X2", "X2", "ｘ", "", " ", None, "unknown"])
+        ],
     }
 
 
