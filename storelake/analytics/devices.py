@@ -1,6 +1,6 @@
 """Status periods, outages and reliability of devices. A device is a store id and a device type."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from storelake.functions.columns import or_zero, ratio
 from storelake.functions.money import exact_amount
 from storelake.functions.retail import FAILED_STATUS
-from storelake.functions.times import seconds_of, time_slot
+from storelake.functions.times import day_of, seconds_of, time_slot
 from storelake.lake import Lake
+from storelake.operators.calendar import running_days
 from storelake.operators.sequences import collapse_runs, with_neighbours, with_running_totals
 from storelake.plans.cleaning import clean_sales, typed_readings
 from storelake.runtime import materialize
@@ -46,21 +47,29 @@ def outages(readings: DataFrame) -> DataFrame:
     return status_periods(readings).where(F.col("devicestatus") == FAILED_STATUS)
 
 
-def silences(readings: DataFrame, patience: timedelta = timedelta(hours=24)) -> DataFrame:
+def silences(
+    readings: DataFrame, as_of: datetime | None = None, patience: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """The periods in which a device was overdue; one that has lost its link cannot say so.
 
     A period starts ``patience`` after a reading and ends with the next. After a device's last
-    reading it has no end, and it counts only if the feed as a whole has gone on that long.
+    reading it has no end. Only periods that start before ``as_of``, a UTC time, count. It defaults
+    to the last reading on one of the feed's ``running_days``.
     """
     instants = typed_readings(readings, required=_INSTANT).distinct()
     slot = time_slot("reading_time")
-    feed_end = instants.agg(F.max("reading_time")).scalar()
+    if as_of:
+        feed_end = F.lit(as_of.isoformat()).cast("timestamp_ntz")
+    else:
+        days = instants.groupBy(day_of("reading_time").alias("day"))
+        days = materialize(days.agg(F.max("reading_time").alias("last")))
+        feed_end = days.join(running_days(days, "day"), "day").agg(F.max("last")).scalar()
     gaps = with_neighbours(instants, DEVICE_KEY, "reading_time", slot, ["reading_time"]).select(
         *DEVICE_KEY,
         (F.col("reading_time") + patience).alias("valid_from"),
         F.col("following.reading_time").alias("valid_to"),
     )
-    return gaps.where(F.col("valid_from") < F.coalesce("valid_to", feed_end))
+    return gaps.where(F.col("valid_from") < F.least("valid_to", feed_end))
 
 
 def reliability(readings: DataFrame, max_silence: timedelta = timedelta(hours=24)) -> DataFrame:

@@ -3,13 +3,14 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from storelake.functions.times import day_of
 from storelake.lake import FACT_TABLE, LAYERS, SALES_TABLE, Lake
-from storelake.plans import history, orders
+from storelake.plans import erasure, history, ledger, orders, retention, star, withdrawal
 from storelake.plans.bronze import bronze_report
 from storelake.plans.refresh import catch_up, refresh
 from storelake.plans.silver import silver_report
@@ -70,7 +71,12 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command("refresh", _refresh).add_argument("--layer", action="append", choices=LAYERS)
-    command("catch-up", _catch_up)
+    command("catch-up", _catch_up).add_argument(
+        "--restatements", metavar="TABLE", help="gold table for the figures that this moves"
+    )
+    command("expire", _expire)
+    command("erase", _erase).add_argument("requests", help="Parquet path with a customerid column")
+    command("land-days", _land_days).add_argument("last_day", type=date.fromisoformat)
     command("check", _check).add_argument("layer", choices=LAYERS)
     command("upsert-orders", _upsert_orders)
     command("validate", _validate).add_argument("--lines", help="Parquet archive of CSV lines")
@@ -78,6 +84,15 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", _report)
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
     report.add_argument("--first-day", type=date.fromisoformat, help="first day to predict")
+    report.add_argument("--as-of", type=datetime.fromisoformat, help="until when rows are due")
+
+    withdraw = command("withdraw", _withdraw)
+    withdraw.add_argument("--days", nargs="+", default=[], type=date.fromisoformat)
+    withdraw.add_argument("--files", nargs="+", default=[])
+
+    load_star = command("load-star", _load_star)
+    load_star.add_argument("name", help="names the load; a name is loaded once")
+    load_star.add_argument("--facts", help="Parquet path of fact rows; default: the fact table")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -120,9 +135,36 @@ def _refresh(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     refresh(lake, _sources(settings) if "bronze" in layers else None, layers)
 
 
-def _catch_up(lake: Lake, settings: Settings, _: argparse.Namespace) -> None:
-    """Land what is new and merge it into the fact and gold tables."""
-    catch_up(lake, settings.sources)
+def _catch_up(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
+    """Land what is new and merge it into the silver and gold tables."""
+    catch_up(lake, settings.sources, args.restatements and lake.gold(args.restatements))
+
+
+def _expire(lake: Lake, *_: object) -> None:
+    """Delete the bronze loads dated before keep_loads_from."""
+    retention.expire_loads(lake)
+
+
+def _erase(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
+    """Remove the ids of customers who ask to be forgotten from all tables."""
+    erasure.erase_customers(lake, Feed(args.requests).read(lake.spark))
+
+
+def _withdraw(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
+    """Take broker days and device files back out of all layers."""
+    withdrawal.withdraw_loads(lake, args.days, args.files)
+
+
+def _land_days(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
+    """Land the broker's complete days up to one, with a ledger, in place of the sales stream."""
+    messages = _sources(settings).sales_messages.read(lake.spark)
+    ledger.land_broker_days(lake, messages.where(day_of("enqueued_at") <= args.last_day))
+
+
+def _load_star(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
+    """Add fact rows to the star schema."""
+    facts = Feed(args.facts).read(lake.spark) if args.facts else lake.silver(FACT_TABLE).read()
+    star.load_star(lake, facts, args.name)
 
 
 def _check(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
@@ -149,7 +191,7 @@ def _validate(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
 
 def _report(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     """Publish reports and model results as gold tables."""
-    inputs = Inputs(lake, settings.sources, args.first_day)
+    inputs = Inputs(lake, settings.sources, args.first_day, args.as_of)
     for name in args.names:
         logger.info("published %s", publish_report(name, inputs))
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Collection
 
-from storelake.lake import LAYERS, Lake
+from storelake.lake import CHANGED_DAYS_TABLE, LAYERS, Lake
 from storelake.plans.bronze import build_bronze
 from storelake.plans.gold import build_gold
-from storelake.plans.incremental import update_fact_table, update_gold
+from storelake.plans.incremental import update_layers, update_silver
 from storelake.plans.silver import build_silver
+from storelake.quality.restatements import restate_gold
 from storelake.settings import Sources
+from storelake.tables.table import Table
 
 
 def refresh(lake: Lake, sources: Sources | None, layers: Collection[str] = LAYERS) -> None:
@@ -27,14 +29,18 @@ def refresh(lake: Lake, sources: Sources | None, layers: Collection[str] = LAYER
         build_gold(lake)
 
 
-def catch_up(lake: Lake, sources: Sources | None) -> None:
-    """Land what is new at ``sources``, if any, and merge it into the fact and gold tables.
+def catch_up(lake: Lake, sources: Sources | None, restatements: Table | None = None) -> None:
+    """Land what is new at ``sources``, if any, and merge it into all silver and gold tables.
 
-    The two laid-out copies of the fact table stay as the last ``refresh`` left them.
+    The gold rows that this moves are written to ``restatements``. The first call after a refresh
+    builds everything anew and lists none.
     """
     if sources is not None:
         if not sources.device_files.watch:
             raise ValueError("catching up needs device files that are watched, not reloaded")
         build_bronze(lake, sources)
-    update_fact_table(lake)
-    update_gold(lake)
+    if restatements and lake.silver(CHANGED_DAYS_TABLE).recover().exists():
+        update_silver(lake)
+        restatements.overwrite(restate_gold(lake))
+    else:
+        update_layers(lake)

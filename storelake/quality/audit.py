@@ -32,7 +32,8 @@ _RELATIVE_TOLERANCE = 1e-14
 def audit_gold(lake: Lake) -> DataFrame:
     """Per gold table, month and additive column: the fact total, the gold total and ``agrees``.
 
-    A total is null where its side has no row in the month, which counts as a disagreement.
+    A total is null where its side has no row in the month, which counts as a disagreement. A
+    missing table therefore disagrees in every month.
     """
     sides = stack({"fact": _fact_totals(lake), "gold": _gold_totals(lake)}, label="side")
     totals = sides.groupBy("table_name", "order_month", "measure").agg(
@@ -74,9 +75,12 @@ def _fact_totals(lake: Lake) -> DataFrame:
 
 def _gold_totals(lake: Lake) -> DataFrame:
     def cells(name: str) -> DataFrame:
+        table = lake.gold(name)
+        if not table.exists():
+            return _fact_totals(lake).drop("table_name").limit(0)
         month = month_of(gold.GOLD_TABLES[name]).alias("order_month")
         measures = [exact_amount(measure).alias(measure) for measure in _AUDITED[name]]
-        return lake.gold(name).read().unpivot([month], measures, "measure", "total")
+        return table.read().unpivot([month], measures, "measure", "total")
 
     return stack({name: cells(name) for name in _AUDITED})
 

@@ -1,15 +1,18 @@
 """Records that are well formed and still unlikely: thin days, wrong clocks and odd prices."""
 
+import math
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import first_match, or_zero, ratio
-from storelake.functions.money import exact_amount
-from storelake.functions.parsing import read_time
+from storelake.functions.money import exact_amount, is_oversized
+from storelake.functions.parsing import read_number, read_time
 from storelake.functions.retail import store_number
 from storelake.functions.times import day_of, month_of, seconds_of
+from storelake.operators.calendar import running_days
 from storelake.operators.conform import select_once
 from storelake.operators.joins import join_on
 from storelake.operators.ranking import exact_median
@@ -21,12 +24,17 @@ from storelake.tables.inspection import stack
 
 
 def volume_drops(
-    feeds: Mapping[str, DataFrame], weeks: int = 4, share: float = 0.25, min_usual: float = 5
+    feeds: Mapping[str, DataFrame],
+    as_of: date | None = None,
+    weeks: int = 4,
+    share: float = 0.25,
+    min_usual: float = 5,
 ) -> DataFrame:
-    """The days on which a store sent a feed less than ``share`` of its usual rows, or none.
+    """The days up to ``as_of`` on which a store sent a feed under ``share`` of its usual rows.
 
-    Usual is the mean of the same weekday over the ``weeks`` before. Stores that usually send under
-    ``min_usual`` rows are too quiet to judge, and days after a feed's last one are not due yet.
+    Usual is the mean of the same weekday over the ``weeks`` before, or over as many as the store
+    has been there. Stores that usually send under ``min_usual`` rows are too quiet to judge. Only
+    a feed's ``running_days`` count, and ``as_of`` defaults to the last of them.
     """
     store, day = store_number("storeid"), day_of(read_time("ordertime"))
     located = {
@@ -35,7 +43,13 @@ def volume_drops(
     }
     keys = ["feed", "storeid", "order_date"]
     counts = materialize(stack(located, label="feed").dropna().groupBy(*keys).count())
-    last_days = counts.groupBy("feed").agg(F.max("order_date").alias("last_day"))
+    counts = join_on(counts, running_days(counts, "order_date", ["feed"]), ["feed", "order_date"])
+    last_day = F.lit(as_of) if as_of else F.max("order_date")
+    spans = join_on(
+        counts.groupBy("feed", "storeid").agg(F.min("order_date").alias("first_day")),
+        counts.groupBy("feed").agg(last_day.alias("last_day")),
+        ["feed"],
+    )
 
     # Each day also reports to the same weekday of later weeks, which brings up days without rows.
     is_own = F.col("weeks_later") == 0
@@ -45,12 +59,40 @@ def volume_drops(
         .groupBy(*keys)
         .agg(
             or_zero(F.sum(F.when(is_own, F.col("count")))).alias("row_count"),
-            (F.sum(F.when(~is_own, F.col("count"))) / weeks).alias("usual_rows"),
+            F.sum(F.when(~is_own, F.col("count"))).alias("earlier_rows"),
+        )
+    )
+    weeks_there = F.least(F.floor(F.date_diff("order_date", "first_day") / 7), F.lit(weeks))
+    usual = ratio("earlier_rows", weeks_there)
+    return (
+        join_on(days, spans, ["feed", "storeid"])
+        .where((usual >= min_usual) & (F.col("row_count") < usual * share))
+        .where("order_date <= last_day")
+        .select(*keys, "row_count", usual.alias("usual_rows"))
+    )
+
+
+def extreme_numbers(sales: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per feed and measure, its finite values, their range, and how many are ``oversized``.
+
+    Exact sums and averages leave out values of 1e22 and more. This is where they show.
+    """
+    measures = ["unitprice", "salesamount", "temperature"]
+    feeds = {
+        "sales": sales.select(*measures),
+        "device": readings.select(*[read_number(name).alias(name) for name in measures]),
+    }
+    values = stack(feeds, label="feed").unpivot("feed", measures, "measure", "value")
+    return (
+        values.where(F.abs("value") < math.inf)
+        .groupBy("feed", "measure")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+            F.count_if(is_oversized("value")).alias("oversized"),
         )
     )
-    usual = F.col("usual_rows")
-    thin = days.where((usual >= min_usual) & (F.col("row_count") < usual * share))
-    return join_on(thin, last_days, ["feed"]).where("order_date <= last_day").drop("last_day")
 
 
 def clock_offsets(sales: DataFrame, readings: DataFrame) -> DataFrame:
@@ -115,3 +157,8 @@ def device_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of a data folder at over twice or under half their product's usual price."""
     return odd_prices(read_dataset(spark, data_dir, "sales_events"))
+
+
+def feed_number_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``extreme_numbers`` of a data folder's landed feeds."""
+    return extreme_numbers(*landed_feeds(spark, data_dir))

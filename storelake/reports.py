@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +12,15 @@ from storelake.models import failures, faults, forecast, readings, segments
 from storelake.plans.facts import kpi_rows
 from storelake.plans.gold import TIERS_TABLE
 from storelake.plans.maintenance import compare_clustering
-from storelake.quality import broker, matching, plausibility, profiles, reconciliation, samples
+from storelake.quality import (
+    broker,
+    drift,
+    matching,
+    plausibility,
+    profiles,
+    reconciliation,
+    samples,
+)
 from storelake.schemas import RECORD_COLUMNS
 from storelake.settings import Sources
 from storelake.tables.table import Table
@@ -23,12 +31,14 @@ class Inputs:
     """What reports draw on. A table is only read by the reports that ask for it.
 
     Reports on the broker need ``sources``. Models need ``first_day``: they learn from the days
-    before it and answer for that day and later ones.
+    before it and answer for that day and later ones. Reports on missing rows look no further than
+    ``as_of``, a UTC time, or else than the feed itself has run.
     """
 
     lake: Lake
     sources: Sources | None = None
     first_day: date | None = None
+    as_of: datetime | None = None
 
     @property
     def sales(self) -> DataFrame:
@@ -87,7 +97,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
         of.sales, devices.outages(of.readings)
     ),
     "sales_during_silences": lambda of: devices.sales_in_periods(
-        of.sales, devices.silences(of.readings)
+        of.sales, devices.silences(of.readings, of.as_of)
     ),
     "temperature_spikes": lambda of: temperature.find_spikes(of.readings),
     "temperature_clipped_baseline": lambda of: temperature.clipped_baselines(of.readings),
@@ -109,12 +119,14 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "sales_nearest_reading": lambda of: matching.nearest_readings(of.sales, of.readings),
     "warehouse_reconciliation": lambda of: reconciliation.reconcile(of.sales, of.bookings),
     "feed_volume_drops": lambda of: plausibility.volume_drops(
-        {"sales": of.sales, "device": of.readings}
+        {"sales": of.sales, "device": of.readings}, of.as_of and of.as_of.date()
     ),
+    "feed_number_extremes": lambda of: plausibility.extreme_numbers(of.sales, of.readings),
     "device_clock_offsets": lambda of: plausibility.clock_offsets(of.sales, of.readings),
     "sales_price_outliers": lambda of: plausibility.odd_prices(of.sales),
     "message_lateness": lambda of: broker.lateness_by_day(of.messages),
     "broker_sequence_gaps": lambda of: broker.sequence_gaps(of.messages),
+    "message_schema_drift": lambda of: drift.schema_drift(of.messages),
     "stratified_review_sample": lambda of: samples.review_sample(of.facts),
     "clustering_quality_report": lambda of: compare_clustering(of.lake),
     "reading_anomaly_classifier": lambda of: readings.score_anomalies(of.readings, of.cutoff),

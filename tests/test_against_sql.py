@@ -5,21 +5,35 @@ import re
 import pytest
 
 from storelake.analytics import anomalies, customers, devices, sales, stores, temperature
-from storelake.plans import cleaning, facts, gold, history, incremental, maintenance, orders, silver
+from storelake.plans import (
+    cleaning,
+    erasure,
+    facts,
+    gold,
+    history,
+    incremental,
+    ledger,
+    maintenance,
+    orders,
+    silver,
+    withdrawal,
+)
 from storelake.quality import (
     audit,
     broker,
+    drift,
     matching,
     plausibility,
     profiles,
     reconciliation,
+    restatements,
     validation,
 )
 from storelake.streaming import day_close, incidents, landing
 from storelake.streaming import devices as live_devices
 from storelake.streaming import matching as live_matching
 from storelake.streaming import sales as live_sales
-from tests.support import assert_matches_sql, plan_of, sample_folder
+from tests.support import assert_matches_sql, plan_of, sample_folder, written_plans
 
 LAYER_JOBS = [
     landing.bronze_sales_stream_load,
@@ -45,16 +59,22 @@ JOBS = [
     maintenance.schema_replace_overwrite,
     incremental.silver_incremental_merge,
     incremental.gold_incremental_refresh,
+    incremental.silver_copies_catch_up,
+    restatements.gold_restatements,
+    erasure.customer_erasure,
+    ledger.bronze_load_ledger,
     orders.current_orders_upsert,
     history.fact_history_backfill,
     audit.gold_consistency_audit,
     broker.message_lateness,
     broker.broker_sequence_gaps,
+    drift.message_schema_drift,
     matching.unmatched_sales,
     matching.reading_match_coverage,
     matching.revenue_bridge,
     matching.sales_nearest_reading,
     plausibility.feed_volume_drops,
+    plausibility.feed_number_extremes,
     plausibility.device_clock_offsets,
     plausibility.sales_price_outliers,
     profiles.enrichment_review,
@@ -96,8 +116,9 @@ UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPyth
 
 @pytest.mark.parametrize("job", JOBS)
 def test_on_awkward_rows(spark, sql, awkward_dir, job):
-    result = job(spark, awkward_dir)
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
+    with written_plans() as plans:
+        result = job(spark, awkward_dir)
+    assert not any(map(UNSCALABLE_STEPS.search, [*plans, plan_of(result)]))
     assert_matches_sql(result, sql[job.__name__], awkward_dir)
 
 
@@ -112,6 +133,8 @@ def test_on_the_sample(spark, sql, job):
     [
         *LAYER_JOBS,
         incremental.gold_incremental_refresh,
+        withdrawal.bad_load_withdrawal,
+        ledger.bronze_load_ledger,
         profiles.reading_column_profile,
         sales.category_sales_rollup,
         day_close.stream_closed_day_totals,
@@ -119,3 +142,9 @@ def test_on_the_sample(spark, sql, job):
 )
 def test_without_rows(spark, sql, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), sql[job.__name__], empty_dir)
+
+
+def test_the_plan_check_sees_what_a_job_writes(spark, lake):
+    with written_plans() as plans:
+        lake.gold("pairs").overwrite(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert any(map(UNSCALABLE_STEPS.search, plans))

@@ -7,7 +7,7 @@ import pytest
 
 from storelake.cli import main
 from storelake.lake import FACT_TABLE, Lake
-from storelake.plans import gold, history, orders
+from storelake.plans import gold, history, orders, star
 from storelake.quality import validation
 from storelake.reports import REPORTS, Inputs
 from storelake.runtime import unique_name
@@ -62,7 +62,7 @@ def deployment(spark, tmp_path_factory, awkward_dir):
     deployment.run("refresh")
     deployment.run("catch-up")
     deployment.deliver(1)
-    deployment.run("catch-up")
+    deployment.run("catch-up --restatements moved")
     return deployment
 
 
@@ -83,6 +83,7 @@ def test_gold_follows_from_the_raw_inputs(deployment, from_raw_inputs, awkward_d
     expected = duckdb_over(awkward_dir).sql(from_raw_inputs("gold_build"))
     assert_rows(gold.read_gold(deployment.lake).select(*expected.columns), expected.fetchall())
     assert deployment.lake.silver(FACT_TABLE).name == "renamed_facts"
+    assert deployment.lake.gold("moved").has_rows()
 
 
 def test_the_gold_check_fails_until_a_stale_table_is_refreshed(deployment):
@@ -111,6 +112,7 @@ def test_the_other_jobs_fill_their_tables(deployment, awkward_dir):
     lake = deployment.lake
     for command, table in {
         "stream live-matches": lake.silver(MATCHES_TABLE),
+        "load-star current": lake.gold(star.STAR_FACT_TABLE),
         "upsert-orders": lake.silver(orders.CURRENT_ORDERS_TABLE),
         f"backfill {awkward_dir}/fact_archive.parquet": lake.silver(history.HISTORY_TABLE),
         f"validate --lines {awkward_dir}/device_csv_lines.parquet": lake.bronze(

@@ -1,9 +1,17 @@
 """What the data checks do beyond their SQL: quarantines, and days that are missing altogether."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
+import pytest
+
+from storelake.analytics.devices import silences
+from storelake.lake import FACT_TABLE
+from storelake.plans import gold
+from storelake.plans.facts import fact_rows
 from storelake.quality import validation
-from storelake.quality.plausibility import volume_drops
+from storelake.quality.audit import audit_gold
+from storelake.quality.drift import schema_drift
+from storelake.quality.plausibility import extreme_numbers, volume_drops
 from storelake.schemas import RECORD_COLUMNS
 from storelake.sources.datasets import read_dataset
 from tests import awkward
@@ -38,3 +46,59 @@ def test_a_day_without_rows_is_a_volume_drop(spark):
     ]
     drops = volume_drops({"sales": rows_of(spark, "sales_events", [*sales, {}])})
     assert_rows(drops, [("sales", 1, mondays[4], 0, 8.0)])
+
+
+@pytest.mark.parametrize("mondays", [(100, 10, 100), (16, 0, 16)])
+def test_a_drop_in_the_second_week_shows_and_a_stray_date_adds_none(spark, mondays):
+    days = {"2024-03-04": mondays[0], "2024-03-11": mondays[1], "2024-03-18": mondays[2]}
+    rows = [{"storeid": "8", "ordertime": day} for day in days]
+    days |= {"2000-01-01": 9, "2030-01-01": 1}
+    rows += [{"storeid": "7", "ordertime": day} for day, n in days.items() for _ in range(n)]
+    feeds = {"sales": rows_of(spark, "sales_events", rows)}
+    drop = ("sales", 7, date(2024, 3, 11), mondays[1], float(mondays[0]))
+    assert_rows(volume_drops(feeds), [drop])
+    overdue = ("sales", 7, date(2024, 3, 25), 0, sum(mondays) / 3)
+    assert_rows(volume_drops(feeds, as_of=date(2024, 3, 25)), [drop, overdue])
+
+
+def test_a_stray_date_makes_no_device_overdue(spark):
+    times = {"2024-03-01": "POS", "2024-03-02": "POS", "2030-01-01": "Kiosk"}
+    rows = [{"storeid": "7", "devicetype": kind, "ordertime": time} for time, kind in times.items()]
+    readings = rows_of(spark, "device_readings", rows)
+    assert_rows(silences(readings), [])
+    overdue = silences(readings, as_of=datetime(2024, 3, 9))
+    assert_rows(overdue, [("7", "POS", datetime(2024, 3, 3), None)])
+
+
+def test_a_missing_gold_table_disagrees_in_every_month(spark, awkward_dir):
+    lake = gold.lake_over_archive(spark, awkward_dir)
+    gold.build_gold(lake, [gold.TIERS_TABLE])
+    verdicts = audit_gold(lake).select("table_name", "agrees").distinct()
+    assert_rows(verdicts, [(name, name == gold.TIERS_TABLE) for name in gold.GOLD_TABLES])
+
+
+def test_an_amount_too_large_for_exact_sums_is_reported(spark, lake, caplog):
+    spot = {"storeid": "7", "ordertime": "2024-03-01"}
+    amounts = {"A": 1e22, "B": 5.0, "C": float("inf")}
+    sales = [spot | {"orderid": order, "salesamount": amount} for order, amount in amounts.items()]
+    feeds = rows_of(spark, "sales_events", sales), rows_of(spark, "device_readings", [spot])
+    assert_rows(extreme_numbers(*feeds), [("sales", "salesamount", 2, 5.0, 1e22, 1)])
+    lake.silver(FACT_TABLE).overwrite(fact_rows(*feeds))
+    gold.build_gold(lake, [gold.TIERS_TABLE])
+    assert "1 amounts of 1e22 or more" in caplog.text
+
+
+def test_schema_drift_tells_quoted_numbers_from_numbers(spark):
+    # A deliberately odd body, made up for this test.
+    body = rb'{"Quantity":1,"Quantity":"1","\u004frderID":7,"a\"b":{"Region":"\\"},"Product":null}'
+    message = {"partition_id": 0, "sequence_no": 0, "enqueued_at": datetime(2024, 6, 1)}
+    found = schema_drift(rows_of(spark, "sales_messages", [message | {"body": body}] * 2))
+    assert_rows(
+        found.drop("first_seen_at", "last_seen_at"),
+        [
+            ("Quantity", "string", "nulled", 1),
+            ("OrderID", "number", "made_text", 1),
+            ('a"b', "object", "undeclared", 1),
+            ("Product", "null", "ok", 1),
+        ],
+    )
