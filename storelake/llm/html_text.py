@@ -1,182 +1,28 @@
 """The main text of web pages, found by text-to-tag ratios (Weninger, Hsu and Han, 2010).
 
-1. The standard library's parser streams through a page. Block tags, not the line breaks of the
-   source, cut it into lines, so minified pages work like any other.
-2. Each line's ratio is its characters of prose per tag. Link text is no prose, and neither is text
-   in what the page itself marks as a menu, footer, advert or the like.
-3. A Gaussian kernel smooths the ratios, and two-means clustering sets the threshold between the
+1. Each line's ratio is its characters of prose per tag. Link text is no prose, and neither is the
+   text of furniture: what the page marks as a menu, advert or the like, and threads of comments.
+2. A Gaussian kernel smooths the ratios, and two-means clustering sets the threshold between the
    page's dense and sparse lines.
-4. The element that holds most of the dense text is the content region. Its edges are taken from the
+3. The element that holds most of the dense text is the content region. Its edges are taken from the
    markup, so that the headline and short paragraphs stay while distant dense text does not.
 """
 
-import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from storelake.llm.batches import offsets_of, text_of, with_mapped
+from storelake.llm.html_lines import Element, ParsedPage, parse_page
 
-# HTML's elements by their part in a page.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_UNREAD = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
-_PASSAGES = set(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p "
-    "pre summary ul".split()
-)
-_FURNITURE = set("aside dialog footer form header menu nav".split())
-_CONTAINERS = set(
-    "article body center details div fieldset html main section table tbody td tfoot th thead "
-    "tr".split()
-)
-_BLOCKS = _PASSAGES | _FURNITURE | _CONTAINERS | {"br", "hr"}
-
-# Roles, and words in class names and ids, with which pages mark what is not their article.
-_FURNITURE_ROLES = set(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
-)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to convert numbers of thousands of digits, and none of them is a character.
-_ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
-
-# Dense text right after the headline counts this many times, so that it outweighs a long thread.
-_HEADLINE_WEIGHT = 5
-
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An element, with the range of lines that it spans."""
-
-    tag: str
-    classes: str
-    parent: "_Element | None" = field(repr=False)
-    start: int
-    stop: int = 0
-    unread: bool = False
-    in_link: bool = False
-    furniture: bool = False
-    container: "_Element | None" = field(default=None, repr=False)
-    article: "_Element | None" = field(default=None, repr=False)
-
-
-@dataclass(slots=True)
-class _Line:
-    text: str
-    n_tags: int
-    link_chars: int
-    container: _Element
-
-
-class _LineReader(HTMLParser):
-    """Turns parser events into lines. Unclosed and stray tags do no harm."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        page = _Element("", "", None, 0)
-        page.container = page
-        self.lines: list[_Line] = []
-        self.blocks = [page]
-        self._open, self._n_open = page, Counter()
-        self._parts: list[str] = []
-        self._n_tags = self._link_chars = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._open.unread:
-            self._end_line()
-        if tag in _BLOCKS and tag != "br" and self._open.tag == "p":
-            self._close()
-        self._n_tags += 1
-        if tag in _VOID:
-            return
-
-        parent, values = self._open, {name: value or "" for name, value in attrs}
-        element = _Element(tag, values.get("class", ""), parent, len(self.lines))
-        element.container = element if tag in _CONTAINERS else parent.container
-        element.article = element if tag == "article" else parent.article
-        element.in_link = parent.in_link or (tag == "a" and "href" in values)
-        element.furniture = _is_furniture(tag, values, in_article=parent.article is not None)
-        element.unread = (
-            parent.unread
-            or tag in _UNREAD
-            or _is_hidden(values)
-            or (element.furniture and tag not in _BLOCKS and not self._n_open["code"])
-        )
-        if tag in _BLOCKS:
-            self.blocks.append(element)
-        self._open = element
-        self._n_open[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._n_tags += 1
-        if self._n_open[tag]:
-            while self._close() != tag:
-                pass
-        elif tag in ("p", "br"):
-            self._end_line()
-
-    def handle_data(self, data: str) -> None:
-        if not self._open.unread:
-            self._parts.append(data)
-            if self._open.in_link:
-                self._link_chars += len(" ".join(data.split()))
-
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on those it does not know."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        super().close()
-        while self._open.parent:
-            self._close()
-        self._end_line()
-        self._open.stop = len(self.lines)
-
-    def _close(self) -> str:
-        element = self._open
-        if element.tag in _BLOCKS and not element.unread:
-            n_lines = len(self.lines)
-            self._end_line()
-            if element.tag == "div" and element.start == n_lines < len(self.lines):
-                # A division with nothing but one line of text is a paragraph in all but name.
-                self.lines[-1].container = element.parent.container
-        element.stop = len(self.lines)
-        self._open = element.parent
-        self._n_open[element.tag] -= 1
-        return element.tag
-
-    def _end_line(self) -> None:
-        """Tags with no text between them are counted with the next line that has some."""
-        if text := " ".join("".join(self._parts).split()):
-            self.lines.append(_Line(text, self._n_tags, self._link_chars, self._open.container))
-            self._n_tags = 0
-        self._parts, self._link_chars = [], 0
-
-
-def _is_hidden(values: dict[str, str]) -> bool:
-    return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-
-
-def _is_furniture(tag: str, values: dict[str, str], in_article: bool) -> bool:
-    if tag in ("html", "body", "main"):
-        return False
-    names = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, names)) | (_FURNITURE & {tag})
-    if in_article:
-        marks.discard("header")
-    return bool(marks) or values.get("role") in _FURNITURE_ROLES
+# The dense text that follows the headline counts this many times, so that a short article
+# outweighs a long sidebar.
+_HEADLINE_WEIGHT = 8
+
+# A line of fewer characters is a label, a name or a date rather than running text.
+_SHORT_LINE = 60
 
 
 def smooth(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -198,17 +44,26 @@ def two_means_threshold(values: np.ndarray) -> float:
     return float(falling[explained.argmax()])
 
 
-class _Page:
+class _Selection:
     """The lines of a page, classed as furniture, dense or sparse."""
 
-    def __init__(self, lines: list[_Line], blocks: list[_Element], sigma: float):
-        self._lines, self._blocks = lines, blocks
-        self._prose = np.array([max(len(line.text) - line.link_chars, 0) for line in lines])
-        self._headlines = [b.start for b in blocks if b.tag == "h1" and b.start < b.stop]
-        self._readable = ~self._furniture_lines()
+    def __init__(self, page: ParsedPage, sigma: float):
+        self._lines, self._alike = page.lines, defaultdict(list)
+        for block in page.blocks:
+            self._alike[block.parent, block.tag, block.classes].append(block)
+        self._prose = np.array([max(len(line.text) - line.link_chars, 0) for line in page.lines])
+        self._prose_before = offsets_of(self._prose)
+
+        headings = [b.start for b in page.blocks if b.tag == "h1" and b.start < b.stop]
+        titled = [at for at in headings if self._is_title(at, page.title)]
+        mains = [block.start for block in page.blocks if block.tag == "main"]
+        self._titled, self._cores = titled[:1], [*(titled or headings)[-1:], *mains[:1]]
+        furniture = [block for block in page.blocks if block.furniture] + self._comments()
+        self._readable = ~self._within(b for b in furniture if not self._holds_article(b))
         self._prose *= self._readable
+        self._headlines = [at for at in titled or headings if self._readable[at]]
 
-        ratios = self._prose / np.maximum([line.n_tags for line in lines], 1)
+        ratios = self._prose / np.maximum([line.n_tags for line in page.lines], 1)
         # Paragraphs differ in length by orders of magnitude, so ratios are compared as logarithms.
         smoothed = smooth(np.log1p(ratios), sigma) * (self._prose > 0)
         self._dense = (smoothed >= two_means_threshold(smoothed)) & (self._prose > 0)
@@ -216,67 +71,88 @@ class _Page:
     def content(self) -> list[str]:
         if not self._dense.any():
             return []
-        region = self._widened(self._densest_container())
-        kept = [at for at in range(region.start, region.stop) if self._readable[at]]
-        kept = [at for at in kept if self._dense[at] or not self._in_link_list(at)]
-        return [self._lines[at].text for at in [*self._lead_in(region), *kept]]
-
-    def _furniture_lines(self) -> np.ndarray:
-        """A mark does not count on an element that wraps the page: its headline and most prose."""
-        prose_before = offsets_of(self._prose)
-        cores = self._headlines + [block.start for block in self._blocks if block.tag == "main"]
-        cores_before = offsets_of(np.bincount(np.array(cores, int), minlength=len(self._lines)))
+        region = np.flatnonzero(self._within(self._widened(self._densest())) & self._readable)
+        kept = [at for at in region.tolist() if not self._is_navigation(at)]
+        return [self._lines[at].text for at in [*self._lead_in(region[0], region[-1]), *kept]]
+
+    def _within(self, blocks: Iterable[Element]) -> np.ndarray:
         depth_change = np.zeros(len(self._lines) + 1, int)
-        for block in self._blocks:
-            if block.furniture:
-                has_core = cores_before[block.stop] > cores_before[block.start]
-                prose = prose_before[block.stop] - prose_before[block.start]
-                if not (has_core and 2 * prose > prose_before[-1] and block.tag != "header"):
-                    depth_change[block.start] += 1
-                    depth_change[block.stop] -= 1
+        for block in blocks:
+            depth_change[block.start] += 1
+            depth_change[block.stop] -= 1
         return np.cumsum(depth_change[:-1]) > 0
 
-    def _densest_container(self) -> _Element:
+    def _is_title(self, at: int, title: str) -> bool:
+        return 2 * len(self._lines[at].text) > len(title) and self._lines[at].text in title
+
+    def _holds_most_prose(self, block: Element) -> bool:
+        prose = self._prose_before[block.stop] - self._prose_before[block.start]
+        return 2 * prose > self._prose_before[-1]
+
+    def _holds_article(self, block: Element) -> bool:
+        """Whether a mark must be a mistake, as on a wrapper whose class says "with-sidebar"."""
+        if block.tag == "header" and block.parent.tag in ("", "body"):
+            return False
+        proofs = self._cores if self._holds_most_prose(block) else self._titled
+        return any(block.start <= at < block.stop for at in proofs)
+
+    def _comments(self) -> list[Element]:
+        """Runs of like elements that each hold some text under or above a name or a date."""
+
+        def is_byline(at: int) -> bool:
+            line = self._lines[at]
+            return len(line.text) < _SHORT_LINE and (line.link_chars > 0 or not line.is_passage)
+
+        def is_comment(block: Element) -> bool:
+            has_shape = block.tag in ("div", "article") and block.stop - block.start > 1
+            signed = has_shape and (is_byline(block.start) or is_byline(block.stop - 1))
+            is_main = any(block.start <= at < block.stop for at in self._cores)
+            return signed and not is_main and not self._holds_most_prose(block)
+
+        runs = [run for run in self._alike.values() if len(run) > 1 and all(map(is_comment, run))]
+        return [block for run in runs for block in run]
+
+    def _densest(self) -> Element:
         dense = np.flatnonzero(self._dense).tolist()
         weights = Counter()
         for at in dense:
             weights[self._lines[at].container] += self._prose[at]
-        headline = next((at for at in self._headlines if self._prose[at]), None)
-        if headline is not None:
-            lead = next((at for at in dense if at > headline), headline)
-            weights[self._lines[lead].container] *= _HEADLINE_WEIGHT
+        if self._headlines:
+            headline = self._headlines[0]
+            article = self._lines[headline].container.article
+            after = range(headline + 1, article.stop if article else len(self._lines))
+            lead = next((at for at in after if self._prose[at] >= _SHORT_LINE), headline)
+            container = self._lines[lead].container
+            weights[container] = _HEADLINE_WEIGHT * max(weights[container], self._prose[lead])
         return max(weights, key=weights.get)
 
-    def _widened(self, core: _Element) -> _Element:
-        """The article around the core, or else the parent of a run of sections like it."""
+    def _widened(self, core: Element) -> list[Element]:
+        """The article around the core, or else the core and its like, if it is one of its parts."""
         if core.article:
-            return core.article
-        siblings = [block for block in self._blocks if block.parent is core.parent]
-        alike = [one for one in siblings if (one.tag, one.classes) == (core.tag, core.classes)]
-        is_section = core.tag == "section" or bool(core.classes)
-        return core.parent if is_section and len(alike) > 1 else core
+            return [core.article]
+        has_headline = any(core.start <= at < core.stop for at in self._headlines)
+        if core.tag == "section" or (core.classes and not has_headline):
+            return self._alike[core.parent, core.tag, core.classes]
+        return [core]
 
-    def _in_link_list(self, at: int) -> bool:
-        """Whether a line is mostly links, and either holds many tags or has such a neighbour."""
+    def _is_navigation(self, at: int) -> bool:
+        """Whether a line is little but links, and not just one linked passage among others."""
 
-        def mostly_links(index: int) -> bool:
-            line = self._lines[index] if 0 <= index < len(self._lines) else None
-            return bool(line and self._readable[index]) and 2 * line.link_chars > len(line.text)
+        def is_linked(index: int) -> bool:
+            exists = 0 <= index < len(self._lines) and self._readable[index]
+            return exists and self._prose[index] < min(self._lines[index].link_chars, _SHORT_LINE)
 
-        crowded = self._lines[at].n_tags > 5
-        return mostly_links(at) and (crowded or mostly_links(at - 1) or mostly_links(at + 1))
+        alone = self._lines[at].is_passage and not is_linked(at - 1) and not is_linked(at + 1)
+        return is_linked(at) and not alone and at not in self._headlines
 
-    def _lead_in(self, region: _Element) -> list[int]:
+    def _lead_in(self, first: int, last: int) -> list[int]:
         """A headline that stands before the region, with the dense lines that follow it."""
-        before = [at for at in self._headlines if at < region.stop and self._prose[at]]
-        if not before or before[-1] >= region.start:
+        before = [at for at in self._headlines if at <= last and self._prose[at]]
+        if not before or before[-1] >= first:
             return []
         container = self._lines[before[-1]].container
-        following = range(before[-1] + 1, region.start)
-        return [
-            before[-1],
-            *[at for at in following if self._dense[at] and self._lines[at].container is container],
-        ]
+        between = [at for at in range(before[-1] + 1, first) if self._dense[at]]
+        return [before[-1], *[at for at in between if self._lines[at].container is container]]
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:
@@ -285,10 +161,8 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     ``sigma`` is the width of the smoothing in lines. A page that is null, empty or without prose
     gives empty text. A page that breaks off gives what it has.
     """
-    reader = _LineReader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html or ""))
-    reader.close()
-    return "\n".join(_Page(reader.lines, reader.blocks, sigma).content()) if reader.lines else ""
+    page = parse_page(html or "")
+    return "\n".join(_Selection(page, sigma).content()) if page.lines else ""
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", sigma: float = 1.0) -> DataFrame:

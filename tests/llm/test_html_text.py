@@ -12,6 +12,7 @@ from storelake.llm.html_text import extract_main_text, main_text, smooth, two_me
 from storelake.llm.reports import page_texts
 from storelake.sources.datasets import read_dataset
 from tests.llm.corpus import prose, with_clutter
+from tests.llm.pages import STYLES, PageMaker
 from tests.support import assert_rows, frame, sample_folder
 
 BLOCKS = ["A headline", prose(1, 70), "Short.", prose(2, 40), "Subheading", prose(3, 90), "End."]
@@ -58,6 +59,17 @@ def test_exactly_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_random_layouts_give_exactly_their_article(style):
+    pages = [PageMaker(seed, style).page() for seed in range(1000, 1200)]
+    assert sum(main_text(page).split("\n") == blocks for page, blocks in pages) >= 196
+
+
+def test_a_short_article_beats_a_long_unmarked_notice():
+    page = f"<ul>{LINKS}</ul><article><h1>Brief news</h1><p>{prose(2, 6)}</article>{NOTICE}"
+    assert main_text(page) == f"Brief news\n{prose(2, 6)}"
+
+
 def test_references_are_decoded_once_and_white_space_collapsed():
     page = "<p> Fish\n\t&amp;amp; <b>chi</b>ps&nbsp;&#233; <a href=x>&lt;now&gt;</a><!--x--> </p>"
     assert main_text(page) == "Fish &amp; chips é <now>"
