@@ -6,8 +6,14 @@ lies within ``d`` bits of a fingerprint lies within ``1 + d`` bits of its home.
 visits all anchors that near, and is compared with the fingerprints at home there.
 
 No anchor can be hot. Copies are merged first, and at most 64 distinct fingerprints share a home.
+
+Most visits are to empty anchors, and a Bloom filter calls these off before the shuffle. It fills up
+beyond some hundred million fingerprints. For such a corpus pass ``halfway``: both fingerprints of a
+pair then travel, to an anchor between them, which finds the same pairs with a twentieth of the
+visits and no filter.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -95,42 +101,48 @@ def _home(word: Column) -> Column:
     return F.when(syndrome == 0, word).otherwise(word.bitwiseXOR(flip))
 
 
-def close_pairs(fingerprints: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Each (``visitor``, ``resident``) of distinct fingerprints within ``max_distance`` bits, once.
-
-    Two kinds of visit cannot find a new pair and are called off before the shuffle: those to an
-    anchor above the visitor's own home, since such a pair also meets at the lower one, and those
-    to an anchor that a Bloom filter knows to be nobody's home.
-    """
+def close_pairs(fingerprints: DataFrame, max_distance: int = 2, halfway: bool = False) -> DataFrame:
+    """Each pair of the distinct ``fingerprint`` values within ``max_distance`` bits, once."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}")
-    anchors = Anchors(COVERING_RADIUS + max_distance)
-    fingerprint = F.col("fingerprint")
-    residents = fingerprints.select(_home(fingerprint), fingerprint).toDF("anchor", "resident")
+    visitor, resident = F.col("visitor"), F.col("resident")
+    is_close = F.bit_count(visitor.bitwiseXOR(resident)) <= max_distance
+
+    if halfway:
+        visits = _visits(fingerprints, COVERING_RADIUS + math.ceil(max_distance / 2))
+        met = visits.join(visits.select("anchor", visitor.alias("resident")), "anchor")
+        return met.where(is_close & (visitor > resident)).select(visitor, resident).distinct()
+
+    residents = fingerprints.select(F.col("fingerprint").alias("resident"))
+    residents = residents.withColumn("anchor", _home(resident))
     inhabited = KeyFilter.of(residents.select("anchor"))
+    met = _visits(fingerprints, COVERING_RADIUS + max_distance, inhabited).join(residents, "anchor")
+    is_first_meeting = ~F.col("at_home") | (visitor > resident)
+    return met.where(is_close & is_first_meeting).select(visitor, resident)
+
+
+def _visits(fingerprints: DataFrame, reach: int, inhabited: KeyFilter | None = None) -> DataFrame:
+    """Replicate each fingerprint, as ``visitor``, to every ``anchor`` within ``reach``.
+
+    Given the ``inhabited`` anchors, two kinds of visit cannot find a new pair and are left out:
+    those to nobody's home, and those to an anchor above the visitor's own home, since such a pair
+    also meets at the lower one.
+    """
+    anchors = Anchors(reach)
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for visitors, reached in anchors.around(batch["fingerprint"].to_numpy()):
-                rows, columns = np.nonzero(reached <= reached[:, :1])
-                kept = inhabited.passing(reached[rows, columns])
-                rows, columns = rows[kept], columns[kept]
+                rows, columns = np.nonzero((reached <= reached[:, :1]) | (inhabited is None))
+                if inhabited:
+                    kept = inhabited.passing(reached[rows, columns])
+                    rows, columns = rows[kept], columns[kept]
                 made = [reached[rows, columns], visitors[rows], columns == 0]
                 yield pa.record_batch(made, names=["anchor", "visitor", "at_home"])
 
     n_tasks = fingerprints.count() * anchors.per_word // _VISITS_PER_TASK + 1
-    visits = (
-        fingerprints.select("fingerprint")
-        .repartition(n_tasks, "fingerprint")
-        .mapInArrow(visit, "anchor long, visitor long, at_home boolean")
-    )
-    visitor, resident = F.col("visitor"), F.col("resident")
-    return (
-        visits.join(residents, "anchor")
-        .where(F.bit_count(visitor.bitwiseXOR(resident)) <= max_distance)
-        .where(~F.col("at_home") | (visitor > resident))
-        .select(visitor, resident)
-    )
+    dealt = fingerprints.select("fingerprint").repartition(n_tasks, "fingerprint")
+    return dealt.mapInArrow(visit, "anchor long, visitor long, at_home boolean")
 
 
 def near_duplicate_groups(
@@ -139,6 +151,7 @@ def near_duplicate_groups(
     text_col: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
+    halfway: bool = False,
 ) -> DataFrame:
     """Each row's id, ``fingerprint``, and as ``component_id`` the smallest id linked to it.
 
@@ -148,7 +161,7 @@ def near_duplicate_groups(
     """
     texts = docs.select(id_col, text_col).toDF("id", "text")
     prints = materialize(with_fingerprint(texts, "text", shingle_words).drop("text"))
-    grouped = prints.join(_first_of_groups(prints, max_distance), "fingerprint")
+    grouped = prints.join(_first_of_groups(prints, max_distance, halfway), "fingerprint")
     return grouped.select("id", "fingerprint", "first").toDF(id_col, "fingerprint", "component_id")
 
 
@@ -158,6 +171,7 @@ def drop_near_duplicates(
     text_col: str = "text",
     shingle_words: int = 3,
     max_distance: int = 2,
+    halfway: bool = False,
 ) -> DataFrame:
     """Keep one whole row of each group of ``near_duplicate_groups``: the one with the smallest id.
 
@@ -168,16 +182,16 @@ def drop_near_duplicates(
     keyed = docs.select(key.alias("id"), F.col(text_col).alias("text"))
     prints = with_fingerprint(keyed, "text", shingle_words).drop("text")
     key_col = unique_name("key")
-    survivors = _first_of_groups(prints, max_distance).select(F.col("first").alias(key_col))
+    survivors = _first_of_groups(prints, max_distance, halfway).select("first").toDF(key_col)
     unrepeated = docs.withColumn(key_col, key).dropDuplicates([key_col])
     return unrepeated.join(survivors.distinct(), key_col, "semi").drop(key_col)
 
 
-def _first_of_groups(prints: DataFrame, max_distance: int) -> DataFrame:
+def _first_of_groups(prints: DataFrame, max_distance: int, halfway: bool) -> DataFrame:
     """For each distinct ``fingerprint``, the smallest ``id`` in its group as ``first``."""
     with Scratch(prints.sparkSession) as scratch:
         distinct = scratch.save(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-        links = close_pairs(distinct, max_distance)
+        links = close_pairs(distinct, max_distance, halfway)
         roots = connected_components(links).toDF("fingerprint", "root")
         rooted = distinct.join(roots, "fingerprint", "left").withColumn(
             "root", F.coalesce("root", "fingerprint")

@@ -39,16 +39,17 @@ def test_every_word_has_one_home_and_reaches_the_homes_of_its_neighbours():
 
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
-def test_close_pairs_equal_brute_force(spark, max_distance):
+@pytest.mark.parametrize("halfway", [False, True])
+def test_close_pairs_equal_brute_force(spark, max_distance, halfway):
     rng, words = random.Random(max_distance), {0, 1, 2**63, 2**64 - 1}
     for centre in [*words, *[rng.getrandbits(64) for _ in range(12)]]:
         bits = [0, 63, *rng.sample(range(1, 63), 6)]
         for _ in range(40):
             words.add(centre ^ sum(1 << bit for bit in rng.sample(bits, rng.randint(0, 4))))
     signed = sorted(word - (word >> 63 << 64) for word in words)
-    found = close_pairs(frame(spark, "fingerprint long", zip(signed)), max_distance).collect()
+    found = close_pairs(frame(spark, "fingerprint long", zip(signed)), max_distance, halfway)
     expected = [pair for pair in combinations(signed, 2) if distance(*pair) <= max_distance]
-    assert sorted(tuple(sorted(pair)) for pair in found) == expected
+    assert sorted(tuple(sorted(pair)) for pair in found.collect()) == expected
 
 
 def test_groups_follow_chains_of_small_edits(spark, tmp_path):
