@@ -1,6 +1,5 @@
 """Quality filtering: fixed rules on word counts, then a calibrated, learned classifier."""
 
-from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple

@@ -7,7 +7,7 @@ from storelake.llm import pieces, reports
 from storelake.llm.vocabularies import PIECE_MODEL
 from storelake.runtime import materialize
 from storelake.sources.datasets import read_dataset
-from tests.llm.corpus import ODD_TEXTS, SCHEMAS, by_id, prose, sql_rows, write_folder
+from tests.llm.corpus import ODD_TEXTS, SCHEMAS, by_id, prose, sql_rows, with_clutter, write_folder
 from tests.support import assert_rows
 
 REPORTS = [
@@ -49,6 +49,27 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     assert by_id(left, "n_chars") == {n: len(text) for n, text in expected.items()}
 
 
+@pytest.mark.parametrize(
+    ("stage", "n_kept"),
+    [
+        (corpus_pipeline.filter_quality, 3),
+        (corpus_pipeline.deduplicate, 9),
+        (corpus_pipeline.decontaminate, 12),
+        (corpus_pipeline.redact, 13),
+        (corpus_pipeline.tokenize, 13),
+    ],
+)
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, stage, n_kept):
+    rows = [(at, text, None, None, None) for at, text in enumerate(ODD_TEXTS)]
+    rows += [(doc_id, prose(1), None, None, None) for doc_id in (50, 50, None)]
+    items = [(None, None), (1, "two words")]
+    folder = write_folder(tmp_path, documents=rows, labels=[(None, None)], benchmark=items)
+    docs = with_clutter(read_dataset(spark, folder, "documents"), "kept", "fingerprint", "quality")
+    kept = stage(spark, docs, folder)
+    assert kept.columns[: len(docs.columns)] == docs.columns
+    assert [row.kept for row in kept.collect()] == ["clutter"] * n_kept
+
+
 @pytest.mark.parametrize("job", [*REPORTS, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert job(spark, write_folder(tmp_path)).collect() == []
