@@ -5,6 +5,8 @@ but the last return the columns of ``documents``. An empty corpus stays empty, d
 text go in the first stage, and repeated rows in the second.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from storelake.llm.personal_data import redact_personal_data
 from storelake.llm.quality import drop_low_quality, fit_quality_model
 from storelake.llm.simhash import drop_near_duplicates
 from storelake.llm.vocabularies import PIECE_MODEL
-from storelake.runtime import Scratch
+from storelake.runtime import Scratch, build_session
 from storelake.sources.datasets import read_dataset
 
 
@@ -60,3 +62,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
