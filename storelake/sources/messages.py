@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from storelake.functions.columns import ColumnOrName
 from storelake.schemas import RECORD_COLUMNS, RECORD_FIELDS
@@ -37,5 +37,16 @@ def decode_messages(
     parsed = messages.select("*", F.inline(F.array(framed)))
 
     well_formed = F.col("_record").isNotNull() & F.col("_end").isNotNull()
-    values = [F.when(well_formed, F.col("_record")[name]).alias(name.lower()) for name in fields]
+    values = [F.when(well_formed, _field(name, body)).alias(name.lower()) for name in fields]
     return parsed.withColumn("well_formed", well_formed).select(*values, *keep)
+
+
+def _field(name: str, body: Column) -> Column:
+    """A decoded field. Spark respells a fraction that it makes text, so that is looked up again."""
+    value = F.col("_record")[name]
+    if RECORD_FIELDS[name] != StringType():
+        return value
+    as_sent = F.regexp_extract(body, rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    is_fraction = value.contains(".") & value.rlike(r"\A-?\d+\.")
+    is_respelled = is_fraction & (as_sent.try_cast("double") == value.try_cast("double"))
+    return F.when(is_respelled, as_sent).otherwise(value)

@@ -25,6 +25,8 @@ BODIES = {
     b'{"Quantity":2147483648,"OrderID":"C"}': ("C", None, None, True),
     b'{"Quantity":{"OrderID":"inner"},"SalesAmount":[1],"OrderID":"D"}': ("D", None, None, True),
     b'{"OrderID":{"a":[1]},"Quantity":true}': ('{"a":[1]}', None, None, True),
+    b'{"OrderID":1.50}': ("1.50", None, None, True),
+    b'{"OrderID": 1e3}': ("1e3", None, None, True),
     b'{"orderid":"A"}': (None, None, None, True),
     b'{"OrderID":"A"': NOTHING,
     b'{"OrderID":"A"}{"OrderID":"B"}': NOTHING,
