@@ -14,7 +14,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storelake.functions.parsing import read_time
 from storelake.functions.times import day_of
