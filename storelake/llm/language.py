@@ -18,7 +18,7 @@ from storelake.llm.ngrams import HashedNgrams
 from storelake.runtime import Scratch
 
 UNDETERMINED = "und"
-LANGUAGE_NGRAMS = HashedNgrams(max_words=1, max_chars=3, bits=16, lower_case=True)
+LANGUAGE_NGRAMS = HashedNgrams(max_words=1, max_chars=3, bits=16, words_only=True)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import regex
 
-from storelake.llm.phrase_index import words_of
+from storelake.llm.words import words_of
 
 CONTEXT_WORDS = 2
 _CONTEXT_CHARS = 80

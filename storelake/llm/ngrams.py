@@ -6,6 +6,7 @@ from typing import NamedTuple
 import numpy as np
 
 from storelake.llm.hashing import shingle_hashes
+from storelake.llm.words import words_of
 
 # 2**64 divided by the golden ratio: a product with it has well-mixed high bits.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -20,12 +21,15 @@ class Features(NamedTuple):
 
 @dataclass(frozen=True)
 class HashedNgrams:
-    """All n-grams of up to ``max_words`` words and ``max_chars`` characters, in 2**bits buckets."""
+    """All n-grams of up to ``max_words`` words and ``max_chars`` characters, in 2**bits buckets.
+
+    With ``words_only``, case and punctuation are ignored.
+    """
 
     max_words: int = 2
     max_chars: int = 3
     bits: int = 18
-    lower_case: bool = False
+    words_only: bool = False
 
     @property
     def n_buckets(self) -> int:
@@ -36,8 +40,8 @@ class HashedNgrams:
 
         The vector has length 1 however long the text is, or no entries if the text is empty.
         """
-        if self.lower_case:
-            text = text.lower()
+        if self.words_only:
+            text = b" ".join(words_of(text.lower())).decode()
         words = shingle_hashes(text.encode().split(), 1)
         characters = np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)
         hashed = self._buckets(words, self.max_words) + self._buckets(characters, self.max_chars)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from storelake.llm.batches import document_key, text_of, with_mapped
 from storelake.llm.hashing import KeyFilter, shingle_hashes
 from storelake.llm.mentions import CONTEXT_WORDS, SEED_KINDS, Span, mentions_in, seed_spans
-from storelake.llm.phrase_index import words_of
+from storelake.llm.words import words_of
 from storelake.operators.joins import join_on
 from storelake.runtime import Scratch, materialize, unique_name
 

@@ -5,11 +5,8 @@ documents' words are numbered straight through, and every term gets the list of
 building needs no shuffle, and the commonest word of the corpus is no larger a row than a segment
 allows. A search reads the lists of the query terms, and each segment intersects them on its own,
 starting from the rarest term of each phrase.
-
-Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
 
-import string
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,21 +31,14 @@ from storelake.llm.batches import (
     text_of,
     unpack_bytes,
 )
+from storelake.llm.words import FOLDING, words_of
 from storelake.runtime import Scratch, materialize
 
-_WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
-_FOLDING = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
-
 _POSITION = np.dtype("<u4")
 _POSITION_MASK = (1 << 32) - 1
 _CANDIDATES_PER_STEP = 1 << 20
 
 
-def words_of(text: str | None) -> list[bytes]:
-    """The words of a text, as the index has them."""
-    return (text or "").encode().translate(_FOLDING).split()
-
-
 @dataclass(frozen=True)
 class PositionalIndex:
     """One table holds both kinds of rows, so that a single pass over the corpus writes them."""
@@ -110,7 +100,7 @@ class PositionalIndex:
         text_col: str = "text",
         window: int | None = None,
         slop: int = 0,
-        block_bytes: int = 2 << 20,
+        block_bytes: int = 8 << 20,
     ) -> DataFrame:
         """Where the queries occur: a row of ``documents``, ``query_id``, ``start`` and ``end``.
 
@@ -168,7 +158,7 @@ class PositionalIndex:
 def _index_segment(segment: int, docs: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
     data, doc_offsets = unpack_bytes(docs["text"])
     # A space before each text and one at the very end keep all words apart.
-    spaced = np.frombuffer(_FOLDING, np.uint8)[np.insert(data, doc_offsets, ord(" "))]
+    spaced = np.frombuffer(FOLDING, np.uint8)[np.insert(data, doc_offsets, ord(" "))]
     in_word = spaced != ord(" ")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, ends = edges[0::2], edges[1::2]
