@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storelake.functions.columns import or_zero
 from storelake.lake import SALES_TABLE, Lake
 from storelake.operators.joins import join_on
+from storelake.plans.closed_loads import without_closed_loads
 from storelake.runtime import Scratch
 from storelake.schemas import MESSAGE_KEY, RECORD_COLUMNS
 from storelake.sources.datasets import read_dataset
@@ -28,7 +29,7 @@ def land_broker_days(lake: Lake, messages: DataFrame) -> Table:
     read, so the age of the bronze table plays no part. A day is recorded after its rows are stored,
     and these are recognised too, so a stopped call can be repeated.
     """
-    sales = dated_sales(messages, keep=MESSAGE_KEY)
+    sales = without_closed_loads(lake, SALES_TABLE, dated_sales(messages, keep=MESSAGE_KEY))
     bronze = create_load_table(lake.bronze(SALES_TABLE), sales.drop(*MESSAGE_KEY).schema)
     ledger = lake.bronze(LEDGER_TABLE).recover()
     ledger.create(_entries(sales, earlier=None).schema, ["load_date"])

@@ -29,6 +29,7 @@ DIMENSIONS = {
     "device_type": "devicetype",
 }
 
+_NULL_KEY = 0
 _NUMBERING_SLOTS = 4096
 
 
@@ -52,27 +53,31 @@ def load_star(lake: Lake, facts: DataFrame, load_name: str) -> Table:
         additions = [partial(_add_members, lake, name, rows, load_name) for name in DIMENSIONS]
         run_together(lake.spark, *additions)
         for dimension, column in DIMENSIONS.items():
-            keys = dimension_table(lake, dimension).read().drop("first_load")
-            # Erased customers leave several members without a value; new rows get the first.
-            keys = keys.groupBy(column).agg(F.min(f"{dimension}_key").alias(f"{dimension}_key"))
+            keys = _open_members(lake, dimension).drop("first_load")
             rows = join_on(rows, keys, [column], "left").drop(column)
         append_load(table, rows, Load(load_name))
     return table
 
 
+def _open_members(lake: Lake, dimension: str) -> DataFrame:
+    """The members that take new rows. One whose value was erased takes no more."""
+    is_open = F.col(DIMENSIONS[dimension]).isNotNull() | (F.col(f"{dimension}_key") == _NULL_KEY)
+    return dimension_table(lake, dimension).read().where(is_open)
+
+
 def _add_members(lake: Lake, dimension: str, rows: DataFrame, load_name: str) -> None:
     """Number the new values on from the highest key. No task sees more than a slot of them."""
     column, key = DIMENSIONS[dimension], f"{dimension}_key"
-    values = rows.select(column).distinct().withColumns({"first_load": F.lit(load_name)})
+    values = rows.select(column).distinct().withColumn("first_load", F.lit(load_name))
     table = dimension_table(lake, dimension).recover()
     stored = table.create(values.select(F.lit(0).cast("long").alias(key), "*").schema).read()
     last_key = stored.agg(or_zero(F.max(key))).first()[0]
 
-    new = join_on(values, stored.select(column), [column], "anti").withColumn("n", F.lit(1))
+    known = _open_members(lake, dimension).select(column)
+    new = join_on(values, known, [column], "anti").withColumn("n", F.lit(1))
     slot = F.pmod(F.xxhash64(column), F.lit(_NUMBERING_SLOTS))
     numbered = with_running_totals(new, [], column, slot, ["n"])
-    # The member for a missing value has key 0, ahead of any that erasure leaves without one.
-    new_key = F.when(F.col(column).isNull(), 0).otherwise(F.col("n_before") + last_key + 1)
+    new_key = F.when(F.col(column).isNull(), _NULL_KEY).otherwise(F.col("n_before") + last_key + 1)
     table.append(numbered.select(new_key.alias(key), column, "first_load"))
 
 
