@@ -37,6 +37,7 @@ _FURNITURE_WORDS = set(
     "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
     "widget".split()
 )
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert numbers of thousands of digits, and none of them is a character.
@@ -153,6 +154,10 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        # Browsers drop markup that is never closed. The base class would try it again from every
+        # later "<", in quadratic time.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._open.parent:
             self._close()

@@ -95,6 +95,7 @@ def test_odd_pages_get_a_row_each(spark):
         f"<nav>{LINKS}</nav>": "",
         "no markup 😀": "no markup 😀",
         "<div>" * 20_000 + "deep": "deep",
+        "<p>broken off" + '<a b="' * 50_000: "broken off",
         "<p>again</p>" * 20_000: "\n".join(["again"] * 20_000),
         f"<p>&#{'9' * 5000};</p>": "�",
     }
