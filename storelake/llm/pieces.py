@@ -29,6 +29,9 @@ from storelake.llm.vocabularies import read_vocabulary
 SPACE_MARKER = "▁"
 _FALLBACK_PENALTY = 10.0
 
+# For fewer stretches than this, a step costs less in plain Python than in NumPy.
+_WORTH_A_VECTOR = 16
+
 
 class UnigramModel:
     """A vocabulary of pieces with log scores, and the search for a text's best segmentation."""
@@ -122,7 +125,7 @@ class UnigramModel:
 
         best_rest, choice = np.zeros(size + 1), np.empty(size, np.int32)
         at = cuts[1:] - 1
-        while len(at):
+        while len(at) >= _WORTH_A_VECTOR:
             pieces = lattice[at]
             totals = self._scores[pieces] + best_rest[at[:, None] + self._lengths[pieces]]
             winners = np.arange(len(at)), totals.argmax(axis=1)
@@ -130,6 +133,8 @@ class UnigramModel:
             inside = ~is_cut[at]
             best_rest[at[inside]] = totals[winners][inside]
             at = at[inside] - 1
+        for first, last in zip(cuts[np.searchsorted(cuts, at, "right") - 1], at, strict=True):
+            self._finish_stretch(lattice[first : last + 1], best_rest[first:], choice[first:])
 
         on_path, at = np.zeros(size, bool), cuts[:-1]
         while len(at):
@@ -138,6 +143,17 @@ class UnigramModel:
             at = at[~is_cut[at]]
         return np.flatnonzero(on_path), choice[on_path]
 
+    def _finish_stretch(self, rows: np.ndarray, best_rest: np.ndarray, choice: np.ndarray) -> None:
+        """Take the same steps for one stretch that is much longer than the others."""
+        scores, lengths, best_rest = map(memoryview, (self._scores, self._lengths, best_rest))
+        for at in reversed(range(len(rows))):
+            pieces = rows[at].tolist()
+            totals = [scores[piece] + best_rest[at + lengths[piece]] for piece in pieces]
+            best = max(totals)
+            choice[at] = pieces[totals.index(best)]
+            if at:
+                best_rest[at] = best
+
 
 def load_model(path: str) -> UnigramModel:
     """Read a SentencePiece model file that has byte pieces."""

@@ -56,6 +56,7 @@ def test_no_segmentation_scores_higher(seed):
     texts = ["".join(rng.choices("aab ", k=rng.randint(0, 40))) for _ in range(60)]
     encoded = small.encode(pa.array(texts))
     assert small.decode(encoded) == texts
+    assert [small.encode(pa.array([text]))[0] for text in texts] == list(encoded)
     for text, ids in zip(texts, encoded.to_pylist(), strict=True):
         assert math.isclose(sum(by_number[piece] for piece in ids), best(text))
 
