@@ -77,7 +77,7 @@ _CANDIDATE = regex.compile(
         # an address spelled out to get past filters
         [\w.+-]++ \ ? [\[(]at[\])] \ ? [\w-]++ (?: (?: \. | \ ?[\[(]dot[\])]\ ? ) [\w-]++ )+
         # six or more digits in groups
-      | [+(]{0,2} [0-9] (?: [ ()./-]{0,2} [0-9] ){5,}+ (?![\w@])
+      | [+(]{0,2} [0-9] (?: [ ()./-]{0,2} [0-9] ){5,}+ \w*+
         # a word with a digit, an at sign or an underscore
       | (?= [\w.+/-]*? [0-9@_] ) (?= [0-9.+@/_-]*+ \p{L} ) [\w@] [\w.+@/-]{3,} \w
     )

@@ -12,6 +12,7 @@ Only mentions are shuffled, never texts, and values travel as digests.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,6 @@ class BootstrapRules:
     """How much an unknown value counts against it, where one of another kind counts 1."""
     min_selectivity: float = 0.1
     """The share of all places where its words stand that must be next to an identifier."""
-    max_rounds: int = 10
-    """How many steps a discovery may lie from the seeds. Long chains drift in meaning."""
 
 
 def find_personal_data(
@@ -177,14 +176,18 @@ def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
 
 
 def _bootstrap(edges: DataFrame, rules: BootstrapRules, scratch: Scratch) -> DataFrame:
-    """The ``kind``, ``confidence`` and ``round`` of each ``instance`` that patterns vouch for."""
+    """The ``kind``, ``confidence`` and ``round`` of each ``instance`` that patterns vouch for.
+
+    Rounds go on until one finds nothing. Confidence falls with every step away from the seeds, so
+    that comes soon.
+    """
     learned = edges.limit(0).select(
         "instance",
         F.col("seed_kind").alias("kind"),
         F.lit(0.0).alias("confidence"),
         F.lit(0).alias("round"),
     )
-    for number in range(1, rules.max_rounds + 1):
+    for number in count(1):
         labelled = edges.join(learned, "instance", "left").select(
             "pattern",
             "instance",

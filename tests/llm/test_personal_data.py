@@ -50,7 +50,7 @@ def test_seeds_equal_plain_regular_expressions(text):
 
 def test_very_long_words_take_linear_time():
     began = time.process_time()
-    for unit in ("a", "1", "1.", "a.", "1 ", "+1", "a@", "(", "é_", "1-(", "a%"):
+    for unit in ("a", "1", "1.", "a.", "1 ", "+1", "a@", "(", "é_", "1-(", "a%", "(1", "1.1 "):
         mentions_in(unit * 50_000 + "a @")
     assert time.process_time() - began < 10
 
