@@ -35,16 +35,19 @@ def with_class_chances(
     numbers: Sequence[str],
     categories: Sequence[str] = (),
     seed: int = 0,
+    max_classes: int = 1000,
 ) -> DataFrame:
     """Learn ``label`` from ``training``, and add to ``cases`` a map ``chances`` by label.
 
     ``numbers`` and ``categories`` name the feature columns. Every label is a class; the map is
-    empty if there is none.
+    empty if there is none. More than ``max_classes`` labels are an error; none is ever left out.
     """
     with Scratch(training.sparkSession) as scratch:
         counted = scratch.save(training.groupBy("label", *numbers, *categories).count())
         totals = counted.groupBy("label").agg(F.sum("count").alias("count")).dropna()
-        labels = dict(totals.orderBy(F.desc("count"), "label").collect())
+        labels = dict(totals.orderBy(F.desc("count"), "label").limit(max_classes + 1).collect())
+        if len(labels) > max_classes:
+            raise ValueError(f"over {max_classes} labels; is the label column free text?")
         classes = F.lit(list(labels)).cast(f"array<{dict(training.dtypes)['label']}>")
         if len(labels) < 2:
             certain = F.array_repeat(F.lit(1.0), len(labels))
