@@ -57,14 +57,13 @@ def sigmoid(log_odds: np.ndarray | float) -> np.ndarray | float:
 class LabelledSample:
     """At most ``rows_per_label`` texts of each label, drawn by a hash of their id.
 
-    ``labels`` has the columns ``id`` and ``label``, and ``texts`` has ``id`` and ``text``. Rows
-    with a null are ignored, and rows that share id and label count once. The draw is made on ids
+    ``labels`` has the columns ``id`` and ``label``, and ``texts`` has a ``text`` for each such
+    ``id``. Neither holds nulls. Rows that share id and label count once. The draw is made on ids
     alone, so only drawn texts are ever shuffled. Every fourth draw of a label is held out.
     """
 
     def __init__(self, labels: DataFrame, texts: DataFrame, rows_per_label: int, scratch: Scratch):
-        texts = texts.dropna()
-        labels = scratch.save(labels.dropna().join(texts, "id", "semi").distinct())
+        labels = scratch.save(labels.distinct())
         sizes = scratch.save(labels.groupBy("label").agg(F.count("*").alias("rows")))
         self.rows_by_label = dict(sizes.orderBy("label").limit(MAX_LABELS + 1).collect())
         if len(self.rows_by_label) > MAX_LABELS:

@@ -82,14 +82,13 @@ def fit_quality_model(
     """Learn from at most ``rows_per_label`` documents labelled 1 (good) and as many labelled 0.
 
     A quarter of them is held out to calibrate the probabilities. Other labels, and labels without a
-    text, are ignored. Unless both labels occur there is nothing to learn, and the result is None.
+    document, are ignored. Unless both labels occur there is nothing to learn: the result is None.
     """
+    texts = docs.select(id_col, F.coalesce(text_of(text_col), F.lit(""))).toDF("id", "text")
     answers = labels.select(id_col, F.col(label_col).try_cast("int")).toDF("id", "label")
-    texts = docs.select(id_col, text_of(text_col)).toDF("id", "text")
+    answers = answers.where(F.col("label").isin(_BAD, _GOOD)).join(texts, "id", "semi")
     with Scratch(docs.sparkSession) as scratch:
-        sample = LabelledSample(
-            answers.where(F.col("label").isin(_BAD, _GOOD)), texts, rows_per_label, scratch
-        )
+        sample = LabelledSample(answers, texts, rows_per_label, scratch)
         if len(sample.rows_by_label) < 2:
             return None
         classifier = sample.fit({_BAD: [0], _GOOD: [1]}, ngrams)

@@ -74,7 +74,7 @@ def test_quality_is_accurate_and_calibrated_on_unseen_labels(spark):
 
 def test_with_one_kind_of_label_the_rules_alone_decide(spark):
     docs = with_clutter(documents(spark, [prose(1), *ODD_TEXTS]), "kept", "n_words", "quality")
-    unusable = [(1, 0), (3, None), (None, 0), (4, 7)]
+    unusable = [(99, 0), (3, None), (None, 0), (4, 7)]
     labels = frame(spark, "doc_id long, quality int", [(0, 1), *unusable])
     assert fit_quality_model(docs, labels) is None
     assert_rows(drop_low_quality(docs, None), docs.where("doc_id = 0").collect())
