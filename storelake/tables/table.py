@@ -241,10 +241,11 @@ class Table:
     ) -> Self:
         """Put ``rows``, which may come from this table itself, in place of ``partitions``.
 
-        They are staged in their final layout, and published file by file with no second shuffle.
+        They are staged in their final layout, and published with no second shuffle. Files that the
+        caller has ``arranged`` are published one for one.
         """
         staged = self._staged._write_anew(rows, self.details().partition_columns, arranged)
-        self._mark_staged_ready(partitions - staged.partitions())
+        self._mark_staged_ready(partitions - staged.partitions(), arranged)
         self._publish_staged()
         return self
 
@@ -296,7 +297,7 @@ class Table:
         if any(name in layout and kind == "timestamp_ntz" for name, kind in rows.dtypes):
             # A Hive metastore refuses to rename a table with such a partition column.
             self._staged._write_anew(rows, layout, arranged=True)
-            self._mark_staged_ready(vacated=())
+            self._mark_staged_ready(vacated=(), arranged=True)
             self.create(rows.schema, layout)._publish_staged()
             successor.drop()
             return
@@ -305,14 +306,16 @@ class Table:
             # Spark's built-in catalog mislays partitions with escaped names when it moves a table.
             self.spark.sql(f"REPAIR TABLE {self} SYNC PARTITIONS")
 
-    def _mark_staged_ready(self, vacated: Iterable[Partition]) -> None:
-        self._staged.set_property(_READY, json.dumps(list(vacated)))
+    def _mark_staged_ready(self, vacated: Iterable[Partition], arranged: bool) -> None:
+        plan = {"vacated": list(vacated), "arranged": arranged}
+        self._staged.set_property(_READY, json.dumps(plan))
 
     def _publish_staged(self) -> None:
-        vacated = self._staged.details().properties.get(_READY)
-        if vacated is not None and self.exists():
-            copier = replace(self, spark=session_with(self.spark, _TASK_PER_FILE))
+        plan = json.loads(self._staged.details().properties.get(_READY, "null"))
+        if plan and self.exists():
+            session = session_with(self.spark, _TASK_PER_FILE) if plan["arranged"] else self.spark
+            copier = replace(self, spark=session)
             copier.overwrite_partitions(copier._staged.read(), arranged=True)
-            self.drop_partitions(json.loads(vacated))
+            self.drop_partitions(plan["vacated"])
             self.spark.catalog.refreshTable(str(self))
         self._staged.drop()
