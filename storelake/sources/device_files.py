@@ -49,15 +49,22 @@ class DeviceFiles:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records of all files, after a ``file_name`` column."""
-        self._refuse_hidden_files(spark)
+        self.refuse_hidden_files(spark)
         return self._records(spark.read.options(**self._reader_options()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The same for each file as it arrives."""
-        self._refuse_hidden_files(spark)
+        self.refuse_hidden_files(spark)
         options = file_stream_options(self._reader_options())
         return self._records(spark.readStream.options(**options))
 
+    def refuse_hidden_files(self, spark: SparkSession) -> None:
+        """Raise ``HiddenFileError`` for a hidden CSV file, up to three folders deep."""
+        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{{,*/,*/*/,*/*/*/}}[._]*.csv")
+        hidden = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+        if hidden:
+            raise HiddenFileError(f"rename {hidden[0].getPath()}, or it will never be loaded")
+
     def _records(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         # Spark reports the name as part of a URI, in which a plus sign stands for itself.
         name = F.col("_metadata.file_name")
@@ -70,12 +77,6 @@ class DeviceFiles:
         complete = records.union(skipped.select(name, F.inline(F.array(fields))))
         return complete.select("file_name", *self._whole_record())
 
-    def _refuse_hidden_files(self, spark: SparkSession) -> None:
-        pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{{,*/,*/*/,*/*/*/}}[._]*.csv")
-        hidden = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-        if hidden:
-            raise HiddenFileError(f"rename {hidden[0].getPath()}, or it will never be loaded")
-
     def _schema(self) -> StructType:
         return StructType([StructField(name.lower(), StringType()) for name in self.columns])
 

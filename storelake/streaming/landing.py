@@ -25,19 +25,21 @@ def land_sales_messages(
     lake: Lake, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append every message, decoded, to the bronze sales table. A broken one is a row of nulls."""
-    return _land(lake, SALES_TABLE, dated_sales(messages), interval)
+    table, admit = lake.bronze(SALES_TABLE), partial(without_closed_loads, lake, SALES_TABLE)
+    return append_stream(dated_sales(messages), table, lake.checkpoint(table), interval, admit)
 
 
 def land_device_files(
     lake: Lake, files: DeviceFiles, interval: str | None = None
 ) -> StreamingQuery:
     """Append each new CSV file to the bronze device table, in place of reloading them all."""
-    return _land(lake, DEVICE_TABLE, files.stream(lake.spark), interval)
 
+    def admit(batch: DataFrame) -> DataFrame:
+        files.refuse_hidden_files(lake.spark)
+        return without_closed_loads(lake, DEVICE_TABLE, batch)
 
-def _land(lake: Lake, feed: str, rows: DataFrame, interval: str | None) -> StreamingQuery:
-    table, admit = lake.bronze(feed), partial(without_closed_loads, lake, feed)
-    return append_stream(rows, table, lake.checkpoint(table), interval, admit)
+    table = lake.bronze(DEVICE_TABLE)
+    return append_stream(files.stream(lake.spark), table, lake.checkpoint(table), interval, admit)
 
 
 def bronze_sales_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
