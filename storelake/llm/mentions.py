@@ -76,8 +76,10 @@ _CANDIDATE = regex.compile(
     (?:
         # an address spelled out to get past filters
         [\w.+-]++ \ ? [\[(]at[\])] \ ? [\w-]++ (?: (?: \. | \ ?[\[(]dot[\])]\ ? ) [\w-]++ )+
+        # nine or more digits in a row, which need no neighbour to be an identifier
+      | \+? [0-9]{9} \w*+
         # six or more digits in groups
-      | [+(]{0,2} [0-9] (?: [ ()./-]{0,2} [0-9] ){5,}+ \w*+
+      | [+(]{0,2} [0-9] (?: (?! \ [0-9]{9} ) [ ()./-]{0,2} [0-9] ){5,}+ \w*+
         # a word with a digit, an at sign or an underscore
       | (?= [\w.+/-]*? [0-9@_] ) (?= [0-9.+@/_-]*+ \p{L} ) [\w@] [\w.+@/-]{3,} \w
     )
@@ -91,12 +93,6 @@ _SHAPES = str.maketrans(
 )
 
 
-def _checked_matches(text: str) -> Iterator[tuple[Span, bool]]:
-    for rule in _SEED_RULES:
-        for match in rule.form.finditer(text):
-            yield Span(rule.kind, *match.span()), rule.is_valid(match[0])
-
-
 def _may_hold_identifier(text: str) -> bool:
     data = text.encode()
     return len(data.translate(None, _TELLTALE)) < len(data)
@@ -106,40 +102,45 @@ def seed_spans(text: str) -> list[Span]:
     """The identifiers that form and checksum prove, by start and then in the order of the rules."""
     if not _may_hold_identifier(text):
         return []
-    seeds = [span for span, is_valid in _checked_matches(text) if is_valid]
+    seeds = [
+        Span(rule.kind, *match.span())
+        for rule in _SEED_RULES
+        for match in rule.form.finditer(text)
+        if rule.is_valid(match[0])
+    ]
     return sorted(seeds, key=lambda span: span.start)
 
 
 def mentions_in(text: str) -> list[tuple]:
     """Each seed and candidate as (kind, start, end, digest of its value, patterns).
 
-    A candidate is anything else that could be an identifier and that overlaps no seed. One that a
-    seed rule has looked at and refused, such as a number with a wrong checksum, has no shape
-    pattern: only its context can speak for it.
+    A candidate is anything between the seeds that could be an identifier. That includes numbers
+    which the seed rules miss because they run into each other. One that has a seed's form and fails
+    its check gets no shape pattern: only its context can speak for it.
     """
     if not _may_hold_identifier(text):
         return []
-    checked = list(_checked_matches(text))
-    spans = [span for span, is_valid in checked if is_valid]
-    refused = {Span(None, span.start, span.end) for span, is_valid in checked if not is_valid}
-    in_seed = bytearray(len(text))
-    for _, start, end in spans:
-        in_seed[start:end] = b"\1" * (end - start)
-    for match in _CANDIDATE.finditer(text):
-        if not any(in_seed[match.start() : match.end()]):
-            spans.append(Span(None, *match.span()))
+    spans, done = seed_spans(text), 0
+    for _, start, end in [*spans, (None, len(text), len(text))]:
+        spans += [Span(None, *match.span()) for match in _CANDIDATE.finditer(text, done, start)]
+        done = max(done, end)
 
     mentions = []
     for span in spans:
         value = text[span.start : span.end]
         patterns = list(_contexts(text, span))
-        if span not in refused:
+        if span.kind or not _is_refused(value):
             patterns.append(Pattern("shape", value.translate(_SHAPES)))
         digest = hashlib.blake2b(value.lower().encode(), digest_size=16).digest()
         mentions.append((*span, digest, patterns))
     return mentions
 
 
+def _is_refused(value: str) -> bool:
+    verdicts = [rule.is_valid(value) for rule in _SEED_RULES if rule.form.fullmatch(value)]
+    return bool(verdicts) and not any(verdicts)
+
+
 def _contexts(text: str, span: Span) -> Iterator[Pattern]:
     """The one and the two nearest words on either side, within the line."""
     before = text[max(span.start - _CONTEXT_CHARS, 0) : span.start].rpartition("\n")[2]

@@ -82,6 +82,15 @@ def test_common_words_copies_and_failed_checksums_vouch_for_nothing(spark):
     assert {span.round for spans in found.values() for span in spans} == {0}
 
 
+def test_numbers_that_run_into_each_other_are_found_by_their_shapes(spark):
+    cards = [number for n in range(60) if passes_luhn(number := f"4000000000000{n:03}")]
+    phones = [f"+1 (555) 010-010{n}" for n in range(6)]
+    joined = ["+1 (555) 010-0199 4111111111111111", "4111111111111111 10.0.0.1"]
+    assert [span.kind for text in joined for span in seed_spans(text)] == ["ip"]
+    redacted = by_id(redact_personal_data(documents(spark, [*joined, *cards, *phones])), "text")
+    assert (redacted[0], redacted[1]) == ("<PHONE> <CARD>", "<CARD> <IP>")
+
+
 def test_redaction_masks_all_spans_and_nothing_else(spark):
     changed = {
         "😀 from 10.0.0.1 by +1 (555) 010-0199.": "😀 from <IP> by <PHONE>.",
