@@ -32,10 +32,10 @@ _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs byline comment comments "
+    "consent cookie cookies footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
+    "subscribe widget".split()
 )
 _MARKUP_START = re.compile("<[A-Za-z/!?]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -48,7 +48,7 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{1000,};?")
 class Element:
     """An element, with the range of lines that it spans.
 
-    ``furniture`` says that the page itself marks it as a menu, footer, advert or the like.
+    ``marks`` are the words by which the page itself calls it a menu, footer, advert or the like.
     ``container`` is the nearest element that groups blocks, and may be this one.
     """
 
@@ -60,10 +60,13 @@ class Element:
     unread: bool = False
     in_link: bool = False
     in_passage: bool = False
-    furniture: bool = False
+    marks: set[str] = field(default_factory=set)
     container: "Element | None" = field(default=None, repr=False)
     article: "Element | None" = field(default=None, repr=False)
 
+    def spans_any(self, line_numbers: list[int]) -> bool:
+        return any(self.start <= number < self.stop for number in line_numbers)
+
 
 @dataclass(slots=True)
 class Line:
@@ -121,12 +124,12 @@ class _LineReader(HTMLParser):
         element.article = element if tag == "article" else parent.article
         element.in_link = parent.in_link or (tag == "a" and "href" in values)
         element.in_passage = tag in _PASSAGES or (parent.in_passage and tag not in _BLOCKS)
-        element.furniture = _is_furniture(tag, values, in_article=parent.article is not None)
+        element.marks = _furniture_marks(tag, values)
         element.unread = (
             parent.unread
             or tag in _UNREAD
             or _is_hidden(values)
-            or (element.furniture and tag not in _BLOCKS and not self._n_open["code"])
+            or (bool(element.marks) and tag not in _BLOCKS and not self._n_open["code"])
         )
         if tag in _BLOCKS:
             self.blocks.append(element)
@@ -189,11 +192,9 @@ def _is_hidden(values: dict[str, str]) -> bool:
     return "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
 
 
-def _is_furniture(tag: str, values: dict[str, str], in_article: bool) -> bool:
+def _furniture_marks(tag: str, values: dict[str, str]) -> set[str]:
     if tag in ("html", "body", "main"):
-        return False
+        return set()
     names = _NAME_WORD.findall(f"{values.get('class', '')} {values.get('id', '')}")
-    marks = _FURNITURE_WORDS.intersection(map(str.lower, names)) | (_FURNITURE & {tag})
-    if in_article:
-        marks.discard("header")
-    return bool(marks) or values.get("role") in _FURNITURE_ROLES
+    by_name = _FURNITURE_WORDS.intersection(map(str.lower, names))
+    return by_name | (_FURNITURE & {tag}) | (_FURNITURE_ROLES & {values.get("role")})

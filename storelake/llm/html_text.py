@@ -55,13 +55,12 @@ class _Selection:
         self._prose_before = offsets_of(self._prose)
 
         headings = [b.start for b in page.blocks if b.tag == "h1" and b.start < b.stop]
-        titled = [at for at in headings if self._is_title(at, page.title)]
         mains = [block.start for block in page.blocks if block.tag == "main"]
-        self._titled, self._cores = titled[:1], [*(titled or headings)[-1:], *mains[:1]]
-        furniture = [block for block in page.blocks if block.furniture] + self._comments()
-        self._readable = ~self._within(b for b in furniture if not self._holds_article(b))
+        self._titled = [at for at in headings if self._is_title(at, page.title)][-1:]
+        self._cores = [*(self._titled or headings)[-1:], *mains[:1]]
+        self._readable = ~self._furniture(page.blocks, headings)
         self._prose *= self._readable
-        self._headlines = [at for at in titled or headings if self._readable[at]]
+        self._headlines = [at for at in [*self._titled, *headings] if self._readable[at]]
 
         ratios = self._prose / np.maximum([line.n_tags for line in page.lines], 1)
         # Paragraphs differ in length by orders of magnitude, so ratios are compared as logarithms.
@@ -83,18 +82,30 @@ class _Selection:
         return np.cumsum(depth_change[:-1]) > 0
 
     def _is_title(self, at: int, title: str) -> bool:
-        return 2 * len(self._lines[at].text) > len(title) and self._lines[at].text in title
+        return 3 * len(self._lines[at].text) > len(title) and title.startswith(self._lines[at].text)
 
     def _holds_most_prose(self, block: Element) -> bool:
         prose = self._prose_before[block.stop] - self._prose_before[block.start]
         return 2 * prose > self._prose_before[-1]
 
-    def _holds_article(self, block: Element) -> bool:
-        """Whether a mark must be a mistake, as on a wrapper whose class says "with-sidebar"."""
-        if block.tag == "header" and block.parent.tag in ("", "body"):
-            return False
-        proofs = self._cores if self._holds_most_prose(block) else self._titled
-        return any(block.start <= at < block.stop for at in proofs)
+    def _furniture(self, blocks: list[Element], headings: list[int]) -> np.ndarray:
+        """The lines of marked elements and of comments, but for the article's own headline."""
+
+        def wraps_article(block: Element) -> bool:
+            """Then the mark is a mistake, as on a wrapper whose class says "with-sidebar"."""
+            if self._holds_most_prose(block) and block.tag != "header":
+                return block.spans_any(self._cores)
+            return block.spans_any(self._titled) and block.marks != {"header"}
+
+        def heads_article(block: Element) -> bool:
+            is_inner = block.parent.tag not in ("", "body") and block.spans_any(self._titled)
+            return block.marks == {"header"} and (block.article is not None or is_inner)
+
+        marked = [block for block in blocks if block.marks and not wraps_article(block)]
+        apart = self._within([b for b in marked if not heads_article(b)] + self._comments())
+        in_headers = self._within(filter(heads_article, marked))
+        in_headers[headings] = False
+        return apart | in_headers
 
     def _comments(self) -> list[Element]:
         """Runs of like elements that each hold some text under or above a name or a date."""
@@ -106,8 +117,7 @@ class _Selection:
         def is_comment(block: Element) -> bool:
             has_shape = block.tag in ("div", "article") and block.stop - block.start > 1
             signed = has_shape and (is_byline(block.start) or is_byline(block.stop - 1))
-            is_main = any(block.start <= at < block.stop for at in self._cores)
-            return signed and not is_main and not self._holds_most_prose(block)
+            return signed and not (block.spans_any(self._cores) or self._holds_most_prose(block))
 
         runs = [run for run in self._alike.values() if len(run) > 1 and all(map(is_comment, run))]
         return [block for run in runs for block in run]
@@ -130,8 +140,7 @@ class _Selection:
         """The article around the core, or else the core and its like, if it is one of its parts."""
         if core.article:
             return [core.article]
-        has_headline = any(core.start <= at < core.stop for at in self._headlines)
-        if core.tag == "section" or (core.classes and not has_headline):
+        if core.tag == "section" or (core.classes and not core.spans_any(self._headlines)):
             return self._alike[core.parent, core.tag, core.classes]
         return [core]
 
@@ -147,12 +156,12 @@ class _Selection:
 
     def _lead_in(self, first: int, last: int) -> list[int]:
         """A headline that stands before the region, with the dense lines that follow it."""
-        before = [at for at in self._headlines if at <= last and self._prose[at]]
-        if not before or before[-1] >= first:
+        nearest = max((at for at in self._headlines if at <= last), default=first)
+        if nearest >= first or not self._prose[nearest]:
             return []
-        container = self._lines[before[-1]].container
-        between = [at for at in range(before[-1] + 1, first) if self._dense[at]]
-        return [before[-1], *[at for at in between if self._lines[at].container is container]]
+        container = self._lines[nearest].container
+        between = [at for at in range(nearest + 1, first) if self._dense[at]]
+        return [nearest, *[at for at in between if self._lines[at].container is container]]
 
 
 def main_text(html: str | None, sigma: float = 1.0) -> str:

@@ -31,7 +31,8 @@ SCRAPS = (
 LAYOUTS = {
     "semantic": f"""<head><title>T</title><script>let a = "</p>";</script>
         <style>p{{}}</style></head>
-        <header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header>{HEADLINE}</header>
+        <header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
+        <header>{HEADLINE}<p>By the editors</p></header>
         <aside>{NOTICE}</aside>{BODY}<form>{NOTICE}</form><footer>{NOTICE}</footer></article>
         <section id="comments"><article>{THREAD}</article></section></main>""",
     "named": f"""<div class="cookieBanner">{NOTICE}</div><div class="page has-sidebar">
