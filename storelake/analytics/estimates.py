@@ -96,6 +96,7 @@ def frequent_values(rows: DataFrame, column: str, share: float = 0.002) -> DataF
     lanes = lanes.agg(sketch.alias("sketch"), F.count("*").alias("rows"))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
     top = F.call_function("approx_top_k_estimate", merged, F.lit(reported))
+    # Grouping by a constant gives no row for no input, where there is no sketch to estimate from.
     summary = lanes.groupBy(F.lit(True)).agg(top.alias("top"), F.sum("rows").alias("total_rows"))
     candidates = summary.select(F.inline("top").alias(column, "approx_rows"), "total_rows")
     return candidates.where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

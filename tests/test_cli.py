@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -133,9 +134,25 @@ def test_tables_can_be_compacted_and_inspected(deployment, capsys):
     assert "null_count" in capsys.readouterr().out
 
 
+def test_upkeep_commands_hand_their_arguments_to_the_jobs(deployment, awkward_dir):
+    def arguments(job, command):
+        with mock.patch(f"storelake.plans.{job}") as called:
+            deployment.run(command)
+        return called.call_args.args[1:]
+
+    command = "withdraw --days 2024-06-07 --files a.csv"
+    assert arguments("withdrawal.withdraw_loads", command) == ([date(2024, 6, 7)], ["a.csv"])
+    assert arguments("retention.expire_loads", "expire") == ()
+    (messages,) = arguments("ledger.land_broker_days", "land-days 2000-01-01")
+    assert messages.isEmpty()
+    (requests,) = arguments("erasure.erase_customers", f"erase {awkward_dir}/erasure_*")
+    assert "customerid" in requests.columns
+
+
 def test_the_example_settings_load():
     settings = load_settings(Path(__file__).parents[1] / "examples" / "lake.toml")
     assert isinstance(settings.sources.warehouse, WarehouseTable)
+    assert settings.lake.keep_loads_from == date(2024, 7, 1)
 
 
 @pytest.mark.parametrize("text", ["", "[lake]\nroot = 'x'\nrot = 'y'", "[lakes]\nroot = 'x'", "["])

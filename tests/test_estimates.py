@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelake.analytics import estimates
-from tests.support import assert_rows, duckdb_over, frame, rows_of
+from tests.support import assert_rows, duckdb_over, frame, plan_of, rows_of
 
 EXACT_DISTINCT_IDS = """
     SELECT period.grain, period.start, region, count(DISTINCT orderid), count(DISTINCT customerid)
@@ -88,3 +88,11 @@ def test_overlaps_of_large_small_and_empty_sources(spark):
         assert [row.left_orders, row.right_orders, row.either_orders] == pytest.approx(sizes, 0.03)
         assert abs(row.shared_orders - len(left & right)) <= 0.03 * len(left | right) + 2
         assert 0 <= row.shared_orders <= min(row.left_orders, row.right_orders)
+
+
+def test_sketches_are_merged_by_lane_before_they_meet_in_one_task(spark):
+    rows = spark.range(0, 10, 1, 2).selectExpr("string(id) AS orderid")
+    overlap = estimates.order_overlap({"left": rows, "right": rows})
+    for estimate in (overlap, estimates.frequent_values(rows, "orderid")):
+        assert "hashpartitioning(_lane" in plan_of(estimate)
+    assert estimates.frequent_values(rows.where("rand() > 2"), "orderid").collect() == []

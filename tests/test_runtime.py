@@ -19,6 +19,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own_files(spark)
     assert kept.count() == 3
 
 
+def test_a_chain_of_steps_keeps_only_its_latest(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before, rows = set(shared.glob("*/step_*")), spark.range(5)
+    with Scratch(spark) as scratch:
+        for _ in range(3):
+            rows = scratch.advance(rows.selectExpr("id + 1 AS id"))
+        assert len(set(shared.glob("*/step_*")) - before) == 1
+        assert sorted(row.id for row in rows.collect()) == [3, 4, 5, 6, 7]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

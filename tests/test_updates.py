@@ -1,5 +1,6 @@
 """Incremental merges, upserts and backfills: in pieces, repeated, and stopped partway."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -17,7 +18,14 @@ from storelake.schemas import RECORD_COLUMNS
 from storelake.sources.datasets import read_dataset
 from storelake.tables.loads import Load
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, files_of, rows_of, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    files_of,
+    rows_of,
+    stopped_at,
+    written_plans,
+)
 
 
 def record(order, day, customer="M"):
@@ -133,8 +141,10 @@ def test_an_older_message_never_overwrites_a_newer_one(spark, lake, sql, awkward
     newer = rows_of(spark, "sales_messages", messages[150:])
     with stopped_at("overwrite_partitions", table):
         orders.upsert_messages(lake, newer)
-    for batch in (newer, older):
-        orders.upsert_messages(lake, batch)
+    with written_plans() as plans:
+        for batch in (newer, older):
+            orders.upsert_messages(lake, batch)
+    assert any(re.search(r"BroadcastHashJoin \[orderid.*LeftSemi", plan) for plan in plans)
     current = table.read().select(*RECORD_COLUMNS, "enqueued_at", "origin")
     assert_matches_sql(current, sql["current_orders_upsert"], awkward_dir)
 
