@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from storelake.runtime import unique_name
 
-_SLICE_SIZE = 2 << 20
+SLICE_SIZE = 2 << 20
 
 
 def text_of(column: str) -> Column:
@@ -75,7 +75,7 @@ def with_sliced(
 
     def computed(*columns: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct(arrow_fields))]
-        for run in bounded_runs(lengths_of(columns[0]), _SLICE_SIZE):
+        for run in bounded_runs(lengths_of(columns[0]), SLICE_SIZE):
             made = zip(compute(*[column[run] for column in columns]), arrow_fields, strict=True)
             arrays = [pa.array(values, field.type) for values, field in made]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))

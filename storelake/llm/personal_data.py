@@ -19,10 +19,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelake.llm.batches import document_key, text_of, with_mapped
+from storelake.llm.batches import (
+    SLICE_SIZE,
+    bounded_runs,
+    document_key,
+    lengths_of,
+    text_of,
+    with_mapped,
+)
 from storelake.llm.hashing import KeyFilter, shingle_hashes
 from storelake.llm.mentions import CONTEXT_WORDS, SEED_KINDS, Span, mentions_in, seed_spans
-from storelake.llm.words import words_of
+from storelake.llm.words import split_words
 from storelake.operators.joins import join_on
 from storelake.runtime import Scratch, materialize, unique_name
 
@@ -146,7 +153,7 @@ def _graph(
             F.sum("n_mentions").alias("n_mentions"),
         )
         .where(F.col("n_values") > F.greatest("n_seeds", F.lit(rules.min_support)))
-        .withColumn("phrase", F.xxhash64("pattern.words"))
+        .withColumn("phrase", _phrase_hash(F.col("pattern.words")))
     )
     is_shape = F.col("pattern.side") == "shape"
     places = _count_phrases(texts, shortlist.where(~is_shape).select("phrase"))
@@ -156,20 +163,37 @@ def _graph(
     return edges.join(selective, "pattern", "semi").drop("n_mentions")
 
 
+def _phrase_hash(words: Column) -> Column:
+    """A hash of words joined by spaces, which ``_phrase_hashes`` can build up word by word."""
+    return F.aggregate(
+        F.split(words, " "),
+        F.lit(0).cast("long"),
+        lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(F.xxhash64(word)),
+    )
+
+
+def _phrase_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of all phrases of some texts that are as short as a context, length by length."""
+    words, offsets = split_words(texts)
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    of_word = shingle_hashes(distinct, 1)[words.indices.to_numpy()]
+    words_left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(words))
+    hashes = np.zeros(len(words) + 1, np.uint64)
+    for skip in range(CONTEXT_WORDS):
+        hashes = (hashes[:-1] << 1) ^ of_word[skip:]
+        yield hashes[words_left[: len(hashes)] > skip].view(np.int64)
+
+
 def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     """In how many places of the corpus each hashed ``phrase`` stands, among some other phrases."""
     wanted = KeyFilter.of(phrases)
 
     def count_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.empty(0, np.uint64)]
-            for text in batch.column(0):
-                words = words_of(text.as_py())
-                widths = range(1, CONTEXT_WORDS + 1)
-                hashes = np.concatenate([shingle_hashes(words, width) for width in widths])
-                found.append(hashes[wanted.passing(hashes)])
-            counted = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
-            yield pa.record_batch(list(counted), names=["phrase", "n_places"])
+        for (column,) in (batch.columns for batch in batches):
+            for run in bounded_runs(lengths_of(column), SLICE_SIZE):
+                hashes = np.concatenate(list(_phrase_hashes(column[run])))
+                counted = np.unique(hashes[wanted.passing(hashes)], return_counts=True)
+                yield pa.record_batch(list(counted), names=["phrase", "n_places"])
 
     counts = texts.mapInArrow(count_batch, "phrase long, n_places long")
     return counts.groupBy("phrase").agg(F.sum("n_places").alias("n_places"))

@@ -31,7 +31,7 @@ from storelake.llm.batches import (
     text_of,
     unpack_bytes,
 )
-from storelake.llm.words import FOLDING, words_of
+from storelake.llm.words import split_words, words_of
 from storelake.runtime import Scratch, materialize
 
 _POSITION = np.dtype("<u4")
@@ -156,15 +156,7 @@ class PositionalIndex:
 
 
 def _index_segment(segment: int, docs: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
-    data, doc_offsets = unpack_bytes(docs["text"])
-    # A space before each text and one at the very end keep all words apart.
-    spaced = np.frombuffer(FOLDING, np.uint8)[np.insert(data, doc_offsets, ord(" "))]
-    in_word = spaced != ord(" ")
-    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
-    starts, ends = edges[0::2], edges[1::2]
-    first_positions = np.searchsorted(starts, doc_offsets + np.arange(len(doc_offsets)))
-
-    words = pack_bytes(spaced[in_word], offsets_of(ends - starts)).dictionary_encode()
+    words, first_positions = split_words(docs["text"])
     terms = words.indices.to_numpy().astype(np.int64)
     positions = np.sort(terms << 32 | np.arange(len(terms))).astype(_POSITION)
     list_offsets = offsets_of(np.bincount(terms)) * _POSITION.itemsize

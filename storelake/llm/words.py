@@ -2,12 +2,29 @@
 
 import string
 
+import numpy as np
+import pyarrow as pa
+
+from storelake.llm.batches import offsets_of, pack_bytes, unpack_bytes
+
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
 
 # What each byte of UTF-8 becomes: A to Z lower case, and anything that ends a word a space.
-FOLDING = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
+_FOLDING = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 
 
 def words_of(text: str | None) -> list[bytes]:
     """The folded words of a text; none for null."""
-    return (text or "").encode().translate(FOLDING).split()
+    return (text or "").encode().translate(_FOLDING).split()
+
+
+def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The ``words_of`` many texts in a row, and the offsets of each text's words among them."""
+    data, text_offsets = unpack_bytes(texts)
+    # A space before each text and one at the very end keep all words apart.
+    spaced = np.frombuffer(_FOLDING, np.uint8)[np.insert(data, text_offsets, ord(" "))]
+    in_word = spaced != ord(" ")
+    edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+    starts, ends = edges[0::2], edges[1::2]
+    words = pack_bytes(spaced[in_word], offsets_of(ends - starts)).dictionary_encode()
+    return words, np.searchsorted(starts, text_offsets + np.arange(len(text_offsets)))
