@@ -183,6 +183,8 @@ def drop_near_duplicates(
     prints = with_fingerprint(keyed, "text", shingle_words).drop("text")
     key_col = unique_name("key")
     survivors = _first_of_groups(prints, max_distance, halfway).select("first").toDF(key_col)
+    # Stored keys come back nullable. With the same type here, both steps share one shuffle.
+    key = key.cast(survivors.schema[key_col].dataType)
     unrepeated = docs.withColumn(key_col, key).dropDuplicates([key_col])
     return unrepeated.join(survivors.distinct(), key_col, "semi").drop(key_col)
 

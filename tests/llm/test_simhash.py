@@ -11,7 +11,7 @@ import xxhash
 from storelake.llm.reports import near_duplicates
 from storelake.llm.simhash import Anchors, close_pairs, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_TEXTS, prose, with_clutter, write_folder
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of, session_setting
 
 
 def plain_fingerprint(text):
@@ -85,3 +85,10 @@ def test_one_row_of_a_group_stays_despite_repeated_and_null_ids(spark):
         near_duplicate_groups(docs).drop("fingerprint"),
         [(5, 5), (5, 5), (9, 5), (5, 5), (None, None), (None, None), (7, 7), (8, 7)],
     )
+
+
+def test_texts_are_shuffled_once(spark):
+    docs = frame(spark, "doc_id long, text string", [(1, "a")])
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        exchanges = re.findall(r"\) Exchange\nInput.*", plan_of(drop_near_duplicates(docs)))
+    assert sum("first#" in exchange or "text#" in exchange for exchange in exchanges) == 1
