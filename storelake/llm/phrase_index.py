@@ -3,15 +3,16 @@
 The index is partitioned by document. Each task turns some megabytes of texts into a *segment*: the
 documents' words are numbered straight through, and every term gets the list of its positions. So
 building needs no shuffle, and the commonest word of the corpus is no larger a row than a segment
-allows. A search reads the lists of the query terms, and each segment intersects them on its own,
-starting from the rarest term of each phrase.
+allows. In a search, each segment intersects the lists of the query terms on its own, starting from
+the rarest term of each phrase. The task that reads a segment does this on the spot. Only the few
+segments that the edge of a file split cuts in two are brought together by a shuffle.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
+from itertools import count, groupby, pairwise
 from typing import Self
 
 import numpy as np
@@ -41,7 +42,11 @@ _CANDIDATES_PER_STEP = 1 << 20
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """One table holds both kinds of rows, so that a single pass over the corpus writes them."""
+    """One table holds postings and documents, so that a single pass over the corpus writes both.
+
+    A row of postings has a ``term`` and its ascending ``positions``, four bytes apiece. Every row
+    tells in ``segment_rows`` how many rows its ``segment`` has.
+    """
 
     rows: DataFrame
 
@@ -60,16 +65,15 @@ class PositionalIndex:
         """
         texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
         schema = StructType.fromDDL(
-            "segment long, term binary, positions binary, ordinal long, n_words long"
+            "segment long, segment_rows long, term binary, positions binary, ordinal long, "
+            "n_words long"
         ).add("id", texts.schema["id"].dataType)
-        no_rows = to_arrow_schema(schema).empty_table()
 
         def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = count(TaskContext.get().partitionId() << 32)
             for batch in batches:
                 for run in bounded_runs(lengths_of(batch["text"]), segment_bytes):
-                    parts = [no_rows, *_index_segment(next(numbers), batch[run])]
-                    yield from pa.concat_tables(parts, promote_options="default").to_batches()
+                    yield from _padded(schema, *_index_segment(next(numbers), batch[run]))
 
         rows = texts.mapInArrow(index_segments, schema)
         if path is None:
@@ -82,11 +86,6 @@ class PositionalIndex:
         """An index that was built earlier."""
         return cls(spark.read.parquet(path))
 
-    @property
-    def postings(self) -> DataFrame:
-        """Each ``term`` of a ``segment`` with its ascending ``positions``, four bytes apiece."""
-        return self.rows.where(F.col("term").isNotNull()).select("segment", "term", "positions")
-
     @property
     def documents(self) -> DataFrame:
         """Each indexed row's ``id`` and ``n_words``, keyed by ``segment`` and ``ordinal``."""
@@ -120,22 +119,27 @@ class PositionalIndex:
             n_blocks = n_bytes // block_bytes + 1
             block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks))
             found = [
-                results.save(self._search_block(distinct.where(block == number), window, slop))
+                self._search_block(distinct.where(block == number), window, slop, results)
                 for number in range(n_blocks)
             ]
         return reduce(DataFrame.union, found)
 
-    def _search_block(self, queries: DataFrame, window: int | None, slop: int) -> DataFrame:
+    def _search_block(
+        self, queries: DataFrame, window: int | None, slop: int, results: Scratch
+    ) -> DataFrame:
         block = queries.where(F.col("text") != "").toArrow()
         phrases, query_ids = _Phrases(block["text"].to_pylist(), window), block["id"]
-        schema = StructType(list(self.documents.schema))
-        schema.add("query_id", queries.schema["id"].dataType)
-        schema.add("start", "long").add("end", "long")
-
-        def search_segment(postings: pa.Table, documents: pa.Table) -> pa.Table:
+        place = StructType().add("query_id", queries.schema["id"].dataType)
+        place.add("start", "long").add("end", "long")
+        match_schema = StructType([*self.documents.schema, *place])
+        either_schema = StructType([*self.rows.schema, *place])
+        document_columns = self.documents.columns
+
+        def search_segment(rows: pa.Table) -> pa.Table:
+            documents = rows.select(document_columns).filter(rows["term"].is_null())
             documents = documents.sort_by("ordinal")
             firsts = offsets_of(documents["n_words"].to_numpy())
-            segment = _Segment(postings, firsts, phrases.terms)
+            segment = _Segment(rows.filter(rows["term"].is_valid()), firsts, phrases.terms)
             query, starts, ends = _merge_spans(phrases.occurrences(segment, slop))
             owner = segment.document_at(starts)
             return (
@@ -145,14 +149,36 @@ class PositionalIndex:
                 .append_column("end", pa.array(ends - firsts[owner]))
             )
 
-        terms = queries.sparkSession.createDataFrame(pa.table({"term": phrases.terms}))
-        wanted = self.postings.join(F.broadcast(terms), "term", "semi")
-        documents = self.documents.toDF(*self.documents.columns)
-        return (
-            wanted.groupBy("segment")
-            .cogroup(documents.groupBy("segment"))
-            .applyInArrow(search_segment, schema)
-        )
+        def search_or_pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            is_wanted = pc.field("term").is_null() | pc.field("term").isin(phrases.terms)
+            for rows in _runs_by_segment(batches):
+                is_whole = len(rows) == rows["segment_rows"][0].as_py()
+                wanted = rows.filter(is_wanted)
+                yield from _padded(either_schema, search_segment(wanted) if is_whole else wanted)
+
+        searched = results.save(self.rows.mapInArrow(search_or_pass_on, either_schema))
+        is_match = F.col("start").isNotNull()
+        reunited = searched.where(~is_match).groupBy("segment")
+        late = results.save(reunited.applyInArrow(search_segment, match_schema))
+        return searched.where(is_match).select(*late.columns).union(late)
+
+
+def _padded(schema: StructType, *tables: pa.Table) -> list[pa.RecordBatch]:
+    """The rows of tables in the columns of ``schema``, with null for those that they lack."""
+    no_rows = to_arrow_schema(schema).empty_table()
+    return pa.concat_tables([no_rows, *tables], promote_options="default").to_batches()
+
+
+def _runs_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each run of neighbouring rows that belong to one segment, however the batches cut it."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = np.flatnonzero(np.diff(batch["segment"].to_numpy(), prepend=-1, append=-1))
+            yield from (batch[start:stop] for start, stop in pairwise(edges))
+
+    for _, run in groupby(pieces(), lambda piece: piece["segment"][0].as_py()):
+        yield pa.Table.from_batches(run)
 
 
 def _index_segment(segment: int, docs: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
@@ -161,13 +187,18 @@ def _index_segment(segment: int, docs: pa.RecordBatch) -> tuple[pa.Table, pa.Tab
     positions = np.sort(terms << 32 | np.arange(len(terms))).astype(_POSITION)
     list_offsets = offsets_of(np.bincount(terms)) * _POSITION.itemsize
     lists = pack_bytes(positions.view(np.uint8), list_offsets)
+
+    def heading(n_rows: int) -> dict[str, np.ndarray]:
+        size = len(lists) + len(docs)
+        return {"segment": np.full(n_rows, segment), "segment_rows": np.full(n_rows, size)}
+
     postings = {
-        "segment": np.full(len(lists), segment),
+        **heading(len(lists)),
         "term": words.dictionary.cast(pa.binary()),
         "positions": lists.cast(pa.binary()),
     }
     documents = {
-        "segment": np.full(len(docs), segment),
+        **heading(len(docs)),
         "ordinal": np.arange(len(docs)),
         "n_words": np.diff(first_positions),
         "id": docs["id"],

@@ -3,12 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from storelake.llm.decontamination import contamination, drop_contaminated
 from storelake.llm.phrase_index import PositionalIndex
 from storelake.llm.reports import benchmark_overlap
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_rows, with_clutter, write_folder
-from tests.support import assert_rows, frame, sample_folder
+from tests.support import assert_rows, frame, sample_folder, session_setting
 
 ITEMS = "item_id string, text string"
 
@@ -46,6 +47,31 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, tmp_path, slop):
     )
 
 
+@pytest.fixture(scope="module")
+def leaky_index(spark):
+    texts = [f"{prose(seed, 18)} the leak" for seed in range(40)]
+    return PositionalIndex.build(documents(spark, texts), segment_bytes=600)
+
+
+def postings_passed_on(spark, index):
+    """Check that a search finds the leak in every document, and count the lists it shuffles."""
+    found = index.search(frame(spark, ITEMS, [("q", "the leak")]), "item_id")
+    assert_rows(found.select("id", "start", "end"), [(doc, 18, 20) for doc in range(40)])
+    return spark.read.schema("term binary").parquet(*found.inputFiles()).dropna().count()
+
+
+def test_segments_that_one_task_reads_are_not_shuffled(spark, leaky_index):
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert postings_passed_on(spark, leaky_index) == 0
+
+
+def test_a_segment_that_lies_in_several_tasks_is_brought_together(spark, leaky_index):
+    rows = leaky_index.rows
+    is_torn = F.col("segment") == rows.first().segment
+    torn = rows.where(is_torn).repartition(3, "term")
+    assert postings_passed_on(spark, PositionalIndex(rows.where(~is_torn).union(torn))) == 2
+
+
 def test_overlap_with_odd_items_equals_sql(spark, sql, tmp_path):
     item = prose(1, 30).split()
     items = [(10, " ".join(item)), (9, " ".join(item[5:]))]
