@@ -75,10 +75,11 @@ class Scratch:
 
     Results are written as Parquet. That cuts their lineage, survives the loss of any executor, and
     tells the planner their true size, so it broadcasts them only when they really are small.
+    ``options`` go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, options: Mapping[str, str] | None = None):
+        self._spark, self._options = spark, options or {}
         self._folder = f"{shared_folder(spark)}/{unique_name('scratch')}"
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -98,7 +99,7 @@ class Scratch:
 
     def _store(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
         path = f"{self._folder}/{name}"
-        rows.write.parquet(path, partitionBy=list(partition_by))
+        rows.write.options(**self._options).parquet(path, partitionBy=list(partition_by))
         self._file_system.deleteOnExit(self._path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
