@@ -33,19 +33,22 @@ from storelake.llm.batches import (
     unpack_bytes,
 )
 from storelake.llm.words import split_words, words_of
-from storelake.runtime import Scratch, materialize
+from storelake.runtime import Scratch
 
-_POSITION = np.dtype("<u4")
+_GAP = np.dtype("<u4")
 _POSITION_MASK = (1 << 32) - 1
 _CANDIDATES_PER_STEP = 1 << 20
 
+# Gaps are mostly zero bytes, which takes a codec that codes by frequency.
+_FILE_OPTIONS = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class PositionalIndex:
     """One table holds postings and documents, so that a single pass over the corpus writes both.
 
-    A row of postings has a ``term`` and its ascending ``positions``, four bytes apiece. Every row
-    tells in ``segment_rows`` how many rows its ``segment`` has.
+    A row of postings has a ``term`` and the ``gaps`` from 0 to its first position and on to each
+    next one, four bytes apiece. Every row tells in ``segment_rows`` how many its ``segment`` has.
     """
 
     rows: DataFrame
@@ -65,8 +68,7 @@ class PositionalIndex:
         """
         texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
         schema = StructType.fromDDL(
-            "segment long, segment_rows long, term binary, positions binary, ordinal long, "
-            "n_words long"
+            "segment long, segment_rows long, term binary, gaps binary, ordinal long, n_words long"
         ).add("id", texts.schema["id"].dataType)
 
         def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +79,8 @@ class PositionalIndex:
 
         rows = texts.mapInArrow(index_segments, schema)
         if path is None:
-            return cls(materialize(rows))
-        rows.write.parquet(path)
+            return cls(Scratch(docs.sparkSession, _FILE_OPTIONS).save(rows))
+        rows.write.options(**_FILE_OPTIONS).parquet(path)
         return cls.open(docs.sparkSession, path)
 
     @classmethod
@@ -150,10 +152,10 @@ class PositionalIndex:
             )
 
         def search_or_pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            is_wanted = pc.field("term").is_null() | pc.field("term").isin(phrases.terms)
             for rows in _runs_by_segment(batches):
                 is_whole = len(rows) == rows["segment_rows"][0].as_py()
-                wanted = rows.filter(is_wanted)
+                is_query_term = pc.is_in(rows["term"], phrases.terms)
+                wanted = rows.filter(pc.or_(is_query_term, rows["term"].is_null()))
                 yield from _padded(either_schema, search_segment(wanted) if is_whole else wanted)
 
         searched = results.save(self.rows.mapInArrow(search_or_pass_on, either_schema))
@@ -184,9 +186,11 @@ def _runs_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 def _index_segment(segment: int, docs: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
     words, first_positions = split_words(docs["text"])
     terms = words.indices.to_numpy().astype(np.int64)
-    positions = np.sort(terms << 32 | np.arange(len(terms))).astype(_POSITION)
-    list_offsets = offsets_of(np.bincount(terms)) * _POSITION.itemsize
-    lists = pack_bytes(positions.view(np.uint8), list_offsets)
+    positions = np.sort(terms << 32 | np.arange(len(terms))) & _POSITION_MASK
+    list_offsets = offsets_of(np.bincount(terms))
+    gaps = np.diff(positions, prepend=0)
+    gaps[list_offsets[:-1]] = positions[list_offsets[:-1]]
+    lists = pack_bytes(gaps.astype(_GAP).view(np.uint8), list_offsets * _GAP.itemsize)
 
     def heading(n_rows: int) -> dict[str, np.ndarray]:
         size = len(lists) + len(docs)
@@ -195,7 +199,7 @@ def _index_segment(segment: int, docs: pa.RecordBatch) -> tuple[pa.Table, pa.Tab
     postings = {
         **heading(len(lists)),
         "term": words.dictionary.cast(pa.binary()),
-        "positions": lists.cast(pa.binary()),
+        "gaps": lists.cast(pa.binary()),
     }
     documents = {
         **heading(len(docs)),
@@ -218,11 +222,13 @@ class _Segment:
     def __init__(self, postings: pa.Table, first_positions: np.ndarray, terms: pa.Array):
         numbered = postings.append_column("number", pc.index_in(postings["term"], terms))
         numbered = numbered.sort_by("number")
-        data, offsets = unpack_bytes(numbered["positions"].combine_chunks())
+        data, offsets = unpack_bytes(numbered["gaps"].combine_chunks())
         self._counts = np.zeros(len(terms), np.int64)
-        self._counts[numbered["number"].to_numpy()] = np.diff(offsets) // _POSITION.itemsize
+        self._counts[numbered["number"].to_numpy()] = np.diff(offsets) // _GAP.itemsize
         self._list_starts = offsets_of(self._counts)
-        keys = np.repeat(np.arange(len(terms)), self._counts) << 32 | data.view(_POSITION)
+        covered = offsets_of(data.view(_GAP))
+        positions = covered[1:] - np.repeat(covered[self._list_starts[:-1]], self._counts)
+        keys = np.repeat(np.arange(len(terms)), self._counts) << 32 | positions
         # The last key belongs to no term. A search that runs off the end finds it.
         self._keys = np.append(keys, (len(terms) + 1) << 32)
         self._first_positions = first_positions
