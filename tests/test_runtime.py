@@ -29,6 +29,12 @@ def test_a_chain_of_steps_keeps_only_its_latest(spark):
         assert sorted(row.id for row in rows.collect()) == [3, 4, 5, 6, 7]
 
 
+def test_scratch_files_are_written_with_the_given_options(spark):
+    with Scratch(spark, {"compression": "zstd"}) as scratch:
+        (file,) = scratch.save(spark.range(3).coalesce(1)).inputFiles()
+    assert file.endswith(".zstd.parquet")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
