@@ -1,9 +1,11 @@
 """Forget customers: null their ids in every stored table that has a ``customerid``.
 
 No row is dropped and no other value changes, so deduplication keeps its survivors and the gold
-figures, which hold no ids, stay right.
+figures, which hold no ids, stay right. Quarantined input has no such column. Where its raw text
+names the customer, that text is nulled, and its place and the reason for its rejection stay.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +23,9 @@ from storelake.plans.silver import (
     REGION_COPY_TABLE,
     build_silver,
 )
+from storelake.quality.validation import QUARANTINED_LINES_TABLE, QUARANTINED_MESSAGES_TABLE
 from storelake.runtime import Scratch, run_together
+from storelake.schemas import MESSAGE_KEY
 from storelake.sources.datasets import dataset, landed_feeds, read_dataset
 from storelake.tables.inspection import stack
 from storelake.tables.layout import in_lanes, in_z_order
@@ -29,6 +33,16 @@ from storelake.tables.loads import Load
 from storelake.tables.merges import partitions_in_steps, read_partitions
 from storelake.tables.table import Table
 
+# Each quarantine table's key and its column of raw input.
+_QUARANTINES = {
+    QUARANTINED_MESSAGES_TABLE: (MESSAGE_KEY, "body"),
+    QUARANTINED_LINES_TABLE: (("file_name", "line_no"), "line_text"),
+}
+
+# What can end a value in JSON, CSV or something that was meant to be one of them.
+_DELIMITERS = r"""\x00-\x1F"',;:=|&<>{}\[\]\\"""
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+
 
 def erase_customers(lake: Lake, requests: DataFrame) -> None:
     """Erase each ``customerid`` of ``requests``, ignoring ASCII case and outer spaces.
@@ -42,6 +56,9 @@ def erase_customers(lake: Lake, requests: DataFrame) -> None:
         tables = [table for layer in LAYERS for table in lake.tables(layer)]
         holders = {str(table): table for table in tables if "customerid" in table.read().columns}
         run_together(lake.spark, *[partial(_erase, lake, table, ids) for table in holders.values()])
+        for name, (key, raw) in _QUARANTINES.items():
+            if lake.bronze(name).exists():
+                _erase_raw_input(lake.bronze(name), key, raw, ids, scratch)
 
 
 def _spelling(column: str) -> Column:
@@ -71,6 +88,31 @@ def _erase(lake: Lake, table: Table, ids: DataFrame) -> None:
         table.rewrite_partitions(rows, partitions, arranged=bool(arrange))
 
 
+def _erase_raw_input(
+    table: Table, key: Sequence[str], raw: str, ids: DataFrame, scratch: Scratch
+) -> None:
+    rows = table.read()
+    values = rows.select(*key, F.explode(_values_in(raw)).alias("value"))
+    named = join_on(values.withColumn("_id", _spelling("value")), ids, ["_id"])
+    affected = scratch.save(named.select(*key, "_requested").distinct())
+    if not affected.isEmpty():
+        kept_input = F.when(F.col("_requested").isNull(), F.col(raw))
+        erased = join_on(rows, affected, key, "left").withColumn(raw, kept_input)
+        table.overwrite(erased.select(*rows.columns))
+
+
+def _values_in(raw: str) -> Column:
+    """Whatever could be a value in input that may not parse: fields, words and quoted strings."""
+
+    def unescaped(quoted: Column) -> Column:
+        return F.get(F.from_json(F.format_string("[%s]", quoted), "array<string>"), 0)
+
+    text = F.make_valid_utf8(F.col(raw).cast("string"))
+    fields, words = F.split(text, f"[{_DELIMITERS}]+"), F.split(text, f"[ {_DELIMITERS}]+")
+    strings = F.transform(F.regexp_extract_all(text, F.lit(_QUOTED), 0), unescaped)
+    return F.array_distinct(F.concat(fields, words, strings))
+
+
 def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, orders and sales per table and customer, after a data folder's erasure requests."""
     lake = Lake.for_one_run(spark, partition_by_period=True)

@@ -15,6 +15,7 @@ from storelake.plans.facts import landed_facts
 from storelake.plans.refresh import catch_up, refresh
 from storelake.plans.retention import expire_loads
 from storelake.plans.withdrawal import withdraw_loads
+from storelake.quality import validation
 from storelake.settings import Sources
 from storelake.sources.datasets import read_dataset
 from storelake.sources.device_files import DeviceFiles
@@ -134,6 +135,35 @@ def test_no_file_holds_an_erased_id_and_other_partitions_are_untouched(spark, la
     assert june < files_of(facts)
 
 
+def test_erasure_reaches_quarantined_input_that_names_the_customer(spark, lake):
+    # Broken messages and lines made up for the test, each with whether it names a requested id.
+    bodies = {
+        b'{"CustomerID":"c-1 "}': True,
+        b'{"CustomerID":"C\\u002d1"}': True,
+        b'{"OrderID":"A","CustomerID":"C-1': True,
+        b"\xff customer=C-1&store=7": True,
+        b'{"CustomerID":"C-12"}': False,
+        b"": False,
+    }
+    lines = {"A,C-1": True, 'A,"Lee, K"': True, "# ask C-1 again": True, "A,C-10,Lee": False}
+    at = {"partition_id": 0, "enqueued_at": datetime(2024, 7, 1)}
+    messages = [{**at, "sequence_no": number, "body": body} for number, body in enumerate(bodies)]
+    validation.validate_messages(lake, rows_of(spark, "sales_messages", messages))
+    archive = [("a.csv", *line) for line in enumerate([awkward.HEADER, *lines], 1)]
+    columns = "file_name string, line_no long, line_text string"
+    validation.validate_lines(lake, frame(spark, columns, archive))
+
+    erase_customers(lake, frame(spark, "customerid string", [("C-1",), ("lee, k",), ("",)]))
+    assert_rows(
+        lake.bronze(validation.QUARANTINED_MESSAGES_TABLE).read().select("sequence_no", "body"),
+        [(number, None if bodies[body] else body) for number, body in enumerate(bodies)],
+    )
+    assert_rows(
+        lake.bronze(validation.QUARANTINED_LINES_TABLE).read().drop("file_name"),
+        [(n, "too_few_fields", None if lines[line] else line) for n, line in enumerate(lines, 2)],
+    )
+
+
 def test_ledger_and_table_agree_after_stops_and_repeats(spark, lake, sql, awkward_dir):
     messages = awkward.tables()["sales_messages"]
     days = sorted({message["enqueued_at"].date() for message in messages})
