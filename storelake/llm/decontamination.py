@@ -49,8 +49,8 @@ def drop_contaminated(
     """The whole rows that ``contamination`` finds clean, each judged by its own text."""
     key = unique_name("key")
     keyed = docs.withColumn(key, document_key(id_col, text_col))
-    index = PositionalIndex.build(keyed, key, text_col)
-    matches = index.search(items, item_id_col, item_text_col, window, slop)
+    with PositionalIndex.temporary(keyed, key, text_col) as index:
+        matches = index.search(items, item_id_col, item_text_col, window, slop)
     return keyed.join(matches.select(F.col("id").alias(key)), key, "anti").drop(key)
 
 

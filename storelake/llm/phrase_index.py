@@ -10,6 +10,7 @@ segments that the edge of a file split cuts in two are brought together by a shu
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count, groupby, pairwise
@@ -35,6 +36,8 @@ from storelake.llm.batches import (
 from storelake.llm.words import split_words, words_of
 from storelake.runtime import Scratch
 
+SEGMENT_BYTES = 8 << 20
+
 _GAP = np.dtype("<u4")
 _POSITION_MASK = (1 << 32) - 1
 _CANDIDATES_PER_STEP = 1 << 20
@@ -60,29 +63,25 @@ class PositionalIndex:
         id_col: str = "doc_id",
         text_col: str = "text",
         path: str | None = None,
-        segment_bytes: int = 8 << 20,
+        segment_bytes: int = SEGMENT_BYTES,
     ) -> Self:
         """Index every row into a new folder at ``path``, or into scratch space for this session.
 
         Null and empty texts are documents of no words. Repeated rows are indexed as often.
         """
-        texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-        schema = StructType.fromDDL(
-            "segment long, segment_rows long, term binary, gaps binary, ordinal long, n_words long"
-        ).add("id", texts.schema["id"].dataType)
-
-        def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            numbers = count(TaskContext.get().partitionId() << 32)
-            for batch in batches:
-                for run in bounded_runs(lengths_of(batch["text"]), segment_bytes):
-                    yield from _padded(schema, *_index_segment(next(numbers), batch[run]))
-
-        rows = texts.mapInArrow(index_segments, schema)
+        rows = _index_rows(docs, id_col, text_col, segment_bytes)
         if path is None:
             return cls(Scratch(docs.sparkSession, _FILE_OPTIONS).save(rows))
         rows.write.options(**_FILE_OPTIONS).parquet(path)
         return cls.open(docs.sparkSession, path)
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, docs: DataFrame, id_col: str, text_col: str) -> Iterator[Self]:
+        """An index that is removed after a ``with`` block. What its searches found stays."""
+        with Scratch(docs.sparkSession, _FILE_OPTIONS) as scratch:
+            yield cls(scratch.save(_index_rows(docs, id_col, text_col, SEGMENT_BYTES)))
+
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
         """An index that was built earlier."""
@@ -183,6 +182,21 @@ def _runs_by_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(run)
 
 
+def _index_rows(docs: DataFrame, id_col: str, text_col: str, segment_bytes: int) -> DataFrame:
+    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
+    schema = StructType.fromDDL(
+        "segment long, segment_rows long, term binary, gaps binary, ordinal long, n_words long"
+    ).add("id", texts.schema["id"].dataType)
+
+    def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for batch in batches:
+            for run in bounded_runs(lengths_of(batch["text"]), segment_bytes):
+                yield from _padded(schema, *_index_segment(next(numbers), batch[run]))
+
+    return texts.mapInArrow(index_segments, schema)
+
+
 def _index_segment(segment: int, docs: pa.RecordBatch) -> tuple[pa.Table, pa.Table]:
     words, first_positions = split_words(docs["text"])
     terms = words.indices.to_numpy().astype(np.int64)

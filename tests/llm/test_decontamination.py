@@ -1,7 +1,9 @@
 """The positional index against brute force, and decontamination against SQL."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,3 +104,13 @@ def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(1, "clean"), (None, None)])
     assert drop_contaminated(docs, frame(spark, ITEMS, [])).count() == len(rows)
+
+
+def test_dropping_documents_leaves_no_index_behind(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("*.parquet"))
+    docs = documents(spark, [prose(1), "a leak"])
+    kept = drop_contaminated(docs, frame(spark, ITEMS, [("q", "leak")]))
+    left = set(shared.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in left) == 1
+    assert_rows(kept, [(0, prose(1))])
