@@ -13,6 +13,9 @@ BITS_PER_COLUMN = 10
 
 _SAMPLE_ROWS = 20_000
 
+# Hash bits do not compress, so a row takes no more of them through the shuffle than it needs.
+_SPREAD_MASK = 0xFFFF
+
 
 def with_quantile_slots(rows: DataFrame, columns: Sequence[str], n_rows: int) -> DataFrame:
     """Add ``<column>_slot``, an order-preserving number of ``BITS_PER_COLUMN`` bits, per column.
@@ -78,7 +81,7 @@ def zorder(
     keyed = with_quantile_slots(rows, columns, n_rows).select(
         *rows.columns,
         interleave_bits([F.col(f"{name}_slot") for name in columns]).alias("_z"),
-        F.xxhash64(F.spark_partition_id(), *rows.columns).alias("_spread"),
+        F.xxhash64(F.spark_partition_id(), *rows.columns).bitwiseAND(_SPREAD_MASK).alias("_spread"),
     )
     order = [*within, "_z", *columns]
     arranged = keyed.repartitionByRange(tasks, *order, "_spread").sortWithinPartitions(*order)

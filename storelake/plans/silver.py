@@ -26,8 +26,8 @@ from storelake.schemas import RECORD_COLUMNS
 from storelake.sources.datasets import dataset
 from storelake.tables.inspection import stack
 from storelake.tables.layout import (
+    as_scanned,
     data_files,
-    in_lanes,
     in_z_order,
     write_clustered,
     write_partitioned,
@@ -51,12 +51,16 @@ def all_records(lake: Lake, feed: str) -> DataFrame:
 
 
 def build_fact_table(lake: Lake) -> Table:
-    """Recreate the fact table from ``all_records`` of the two feeds.
+    """Recreate the fact table from ``all_records`` of the two feeds."""
+    sales, readings = all_records(lake, SALES_TABLE), all_records(lake, DEVICE_TABLE)
+    return write_fact_table(lake, fact_rows(sales, readings, lake.rules.categories))
+
+
+def write_fact_table(lake: Lake, rows: DataFrame) -> Table:
+    """Recreate the fact table with these rows.
 
     What incremental updates have recorded no longer applies afterwards, so it is dropped first.
     """
-    sales, readings = all_records(lake, SALES_TABLE), all_records(lake, DEVICE_TABLE)
-    rows = fact_rows(sales, readings, lake.rules.categories)
     for record in (MERGED_LOADS_TABLE, CHANGED_DAYS_TABLE, STALE_COPIES_TABLE):
         lake.silver(record).recover().drop()
     layout = lake.period_layout("order_date")
@@ -65,8 +69,8 @@ def build_fact_table(lake: Lake) -> Table:
 
 def build_region_copy(lake: Lake) -> Table:
     """Copy the stored fact table, partitioned by region."""
-    rows = lake.silver(FACT_TABLE).read().select(*FACT_COLUMNS)
-    return write_partitioned(lake.silver(REGION_COPY_TABLE), rows, ["region"])
+    rows = lake.silver(FACT_TABLE).for_copying().read().select(*FACT_COLUMNS)
+    return write_partitioned(lake.silver(REGION_COPY_TABLE), rows, ["region"], as_scanned)
 
 
 def build_clustered_copy(lake: Lake) -> Table:
@@ -87,18 +91,18 @@ def update_copies(lake: Lake) -> None:
     builds the copies.
     """
     record = lake.silver(STALE_COPIES_TABLE).recover()
-    facts = lake.silver(FACT_TABLE).recover().read()
-    facts = facts.withColumn("region", F.nullif("region", F.lit("")))
+    facts = lake.silver(FACT_TABLE).recover()
 
-    def replace(name: str, stale: set[Partition], arrange: Callable) -> None:
+    def replace(name: str, source: Table, stale: set[Partition], arrange: Callable) -> None:
         table = lake.silver(name).recover()
         layout = table.details().partition_columns
-        rows = facts.where(in_partitions(layout, stale))
+        rows = source.read().withColumn("region", F.nullif("region", F.lit("")))
+        rows = rows.where(in_partitions(layout, stale))
         table.overwrite_partitions(arrange(rows, layout), arranged=True)
         table.drop_partitions(stale - partitions_of(rows, layout))
 
-    def laned(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
-        return in_lanes(rows.select(*FACT_COLUMNS), layout)
+    def scanned(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
+        return as_scanned(rows.select(*FACT_COLUMNS), layout)
 
     def clustered(rows: DataFrame, layout: Sequence[str]) -> DataFrame:
         return in_z_order(conform_names(rows, KPI_NAMES), layout, CLUSTER_COLUMNS)
@@ -106,12 +110,13 @@ def update_copies(lake: Lake) -> None:
     if not record.exists():
         build_copies(lake)
     elif region_days := partitions_of(record.read(), REGION_DAY):
+        regions = {pair[:1] for pair in region_days}
         run_together(
             lake.spark,
-            lambda: replace(REGION_COPY_TABLE, {pair[:1] for pair in region_days}, laned),
-            lambda: replace(CLUSTERED_COPY_TABLE, region_days, clustered),
+            lambda: replace(REGION_COPY_TABLE, facts.for_copying(), regions, scanned),
+            lambda: replace(CLUSTERED_COPY_TABLE, facts, region_days, clustered),
         )
-    record.overwrite(facts.select(*REGION_DAY).limit(0))
+    record.overwrite(facts.read().select(*REGION_DAY).limit(0))
 
 
 def build_silver(lake: Lake) -> None:

@@ -1,7 +1,7 @@
 """Laid-out copies of a table, and reports on how a table lies in its files."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +12,12 @@ from storelake.operators.joins import join_on
 from storelake.operators.sequences import with_running_totals
 from storelake.operators.zorder import with_quantile_slots, zorder
 from storelake.runtime import materialize
-from storelake.tables.table import Table
+from storelake.tables.table import OPEN_FILES_PER_TASK, Table
 
 ROWS_PER_FILE = 4_000_000
 
+_LEAST_ROWS_PER_TASK = 100_000
+
 
 class LayoutError(RuntimeError):
     """A table is not partitioned the way it was written."""
@@ -38,9 +40,28 @@ def in_lanes(rows: DataFrame, partition_by: Sequence[str], lanes: int = 8) -> Da
     return laned.hint("rebalance", *partition_by, "_lane").drop("_lane")
 
 
-def write_partitioned(table: Table, rows: DataFrame, partition_by: Sequence[str]) -> Table:
+def as_scanned(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange stored rows for a table with few partitions, without a shuffle.
+
+    Every task writes a file to each partition it has rows for, so the scan's tasks are merged down
+    to what the number of rows calls for. With many partitions the rows go ``in_lanes``.
+    """
+    sizes = rows.groupBy(*partition_by).count()
+    n_partitions, n_rows = sizes.agg(F.count("*"), or_zero(F.sum("count"))).first()
+    if n_partitions >= OPEN_FILES_PER_TASK:
+        return in_lanes(rows, partition_by)
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _LEAST_ROWS_PER_TASK)
+    return rows.coalesce(max(math.ceil(n_rows / ROWS_PER_FILE), cores, 1))
+
+
+def write_partitioned(
+    table: Table,
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    arrange: Callable[[DataFrame, Sequence[str]], DataFrame] = in_lanes,
+) -> Table:
     """Replace a table's rows, schema and partitioning, and check the result."""
-    arranged = in_lanes(rows, partition_by)
+    arranged = arrange(rows, partition_by)
     table.overwrite(arranged, partition_by, schema_change="replace", arranged=True)
     return check_partitioning(table, partition_by)
 

@@ -25,6 +25,8 @@ from storelake.tables.evolution import SchemaChangeError, fit_schema, merge_sche
 # One value per partition column, as text; None stands for null.
 Partition = tuple[str | None, ...]
 
+OPEN_FILES_PER_TASK = 16
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _READY = "storelake.ready"
 _PARTITIONS_PER_COMMAND = 500
@@ -34,6 +36,9 @@ _TASK_PER_FILE = dict.fromkeys(
     ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"), "64g"
 )
 
+# With this setting a task writes to a few partitions at once in place of sorting its rows by them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
+
 
 def quoted(identifier: str) -> str:
     """An identifier made safe for SQL text."""
@@ -100,6 +105,14 @@ class Table:
         self.spark.catalog.refreshTable(str(self))
         return self.spark.table(str(self))
 
+    def for_copying(self, *, file_by_file: bool = False) -> Self:
+        """This table in a session of its own, whose rows are written in the order they are read.
+
+        With ``file_by_file`` each file is read whole by one task, and so gives one new file.
+        """
+        settings = _UNSORTED_WRITES | (_TASK_PER_FILE if file_by_file else {})
+        return replace(self, spark=session_with(self.spark, settings))
+
     def details(self) -> TableDetails:
         """Format, location and partitioning."""
         found = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self} AS JSON").collect()[0][0])
@@ -202,9 +215,9 @@ class Table:
         self._promote_successor()
         return self
 
-    def append(self, rows: DataFrame) -> Self:
+    def append(self, rows: DataFrame, *, arranged: bool = False) -> Self:
         """Add rows. Repeating the call adds them again; see ``append_load`` for exactly once."""
-        self._insert(rows, self.details().partition_columns, overwrite=False)
+        self._insert(rows, () if arranged else self.details().partition_columns, overwrite=False)
         return self
 
     def overwrite_partitions(self, rows: DataFrame, *, arranged: bool = False) -> Self:
@@ -313,8 +326,7 @@ class Table:
     def _publish_staged(self) -> None:
         plan = json.loads(self._staged.details().properties.get(_READY, "null"))
         if plan and self.exists():
-            session = session_with(self.spark, _TASK_PER_FILE) if plan["arranged"] else self.spark
-            copier = replace(self, spark=session)
+            copier = self.for_copying(file_by_file=plan["arranged"])
             copier.overwrite_partitions(copier._staged.read(), arranged=True)
             self.drop_partitions(plan["vacated"])
             self.spark.catalog.refreshTable(str(self))
