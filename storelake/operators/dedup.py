@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from storelake.functions.columns import ColumnOrName
 
+# A key with about this many copies is thinned out before its rows meet in one task.
+CROWDED_COPIES = 100_000
+
+_SAMPLED_COPIES = 50
+_CROWDED_KEYS = 10_000
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Keep the first row of each key, nulls counting as equal keys.
@@ -34,3 +40,19 @@ def deduplicate(
         return rows.select(*keys).distinct().select(*wanted)
     order = [F.asc_nulls_last(column) for column in tie_breakers]
     return keep_first(rows, keys, order).select(*wanted)
+
+
+def deduplicate_in_ranges(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
+    """Like ``deduplicate``, but its one shuffle also leaves each task a sorted range of a column.
+
+    Copies must agree in the column ``along``. ``rows`` are sampled first, for the ranges and for
+    crowded keys, so they should be stored. The samples decide only where a row is compared with its
+    copies, never which one survives.
+    """
+    key_hash = F.xxhash64(*keys)
+    sample = rows.select(*keys).sample(fraction=min(1.0, _SAMPLED_COPIES / CROWDED_COPIES), seed=0)
+    counts = sample.groupBy(key_hash).count().where(F.col("count") >= _SAMPLED_COPIES)
+    if crowded := [row[0] for row in counts.orderBy(F.desc("count")).take(_CROWDED_KEYS)]:
+        is_crowded = key_hash.isin(crowded)
+        rows = rows.where(~is_crowded).union(deduplicate(rows.where(is_crowded), keys))
+    return deduplicate(rows.repartitionByRange(along, *keys), [along, *keys])

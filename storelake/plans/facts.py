@@ -50,18 +50,29 @@ _FROM_READING = ("devicetype", "temperature", "devicestatus", "anomalyflag", "an
 def fact_rows(
     sales: DataFrame, readings: DataFrame, categories: Mapping[str, str] = PRODUCT_CATEGORIES
 ) -> DataFrame:
-    """Clean both landed feeds, enrich them, and match them on store id text and instant.
+    """Clean both landed feeds and give their ``matched_rows``."""
+    return matched_rows(
+        clean_sales(sales, (*MATCH_KEY, *_FROM_SALE)),
+        clean_readings(readings, (*MATCH_KEY, *_FROM_READING)),
+        categories,
+    )
+
+
+def matched_rows(
+    sales: DataFrame, readings: DataFrame, categories: Mapping[str, str] = PRODUCT_CATEGORIES
+) -> DataFrame:
+    """Enrich both cleaned feeds, and match them on store id text and instant.
 
     Both sides grow with the data, so they are sorted and merged, never broadcast; adaptive
     execution splits a crowded instant. Enriching first keeps long product text out of the shuffle.
     """
-    sale_side = clean_sales(sales, (*MATCH_KEY, *_FROM_SALE)).withColumns(
+    sale_side = sales.select(*MATCH_KEY, *_FROM_SALE).withColumns(
         {
             "storeid_norm": store_number("storeid"),
             "productcategory": product_category("product", categories),
         }
     )
-    reading_side = clean_readings(readings, (*MATCH_KEY, *_FROM_READING)).withColumn(
+    reading_side = readings.select(*MATCH_KEY, *_FROM_READING).withColumn(
         "anomalyflag_sales", anomaly_flag("anomalyflag")
     )
     return sale_side.hint("merge").join(reading_side, list(MATCH_KEY)).select(*FACT_COLUMNS)

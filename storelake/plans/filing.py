@@ -14,6 +14,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storelake.functions.parsing import read_time
 from storelake.functions.times import day_of
@@ -27,11 +28,11 @@ from storelake.lake import (
     Lake,
 )
 from storelake.operators.conform import with_order_date
-from storelake.operators.dedup import deduplicate
+from storelake.operators.dedup import deduplicate, deduplicate_in_ranges
 from storelake.operators.joins import join_on
 from storelake.plans.cleaning import READING_KEY, SALE_KEY, filled_readings, filled_sales
-from storelake.plans.facts import fact_rows
-from storelake.plans.silver import all_records
+from storelake.plans.facts import matched_rows
+from storelake.plans.silver import all_records, write_fact_table
 from storelake.runtime import Scratch, run_together
 from storelake.tables.merges import (
     apply_differences,
@@ -40,6 +41,7 @@ from storelake.tables.merges import (
     periods_of,
     replace_rows,
 )
+from storelake.tables.table import Table
 
 # Landed records by feed.
 Records = Mapping[str, DataFrame]
@@ -51,6 +53,17 @@ class _FeedRules(NamedTuple):
     fill: Callable[[DataFrame], DataFrame]
     key: Sequence[str]
 
+    @property
+    def copies_share_time(self) -> bool:
+        return "ordertime" in self.key
+
+    def survivors(self, records: DataFrame) -> DataFrame:
+        """The dated survivors; in order of time, ready to be filed, if ``copies_share_time``."""
+        if not self.copies_share_time:
+            return _dated(deduplicate(records, self.key))
+        timed = records.withColumn("instant", read_time("ordertime"))
+        return _with_day(deduplicate_in_ranges(timed, self.key, along="instant"))
+
 
 _FEEDS = {
     SALES_TABLE: _FeedRules(filled_sales, SALE_KEY),
@@ -58,11 +71,20 @@ _FEEDS = {
 }
 
 
-def file_all_records(lake: Lake, feed: str) -> None:
+def start_facts(lake: Lake) -> None:
+    """File both feeds anew and build the fact table from the survivors, which are found once."""
+    filings = [partial(file_all_records, lake, feed) for feed in (SALES_TABLE, DEVICE_TABLE)]
+    sales, readings = run_together(lake.spark, *filings)
+    write_fact_table(lake, _facts_of(lake, sales.read(), readings.read()))
+
+
+def file_all_records(lake: Lake, feed: str) -> Table:
     """Start a feed's file anew with the survivors of all its records."""
-    fill, key = _FEEDS[feed]
-    survivors = _dated(deduplicate(fill(all_records(lake, feed)), key))
-    lake.silver(FILED_TABLES[feed]).overwrite(survivors, ["order_date"], schema_change="replace")
+    rules = _FEEDS[feed]
+    survivors = rules.survivors(rules.fill(all_records(lake, feed)))
+    return lake.silver(FILED_TABLES[feed]).overwrite(
+        survivors, ["order_date"], schema_change="replace", arranged=rules.copies_share_time
+    )
 
 
 def rivals_of(feed: str, records: DataFrame, among: DataFrame, scratch: Scratch) -> DataFrame:
@@ -149,8 +171,17 @@ def _note_as_due(lake: Lake, changes: DataFrame) -> None:
             record.append(changes.select(*record.read().columns).distinct())
 
 
+def _facts_of(lake: Lake, sales: DataFrame, readings: DataFrame) -> DataFrame:
+    sides = [survivors.withColumn("ordertime", F.col("instant")) for survivors in (sales, readings)]
+    return matched_rows(*sides, lake.rules.categories)
+
+
 def _dated(records: DataFrame) -> DataFrame:
-    timed = records.withColumn("instant", read_time("ordertime"))
+    """No filter is pushed below a generator, so a filter on the day parses no time again."""
+    return _with_day(records.withColumn("instant", F.explode(F.array(read_time("ordertime")))))
+
+
+def _with_day(timed: DataFrame) -> DataFrame:
     return timed.withColumn("order_date", day_of("instant"))
 
 

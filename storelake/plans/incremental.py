@@ -22,14 +22,9 @@ from storelake.lake import (
 )
 from storelake.operators.conform import conform_names
 from storelake.plans.facts import FACT_COLUMNS, KPI_NAMES
-from storelake.plans.filing import file_all_records, revise_facts
+from storelake.plans.filing import revise_facts, start_facts
 from storelake.plans.gold import GOLD_TABLES, build_gold, publish_kpis, read_gold
-from storelake.plans.silver import (
-    CLUSTERED_COPY_TABLE,
-    REGION_COPY_TABLE,
-    build_fact_table,
-    update_copies,
-)
+from storelake.plans.silver import CLUSTERED_COPY_TABLE, REGION_COPY_TABLE, update_copies
 from storelake.runtime import run_together
 from storelake.sources.datasets import landed_feeds, read_dataset
 from storelake.sources.device_files import records_of_lines
@@ -61,8 +56,7 @@ def update_fact_table(lake: Lake) -> None:
         is_new = {feed: in_loads(merged[feed], landed[feed]) for feed in FEEDS}
         revise_facts(lake, {feed: lake.bronze(feed).read().where(is_new[feed]) for feed in FEEDS})
     else:
-        build_fact_table(lake)
-        run_together(lake.spark, *[partial(file_all_records, lake, feed) for feed in FEEDS])
+        start_facts(lake)
     marks = [(feed, *mark) for feed in FEEDS for mark in landed[feed].items()]
     entries = F.array(*[F.struct(*map(F.lit, mark)) for mark in marks])
     columns = "array<struct<feed: string, load_source: string, load_no: bigint>>"
