@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelake.functions.times import HOUR, time_slot
 
+# The most keys whose 64-bit hashes are sent to every executor.
+BROADCAST_HASHES = 1_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,6 +25,34 @@ def join_on(
     return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns, null being equal to null.
+
+    Hashes of the keys are broadcast while they are few enough, so that only the rows that may match
+    go on to the exact join. ``keys`` are counted and read twice, so they should be stored.
+    """
+    hashes = _broadcast_hashes(rows, keys)
+    candidates = rows if hashes is None else rows.join(*hashes, "semi")
+    return join_on(candidates, keys, keys.columns, "semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out. They are read twice, so they should be stored too."""
+    hashes = _broadcast_hashes(rows, keys)
+    if hashes is None:
+        return join_on(rows, keys, keys.columns, "anti")
+    look_alikes = join_on(rows.join(*hashes, "semi"), keys, keys.columns, "anti")
+    return rows.join(*hashes, "anti").union(look_alikes)
+
+
+def _broadcast_hashes(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column] | None:
+    """The keys' hashes and how to join them. Equal values of unlike types would hash apart."""
+    if not set(keys.dtypes) <= set(rows.dtypes) or keys.count() > BROADCAST_HASHES:
+        return None
+    key_hash = F.xxhash64(*keys.columns)
+    return F.broadcast(keys.select(key_hash.alias("_key_hash"))), key_hash == F.col("_key_hash")
+
+
 def join_nearest(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, tolerance: timedelta
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from storelake.lake import (
 )
 from storelake.operators.conform import with_order_date
 from storelake.operators.dedup import deduplicate, deduplicate_in_ranges
-from storelake.operators.joins import join_on
+from storelake.operators.joins import with_keys
 from storelake.plans.cleaning import READING_KEY, SALE_KEY, filled_readings, filled_sales
 from storelake.plans.facts import matched_rows
 from storelake.plans.silver import all_records, write_fact_table
@@ -89,7 +89,7 @@ def file_all_records(lake: Lake, feed: str) -> Table:
 
 def rivals_of(feed: str, records: DataFrame, among: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows ``among`` that deduplication takes for copies of some of ``records``."""
-    return _matching(among, scratch.save(records.select(*_FEEDS[feed].key).distinct()))
+    return with_keys(among, scratch.save(records.select(*_FEEDS[feed].key).distinct()))
 
 
 def revise_facts(lake: Lake, added: Records, withdrawn: Records | None = None) -> None:
@@ -112,7 +112,7 @@ def revise_facts(lake: Lake, added: Records, withdrawn: Records | None = None) -
         orders = scratch.save(orders.select(*SALE_KEY).distinct())
 
         # The copies of an order may lie on any day. This alone reads all days, and one column.
-        places = _matching(sales.file.read().select(*SALE_KEY, "order_date"), orders)
+        places = with_keys(sales.file.read().select(*SALE_KEY, "order_date"), orders)
         rival_sales = sales.filed_like(places, SALE_KEY)
         survivors, _ = run_together(
             lake.spark, partial(sales.settle, rival_sales), partial(readings.settle, rival_readings)
@@ -123,7 +123,7 @@ def revise_facts(lake: Lake, added: Records, withdrawn: Records | None = None) -
         new = with_order_date(fact_rows(survivors, partners, lake.rules.categories))
         days = periods_of(rival_sales.union(survivors), "order_date")
         table = lake.silver(FACT_TABLE).recover()
-        old = _matching(table.read().where(is_among("order_date", days)), orders)
+        old = with_keys(table.read().where(is_among("order_date", days)), orders)
         changes = scratch.save(differences(old, new))
         _note_as_due(lake, changes)
         apply_differences(table, changes)
@@ -148,7 +148,7 @@ class _FeedChange:
         """The filed records that agree with one of ``rows`` in its day and in ``columns``."""
         wanted = self._scratch.save(rows.select(*columns, "order_date").distinct())
         on_days = self.file.read().where(is_among("order_date", periods_of(wanted, "order_date")))
-        return self._scratch.save(_matching(on_days, wanted))
+        return self._scratch.save(with_keys(on_days, wanted))
 
     def still_valid(self, filed: DataFrame) -> DataFrame:
         return filed if self._gone is None else filed.subtract(self._gone)
@@ -162,7 +162,7 @@ class _FeedChange:
 
     def unfile_withdrawn(self) -> None:
         if self._gone is not None:
-            replace_rows(self.file, self._gone, self._gone.limit(0))
+            replace_rows(self.file, self._gone, self._gone.limit(0), stored_scope=True)
 
 
 def _note_as_due(lake: Lake, changes: DataFrame) -> None:
@@ -183,7 +183,3 @@ def _dated(records: DataFrame) -> DataFrame:
 
 def _with_day(timed: DataFrame) -> DataFrame:
     return timed.withColumn("order_date", day_of("instant"))
-
-
-def _matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return join_on(rows, keys, keys.columns, "semi")

@@ -61,12 +61,19 @@ def bad_load_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
         readings.withColumn("file_name", F.lit(None).cast("string")),
         Load("landed"),
     )
-    arriving = {
-        SALES_TABLE: dated_sales(read_dataset(spark, data_dir, "sales_messages")),
-        DEVICE_TABLE: records_of_lines(read_dataset(spark, data_dir, "device_csv_lines")),
-    }
-    for feed, rows in arriving.items():
+
+    def land(feed: str, rows: DataFrame) -> None:
         append_backlog(lake.bronze(feed), rows, "arriving", LOAD_NAMES[feed])
+
+    messages = dated_sales(read_dataset(spark, data_dir, "sales_messages"))
+    lines = read_dataset(spark, data_dir, "device_csv_lines")
+    with Scratch(spark) as scratch:
+        # A backlog is read twice, and decoding messages costs more than storing them.
+        run_together(
+            spark,
+            lambda: land(SALES_TABLE, scratch.save(messages)),
+            lambda: land(DEVICE_TABLE, records_of_lines(lines)),
+        )
     update_layers(lake)
     withdraw_loads(lake, [date(2024, 6, 7)], ["devices_00002.csv"])
     return read_gold(lake)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import ColumnOrName, as_column
-from storelake.operators.joins import join_on
+from storelake.operators.joins import join_on, without_keys
 from storelake.runtime import Scratch, cached
 from storelake.tables.table import Partition, Table, partitions_of
 
@@ -49,11 +49,14 @@ def periods_of(rows: DataFrame, column: str) -> set[str | None]:
     return {value for (value,) in partitions_of(rows, [column])}
 
 
-def replace_rows(table: Table, scope: DataFrame, rows: DataFrame) -> Table:
+def replace_rows(
+    table: Table, scope: DataFrame, rows: DataFrame, *, stored_scope: bool = False
+) -> Table:
     """Delete the stored rows that equal a row of ``scope`` in its columns, and insert ``rows``.
 
     The table may be partitioned by one column, which ``scope`` must then have. ``scope`` must cover
-    ``rows``, so that repeating the call changes nothing.
+    ``rows``, so that repeating the call changes nothing. A ``stored_scope`` is cheap to read again,
+    which lets the rows that stay go past the join.
     """
     stored = table.recover().read()
     layout = table.details().partition_columns
@@ -63,7 +66,8 @@ def replace_rows(table: Table, scope: DataFrame, rows: DataFrame) -> Table:
     touched = partitions_of(scope, layout) & table.partitions()
     if not touched:
         return table.overwrite_partitions(rows)
-    kept = join_on(read_partitions(table, touched), scope, scope.columns, "anti")
+    old = read_partitions(table, touched)
+    kept = without_keys(old, scope) if stored_scope else join_on(old, scope, scope.columns, "anti")
     return table.rewrite_partitions(kept.unionByName(rows), touched)
 
 
@@ -116,7 +120,7 @@ def apply_differences(table: Table, changes: DataFrame) -> Table:
         return rows.where(F.col(times) > 0).withColumn("_copy", copy).select(*columns)
 
     if not (losses := changes.where("gained < 0")).isEmpty():
-        replace_rows(table, losses.select(*columns), repeated(losses, "copies"))
+        replace_rows(table, losses.select(*columns), repeated(losses, "copies"), stored_scope=True)
     return table.append(repeated(changes, "gained"))
 
 
