@@ -6,7 +6,8 @@ beaten later stays on file, where it does no harm and tells on which day its fac
 
 A revision works by order. It finds the orders that the new or withdrawn records can affect, matches
 only those again, and writes only the difference. Every step compares with what is stored before it
-writes, so running it again after a stop adds nothing twice.
+writes, so running it again after a stop adds nothing twice. A sale is filed before its fact rows
+are written, so an order that is not on file has none to compare with.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -29,7 +30,7 @@ from storelake.lake import (
 )
 from storelake.operators.conform import with_order_date
 from storelake.operators.dedup import deduplicate, deduplicate_in_ranges
-from storelake.operators.joins import with_keys
+from storelake.operators.joins import with_keys, without_keys
 from storelake.plans.cleaning import READING_KEY, SALE_KEY, filled_readings, filled_sales
 from storelake.plans.facts import matched_rows
 from storelake.plans.silver import all_records, write_fact_table
@@ -114,17 +115,24 @@ def revise_facts(lake: Lake, added: Records, withdrawn: Records | None = None) -
         # The copies of an order may lie on any day. This alone reads all days, and one column.
         places = with_keys(sales.file.read().select(*SALE_KEY, "order_date"), orders)
         rival_sales = sales.filed_like(places, SALE_KEY)
-        survivors, _ = run_together(
-            lake.spark, partial(sales.settle, rival_sales), partial(readings.settle, rival_readings)
+        survivors = sales.settle(rival_sales)
+
+        # A reading on file may have been beaten by a copy from another store.
+        nearby = readings.filed_like(survivors.dropna(subset=list(_SPOT)), _SPOT)
+        partners = readings.settle(rival_readings.union(readings.filed_like(nearby, READING_KEY)))
+        new, *_ = run_together(
+            lake.spark,
+            partial(scratch.save, with_order_date(_facts_of(lake, survivors, partners))),
+            partial(sales.file_winners, survivors),
+            partial(readings.file_winners, partners),
         )
 
-        timed = survivors.dropna(subset="instant")
-        partners = readings.still_valid(readings.filed_like(timed, ["instant"]))
-        new = with_order_date(fact_rows(survivors, partners, lake.rules.categories))
-        days = periods_of(rival_sales.union(survivors), "order_date")
         table = lake.silver(FACT_TABLE).recover()
-        old = with_keys(table.read().where(is_among("order_date", days)), orders)
-        changes = scratch.save(differences(old, new))
+        known, days = rival_sales.select(*SALE_KEY), periods_of(rival_sales, "order_date")
+        old = with_keys(table.read().where(is_among("order_date", days)), known)
+        revised = scratch.save(differences(old, with_keys(new, known)))
+        fresh = without_keys(new, known).withColumns({"copies": F.lit(1), "gained": F.lit(1)})
+        changes = revised.unionByName(fresh)
         _note_as_due(lake, changes)
         apply_differences(table, changes)
         run_together(lake.spark, sales.unfile_withdrawn, readings.unfile_withdrawn)
@@ -136,29 +144,33 @@ class _FeedChange:
     def __init__(
         self, lake: Lake, feed: str, added: DataFrame, withdrawn: DataFrame | None, scratch: Scratch
     ):
-        fill, self._key = _FEEDS[feed]
-        self._scratch, self._gone = scratch, None
+        self._rules, self._scratch, self._gone = _FEEDS[feed], scratch, None
+        self._added = self._rules.fill(added)
         self.file = lake.silver(FILED_TABLES[feed]).recover()
-        self.changed = self._added = scratch.save(_dated(deduplicate(fill(added), self._key)))
+        self._filed_days = {day for (day,) in self.file.partitions()}
+        self.changed = _dated(self._added)
         if withdrawn is not None:
-            self._gone = scratch.save(_dated(fill(withdrawn).subtract(fill(added))))
-            self.changed = self._added.union(self._gone)
+            self._gone = scratch.save(_dated(self._rules.fill(withdrawn).subtract(self._added)))
+            self.changed = self.changed.union(self._gone)
 
     def filed_like(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The filed records that agree with one of ``rows`` in its day and in ``columns``."""
-        wanted = self._scratch.save(rows.select(*columns, "order_date").distinct())
+        """The records filed earlier that agree with one of ``rows`` in its day and ``columns``."""
+        wanted = rows.select(*columns, "order_date").where(is_among("order_date", self._filed_days))
+        wanted = self._scratch.save(wanted.distinct())
         on_days = self.file.read().where(is_among("order_date", periods_of(wanted, "order_date")))
         return self._scratch.save(with_keys(on_days, wanted))
 
-    def still_valid(self, filed: DataFrame) -> DataFrame:
-        return filed if self._gone is None else filed.subtract(self._gone)
-
-    def settle(self, rivals: DataFrame) -> DataFrame:
-        """Let the added records compete with their filed rivals, and file those that win."""
-        contest = self.still_valid(rivals).union(self._added)
-        survivors = self._scratch.save(deduplicate(contest, self._key))
-        self.file.append(survivors.subtract(rivals))
-        return survivors
+    def settle(self, filed: DataFrame) -> DataFrame:
+        """The survivors of the added and some filed records, and whether each is ``_unfiled``."""
+        valid = filed if self._gone is None else filed.subtract(self._gone)
+        # As the last column, the flag lets a filed record win against an equal added one.
+        holders = valid.select(*self._added.columns, F.lit(False).alias("_unfiled"))
+        contest = holders.union(self._added.withColumn("_unfiled", F.lit(True)))
+        return self._scratch.save(self._rules.survivors(contest))
+
+    def file_winners(self, survivors: DataFrame) -> None:
+        winners = survivors.where("_unfiled").drop("_unfiled")
+        self.file.append(winners, arranged=self._rules.copies_share_time)
 
     def unfile_withdrawn(self) -> None:
         if self._gone is not None:
