@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelake.functions.columns import ascii_lower
+from storelake.functions.columns import ascii_lower, or_zero
 from storelake.functions.money import exact_amount
 from storelake.lake import DEVICE_TABLE, FACT_TABLE, LAYERS, SALES_TABLE, WAREHOUSE_TABLE, Lake
 from storelake.operators.joins import join_on
@@ -43,6 +43,10 @@ _QUARANTINES = {
 _DELIMITERS = r"""\x00-\x1F"',;:=|&<>{}\[\]\\"""
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 
+# Up to this size, with some overhead for each id, the requests are sent to every executor.
+BROADCAST_BYTES = 32 * 1024 * 1024
+_BYTES_PER_ENTRY = 64
+
 
 def erase_customers(lake: Lake, requests: DataFrame) -> None:
     """Erase each ``customerid`` of ``requests``, ignoring ASCII case and outer spaces.
@@ -55,17 +59,25 @@ def erase_customers(lake: Lake, requests: DataFrame) -> None:
         ids = scratch.save(ids.withColumn("_requested", F.lit(True)))
         tables = [table for layer in LAYERS for table in lake.tables(layer)]
         holders = {str(table): table for table in tables if "customerid" in table.read().columns}
-        run_together(lake.spark, *[partial(_erase, lake, table, ids) for table in holders.values()])
+        size = ids.agg(or_zero(F.sum(F.octet_length("_id") + _BYTES_PER_ENTRY))).first()[0]
+        erase = partial(_erase, lake, ids=ids, in_place=size <= BROADCAST_BYTES)
+        run_together(lake.spark, *[partial(erase, table) for table in holders.values()])
         for name, (key, raw) in _QUARANTINES.items():
             if lake.bronze(name).exists():
                 _erase_raw_input(lake.bronze(name), key, raw, ids, scratch)
 
 
 def _spelling(column: str) -> Column:
-    return ascii_lower(F.trim(column))
+    """An id without outer spaces and ASCII case. ``lower`` is faster, but right only for ASCII."""
+    text = F.trim(column)
+    is_ascii = (F.octet_length(text) == F.length(text)) & F.is_valid_utf8(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(ascii_lower(text))
+
 
+def _erase(lake: Lake, table: Table, ids: DataFrame, in_place: bool) -> None:
+    """``in_place`` takes the ids to the rows, so each file keeps its rows and their order."""
+    ids = F.broadcast(ids) if in_place else ids
 
-def _erase(lake: Lake, table: Table, ids: DataFrame) -> None:
     def looked_up(rows: DataFrame, how: str) -> DataFrame:
         return join_on(rows.withColumn("_id", _spelling("customerid")), ids, ["_id"], how)
 
@@ -82,10 +94,11 @@ def _erase(lake: Lake, table: Table, ids: DataFrame) -> None:
         lake.silver(REGION_COPY_TABLE): in_lanes,
         lake.silver(CLUSTERED_COPY_TABLE): partial(in_z_order, cluster_by=CLUSTER_COLUMNS),
     }.get(table)
+    source = table.for_copying(file_by_file=True) if in_place else table
     for partitions in partitions_in_steps(affected, layout):
-        rows = erased(read_partitions(table, partitions))
-        rows = arrange(rows, layout) if arrange else rows
-        table.rewrite_partitions(rows, partitions, arranged=bool(arrange))
+        rows = erased(read_partitions(source, partitions))
+        rows = arrange(rows, layout) if arrange and not in_place else rows
+        table.rewrite_partitions(rows, partitions, arranged=in_place or bool(arrange))
 
 
 def _erase_raw_input(
