@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelake.functions.columns import ColumnOrName
+from storelake.operators.joins import sift
+from storelake.runtime import Scratch
 
 # A key with about this many copies is thinned out before its rows meet in one task.
 CROWDED_COPIES = 100_000
@@ -42,6 +44,16 @@ def deduplicate(
     return keep_first(rows, keys, order).select(*wanted)
 
 
+def deduplicate_repeats(rows: DataFrame, keys: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Like ``deduplicate``, but it shuffles only the keys and the rows that may have a copy.
+
+    That pays where most keys come once. ``rows`` are read three times, so they should be stored.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    repeats, singles = sift(rows, scratch.save(counts.where("_copies > 1").select(*keys)))
+    return singles.union(deduplicate(repeats, keys))
+
+
 def deduplicate_in_ranges(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
     """Like ``deduplicate``, but its one shuffle also leaves each task a sorted range of a column.
 

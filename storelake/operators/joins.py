@@ -1,5 +1,6 @@
 """Joins that Spark has no single call for."""
 
+import functools
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -11,6 +12,9 @@ from storelake.functions.times import HOUR, time_slot
 # The most keys whose 64-bit hashes are sent to every executor.
 BROADCAST_HASHES = 1_000_000
 
+# More keys are sent as a Bloom filter of at most this many 64-bit words.
+FILTER_WORDS = 1_000_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,29 +32,50 @@ def join_on(
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal a row of ``keys`` in its columns, null being equal to null.
 
-    Hashes of the keys are broadcast while they are few enough, so that only the rows that may match
-    go on to the exact join. ``keys`` are counted and read twice, so they should be stored.
+    Only the rows that ``sift`` lets through go on to the exact join. ``keys`` are counted and read
+    twice, so they should be stored.
     """
-    hashes = _broadcast_hashes(rows, keys)
-    candidates = rows if hashes is None else rows.join(*hashes, "semi")
+    candidates, _ = sift(rows, keys)
     return join_on(candidates, keys, keys.columns, "semi")
 
 
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``with_keys`` leaves out. They are read twice, so they should be stored too."""
-    hashes = _broadcast_hashes(rows, keys)
-    if hashes is None:
-        return join_on(rows, keys, keys.columns, "anti")
-    look_alikes = join_on(rows.join(*hashes, "semi"), keys, keys.columns, "anti")
-    return rows.join(*hashes, "anti").union(look_alikes)
-
-
-def _broadcast_hashes(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, Column] | None:
-    """The keys' hashes and how to join them. Equal values of unlike types would hash apart."""
-    if not set(keys.dtypes) <= set(rows.dtypes) or keys.count() > BROADCAST_HASHES:
-        return None
-    key_hash = F.xxhash64(*keys.columns)
-    return F.broadcast(keys.select(key_hash.alias("_key_hash"))), key_hash == F.col("_key_hash")
+    candidates, others = sift(rows, keys)
+    return others.union(join_on(candidates, keys, keys.columns, "anti"))
+
+
+def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows``, with no shuffle, into those that may equal a row of ``keys`` and the rest.
+
+    Rows with equal keys stay together. What is broadcast is bounded whatever the number of keys,
+    though from some 1e8 keys on nearly every row may match.
+    """
+    if not set(keys.dtypes) <= set(rows.dtypes):
+        # Equal values of unlike types would hash apart.
+        return rows, rows.limit(0)
+    summarise = _bloom_filter if keys.count() > BROADCAST_HASHES else _hash_list
+    summary, may_match = summarise(keys, F.xxhash64(*keys.columns))
+    summary = F.broadcast(summary)
+    return rows.join(summary, may_match, "semi"), rows.join(summary, may_match, "anti")
+
+
+def _hash_list(keys: DataFrame, key_hash: Column) -> tuple[DataFrame, Column]:
+    """The keys' hashes and how to join them."""
+    return keys.select(key_hash.alias("_key_hash")), key_hash == F.col("_key_hash")
+
+
+def _bloom_filter(keys: DataFrame, key_hash: Column) -> tuple[DataFrame, Column]:
+    """The words of a filter in which each key sets four bits of one word, and how to join them."""
+
+    def bit(start: int) -> Column:
+        place = F.shiftright(key_hash, start).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    bits = functools.reduce(lambda some, more: some.bitwiseOR(more), map(bit, (0, 6, 12, 18)))
+    word = F.shiftrightunsigned(key_hash, 24) % FILTER_WORDS
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return words, (word == F.col("_word")) & (bits.bitwiseOR(F.col("_bits")) == F.col("_bits"))
 
 
 def join_nearest(

@@ -29,7 +29,7 @@ from storelake.lake import (
     Lake,
 )
 from storelake.operators.conform import with_order_date
-from storelake.operators.dedup import deduplicate, deduplicate_in_ranges
+from storelake.operators.dedup import deduplicate_in_ranges, deduplicate_repeats
 from storelake.operators.joins import with_keys, without_keys
 from storelake.plans.cleaning import READING_KEY, SALE_KEY, filled_readings, filled_sales
 from storelake.plans.facts import matched_rows
@@ -58,10 +58,10 @@ class _FeedRules(NamedTuple):
     def copies_share_time(self) -> bool:
         return "ordertime" in self.key
 
-    def survivors(self, records: DataFrame) -> DataFrame:
+    def survivors(self, records: DataFrame, scratch: Scratch) -> DataFrame:
         """The dated survivors; in order of time, ready to be filed, if ``copies_share_time``."""
         if not self.copies_share_time:
-            return _dated(deduplicate(records, self.key))
+            return _dated(deduplicate_repeats(records, self.key, scratch))
         timed = records.withColumn("instant", read_time("ordertime"))
         return _with_day(deduplicate_in_ranges(timed, self.key, along="instant"))
 
@@ -82,10 +82,11 @@ def start_facts(lake: Lake) -> None:
 def file_all_records(lake: Lake, feed: str) -> Table:
     """Start a feed's file anew with the survivors of all its records."""
     rules = _FEEDS[feed]
-    survivors = rules.survivors(rules.fill(all_records(lake, feed)))
-    return lake.silver(FILED_TABLES[feed]).overwrite(
-        survivors, ["order_date"], schema_change="replace", arranged=rules.copies_share_time
-    )
+    with Scratch(lake.spark) as scratch:
+        survivors = rules.survivors(rules.fill(all_records(lake, feed)), scratch)
+        return lake.silver(FILED_TABLES[feed]).overwrite(
+            survivors, ["order_date"], schema_change="replace", arranged=rules.copies_share_time
+        )
 
 
 def rivals_of(feed: str, records: DataFrame, among: DataFrame, scratch: Scratch) -> DataFrame:
@@ -166,7 +167,7 @@ class _FeedChange:
         # As the last column, the flag lets a filed record win against an equal added one.
         holders = valid.select(*self._added.columns, F.lit(False).alias("_unfiled"))
         contest = holders.union(self._added.withColumn("_unfiled", F.lit(True)))
-        return self._scratch.save(self._rules.survivors(contest))
+        return self._scratch.save(self._rules.survivors(contest, self._scratch))
 
     def file_winners(self, survivors: DataFrame) -> None:
         winners = survivors.where("_unfiled").drop("_unfiled")

@@ -46,16 +46,23 @@ def publish_kpis(
 ) -> None:
     """Compute the named gold tables side by side and hand each to ``write``.
 
-    The four store tables share one pass over the facts.
+    The two regional tables share one summary of the facts, and the four store tables another.
     """
     rows = kpi_rows(facts)
+    regional = {DAILY_SALES_TABLE, MONTHLY_SALES_TABLE}
     with Scratch(lake.spark) as scratch:
-        days = kpis.store_days(rows)
-        if len(set(names) - {DAILY_SALES_TABLE, MONTHLY_SALES_TABLE}) > 1:
-            days = scratch.save(days)
+
+        def shared(summary: DataFrame, readers: set[str]) -> DataFrame:
+            return scratch.save(summary) if len(readers) > 1 else summary
+
+        regions, days = run_together(
+            lake.spark,
+            partial(shared, kpis.region_days(rows), set(names) & regional),
+            partial(shared, kpis.store_days(rows), set(names) - regional),
+        )
         definitions = {
-            DAILY_SALES_TABLE: lambda: kpis.regional_sales(rows, "order_date"),
-            MONTHLY_SALES_TABLE: lambda: kpis.regional_sales(rows, "order_month"),
+            DAILY_SALES_TABLE: lambda: kpis.regional_sales(regions, "order_date"),
+            MONTHLY_SALES_TABLE: lambda: kpis.regional_sales(regions, "order_month"),
             ANOMALY_TREND_TABLE: lambda: kpis.anomaly_trend(days),
             CONVERSION_TABLE: lambda: kpis.conversion_impact(days),
             TIERS_TABLE: lambda: kpis.store_tiers(kpis.store_months(days), lake.rules),

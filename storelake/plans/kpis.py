@@ -7,7 +7,8 @@ Every fact row counts, so an order with three readings adds its amount three tim
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelake.functions.columns import indicator, ratio
+from storelake.functions.columns import indicator, or_zero, ratio
+from storelake.functions.times import day_of
 from storelake.operators.ranking import tier_of, with_min_max_norms
 from storelake.settings import DEFAULT_RULES, Rules
 
@@ -24,9 +25,40 @@ def sales_measures() -> list[Column]:
     ]
 
 
-def regional_sales(facts: DataFrame, period: str) -> DataFrame:
-    """Sales, units and distinct orders per region and ``order_date`` or ``order_month``."""
-    return facts.groupBy(period, "region").agg(*sales_measures())
+def region_days(facts: DataFrame) -> DataFrame:
+    """The figures of each region and day, from which both regional tables follow.
+
+    ``first_orders`` counts an order only on its first day of the month, so it adds up to the
+    month's distinct orders. An order is shuffled once for both counts, with its days as bits.
+    """
+    place = ("order_month", "region")
+    sums = facts.groupBy(*place, "order_date").agg(
+        F.sum("salesamount").alias("sales"), F.sum("quantity").alias("units")
+    )
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("order_date") - 1)
+    by_order = facts.where(F.col("orderid").isNotNull()).groupBy(*place, "orderid")
+    patterns = by_order.agg(F.bit_or(day_bit).alias("days")).groupBy(*place, "days").count()
+    offsets = F.filter(F.lit(list(range(31))), lambda offset: F.getbit("days", offset) == 1)
+    counts = patterns.select("*", F.posexplode_outer(offsets).alias("earlier", "offset")).select(
+        *place,
+        F.date_add(day_of("order_month"), "offset").alias("order_date"),
+        F.col("count").alias("orders"),
+        F.when(or_zero(F.col("earlier")) == 0, F.col("count")).alias("first_orders"),
+    )
+    parts = sums.unionByName(counts, allowMissingColumns=True)
+    return parts.groupBy(*place, "order_date").agg(
+        *[F.sum(measure).alias(measure) for measure in ("sales", "units", "orders", "first_orders")]
+    )
+
+
+def regional_sales(days: DataFrame, period: str) -> DataFrame:
+    """Sales, units and distinct orders per region and day or month, from ``region_days``."""
+    orders = {"order_date": "orders", "order_month": "first_orders"}[period]
+    return days.groupBy(period, "region").agg(
+        F.sum("sales").cast("double").alias("total_sales"),
+        F.sum("units").alias("total_units_sold"),
+        or_zero(F.sum(orders)).alias("distinct_orders"),
+    )
 
 
 def store_days(facts: DataFrame) -> DataFrame:
