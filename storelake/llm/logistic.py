@@ -39,6 +39,7 @@ class LogisticModel:
     def margins(self, text: str) -> np.ndarray:
         """The log odds of each target."""
         buckets, values = self.ngrams.of(text)
+        values = values.astype(np.float32)
         return (values @ self.weights.take(buckets, axis=0) + self.weights[-1]).astype(float)
 
 
@@ -132,7 +133,7 @@ def _descend(examples: Sequence[Features], answers: np.ndarray, n_buckets: int)
     for _ in range(max(_MIN_EPOCHS, math.ceil(_MIN_STEPS / len(examples)))):
         for features, answer in zip(examples, answers, strict=True):
             rows = np.append(features.buckets, n_buckets)
-            values = np.append(features.values, np.float32(1))
+            values = np.append(features.values, 1).astype(np.float32)
             current = weights.take(rows, axis=0)
             gradient = np.outer(values, sigmoid(values @ current) - answer)
             squares[rows] = summed = squares.take(rows, axis=0) + gradient**2

@@ -38,7 +38,8 @@ class HashedNgrams:
     def of(self, text: str) -> Features:
         """The square root of each bucket's share of a text's n-grams.
 
-        The vector has length 1 however long the text is, or no entries if the text is empty.
+        The vector has length 1 however long the text is, or no entries if the text is empty. Its
+        values come as doubles, because a single-precision sum over a long text drifts.
         """
         if self.words_only:
             text = b" ".join(words_of(text.lower())).decode()
@@ -46,7 +47,8 @@ class HashedNgrams:
         characters = np.frombuffer(text.encode("utf-32-le"), np.uint32) + np.uint64(1)
         hashed = self._buckets(words, self.max_words) + self._buckets(characters, self.max_chars)
         buckets, counts = np.unique(np.concatenate(hashed), return_counts=True)
-        return Features(buckets, np.sqrt(counts / max(counts.sum(), 1), dtype=np.float32))
+        values = np.sqrt(counts / max(counts.sum(), 1), dtype=np.float32)
+        return Features(buckets, values.astype(float))
 
     def _buckets(self, symbols: np.ndarray, longest: int) -> list[np.ndarray]:
         """The buckets of all runs of 1 to ``longest`` symbols, each hashed on from the shorter."""
